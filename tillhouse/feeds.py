@@ -1,16 +1,13 @@
 """What the retailers send: the five feeds, and how each company lays them out.
 
-Taking on another retailer means adding one entry to ``COMPANIES``.
+Companies are data. Taking on another retailer means describing it as a ``Company``; no job changes.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Feed:
     """One kind of export, with the column names and types that all companies are mapped to.
 
@@ -18,7 +15,12 @@ class Feed:
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: Mapping[str, str] = field(compare=False)
+
+    @property
+    def is_daily(self) -> bool:
+        """Whether the feed stacks daily exports, told apart by ``export_date``."""
+        return "export_date" in self.columns
 
 
 def _text(*names: str) -> dict[str, str]:
@@ -61,28 +63,43 @@ SALES_FEEDS = (SALES_HISTORICAL, SALES_INCREMENTAL)
 FEEDS = (CUSTOMERS, PRODUCTS, STORES, *SALES_FEEDS)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Company:
-    """A retailer. ``name`` becomes the ``source_system`` of its rows.
-
-    ``renames`` maps its own column names to the common ones. ``headers`` gives the CSV header of each
-    feed that it does not send in the common order.
+    """A retailer, and where its exports depart from the common layout.
+
+    Attributes:
+        name: The ``source_system`` of its rows and the first part of its bronze tables' names.
+        renames: Its own column names, mapped to the common ones.
+        paths: Per feed name, where the export lies under the landing folder, if not in the usual place.
+        headers: Per feed name, the CSV header, if its columns are not the common ones in the common order.
+            Only streams need this; a batch load takes the columns from the file.
     """
 
     name: str
-    renames: Mapping[str, str] = field(default_factory=dict)
-    headers: Mapping[Feed, str] = field(default_factory=dict)
+    renames: Mapping[str, str] = field(default_factory=dict, compare=False)
+    paths: Mapping[str, str] = field(default_factory=dict, compare=False)
+    headers: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    def __post_init__(self) -> None:
+        if not (self.name.isascii() and self.name.isidentifier()):
+            raise ValueError(f"A company's name must be usable in a table name, unlike {self.name!r}.")
+        if unknown := {*self.paths, *self.headers} - {feed.name for feed in FEEDS}:
+            raise ValueError(f"{self.name} describes unknown feeds: {', '.join(sorted(unknown))}.")
 
-    def table_name(self, feed: Feed) -> str:
+    def export_name(self, feed: Feed) -> str:
         """The name of this company's export of ``feed``, as a file and as a bronze table."""
         return f"{self.name}_{feed.name}"
 
+    def csv_path(self, feed: Feed) -> str:
+        """The CSV file, or folder of CSV files, that holds the export, relative to the landing folder."""
+        return self.paths.get(feed.name, f"{self.name}/{self.export_name(feed)}.csv")
+
     def schema(self, feed: Feed) -> str:
-        """The declared schema of that export, in the company's own names and order."""
+        """The declared schema of the export, in the company's own names and order."""
         own_name = {common: own for own, common in self.renames.items()}
-        header = self.headers.get(feed)
+        header = self.headers.get(feed.name)
         names = header.split(",") if header else [own_name.get(name, name) for name in feed.columns]
-        return ", ".join(f"{name} {feed.columns.get(self.renames.get(name, name), 'string')}" for name in names)
+        return ", ".join(f"`{name}` {feed.columns.get(self.renames.get(name, name), 'string')}" for name in names)
 
 
 _SMALL_SALES_HEADER = (
@@ -95,18 +112,13 @@ ACQUIRED = Company(
     "small",
     renames={"cust_id": "customer_id"},
     headers={
-        CUSTOMERS: "cust_id,last_name,first_name,loyalty_segment,city,state,signup_date,export_date",
-        PRODUCTS: "product_id,brand,product_name,category,unit_of_measure,unit_price,export_date",
-        STORES: "store_id,store_name,store_type,state,city,opened_date,export_date",
-        SALES_HISTORICAL: _SMALL_SALES_HEADER,
-        SALES_INCREMENTAL: f"{_SMALL_SALES_HEADER},export_date",
+        "customers": "cust_id,last_name,first_name,loyalty_segment,city,state,signup_date,export_date",
+        "products": "product_id,brand,product_name,category,unit_of_measure,unit_price,export_date",
+        "stores": "store_id,store_name,store_type,state,city,opened_date,export_date",
+        "sales_historical": _SMALL_SALES_HEADER,
+        "sales_incremental": f"{_SMALL_SALES_HEADER},export_date",
     },
 )
 
 # In order of precedence: when two companies send equally recent rows for one id, the earlier one wins.
 COMPANIES = (ACQUIRER, ACQUIRED)
-
-
-def company_rank(column: str = "source_system") -> Column:
-    """The precedence of a row's company, from 0."""
-    return F.coalesce(*(F.when(F.col(column) == company.name, rank) for rank, company in enumerate(COMPANIES)))

@@ -6,6 +6,7 @@ Money is decimal throughout, so a total does not depend on the order in which pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 
@@ -40,7 +41,7 @@ def ratio_sql(numerator: str, denominator: str) -> str:
     Decimal division rounds at a scale that depends on the operand types, and rounding that result again can
     be a cent out. Truncating to three places first is exact.
     """
-    return f"CAST(((({numerator}) * 1000) DIV nullif({denominator}, 0)) * 0.001 AS decimal(18,2))"
+    return f"CAST(((({numerator}) * 1000) DIV nullif({denominator}, 0)) * 0.001 AS {MONEY})"
 
 
 def percent_sql(part: str, whole: str) -> str:

@@ -1,19 +1,22 @@
-"""Sort orders as values, so that rows can be compared in an aggregate or a join."""
+"""Sort orders as lists of SQL terms, each ascending with nulls last.
+
+One list can then drive a window, an aggregate or a comparison of two rows, and all three agree.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
 
-def latest_first(column: str) -> Column:
-    """A value that ascends as the date or time in ``column`` goes back."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - CAST(`{column}` AS timestamp_ntz)")
 
+def latest_first(column: str) -> str:
+    """A term that ascends as the date or time in ``column`` goes back."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' - CAST({identifier(column)} AS timestamp_ntz))"
 
-def sort_key(terms: Iterable[Column | str]) -> Column:
-    """A struct that sorts like ``ORDER BY`` on the terms, each ascending with nulls last.
 
-    A term given by name can be read back from the struct under that name.
-    """
-    return F.struct(*(part for term in terms for part in (F.isnull(term), term)))
+def sort_key(terms: Iterable[str]) -> Column:
+    """A struct that sorts like the terms. Each can be read back from it as ``term_<position>``."""
+    fields = (f"{term} IS NULL AS null_{position}, {term} AS term_{position}" for position, term in enumerate(terms))
+    return F.expr(f"struct({', '.join(fields)})")

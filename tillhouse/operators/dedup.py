@@ -1,23 +1,33 @@
-"""Choosing one row per key."""
+"""Choosing one row per key. Both ways reduce a much-repeated key to one row per task before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.ordering import sort_key
+from tillhouse.functions.sql_text import identifier
 
 
-def dedup_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> DataFrame:
-    """Keep each key's first row by ``order_by`` and then by its other columns in turn, nulls last.
+def dedup_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """Keep each key's first row by the SQL terms ``order_by`` and then by its other columns in turn, nulls last.
 
-    Because every column takes part, the survivor never depends on row order or on a retried task.
+    Because every column takes part, the survivor never depends on row order or on a retried task. This is an
+    aggregate, so a reader of the keys alone gets a plain ``DISTINCT`` and pays for no ranking.
+    """
+    values = [identifier(name) for name in rows.columns if name not in keys]
+    best = rows.groupBy(*keys).agg(F.min(sort_key([*order_by, *values])).alias("_best"))
+    unpacked = {name: f"_best.term_{position} AS {name}" for position, name in enumerate(values, len(order_by))}
+    return best.selectExpr(*(unpacked.get(name, name) for name in map(identifier, rows.columns)))
+
+
+def first_by_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by the SQL terms ``order_by``, which must determine all other columns.
 
-    This is an aggregate, so each task reduces a much-repeated key to one row before the shuffle. It also lets
-    the optimizer skip the ranking when only the keys are read, and drop a left join to the result that no
-    column uses.
+    Those other columns only ride along, so the ones that nobody reads are never shuffled. Spark plans the filter
+    on the row number as a ``WindowGroupLimit`` on both sides of the shuffle; no task receives all of a key's rows.
     """
-    values = [name for name in rows.columns if name not in keys]
-    terms = [term.alias(f"_order_{position}") for position, term in enumerate(order_by)]
-    best = rows.groupBy(*keys).agg(F.min(sort_key([*terms, *values])).alias("_best"))
-    return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns))
+    partition = ", ".join(map(identifier, keys))
+    order = ", ".join(f"{term} NULLS LAST" for term in order_by)
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS _position")
+    return numbered.where("_position = 1").drop("_position")

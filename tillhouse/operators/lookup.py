@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``key``, keeping the column order of ``rows``.
+    """Join ``rows`` to ``table`` on ``key``, so that a hot key, such as a walk-in account, is split over many tasks.
 
-    Spark broadcasts ``table`` if its size is under the session's threshold. Beyond that, adaptive execution
-    splits a hot key such as a walk-in account over many tasks, but only if the join owns both its shuffles.
-    It does not when ``table`` has just been grouped by ``key``, or when the result is grouped by it next.
-    Joining on the key's hash as well changes no result and gives the join its own shuffles.
+    There is no broadcast hint: Spark broadcasts ``table`` only while its size is under the session's threshold.
+    Beyond that, adaptive execution splits oversized partitions, but only for a join that owns both its shuffles.
+    A join does not when ``table`` has just been grouped by ``key``, or when the result is grouped by it next.
+    Matching the key's hash as well changes no result and gives the join shuffles of its own.
     """
-    key_hash = F.hash(key).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [key, "_key_hash"], how)
-    added = [] if how in ("semi", "anti") else [name for name in table.columns if name != key]
-    return joined.selectExpr(*(f"`{name}`" for name in (*rows.columns, *added)))
+    name = identifier(key)
+    same_key = F.expr(f"{name} = _table_key AND hash({name}) = hash(_table_key)")
+    return rows.join(table.withColumnRenamed(key, "_table_key"), same_key, how).drop("_table_key")

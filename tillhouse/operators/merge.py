@@ -1,10 +1,12 @@
-"""Upserts as joins. Both sides must have unique, non-null keys; see ``dedup_by_key``."""
+"""Upserts as joins. Both sides must have unique, non-null keys, so no key can be hot; see ``dedup``."""
 
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
+
 INSERTED = "inserted"
 UPDATED = "updated"
 KEPT = "kept"
@@ -17,27 +19,28 @@ def scd1_upsert(
 
     On a match, the columns in ``preserve`` and those that the source lacks keep the target's value, even if
     it is null. Without a target the result is the source.
+
+    The target is only ever filtered by the source's keys, so a small source does not cause it to be shuffled.
     """
     if target is None:
         return source
-    unknown = sorted({*source.columns, *preserve} - set(target.columns))
-    if unknown:
-        raise ValueError(f"The target has no column {', '.join(unknown)}.")
-
-    def merged(name: str) -> str:
-        if name in keys:
-            return f"`{name}`"
-        if name not in source.columns:
-            return f"`old_{name}` AS `{name}`"
-        from_source = "_has_old IS NULL" if name in preserve else "_has_new IS NOT NULL"
-        return f"if({from_source}, `new_{name}`, `old_{name}`) AS `{name}`"
+    if unknown := {*source.columns, *preserve} - set(target.columns):
+        raise ValueError(f"The target has no column {', '.join(sorted(unknown))}.")
 
-    return _side_by_side(target, source, keys).selectExpr(*map(merged, target.columns))
+    keys, upserted = list(keys), source
+    kept = [name for name in target.columns if name in preserve or name not in source.columns]
+    if kept:
+        matched = target.join(source, keys, "semi").select(*keys, F.struct(*kept).alias("_stored"))
+        stored = F.col("_stored")
+        on_insert = {name: F.col(name) if name in source.columns else F.lit(None) for name in kept}
+        values = {name: F.when(stored.isNull(), on_insert[name]).otherwise(stored[name]) for name in kept}
+        upserted = source.join(matched, keys, "left").withColumns(values).drop("_stored")
+    return target.join(source, keys, "anti").unionByName(upserted).selectExpr(*map(identifier, target.columns))
 
 
 def is_newer(version: str) -> Column:
     """The usual rule for replacing a row: a strictly later version. A tie or a null on either side is not."""
-    return F.col(f"new_{version}") > F.col(f"old_{version}")
+    return F.expr(f"{_new(version)} > {_old(version)}")
 
 
 def compare_versions(target: DataFrame, source: DataFrame, keys: Sequence[str], replaces: Column) -> DataFrame:
@@ -45,8 +48,18 @@ def compare_versions(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
     ``replaces`` is a condition on those columns that says when a matched row is updated.
     """
-    action = F.when(F.isnull("_has_old"), INSERTED).when(F.col("_has_new") & replaces, UPDATED).otherwise(KEPT)
-    return _side_by_side(target, source, keys).withColumn("merge_action", action).drop("_has_old", "_has_new")
+
+    def labelled(rows: DataFrame, side: str) -> DataFrame:
+        values = (f"{identifier(name)} AS {identifier(side + name)}" for name in rows.columns if name not in keys)
+        return rows.selectExpr(*map(identifier, keys), *values, f"true AS _{side}row")
+
+    action = F.when(F.expr("_old_row IS NULL"), INSERTED).when(F.expr("_new_row IS NULL"), KEPT).when(replaces, UPDATED)
+    return (
+        labelled(target, "old_")
+        .join(labelled(source, "new_"), list(keys), "full")
+        .withColumn("merge_action", action.otherwise(KEPT))
+        .drop("_old_row", "_new_row")
+    )
 
 
 def versioned_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -56,16 +69,19 @@ def versioned_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence
     """
     if target is None:
         return source.withColumn("merge_action", F.lit(INSERTED))
-    merged = (
-        f"`{name}`" if name in keys else f"if(merge_action = '{KEPT}', `old_{name}`, `new_{name}`) AS `{name}`"
-        for name in target.columns
-    )
-    return compare_versions(target, source, keys, is_newer(version)).selectExpr(*merged, "merge_action")
 
+    def merged(name: str) -> str:
+        if name in keys:
+            return identifier(name)
+        return f"if(merge_action = '{KEPT}', {_old(name)}, {_new(name)}) AS {identifier(name)}"
+
+    compared = compare_versions(target, source, keys, is_newer(version))
+    return compared.selectExpr(*map(merged, target.columns), "merge_action")
+
+
+def _old(name: str) -> str:
+    return identifier(f"old_{name}")
 
-def _side_by_side(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def labelled(rows: DataFrame, side: str) -> DataFrame:
-        columns = (f"`{name}`" if name in keys else f"`{name}` AS `{side}_{name}`" for name in rows.columns)
-        return rows.selectExpr(*columns, f"true AS _has_{side}")
 
-    return labelled(target, "old").join(labelled(source, "new"), list(keys), "full")
+def _new(name: str) -> str:
+    return identifier(f"new_{name}")

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tillhouse.functions.sql_text import identifier, literal
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,15 +18,19 @@ def union_sources(
     columns: Mapping[str, str],
     renames: Mapping[str, Mapping[str, str]] | None = None,
 ) -> DataFrame:
-    """Stack one frame per source under common names and types, with the source's name as ``source_system``.
+    """Stack one frame per source under the common names and types of ``columns``.
 
     Columns are matched by name after the source's ``renames``. Other columns are dropped, a missing one is an
-    error, and a value that does not fit its type becomes null.
+    error, and a value that does not fit its type becomes null. Each row gets its source's name as
+    ``source_system`` and the source's position in ``frames`` as ``source_rank``.
     """
-    typed = [F.expr(f"try_cast(`{name}` AS {kind}) AS `{name}`") for name, kind in columns.items()]
-    return union_all(
-        frame.withColumnsRenamed(dict((renames or {}).get(source, {}))).select(
-            *typed, F.lit(source).alias("source_system")
+
+    def aligned(rank: int, source: str) -> DataFrame:
+        own_name = {common: own for own, common in (renames or {}).get(source, {}).items()}
+        typed = (
+            f"try_cast({identifier(own_name.get(name, name))} AS {kind}) AS {identifier(name)}"
+            for name, kind in columns.items()
         )
-        for source, frame in frames.items()
-    )
+        return frames[source].selectExpr(*typed, f"{literal(source)} AS source_system", f"{rank} AS source_rank")
+
+    return union_all(aligned(rank, source) for rank, source in enumerate(frames))

@@ -9,12 +9,12 @@ from tillhouse.operators.marks import is_past_mark, with_mark
 from tillhouse.operators.merge import INSERTED, KEPT, UPDATED
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.preview import Preview
-from tillhouse.plans.sales import INCREMENTAL, VERSION, Mark, with_reason
+from tillhouse.plans.sales import INCREMENTAL, VERSION, with_reason
 
 
 def sales_lost_to_mark(preview: Preview) -> DataFrame:
     """The late sales and corrections that a merge by version would take, but that the shared mark drops."""
-    taken = preview.merge_comparison(Mark.NONE).where(F.col("merge_action") != KEPT)
+    taken = preview.merge_comparison(apply_mark=False).where(F.col("merge_action") != KEPT)
     return (
         with_mark(taken, preview.mark)
         .where(~is_past_mark(f"new_{VERSION}"))
@@ -61,7 +61,7 @@ def touched_sale_dates(comparison: DataFrame) -> DataFrame:
 
 
 def reused_transaction_ids(comparison: DataFrame) -> DataFrame:
-    """The sales that a merge overwrites with what looks like another sale: a new time and a new buyer, product or store."""
+    """The sales that a merge overwrites with an unrelated one: a new time and a new buyer, product or store."""
     same_parties = " AND ".join(f"old_{dimension.key} <=> new_{dimension.key}" for dimension in DIMENSIONS)
     unrelated = F.expr(f"NOT (old_transaction_ts <=> new_transaction_ts) AND NOT ({same_parties})")
     shown = (f"{side}_{name}" for name in ("transaction_ts", "store_id", "total_amount") for side in ("old", "new"))

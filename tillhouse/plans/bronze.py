@@ -1,71 +1,67 @@
 """Landing the companies' CSV exports in bronze, exactly as they were sent."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import COMPANIES, FEEDS, Company, Feed
+from tillhouse.functions.sql_text import identifier
 from tillhouse.operators.union import union_all
 from tillhouse.session import literal_rows, run_together
-from tillhouse.sources.csv_files import read_csv, stamp_lineage
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.csv_files import LINEAGE_COLUMNS, read_csv, stamp_lineage
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.sources.lakehouse import Lakehouse
 
-LINEAGE_COLUMNS = ("_source_system", "_source_file", "_ingested_at")
 
-BRONZE_TABLES = {
-    (company, feed): Table("bronze", company.table_name(feed), f"The {feed.name} export of '{company.name}', as text.")
-    for company in COMPANIES
-    for feed in FEEDS
-}
+def bronze_table(company: Company, feed: Feed) -> Table:
+    """The table that holds a company's latest export of a feed."""
+    return Table("bronze", company.export_name(feed), f"The {feed.name} export of '{company.name}', as text.")
 
 
 def land_exports(
-    lake: Lakehouse, landing: str, paths: Mapping[str, str] | None = None, at: datetime | None = None
+    lake: Lakehouse, landing: str, companies: Sequence[Company] = COMPANIES, at: datetime | None = None
 ) -> None:
-    """Replace every bronze table by its export, a CSV file or a folder of them.
+    """Replace every bronze table, rows and schema, by its CSV export under ``landing``, and add lineage.
 
-    An export lies at ``<landing>/<company>/<table>.csv`` unless ``paths`` gives the table another path under
-    ``landing``. The header decides the columns and values stay text, so nothing is lost to a guessed type and
-    the files are parsed only once.
+    The header decides the columns and values stay text, so nothing is lost to a guessed type.
     """
     at = at or datetime.now(UTC)
 
-    def land(company: Company, table: Table) -> None:
-        path = (paths or {}).get(table.name, f"{company.name}/{table.name}.csv")
-        rows = read_csv(lake.spark, f"{landing}/{path}")
-        lake.overwrite(table, stamp_lineage(rows, F.lit(company.name), F.lit(path.rpartition("/")[2]), at))
+    def land(company: Company, feed: Feed) -> None:
+        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}")
+        stamped = stamp_lineage(rows, F.lit(company.name), F.lit(_file_name(company, feed)), at)
+        lake.overwrite(bronze_table(company, feed), stamped)
 
-    run_together(lake.spark, [partial(land, company, table) for (company, _), table in BRONZE_TABLES.items()])
+    run_together(lake.spark, [partial(land, company, feed) for company, feed in product(companies, FEEDS)])
 
 
-def bronze_exports(lake: Lakehouse) -> Exports:
+def bronze_exports(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) -> Exports:
     """The landed exports. One that carries no ``export_date`` counts as exported on the day it was landed."""
 
     def read(company: Company, feed: Feed) -> DataFrame:
-        rows = lake.read(BRONZE_TABLES[company, feed])
-        return rows if "export_date" in rows.columns else rows.withColumn("export_date", F.to_date("_ingested_at"))
+        rows = lake.read(bronze_table(company, feed))
+        dated = "export_date" in (company.renames.get(name, name) for name in rows.columns)
+        return rows if dated else rows.withColumn("export_date", F.to_date("_ingested_at"))
 
-    return Exports(lake.spark, read)
+    return Exports(lake.spark, companies, read)
 
 
-def profile_bronze(lake: Lakehouse) -> DataFrame:
+def profile_bronze(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) -> DataFrame:
     """One row per bronze table and source column, with its lineage and its counts of rows, blanks and values."""
+    exports = list(product(companies, FEEDS))
+    tables = run_together(lake.spark, [partial(lake.read, bronze_table(*export)) for export in exports])
     columns, cells, lineages = [], [], []
-    tables = run_together(lake.spark, [partial(lake.read, table) for table in BRONZE_TABLES.values()])
-    for ((company, _), table), rows in zip(BRONZE_TABLES.items(), tables, strict=True):
+    for (company, feed), rows in zip(exports, tables, strict=True):
         names = [name for name in rows.columns if name not in LINEAGE_COLUMNS]
-        # Cells carry one small number instead of their table and column name, since there are very many.
-        exploded = rows.select(F.posexplode(F.array(*(f"`{name}`" for name in names))))
-        cells.append(exploded.selectExpr(f"pos + {len(columns)} AS slot", "nullif(col, '') AS value"))
-        lineages.append(rows.select(F.lit(table.name).alias("table_name"), "_source_system", "_source_file"))
-        columns += [
-            {"slot": slot, "table_name": table.name, "column_name": name, "company": company.name}
-            for slot, name in enumerate(names, start=len(columns))
-        ]
+        about = {"table_name": company.export_name(feed), "company": company.name, "file": _file_name(company, feed)}
+        cells.append(_numbered_cells(rows, names, first_slot=len(columns)))
+        lineages.append(rows.select(F.lit(about["table_name"]).alias("table_name"), "_source_system", "_source_file"))
+        columns += [{"slot": slot, "column_name": name, **about} for slot, name in enumerate(names, len(columns))]
 
     per_value = union_all(cells).groupBy("slot", "value").count()
     counts = per_value.groupBy("slot").agg(
@@ -73,15 +69,26 @@ def profile_bronze(lake: Lakehouse) -> DataFrame:
         F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
     )
+    column_types = {"slot": "int", **dict.fromkeys(("column_name", "table_name", "company", "file"), "string")}
     return (
-        literal_rows(lake.spark, columns, "slot int, table_name string, column_name string, company string")
+        literal_rows(lake.spark, columns, column_types)
         .join(counts, "slot", "left")
         .join(union_all(lineages).distinct(), "table_name", "left")
         .selectExpr(
             "table_name",
             "column_name",
             "coalesce(_source_system, company) AS source_system",
-            "coalesce(_source_file, table_name || '.csv') AS source_file",
+            "coalesce(_source_file, file) AS source_file",
             *(f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")),
         )
     )
+
+
+def _numbered_cells(rows: DataFrame, names: Sequence[str], first_slot: int) -> DataFrame:
+    """Every ``value``, null if empty. There are very many, so one ``slot`` number stands for table and column."""
+    exploded = rows.selectExpr(f"posexplode(array({', '.join(map(identifier, names))}))")
+    return exploded.selectExpr(f"pos + {first_slot} AS slot", "nullif(col, '') AS value")
+
+
+def _file_name(company: Company, feed: Feed) -> str:
+    return company.csv_path(feed).rpartition("/")[2]

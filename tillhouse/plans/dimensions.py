@@ -1,39 +1,53 @@
 """The customer, product and store dimensions: one current record per id across all companies (SCD type 1)."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import CUSTOMERS, PRODUCTS, STORES, Feed, company_rank
+from tillhouse.feeds import CUSTOMERS, PRODUCTS, STORES, Feed
+from tillhouse.functions.measures import MONEY
 from tillhouse.functions.ordering import latest_first
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.dedup import dedup_by_key
 from tillhouse.operators.merge import scd1_upsert
 from tillhouse.operators.quality import Rules, enforce
 from tillhouse.plans.calendar import build_calendar
-from tillhouse.plans.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
+from tillhouse.plans.quarantine import add_to_quarantine
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.csv_files import load_time
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dimension:
-    """How a feed becomes a dimension: ``cleaned`` gives the columns to replace or add; ``required`` may not be null."""
+    """How a feed becomes a dimension.
+
+    Attributes:
+        key: The id column, which sales refer to under the same name.
+        required: The columns that may not be null once cleaned. A row without one of them is rejected.
+        cleaned: Gives the columns to replace or add.
+        attributes: The columns that the wide sales table takes from the dimension, by their names there.
+    """
 
     feed: Feed
     table: Table
     key: str
     required: tuple[str, ...]
     cleaned: Callable[[], dict[str, Column]]
+    attributes: Mapping[str, str]
 
     @property
     def quarantine(self) -> Table:
         """Where the rejected rows go."""
-        return Table("silver", f"{self.table.name}_quarantine", f"Rows refused by {self.table}, with the broken rule.")
+        columns = {**self.feed.columns, "source_system": "string", "reason": "string"}
+        comment = f"Rows refused by {self.table}, as they were sent, with the broken rule."
+        return Table("silver", f"{self.table.name}_quarantine", comment, columns)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Clean stacked export rows. No text is trimmed, so ids keep matching those in the sales."""
@@ -51,7 +65,7 @@ class Dimension:
 
     def latest(self, usable: DataFrame) -> DataFrame:
         """Each id's record from its latest export. There the company with precedence wins, then the smallest values."""
-        return dedup_by_key(usable, [self.key], [latest_first("export_date"), company_rank()])
+        return dedup_by_key(usable, [self.key], [latest_first("export_date"), "source_rank"])
 
     def current(self, rows: DataFrame, preserve: Collection[str] = ()) -> DataFrame:
         """What upserting the exports one by one, oldest first, would leave, computed in one step.
@@ -59,60 +73,83 @@ class Dimension:
         That is the ``latest`` record, except that the columns in ``preserve`` come from the id's earliest export.
         """
         usable = self.usable(rows)
-        latest = self.latest(usable)
         if not preserve:
-            return latest
-        earliest = dedup_by_key(usable, [self.key], [F.col("export_date"), company_rank()])
-        return scd1_upsert(earliest, latest, [self.key], preserve)
-
-
-def _cleaned_customer() -> dict[str, Column]:
-    return {"signup_date": parse_date(F.col("signup_date")), "full_name": F.concat_ws(" ", "first_name", "last_name")}
-
-
-def _cleaned_product() -> dict[str, Column]:
-    return {
+            return self.latest(usable)
+        earliest = dedup_by_key(usable, [self.key], ["export_date", "source_rank"]).select(self.key, *preserve)
+        return self.latest(usable).drop(*preserve).join(earliest, self.key).select(*usable.columns)
+
+
+CUSTOMER = Dimension(
+    CUSTOMERS,
+    DIM_CUSTOMER,
+    key="customer_id",
+    required=("customer_id", "full_name"),
+    cleaned=lambda: {
+        "signup_date": parse_date(F.col("signup_date")),
+        "full_name": F.concat_ws(" ", "first_name", "last_name"),
+    },
+    attributes={
+        "customer_name": "full_name",
+        "customer_city": "city",
+        "customer_state": "state",
+        "loyalty_segment": "loyalty_segment",
+    },
+)
+PRODUCT = Dimension(
+    PRODUCTS,
+    DIM_PRODUCT,
+    key="product_id",
+    required=("product_id", "product_name", "category"),
+    cleaned=lambda: {
         "category": F.initcap("category"),
         "brand": F.initcap("brand"),
-        "unit_price": F.col("unit_price").cast("decimal(18,2)"),
-    }
-
-
-def _cleaned_store() -> dict[str, Column]:
-    return {"opened_date": parse_date(F.col("opened_date"))}
-
-
-CUSTOMER = Dimension(CUSTOMERS, DIM_CUSTOMER, "customer_id", ("customer_id", "full_name"), _cleaned_customer)
-PRODUCT = Dimension(PRODUCTS, DIM_PRODUCT, "product_id", ("product_id", "product_name", "category"), _cleaned_product)
-STORE = Dimension(STORES, DIM_STORE, "store_id", ("store_id", "store_name", "city"), _cleaned_store)
+        "unit_price": F.col("unit_price").cast(MONEY),
+    },
+    attributes={
+        "product_name": "product_name",
+        "product_category": "category",
+        "product_brand": "brand",
+        "unit_of_measure": "unit_of_measure",
+    },
+)
+STORE = Dimension(
+    STORES,
+    DIM_STORE,
+    key="store_id",
+    required=("store_id", "store_name", "city"),
+    cleaned=lambda: {"opened_date": parse_date(F.col("opened_date"))},
+    attributes={"store_name": "store_name", "store_city": "city", "store_state": "state", "store_type": "store_type"},
+)
+
+# Largest first, so that the joins most likely to shuffle the sales come while the rows are still narrow.
 DIMENSIONS = (CUSTOMER, PRODUCT, STORE)
 
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The rows of the four dimensions that a sale points to."""
+    """The rows that a sale points to: the records of each ``Dimension``, by indexing, and the calendar."""
 
-    customers: DataFrame
-    products: DataFrame
-    stores: DataFrame
+    records: Mapping[Dimension, DataFrame]
     calendar: DataFrame
 
     @classmethod
-    def from_exports(cls, exports: Exports) -> "Dimensions":
+    def from_exports(cls, exports: Exports) -> Self:
         """The dimensions that a load of ``exports`` would store."""
-        records = (dimension.current(exports.stacked(dimension.feed)) for dimension in DIMENSIONS)
-        return cls(*records, build_calendar(exports.spark))
+        records = {dimension: dimension.current(exports.stacked(dimension.feed)) for dimension in DIMENSIONS}
+        return cls(records, build_calendar(exports.spark))
 
     @classmethod
-    def stored(cls, lake: Lakehouse) -> "Dimensions":
+    def stored(cls, lake: Lakehouse) -> Self:
         """The dimensions in silver."""
-        return cls(*map(lake.read, (DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_DATE)))
+        return cls({dimension: lake.read(dimension.table) for dimension in DIMENSIONS}, lake.read(DIM_DATE))
+
+    def __getitem__(self, dimension: Dimension) -> DataFrame:
+        return self.records[dimension]
 
     @property
     def known_ids(self) -> dict[str, DataFrame]:
         """For each id column of a sale, the ids that it may hold."""
-        frames = zip(DIMENSIONS, (self.customers, self.products, self.stores), strict=True)
-        return {dimension.key: rows.select(dimension.key) for dimension, rows in frames}
+        return {dimension.key: rows.select(dimension.key) for dimension, rows in self.records.items()}
 
 
 def load_dimension(
@@ -126,29 +163,37 @@ def load_dimension(
 ) -> None:
     """Upsert one or more stacked exports into the stored dimension, creating it if need be.
 
-    Rejected rows go to the dimension's quarantine. With ``strict``, they also fail the load.
+    Args:
+        preserve: Columns that keep their first value whatever later exports say.
+        strict: Fail on any rejected row. Rejected rows go to the dimension's quarantine either way.
+        at: The ``updated_at`` of the upserted records; by default, now.
+
+    Raises:
+        DataQualityError: A gate failed. The dimension is unchanged.
     """
-    lake.append_new(dimension.quarantine, dimension.rejected(rows))
+    add_to_quarantine(lake, dimension.quarantine, dimension.rejected(rows))
     if strict:
         enforce(dimension.conform(rows), Rules(not_null=dimension.required), str(dimension.table))
-    incoming = dimension.current(rows, preserve).withColumn("updated_at", load_time(at))
-    stored = lake.read_for_update(dimension.table)
-    store_dimension(lake, dimension, scd1_upsert(stored, incoming, [dimension.key], preserve))
+    upsert_records(lake, dimension, dimension.current(rows, preserve).withColumn("updated_at", load_time(at)), preserve)
 
 
-def store_dimension(lake: Lakehouse, dimension: Dimension, records: DataFrame) -> None:
-    """Replace the stored dimension by ``records`` if they pass its gate."""
-    with lake.staged(dimension.table, records) as staged:
+def upsert_records(lake: Lakehouse, dimension: Dimension, records: DataFrame, preserve: Collection[str] = ()) -> None:
+    """Upsert one record per id into the stored dimension, if the outcome passes the dimension's gate."""
+    merged = scd1_upsert(lake.read_for_update(dimension.table), records, [dimension.key], preserve)
+    with lake.staged(dimension.table, merged) as staged:
         enforce(staged, Rules(not_null=dimension.required, unique=[dimension.key]), str(dimension.table))
 
 
 def export_changes(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """What each export does to each id in it: ``insert``, ``update`` with the ``changed_columns``, or ``unchanged``."""
+    """What each export does to each id in it: ``insert``, ``update`` with the ``changed_columns``, or ``unchanged``.
+
+    Each export's winner is chosen first, so the window holds at most one row per export for any id.
+    """
     grain = [dimension.key, "export_date"]
-    compared = [name for name in rows.columns if name not in grain]
-    winners = dedup_by_key(dimension.usable(rows), grain, [company_rank()])
+    compared = [name for name in (*dimension.feed.columns, "source_system") if name not in grain]
+    winners = dedup_by_key(dimension.usable(rows), grain, ["source_rank"])
     history = Window.partitionBy(dimension.key).orderBy("export_date")
-    changed = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in compared))
+    changed = F.concat_ws(",", *(F.when(F.expr(f"NOT ({name} <=> before.{name})"), name) for name in compared))
     action = F.when(F.isnull("before"), "insert").when(changed != "", "update").otherwise("unchanged")
     return winners.withColumn("before", F.lag(F.struct(*compared)).over(history)).select(
         *grain, action.alias("action"), F.when(action == "update", changed).alias("changed_columns")

@@ -1,53 +1,47 @@
-"""Keeping the stored sales fact current: one backfill, then incremental merges."""
+"""Keeping the stored sales fact current: one backfill, then incremental loads."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merge import INSERTED, KEPT, UPDATED, compare_versions, is_newer
+from tillhouse.operators.marks import is_past_mark
 from tillhouse.operators.quality import DataQualityError, enforce
 from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.sales import (
-    MIN_BACKFILL_ROWS,
-    SALE_KEY,
-    VERSION,
-    Mark,
-    best_versions,
-    fact_rules,
-    past_mark,
-    valid_sales,
-    with_reason,
-)
-from tillhouse.plans.tables import FACT_SALES, SALES_QUARANTINE
+from tillhouse.plans.fact_merge import MergeReport, merge_sales
+from tillhouse.plans.quarantine import add_to_quarantine
+from tillhouse.plans.sales import MIN_BACKFILL_ROWS, VERSION, Mark, best_versions, fact_rules, past_mark, with_reason
 from tillhouse.scratch import Workspace
 from tillhouse.session import literal_rows
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG_SCHEMA = (
-    "export_date date, mark timestamp_ntz, rows_read bigint, rows_selected bigint, invalid_rows bigint, "
-    "status string, inserted bigint, updated bigint, fact_rows bigint"
-)
-
-SaleDates = Collection[date | None]
+RUN_LOG_COLUMNS = {
+    "export_date": "date",
+    "mark": "timestamp_ntz",
+    "rows_read": "bigint",
+    "rows_selected": "bigint",
+    "invalid_rows": "bigint",
+    "status": "string",
+    "inserted": "bigint",
+    "updated": "bigint",
+    "fact_rows": "bigint",
+}
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did. ``touched_dates`` are the sale dates whose partitions it rewrote."""
+    """How many rows a load looked at, how many of them were invalid, and what its merge did."""
 
-    status: str
-    rows_selected: int = 0
-    invalid_rows: int = 0
-    inserted: int = 0
-    updated: int = 0
-    touched_dates: SaleDates = frozenset()
+    rows_selected: int
+    invalid_rows: int
+    merge: MergeReport = MergeReport()
 
 
 class InvalidSalesError(DataQualityError):
@@ -58,11 +52,6 @@ class InvalidSalesError(DataQualityError):
         self.report = report
 
 
-def quarantine_sales(lake: Lakehouse, checked: DataFrame) -> None:
-    """Store the rows of ``with_reason`` that break a rule, unless they are stored already."""
-    lake.append_new(SALES_QUARANTINE, checked.where("reason IS NOT NULL"))
-
-
 def backfill_fact(
     lake: Lakehouse,
     history: DataFrame,
@@ -70,138 +59,87 @@ def backfill_fact(
     *,
     min_rows: int = MIN_BACKFILL_ROWS,
     strict: bool = False,
-) -> None:
+) -> LoadReport:
     """Replace the fact by the best valid version of every sale in the conformed ``history``.
 
-    Invalid rows go to the quarantine. With ``strict``, they also fail the load.
+    Args:
+        min_rows: The fewest sales that a whole history can have.
+        strict: Fail on any invalid row. Invalid rows go to the quarantine either way.
+
+    Raises:
+        DataQualityError: A gate failed. The fact is unchanged.
     """
-    checked = with_reason(history, dimensions)
-    quarantine_sales(lake, checked)
-    if strict:
-        rows, invalid = _count_invalid(checked)
-        if invalid:
-            raise InvalidSalesError(LoadReport("failed", rows, invalid))
-    with lake.staged(FACT_SALES, best_versions(valid_sales(history, dimensions))) as staged:
-        enforce(staged, fact_rules(dimensions, min_rows), str(FACT_SALES))
+    with Workspace(lake.spark) as work:
+        valid, report = _screen(lake, work, history, dimensions, SALES_QUARANTINE, strict)
+        with lake.staged(FACT_SALES, best_versions(valid)) as staged:
+            enforce(staged, fact_rules(dimensions, min_rows), str(FACT_SALES))
+    return report
 
 
 def load_increment(
     lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, *, mark: Mark = Mark.SHARED, strict: bool = False
 ) -> LoadReport:
-    """Merge the conformed ``sales`` that are past the mark into the fact, creating it if need be.
+    """Merge the conformed ``sales`` that are past the stored fact's mark, creating the fact if need be.
 
-    Loading the same rows again changes nothing.
+    Loading the same rows again changes nothing. ``strict`` and failures are as for ``backfill_fact``.
     """
     lake.create_if_missing(FACT_SALES)
-    return _load_past_mark(lake, lake.read(FACT_SALES), sales, dimensions, mark, strict)
+    selected = past_mark(sales, lake.read(FACT_SALES), mark)
+    return load_batch(lake, selected, dimensions, partial(merge_sales, lake, FACT_SALES), strict=strict)
 
 
 def load_batch(
+    lake: Lakehouse,
     sales: DataFrame,
     dimensions: Dimensions,
+    merge: Callable[[DataFrame], MergeReport],
     *,
-    set_aside: Callable[[DataFrame], None],
-    merge: Callable[[DataFrame], LoadReport],
+    quarantine: Table = SALES_QUARANTINE,
     strict: bool = False,
 ) -> LoadReport:
-    """Hand a batch's invalid rows to ``set_aside``, and its best valid versions, once gated, to ``merge``."""
-    with Workspace(sales.sparkSession) as work:
-        checked = work.keep(with_reason(sales, dimensions))
-        rows, invalid = _count_invalid(checked)
-        if invalid:
-            set_aside(checked.where("reason IS NOT NULL"))
-            if strict:
-                raise InvalidSalesError(LoadReport("failed", rows, invalid))
-        if rows == invalid:
-            return LoadReport("skipped", rows, invalid)
-        batch = work.keep(best_versions(checked.where("reason IS NULL")))
-        enforce(batch, fact_rules(dimensions), str(FACT_SALES))
-        return replace(merge(batch), rows_selected=rows, invalid_rows=invalid)
-
+    """Quarantine a batch's invalid rows, gate its best valid versions and hand them to ``merge``.
 
-def merge_sales(
-    lake: Lakehouse,
-    table: Table,
-    stored: DataFrame,
-    batch: DataFrame,
-    *,
-    replaces: Column | None = None,
-    before_publish: Callable[[DataFrame, SaleDates], None] | None = None,
-) -> LoadReport:
-    """Merge one row per id into a sales table whose rows are ``stored``, rewriting only the dates that change.
-
-    A correction may move a sale, so ids are looked for under every date, but only the columns that ``replaces``
-    needs are read for that. The changes are kept in ``changes_of(table)``.
-
-    ``before_publish`` receives the new rows of the touched dates while the table is still unchanged. What it
-    derives from them cannot fall behind: after a crash, the same changes are found again.
+    A batch without valid rows skips the gate and the merge.
     """
-    compared = compare_versions(
-        stored.join(batch, SALE_KEY, "semi"), batch, SALE_KEY, is_newer(VERSION) if replaces is None else replaces
-    )
-    new_values = (name if name in SALE_KEY else f"new_{name} AS {name}" for name in table.columns)
-    changed = compared.where(F.col("merge_action") != KEPT)
-    lake.overwrite(changes_of(table), changed.selectExpr(*new_values, "merge_action", "old_transaction_date"))
-    changes = lake.read(changes_of(table))
-
-    is_update = F.col("merge_action") == UPDATED
-    inserted, updated, new_dates, old_dates = changes.agg(
-        F.count_if(F.col("merge_action") == INSERTED),
-        F.count_if(is_update),
-        F.collect_set(F.struct("transaction_date")),
-        F.collect_set(F.when(is_update, F.struct("old_transaction_date"))),
-    ).first()
-    dates = frozenset(day for (day,) in new_dates + old_dates)
-
-    if dates:
-        unchanged = stored.where(on_dates(dates)).join(changes, SALE_KEY, "anti")
-        rows = unchanged.unionByName(changes.selectExpr(*table.columns))
-        with lake.staged(table, rows, [(day,) for day in dates]) as staged:
-            if before_publish:
-                before_publish(staged, dates)
-    logger.info("%s: %d sales inserted and %d updated on %d dates", table, inserted, updated, len(dates))
-    return LoadReport("merged", inserted=inserted, updated=updated, touched_dates=dates)
-
-
-def changes_of(table: Table) -> Table:
-    """The table that holds what the latest merge into a sales table inserted and updated."""
-    schema = f"{table.schema}, merge_action string, old_transaction_date date"
-    return Table(table.layer, f"{table.name}_changes", f"The rows that the latest merge wrote to {table}.", schema)
-
-
-def on_dates(dates: SaleDates) -> Column:
-    """A partition filter for some sale dates, of which null may be one."""
-    known = ", ".join(f"DATE '{day}'" for day in dates if day is not None)
-    listed = F.expr(f"transaction_date IN ({known})") if known else F.lit(False)
-    return listed | F.isnull("transaction_date") if None in dates else listed
+    with Workspace(lake.spark) as work:
+        valid, report = _screen(lake, work, sales, dimensions, quarantine, strict)
+        if report.rows_selected == report.invalid_rows:
+            return report
+        batch = work.keep(best_versions(valid))
+        enforce(batch, fact_rules(dimensions), str(FACT_SALES))
+        merged = merge(batch)
+    logger.info("Inserted %d sales and updated %d", merged.inserted, merged.updated)
+    return replace(report, merge=merged)
 
 
 def replay_daily_runs(lake: Lakehouse, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Make one strict load per ``export_date``, oldest first, and return the log of the runs.
 
-    A failed day leaves the fact as it was and is not retried; later days go on.
+    Each run starts from the mark that the runs before it left in the stored fact. A failed day leaves the fact
+    as it was and is not retried; later days go on.
     """
     lake.create_if_missing(FACT_SALES)
 
-    def fact_state() -> tuple:
-        fact = lake.read(FACT_SALES)
-        return fact, *fact.agg(F.max(VERSION), F.count("*")).first()
+    def mark_and_size() -> tuple:
+        return lake.read(FACT_SALES).agg(F.max(VERSION), F.count("*")).first()
 
     log = []
-    stored, mark, fact_rows = fact_state()
+    mark, fact_rows = mark_and_size()
     for export_date, rows_read in sorted(sales.groupBy("export_date").count().collect()):
         run = {"export_date": export_date, "mark": mark, "rows_read": rows_read}
         day = sales.where(F.col("export_date") == export_date)
+        selected = day.withColumn("mark", F.lit(mark and str(mark)).cast("timestamp_ntz")).where(is_past_mark(VERSION))
         try:
-            report = _load_past_mark(lake, stored, day, dimensions, Mark.SHARED, strict=True)
+            report = load_batch(lake, selected, dimensions, partial(merge_sales, lake, FACT_SALES), strict=True)
+            run["status"] = "merged" if report.rows_selected else "skipped"
         except InvalidSalesError as error:
             logger.warning("Export of %s: %s", export_date, error)
-            report = error.report
-        if report.touched_dates:
-            stored, mark, fact_rows = fact_state()
-        counts = ("rows_selected", "invalid_rows", "status", "inserted", "updated")
-        log.append({**run, **{name: getattr(report, name) for name in counts}, "fact_rows": fact_rows})
-    return literal_rows(lake.spark, log, RUN_LOG_SCHEMA)
+            report, run["status"] = error.report, "failed"
+        if report.merge.touched_dates:
+            mark, fact_rows = mark_and_size()
+        run |= {"rows_selected": report.rows_selected, "invalid_rows": report.invalid_rows, "fact_rows": fact_rows}
+        log.append(run | {"inserted": report.merge.inserted, "updated": report.merge.updated})
+    return literal_rows(lake.spark, log, RUN_LOG_COLUMNS)
 
 
 def load_audit(fact: DataFrame) -> DataFrame:
@@ -215,13 +153,15 @@ def log_load_audit(fact: DataFrame) -> None:
         logger.info("%s holds %d sales of %s, updated up to %s", FACT_SALES, rows, company, latest)
 
 
-def _load_past_mark(
-    lake: Lakehouse, stored: DataFrame, sales: DataFrame, dimensions: Dimensions, mark: Mark, strict: bool
-) -> LoadReport:
-    return load_batch(
-        past_mark(sales, stored, mark),
-        dimensions,
-        set_aside=partial(quarantine_sales, lake),
-        merge=partial(merge_sales, lake, FACT_SALES, stored),
-        strict=strict,
-    )
+def _screen(
+    lake: Lakehouse, work: Workspace, sales: DataFrame, dimensions: Dimensions, quarantine: Table, strict: bool
+) -> tuple[DataFrame, LoadReport]:
+    """Check ``sales`` against the dimensions in one pass, quarantine the invalid rows and return the others."""
+    checked = work.keep(with_reason(sales, dimensions))
+    report = LoadReport(*checked.agg(F.count("*"), F.count("reason")).first())
+    if report.invalid_rows:
+        logger.warning("%d of %d sales rows go to %s", report.invalid_rows, report.rows_selected, quarantine)
+        add_to_quarantine(lake, quarantine, checked.where("reason IS NOT NULL"))
+        if strict:
+            raise InvalidSalesError(report)
+    return checked.where("reason IS NULL").selectExpr(*FACT_SALES.columns), report

@@ -6,26 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import COMPANIES, FEEDS, SALES_FEEDS, SALES_HISTORICAL, SALES_INCREMENTAL, Feed
+from tillhouse.feeds import FEEDS, SALES_FEEDS, SALES_HISTORICAL, SALES_INCREMENTAL, Company, Feed
 from tillhouse.operators import quality
 from tillhouse.operators.quality import Rules
 from tillhouse.operators.union import union_all
 from tillhouse.plans.dimensions import DIMENSIONS, Dimensions
-from tillhouse.plans.sales import MIN_BACKFILL_ROWS, REQUIRED_IDS, SALE_KEY, fact_rules
+from tillhouse.plans.sales import MIN_BACKFILL_ROWS, REQUIRED_IDS, SALE_ID, fact_rules
 from tillhouse.session import run_together
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.sources.lakehouse import Lakehouse
 
 GATE_REPORT = Table("silver", "gate_report", "The outcome of every rule for every batch of every feed.")
 ACCEPTED = {
     feed: Table("silver", f"accepted_{feed.name}", f"The {feed.name} batches that passed every rule.") for feed in FEEDS
 }
 
-_ID_COLUMN = {**{d.feed: d.key for d in DIMENSIONS}, **dict.fromkeys(SALES_FEEDS, "transaction_id")}
+# Each feed's own id, and those of its columns that a load requires.
+_ID_COLUMN = {dimension.feed: dimension.key for dimension in DIMENSIONS} | dict.fromkeys(SALES_FEEDS, SALE_ID)
 _REQUIRED = {
-    **{d.feed: [name for name in d.required if name in d.feed.columns] for d in DIMENSIONS},
-    **dict.fromkeys(SALES_FEEDS, REQUIRED_IDS),
-}
+    dimension.feed: [name for name in dimension.required if name in dimension.feed.columns] for dimension in DIMENSIONS
+} | dict.fromkeys(SALES_FEEDS, REQUIRED_IDS)
 
 
 def null_report(exports: Exports) -> DataFrame:
@@ -49,17 +50,17 @@ def orphan_report(exports: Exports, dimensions: Dimensions) -> DataFrame:
 
 def volume_report(exports: Exports, min_rows: int = MIN_BACKFILL_ROWS) -> DataFrame:
     """Whether each company's history, and both together, hold enough different sales for a backfill."""
-    senders = exports.stacked(SALES_HISTORICAL).groupBy(*SALE_KEY).agg(
-        *(F.bool_or(F.col("source_system") == company.name).alias(company.name) for company in COMPANIES)
-    )
-    counts = senders.agg(*(F.count_if(c.name).alias(c.name) for c in COMPANIES), F.count("*").alias("both"))
+    names = [company.name for company in exports.companies]
+    sent_by = [F.bool_or(F.col("source_system") == name).alias(name) for name in names]
+    per_sale = exports.stacked(SALES_HISTORICAL).groupBy(SALE_ID).agg(*sent_by)
+    counts = per_sale.agg(*(F.count_if(name).alias(name) for name in names), F.count("*").alias("both"))
     return quality.against_minimum(counts.unpivot([], None, "scope", "row_count"), min_rows)
 
 
 def feed_rules(dimensions: Dimensions, min_rows: int = MIN_BACKFILL_ROWS) -> dict[Feed, Rules]:
     """What each batch of each feed must satisfy. A daily sales export may hold several versions of a sale."""
     return {
-        **{d.feed: Rules(not_null=_REQUIRED[d.feed], unique=[d.key]) for d in DIMENSIONS},
+        **{each.feed: Rules(not_null=_REQUIRED[each.feed], unique=[each.key]) for each in DIMENSIONS},
         SALES_HISTORICAL: fact_rules(dimensions, min_rows),
         SALES_INCREMENTAL: Rules(not_null=REQUIRED_IDS, references=dimensions.known_ids),
     }
@@ -96,7 +97,7 @@ def gate_feeds(
 
     def store_passing(feed: Feed) -> None:
         days = [batch.export_date for batch in batches if batch.feed == feed.name and not batch.blocked]
-        passing = F.col("export_date").isin(days) if _batch_columns(feed) else F.lit(bool(days))
+        passing = F.col("export_date").isin(days) if feed.is_daily else F.lit(bool(days))
         lake.overwrite(ACCEPTED[feed], exports.stacked(feed).where(passing))
 
     run_together(lake.spark, [partial(store_passing, feed) for feed in FEEDS])
@@ -109,12 +110,12 @@ def gate_feeds(
 
 
 def _batch_columns(feed: Feed) -> list[str]:
-    return ["export_date"] if "export_date" in feed.columns else []
+    return ["export_date"] if feed.is_daily else []
 
 
 def _per_export(exports: Exports, feeds: Iterable[Feed], check: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
-    return union_all(
-        check(feed, exports.stacked(feed, [company])).select(F.lit(company.table_name(feed)).alias("table_name"), "*")
-        for feed in feeds
-        for company in COMPANIES
-    )
+    def report(company: Company, feed: Feed) -> DataFrame:
+        lines = check(feed, exports.only(company).stacked(feed))
+        return lines.select(F.lit(company.export_name(feed)).alias("table_name"), "*")
+
+    return union_all(report(company, feed) for feed in feeds for company in exports.companies)

@@ -7,95 +7,71 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import name_of_month
 from tillhouse.functions.measures import revenue
-from tillhouse.operators.lookup import lookup
 from tillhouse.operators.quality import DataQualityError
 from tillhouse.operators.union import union_all
-from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.fact import SaleDates
-from tillhouse.plans.tables import AGGREGATE_TABLES, DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY
-from tillhouse.reports import dashboard
-from tillhouse.reports.marts import Gold, monthly_revenue_by_category
+from tillhouse.plans.dimensions import PRODUCT, Dimensions
+from tillhouse.plans.fact_merge import SaleDates
+from tillhouse.plans.sales import on_calendar, with_attributes
+from tillhouse.reports.dashboard import SCORECARD, TILES
+from tillhouse.reports.marts import AGGREGATES, monthly_revenue_by_category
 from tillhouse.reports.views import VIEWS
 from tillhouse.session import run_together
-from tillhouse.sources.lakehouse import Lakehouse, Table
-
-VIEW_NAMES = {view: Table("gold", view.name, view.comment) for view in VIEWS}
-TILE_TABLES = {
-    tile: Table("gold", f"tile_{tile.__name__}", f"The dataset of dashboard tile {number}.")
-    for number, tile in enumerate(dashboard.TILES, start=1)
-}
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY
 
 
 def denormalize(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each sale that is dated within the calendar, with the current values of its dimensions.
+    """Each sale that is dated within the calendar, with the current values of its dimensions."""
+    return on_calendar(with_attributes(fact, dimensions), dimensions).selectExpr(*DENORMALIZED_SALES.columns)
 
-    The fact's gate ensures that customer, product and store exist, so left joins give the same rows as inner
-    ones, and a report that uses nothing from a dimension does not pay for joining it.
-    """
-    days = dimensions.calendar.withColumnRenamed("date_key", "transaction_date")
-    stores = dimensions.stores.selectExpr(
-        "store_id", "store_name", "city AS store_city", "state AS store_state", "store_type"
-    )
-    products = dimensions.products.selectExpr(
-        "product_id", "product_name", "category AS product_category", "brand AS product_brand", "unit_of_measure"
-    )
-    customers = dimensions.customers.selectExpr(
-        "customer_id",
-        "full_name AS customer_name",
-        "city AS customer_city",
-        "state AS customer_state",
-        "loyalty_segment",
-    )
-    # Customers come first: theirs is the join most likely to shuffle, and the rows are still narrow.
-    wide = lookup(lookup(lookup(fact, customers, "customer_id"), products, "product_id"), stores, "store_id")
-    return wide.join(days, "transaction_date").selectExpr(*DENORMALIZED_SALES.columns)
-
-
-def refresh_wide_table(lake: Lakehouse, fact: DataFrame, dimensions: Dimensions) -> None:
-    """Replace the wide table. A changed dimension record restates old sales too, so all of it is rebuilt."""
-    lake.overwrite(DENORMALIZED_SALES, denormalize(fact, dimensions))
+
+def refresh_wide_table(lake: Lakehouse, dimensions: Dimensions) -> None:
+    """Rebuild the wide table from the stored fact: all of it, since a changed record restates old sales too."""
+    lake.overwrite(DENORMALIZED_SALES, denormalize(lake.read(FACT_SALES), dimensions))
 
 
 def refresh_aggregates(lake: Lakehouse) -> None:
-    """Rebuild the three aggregate tables from the stored wide table."""
-    gold = Gold.from_sales(lake.read(DENORMALIZED_SALES))
-    tables = zip(AGGREGATE_TABLES, gold.aggregates, strict=True)
-    run_together(lake.spark, [partial(lake.overwrite, table, rows) for table, rows in tables])
+    """Rebuild the three aggregate tables from the stored wide table. Each reads only the columns it needs."""
+    sales = lake.read(DENORMALIZED_SALES)
+    run_together(lake.spark, [partial(lake.overwrite, table, build(sales)) for table, build in AGGREGATES.items()])
+
+
+def monthly_from_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The monthly table's rows for some fact rows. Gated sales need no join with customers or stores for this."""
+    return monthly_revenue_by_category(on_calendar(with_attributes(fact, dimensions, [PRODUCT]), dimensions))
 
 
 def refresh_months(lake: Lakehouse, dimensions: Dimensions, touched_dates: SaleDates) -> set[tuple[int, str]]:
     """Recompute only the months of the monthly table that a merge touched, and return them as (year, month name).
 
     Buyer counts cannot be adjusted by differences, so each month is counted again from its own fact partitions.
+    Groups and months that have lost all their sales disappear.
     """
     months = {(day.year, day.month) for day in touched_dates if day is not None}
     partitions = {(year, name_of_month(month)) for year, month in months}
     if months:
         year_month = F.year("transaction_date") * 100 + F.month("transaction_date")
         sales = lake.read(FACT_SALES).where(year_month.isin([year * 100 + month for year, month in months]))
-        rows = monthly_revenue_by_category(denormalize(sales, dimensions))
-        lake.rewrite(MONTHLY_REVENUE_BY_CATEGORY, rows, partitions)
+        lake.rewrite(MONTHLY_REVENUE_BY_CATEGORY, monthly_from_fact(sales, dimensions), partitions)
     return partitions
 
 
 def create_views(lake: Lakehouse) -> None:
     """Publish the four reporting views over the stored gold tables."""
-    names = {"sales": lake.catalog_name(DENORMALIZED_SALES), "monthly": lake.catalog_name(MONTHLY_REVENUE_BY_CATEGORY)}
-    for view, name in VIEW_NAMES.items():
-        lake.create_view(name, view.query.format(**names))
-
-
-def stored_gold(lake: Lakehouse) -> Gold:
-    """The stored gold tables, as the input of any report."""
-    return Gold(*map(lake.read, (DENORMALIZED_SALES, *AGGREGATE_TABLES)))
+    for view in VIEWS:
+        lake.catalog.create_view(view.entry, view.query.format(source=lake.catalog.name_of(view.source)))
 
 
 def refresh_dashboard(lake: Lakehouse) -> None:
-    """Replace the nine dashboard datasets, but only if the gold tables agree with each other on total revenue."""
-    gold = stored_gold(lake)
-    with lake.staged(TILE_TABLES[dashboard.scorecard], dashboard.scorecard(gold)) as headline:
-        totals = [rows.agg(revenue("revenue").alias("total_revenue")) for rows in gold.aggregates]
-        if union_all([headline.select("total_revenue"), *totals]).distinct().count() > 1:
+    """Replace the nine dashboard datasets from one state of the gold tables.
+
+    Raises:
+        DataQualityError: The gold tables disagree on total revenue. No dataset has been replaced.
+    """
+    gold = {table: lake.read(table) for table in (DENORMALIZED_SALES, *AGGREGATES)}
+    datasets = {tile.table: tile.build(gold[tile.source]) for tile in TILES}
+    with lake.staged(SCORECARD.table, datasets.pop(SCORECARD.table)) as headline:
+        totals = [gold[table].agg(revenue("revenue").alias("total_revenue")) for table in AGGREGATES]
+        if len(set(union_all([headline.select("total_revenue"), *totals]).collect())) > 1:
             raise DataQualityError(f"The aggregate tables are out of step with {DENORMALIZED_SALES}; refresh them.")
-    others = [(table, tile(gold)) for tile, table in TILE_TABLES.items() if tile is not dashboard.scorecard]
-    run_together(lake.spark, [partial(lake.overwrite, table, rows) for table, rows in others])
+    run_together(lake.spark, [partial(lake.overwrite, table, rows) for table, rows in datasets.items()])

@@ -1,7 +1,8 @@
 """The star schema as one lazy plan over the raw exports.
 
 The load jobs store each layer. A preview composes the same rules without writing anything, so a report or an
-audit can run before the first load, and Spark computes only the columns and joins that it needs.
+audit can run before the first load. The joins that validate a sale also fetch its dimensions' attributes, so the
+sales meet each dimension once, and Spark drops the attributes that a report does not read.
 """
 
 from functools import cached_property
@@ -9,16 +10,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import SALES_HISTORICAL, SALES_INCREMENTAL
-from tillhouse.operators.marks import high_water_mark
+from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.merge import compare_versions, is_newer, versioned_upsert
 from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.gold import denormalize
-from tillhouse.plans.sales import SALE_KEY, VERSION, Mark, best_versions, conform_sales, past_mark, valid_sales
+from tillhouse.plans.sales import SALE_ID, VERSION, best_versions, conform_sales, on_calendar, valid_sales
 from tillhouse.sources.exports import Exports
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
 
 class Preview:
-    """What a backfill and one incremental load of ``exports`` would store."""
+    """What a backfill and one incremental load of ``exports``, past the shared mark, would store."""
 
     def __init__(self, exports: Exports):
         self.exports = exports
@@ -46,33 +47,42 @@ class Preview:
     @cached_property
     def backfill(self) -> DataFrame:
         """The fact before the incremental load."""
-        return best_versions(self._valid_history)
+        return self._best_history.selectExpr(*FACT_SALES.columns)
 
     @cached_property
     def mark(self) -> DataFrame:
-        """The shared high-water mark of ``backfill``, as one row."""
+        """The shared high-water mark of ``backfill``, as one row.
+
+        Each id's best version is its latest, so the valid rows have the same mark, and no shuffle by id is needed.
+        """
         return high_water_mark(self._valid_history, VERSION)
 
     @cached_property
     def fact(self) -> DataFrame:
         """The fact after the incremental load."""
-        return versioned_upsert(self.backfill, self._batch(Mark.SHARED), SALE_KEY, VERSION).drop("merge_action")
+        return self._merged.selectExpr(*FACT_SALES.columns)
 
     @cached_property
     def wide_sales(self) -> DataFrame:
         """The wide gold table."""
-        return denormalize(self.fact, self.dimensions)
+        return on_calendar(self._merged, self.dimensions).selectExpr(*DENORMALIZED_SALES.columns)
 
-    def merge_comparison(self, mark: Mark = Mark.SHARED) -> DataFrame:
+    def merge_comparison(self, *, apply_mark: bool = True) -> DataFrame:
         """Every id's backfilled row (``old_*``) beside its incremental row (``new_*``), with the ``merge_action``."""
-        return compare_versions(self.backfill, self._batch(mark), SALE_KEY, is_newer(VERSION))
+        return compare_versions(self._best_history, self._batch(apply_mark), [SALE_ID], is_newer(VERSION))
 
     @cached_property
     def _valid_history(self) -> DataFrame:
-        # Each id's best version is its latest, so these rows have the same shared mark as ``backfill``,
-        # and taking it from them needs no shuffle by id.
         return valid_sales(self.history, self.dimensions)
 
-    def _batch(self, mark: Mark) -> DataFrame:
-        fact = self._valid_history if mark == Mark.SHARED else self.backfill
-        return best_versions(past_mark(valid_sales(self.increments, self.dimensions), fact, mark))
+    @cached_property
+    def _best_history(self) -> DataFrame:
+        return best_versions(self._valid_history)
+
+    @cached_property
+    def _merged(self) -> DataFrame:
+        return versioned_upsert(self._best_history, self._batch(apply_mark=True), [SALE_ID], VERSION)
+
+    def _batch(self, apply_mark: bool) -> DataFrame:
+        valid = valid_sales(self.increments, self.dimensions)
+        return best_versions(newer_than_mark(valid, self.mark, VERSION) if apply_mark else valid)

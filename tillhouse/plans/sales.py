@@ -1,25 +1,27 @@
 """The rules for sales rows: how they are read, which are valid, which version is best, and which are new."""
 
+from collections.abc import Iterable
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import SALES_HISTORICAL, Feed, company_rank
-from tillhouse.functions.ordering import latest_first, sort_key
+from tillhouse.feeds import Feed
+from tillhouse.functions.ordering import latest_first
 from tillhouse.functions.parsing import parse_timestamp
-from tillhouse.operators.dedup import dedup_by_key
+from tillhouse.operators.dedup import first_by_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.quality import Rules
-from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.tables import FACT_SALES
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Dimensions
 from tillhouse.sources.exports import Exports
+from tillhouse.tables import SALE_LINE
 
-SALE_KEY = ["transaction_id"]
+SALE_ID = "transaction_id"
 VERSION = "last_updated_ts"
-REQUIRED_IDS = ("transaction_id", "customer_id", "product_id", "store_id")
+REQUIRED_IDS = (SALE_ID, "customer_id", "product_id", "store_id")
 
+# The values of the ``feed`` column.
 HISTORICAL = "historical"
 INCREMENTAL = "incremental"
 
@@ -45,47 +47,58 @@ def conform_sales(exports: Exports, feed: Feed) -> DataFrame:
 
     Unreadable times become null. Nothing else changes; in particular ``total_amount`` is taken as charged.
     """
-    historical = feed is SALES_HISTORICAL
-    return (
-        exports.stacked(feed)
-        .withColumns({name: parse_timestamp(F.col(name)) for name in ("transaction_ts", VERSION)})
-        .withColumns(
-            {
-                "transaction_date": F.to_date("transaction_ts"),
-                "feed": F.lit(HISTORICAL if historical else INCREMENTAL),
-                "export_date": F.lit(None).cast("date") if historical else F.col("export_date"),
-            }
-        )
-        .selectExpr(*FACT_SALES.columns, "export_date")
+    times = {name: parse_timestamp(F.col(name)) for name in ("transaction_ts", VERSION)}
+    parsed = exports.stacked(feed).withColumns(times)
+    return parsed.selectExpr(
+        *SALE_LINE,
+        "source_system",
+        "to_date(transaction_ts) AS transaction_date",
+        "source_rank",
+        f"'{INCREMENTAL if feed.is_daily else HISTORICAL}' AS feed",
+        "export_date" if feed.is_daily else "CAST(NULL AS date) AS export_date",
     )
 
 
+def with_attributes(sales: DataFrame, dimensions: Dimensions, wanted: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add the current values of the ``wanted`` dimensions, dropping the sales whose id one of them does not know."""
+    for dimension in wanted:
+        renamed = (f"{column} AS {name}" for name, column in dimension.attributes.items())
+        sales = lookup(sales, dimensions[dimension].selectExpr(dimension.key, *renamed), dimension.key, "inner")
+    return sales
+
+
+def on_calendar(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the calendar's description of the sale date, dropping the sales that it does not cover."""
+    return sales.join(dimensions.calendar.withColumnRenamed("date_key", "transaction_date"), "transaction_date")
+
+
 def valid_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows that have an id and a known customer, product and store."""
-    valid = sales.where("transaction_id IS NOT NULL")
-    for key, ids in dimensions.known_ids.items():
-        valid = lookup(valid, ids, key, "semi")
-    return valid
+    """The rows that have an id and a known customer, product and store, with the attributes of those three."""
+    return with_attributes(sales.where(f"{SALE_ID} IS NOT NULL"), dimensions)
 
 
 def with_reason(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the first rule that each row breaks as ``reason``, which is null for the rows of ``valid_sales``."""
-    reasons = [F.when(F.isnull(name), f"null_{name}") for name in REQUIRED_IDS]
     checked = sales
+    cases = [f"WHEN {name} IS NULL THEN 'null_{name}'" for name in REQUIRED_IDS]
     for key, ids in dimensions.known_ids.items():
-        checked = lookup(checked, ids.withColumn(f"known_{key}", F.lit(True)), key)
-        reasons.append(F.when(F.isnull(f"known_{key}"), f"unknown_{key}"))
-    return checked.select(*sales.columns, F.coalesce(*reasons).alias("reason"))
+        checked = lookup(checked, ids.selectExpr(key, f"true AS known_{key}"), key)
+        cases.append(f"WHEN known_{key} IS NULL THEN 'unknown_{key}'")
+    return checked.selectExpr(*sales.columns, f"CASE {' '.join(cases)} END AS reason")
 
 
-def best_versions(sales: DataFrame) -> DataFrame:
-    """One fact row per id: the latest version, then the company with precedence, then the smallest values."""
-    return dedup_by_key(sales.selectExpr(*FACT_SALES.columns), SALE_KEY, _version_order())
+def version_order(prefix: str = "") -> list[str]:
+    """How versions of one sale rank: the latest first, then the company with precedence, then the smallest values.
+
+    The terms refer to the columns ``<prefix><name>``.
+    """
+    tie_breakers = (name for name in ("source_rank", *SALE_LINE) if name not in (SALE_ID, VERSION))
+    return [latest_first(prefix + VERSION), *(prefix + name for name in tie_breakers)]
 
 
-def version_rank(prefix: str) -> Column:
-    """The order of ``best_versions`` as a value over the columns ``<prefix><name>``; smaller is better."""
-    return sort_key([*_version_order(prefix), *(prefix + name for name in FACT_SALES.columns if name not in SALE_KEY)])
+def best_versions(sales: DataFrame) -> DataFrame:
+    """Each id's first row by ``version_order``. Equal rows may come in several exports, so that date is dropped."""
+    return first_by_key(sales.drop("export_date"), [SALE_ID], version_order())
 
 
 def past_mark(sales: DataFrame, fact: DataFrame, mark: Mark) -> DataFrame:
@@ -98,8 +111,4 @@ def past_mark(sales: DataFrame, fact: DataFrame, mark: Mark) -> DataFrame:
 
 def fact_rules(dimensions: Dimensions, min_rows: int | None = None) -> Rules:
     """The gate before any write to the fact."""
-    return Rules(not_null=REQUIRED_IDS, unique=SALE_KEY, references=dimensions.known_ids, min_rows=min_rows)
-
-
-def _version_order(prefix: str = "") -> list[Column]:
-    return [latest_first(prefix + VERSION), company_rank(f"{prefix}source_system")]
+    return Rules(not_null=REQUIRED_IDS, unique=[SALE_ID], references=dimensions.known_ids, min_rows=min_rows)

@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
-from tillhouse.plans.tables import MONTHLY_BUYER_SKETCHES
-from tillhouse.queries.inputs import gold_of, preview_of, records_of, sales_of
+from tillhouse.queries.inputs import monthly_of, preview_of, records_of, sales_of
 from tillhouse.reports import customers, finance, identity, products, sketches, stores
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import MONTHLY_BUYER_SKETCHES
 
 DEAL_DATE = date(2024, 7, 1)
 
 
 def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's monthly revenue against a year earlier."""
-    return finance.revenue_year_over_year(gold_of(spark, data_dir).monthly)
+    return finance.revenue_year_over_year(monthly_of(spark, data_dir))
 
 
 def pre_post_acquisition(spark: SparkSession, data_dir: str, deal_date: date = DEAL_DATE) -> DataFrame:
@@ -76,7 +76,7 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people buy from one company or from both."""
     preview = preview_of(spark, data_dir)
-    return identity.shared_customer_overlap(preview.wide_sales, preview.dimensions.customers)
+    return identity.shared_customer_overlap(preview.wide_sales, preview.dimensions[CUSTOMER])
 
 
 def unique_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,50 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.inputs import gold_of
+from tillhouse.queries.inputs import monthly_of, sales_of, segments_of, stores_of
 from tillhouse.reports import dashboard
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, orders, average order value and buyers."""
-    return dashboard.scorecard(gold_of(spark, data_dir))
+    return dashboard.scorecard(sales_of(spark, data_dir))
 
 
 def revenue_trend_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's monthly revenue."""
-    return dashboard.revenue_trend_by_source(gold_of(spark, data_dir))
+    return dashboard.revenue_trend_by_source(monthly_of(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product category's revenue."""
-    return dashboard.revenue_by_category(gold_of(spark, data_dir))
+    return dashboard.revenue_by_category(monthly_of(spark, data_dir))
 
 
 def revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's revenue."""
-    return dashboard.revenue_by_source(gold_of(spark, data_dir))
+    return dashboard.revenue_by_source(monthly_of(spark, data_dir))
 
 
 def store_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores with the highest revenue."""
-    return dashboard.store_leaderboard(gold_of(spark, data_dir))
+    return dashboard.store_leaderboard(stores_of(spark, data_dir))
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the city of the store."""
-    return dashboard.revenue_by_city(gold_of(spark, data_dir))
+    return dashboard.revenue_by_city(stores_of(spark, data_dir))
 
 
 def loyalty_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers by loyalty tier and company."""
-    return dashboard.loyalty_breakdown(gold_of(spark, data_dir))
+    return dashboard.loyalty_breakdown(segments_of(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue by payment mode."""
-    return dashboard.payment_mix(gold_of(spark, data_dir))
+    return dashboard.payment_mix(sales_of(spark, data_dir))
 
 
 def weekend_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and average value of sales on weekdays and at weekends."""
-    return dashboard.weekend_pattern(gold_of(spark, data_dir))
+    return dashboard.weekend_pattern(sales_of(spark, data_dir))

@@ -14,6 +14,7 @@ from tillhouse.reports.sizes import measure_tables
 from tillhouse.session import run_together
 from tillhouse.sources.exports import parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import RECORD_BOOKKEEPING
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def dim_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three dimensions, and count the rows of each and of its quarantine."""
     exports, lake = parquet_exports(spark, data_dir), Lakehouse.scratch(spark)
-    run_together(spark, [partial(load_dimension, lake, d, exports.stacked(d.feed)) for d in DIMENSIONS])
+    run_together(spark, [partial(load_dimension, lake, each, exports.stacked(each.feed)) for each in DIMENSIONS])
     tables = [table for dimension in DIMENSIONS for table in (dimension.table, dimension.quarantine)]
     return measure_tables({(table.name,): lake.read(table) for table in tables}, ["table_name"]).drop("revenue")
 
@@ -62,7 +63,7 @@ def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of the first export, overwritten and extended by those of the later ones."""
     first, later = _first_and_later_exports(spark, data_dir, PRODUCT)
-    return merge.scd1_upsert(PRODUCT.current(first), PRODUCT.current(later), [PRODUCT.key]).drop("export_date")
+    return merge.scd1_upsert(PRODUCT.current(first), PRODUCT.current(later), [PRODUCT.key]).drop(*RECORD_BOOKKEEPING)
 
 
 def scd1_upsert_preserving(
@@ -78,7 +79,7 @@ def scd1_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conformed(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    columns = [name for name in dimension.table.columns if name not in ("updated_at", "export_date")]
+    columns = [name for name in dimension.table.columns if name not in ("updated_at", *RECORD_BOOKKEEPING)]
     return records_of(spark, data_dir, dimension).select(*columns)
 
 
@@ -92,4 +93,4 @@ def _loaded(spark: SparkSession, data_dir: str, dimension: Dimension, preserve:
     lake = Lakehouse.scratch(spark)
     for exports in _first_and_later_exports(spark, data_dir, dimension):
         load_dimension(lake, dimension, exports, preserve=preserve)
-    return lake.read(dimension.table).drop("export_date")
+    return lake.read(dimension.table).drop(*RECORD_BOOKKEEPING)

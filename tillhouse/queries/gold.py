@@ -3,12 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import gold, tables
+from tillhouse import tables
+from tillhouse.plans import gold
 from tillhouse.plans.fact import load_increment
-from tillhouse.queries.inputs import backfilled_lakehouse, gold_of, preview_of, sales_of
-from tillhouse.reports import marts, views
+from tillhouse.queries.inputs import (
+    backfilled_lakehouse,
+    gold_lakehouse,
+    monthly_of,
+    preview_of,
+    sales_of,
+    segments_of,
+    stores_of,
+)
+from tillhouse.reports import views
+from tillhouse.reports.dashboard import TILES
+from tillhouse.reports.marts import AGGREGATES
 from tillhouse.reports.sizes import measure_tables
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
 
 
 def denormalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,31 +30,30 @@ def denormalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, units, orders and buyers per month, company and category."""
-    return _stored(tables.MONTHLY_REVENUE_BY_CATEGORY, marts.monthly_revenue_by_category(sales_of(spark, data_dir)))
+    return _stored(tables.MONTHLY_REVENUE_BY_CATEGORY, monthly_of(spark, data_dir))
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, orders and basket value per store."""
-    return _stored(tables.STORE_PERFORMANCE, marts.store_performance(sales_of(spark, data_dir)))
+    return _stored(tables.STORE_PERFORMANCE, stores_of(spark, data_dir))
 
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store buyers and revenue per loyalty tier and company."""
-    return _stored(tables.CUSTOMER_SEGMENT_SUMMARY, marts.customer_segment_summary(sales_of(spark, data_dir)))
+    return _stored(tables.CUSTOMER_SEGMENT_SUMMARY, segments_of(spark, data_dir))
 
 
 def gold_aggregates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three aggregate tables from the stored wide table, and report their rows and revenue."""
-    lake = _gold_lakehouse(spark, data_dir)
-    return measure_tables({(table.name,): lake.read(table) for table in tables.AGGREGATE_TABLES}, ["table_name"])
+    lake = gold_lakehouse(spark, data_dir)
+    return measure_tables({(table.name,): lake.read(table) for table in AGGREGATES}, ["table_name"])
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nine dashboard datasets, and report their rows and revenue."""
-    lake = _gold_lakehouse(spark, data_dir)
+    lake = gold_lakehouse(spark, data_dir)
     gold.refresh_dashboard(lake)
-    tiles = enumerate(gold.TILE_TABLES.items(), start=1)
-    datasets = {(number, tile.__name__): lake.read(table) for number, (tile, table) in tiles}
+    datasets = {(number, tile.name): lake.read(tile.table) for number, tile in enumerate(TILES, start=1)}
     return measure_tables(datasets, ["tile", "dataset"])
 
 
@@ -50,42 +61,34 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly table, merge the incremental sales, and rewrite only the months that the merge touched."""
     preview, monthly = preview_of(spark, data_dir), tables.MONTHLY_REVENUE_BY_CATEGORY
     lake, dimensions = backfilled_lakehouse(preview), preview.dimensions
-    history = gold.denormalize(lake.read(tables.FACT_SALES), dimensions)
-    lake.overwrite(monthly, marts.monthly_revenue_by_category(history))
-    merge = load_increment(lake, preview.increments, dimensions)
-    months = gold.refresh_months(lake, dimensions, merge.touched_dates)
+    lake.overwrite(monthly, gold.monthly_from_fact(lake.read(tables.FACT_SALES), dimensions))
+    load = load_increment(lake, preview.increments, dimensions)
+    months = gold.refresh_months(lake, dimensions, load.merge.touched_dates)
     refreshed = F.concat_ws(" ", "year", "month_name").isin([f"{year} {name}" for year, name in months])
     return lake.read(monthly).withColumn("refreshed", refreshed)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies' orders, buyers, revenue and order value, as the view ``v_kpi_summary``."""
-    return views.KPI_SUMMARY.publish_in_session(gold_of(spark, data_dir))
+    return views.KPI_SUMMARY.publish_in_session(sales_of(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue and units of the combined business, as the view ``v_revenue_trend``."""
-    return views.REVENUE_TREND.publish_in_session(gold_of(spark, data_dir))
+    return views.REVENUE_TREND.publish_in_session(monthly_of(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The products with the highest revenue, as the view ``v_top_products``."""
-    return views.top_products_view(count).publish_in_session(gold_of(spark, data_dir))
+    return views.top_products_view(count).publish_in_session(sales_of(spark, data_dir))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue and share of the total, as the view ``v_category_mix``."""
-    return views.CATEGORY_MIX.publish_in_session(gold_of(spark, data_dir))
+    return views.CATEGORY_MIX.publish_in_session(monthly_of(spark, data_dir))
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     lake = Lakehouse.scratch(rows.sparkSession)
     lake.overwrite(table, rows)
     return lake.read(table)
-
-
-def _gold_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    preview, lake = preview_of(spark, data_dir), Lakehouse.scratch(spark)
-    gold.refresh_wide_table(lake, preview.fact, preview.dimensions)
-    gold.refresh_aggregates(lake)
-    return lake

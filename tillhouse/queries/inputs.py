@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.dimensions import Dimension
 from tillhouse.plans.fact import backfill_fact
+from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.plans.preview import Preview
-from tillhouse.reports.marts import Gold
+from tillhouse.reports import marts
 from tillhouse.sources.deliveries import DELIVERY_SCHEMA
 from tillhouse.sources.exports import parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALE_BOOKKEEPING
 
 DELIVERIES_TABLE = "landing_files"
 
@@ -23,9 +25,19 @@ def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_of(spark, data_dir).wide_sales
 
 
-def gold_of(spark: SparkSession, data_dir: str) -> Gold:
-    """The wide sales table and its aggregates."""
-    return Gold.from_sales(sales_of(spark, data_dir))
+def monthly_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the monthly revenue table."""
+    return marts.monthly_revenue_by_category(sales_of(spark, data_dir))
+
+
+def stores_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the store performance table."""
+    return marts.store_performance(sales_of(spark, data_dir))
+
+
+def segments_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the customer segment table."""
+    return marts.customer_segment_summary(sales_of(spark, data_dir))
 
 
 def records_of(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
@@ -43,3 +55,16 @@ def backfilled_lakehouse(preview: Preview) -> Lakehouse:
     lake = Lakehouse.scratch(preview.exports.spark)
     backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
     return lake
+
+
+def gold_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A scratch lakehouse that holds the wide table and the aggregates built from it."""
+    lake = Lakehouse.scratch(spark)
+    lake.overwrite(DENORMALIZED_SALES, sales_of(spark, data_dir))
+    refresh_aggregates(lake)
+    return lake
+
+
+def stored_fact(lake: Lakehouse) -> DataFrame:
+    """The stored fact without its bookkeeping columns."""
+    return lake.read(FACT_SALES).drop(*SALE_BOOKKEEPING)

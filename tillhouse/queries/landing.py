@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import ACQUIRER, COMPANIES, CUSTOMERS, SALES_INCREMENTAL
+from tillhouse.feeds import ACQUIRER, CUSTOMERS, SALES_INCREMENTAL
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.union import union_all
-from tillhouse.plans.tables import DENORMALIZED_SALES, FACT_SALES
+from tillhouse.plans.deliveries import DELIVERED_SALES, land_deliveries
 from tillhouse.queries.inputs import deliveries_of, preview_of, sales_of
 from tillhouse.sources import deliveries
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.csv_files import stamp_lineage
 from tillhouse.sources.exports import parquet_exports
-from tillhouse.sources.lakehouse import Lakehouse, Table
-from tillhouse.streaming.deliveries import DELIVERED_SALES, land_deliveries
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,27 +37,24 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies' raw customer rows under the common column names."""
-    return parquet_exports(spark, data_dir).stacked(CUSTOMERS)
+    return parquet_exports(spark, data_dir).stacked(CUSTOMERS).drop("source_rank")
 
 
 def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incremental sales, each with its company, file name and load time."""
     exports = parquet_exports(spark, data_dir)
-    return union_all(
-        stamp_lineage(
-            exports.stacked(SALES_INCREMENTAL, [company]), F.col("source_system"), F.col("_metadata.file_name")
-        ).drop("source_system")
-        for company in COMPANIES
-    )
+    per_company = (exports.only(company).stacked(SALES_INCREMENTAL) for company in exports.companies)
+    stamped = (stamp_lineage(rows, F.col("source_system"), F.col("_metadata.file_name")) for rows in per_company)
+    return union_all(stamped).drop("source_system", "source_rank")
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the acquirer's raw customers, replace rows and schema by those of all companies, and read the table by name."""
+    """Store the acquirer's raw customers, replace rows and schema by all companies', and read the table by name."""
     exports, lake = parquet_exports(spark, data_dir), Lakehouse.scratch(spark)
     table = Table("bronze", "customers", "Raw customer rows.")
     lake.overwrite(table, exports.read(ACQUIRER, CUSTOMERS))
-    lake.overwrite(table, exports.stacked(CUSTOMERS))
-    return spark.table(lake.catalog_name(table))
+    lake.overwrite(table, union_sources(spark, data_dir))
+    return spark.table(lake.catalog.name_of(table))
 
 
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +69,7 @@ def documented_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide table, and list each column's type and description from the catalog with its count of values."""
     lake = Lakehouse.scratch(spark)
     lake.overwrite(DENORMALIZED_SALES, sales_of(spark, data_dir))
-    name = lake.catalog_name(DENORMALIZED_SALES)
+    name = lake.catalog.name_of(DENORMALIZED_SALES)
     described = spark.sql(f"DESCRIBE TABLE {name}").toDF("column_name", "data_type", "comment").distinct()
     counts = spark.table(name).agg(*(F.count(column).alias(column) for column in DENORMALIZED_SALES.columns))
     return described.join(counts.unpivot([], None, "column_name", "value_count"), "column_name")

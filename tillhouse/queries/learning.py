@@ -8,7 +8,7 @@ from tillhouse.learning.forecast import forecast_store_revenue
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.segments import behaviour_clusters
 from tillhouse.learning.transfer import propose_categories, propose_loyalty_tiers
-from tillhouse.plans.dimensions import PRODUCT
+from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
 from tillhouse.queries.inputs import preview_of, sales_of
 from tillhouse.sources.exports import parquet_exports
 
@@ -26,7 +26,7 @@ def store_revenue_forecast(spark: SparkSession, data_dir: str, cut_off: date = d
 def loyalty_tier_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tier of the acquirer's loyalty scheme for every acquired customer."""
     preview = preview_of(spark, data_dir)
-    return propose_loyalty_tiers(preview.dimensions.customers, preview.wide_sales)
+    return propose_loyalty_tiers(preview.dimensions[CUSTOMER], preview.wide_sales)
 
 
 def product_category_transfer(spark: SparkSession, data_dir: str) -> DataFrame:

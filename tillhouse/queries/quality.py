@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import audits, gates
-from tillhouse.plans.fact import quarantine_sales
+from tillhouse.plans.quarantine import add_to_quarantine
 from tillhouse.plans.sales import MIN_BACKFILL_ROWS, with_reason
-from tillhouse.plans.tables import SALES_QUARANTINE
 from tillhouse.queries.inputs import preview_of
 from tillhouse.sources.exports import parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import SALE_BOOKKEEPING, SALES_QUARANTINE
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every sales row that breaks a load rule, with the reason."""
     preview, lake = preview_of(spark, data_dir), Lakehouse.scratch(spark)
-    quarantine_sales(lake, with_reason(preview.all_sales, preview.dimensions))
-    return lake.read(SALES_QUARANTINE).drop("feed")
+    invalid = with_reason(preview.all_sales, preview.dimensions).where("reason IS NOT NULL")
+    add_to_quarantine(lake, SALES_QUARANTINE, invalid)
+    return lake.read(SALES_QUARANTINE).drop(*SALE_BOOKKEEPING)
 
 
 def sales_lost_to_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import ACQUIRED
-from tillhouse.queries.inputs import gold_of, sales_of
+from tillhouse.queries.inputs import gold_lakehouse, monthly_of, sales_of, stores_of
 from tillhouse.reports import questions
 from tillhouse.reports.ad_hoc import answer_question
 
@@ -15,39 +15,39 @@ SAMPLE_QUESTION = "What were revenue and orders by company and product category
 
 def top_stores(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The stores with the highest revenue."""
-    return questions.top_stores(gold_of(spark, data_dir).stores, count)
+    return questions.top_stores(stores_of(spark, data_dir), count)
 
 
 def top_stores_in_city(spark: SparkSession, data_dir: str, city: str = MAIN_CITY, count: int = 5) -> DataFrame:
     """The stores with the highest revenue in one city."""
-    return questions.top_stores_in_city(gold_of(spark, data_dir).stores, city, count)
+    return questions.top_stores_in_city(stores_of(spark, data_dir), city, count)
 
 
 def fiscal_year_category_revenue(spark: SparkSession, data_dir: str, fiscal_year: int | None = None) -> DataFrame:
     """Revenue by category in a fiscal year, by default the latest."""
-    return questions.fiscal_year_category_revenue(gold_of(spark, data_dir).monthly, fiscal_year)
+    return questions.fiscal_year_category_revenue(monthly_of(spark, data_dir), fiscal_year)
 
 
 def order_value_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's average order value."""
-    return questions.order_value_by_source(gold_of(spark, data_dir).monthly)
+    return questions.order_value_by_source(monthly_of(spark, data_dir))
 
 
 def source_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's percentage of total revenue."""
-    return questions.source_revenue_share(gold_of(spark, data_dir).monthly)
+    return questions.source_revenue_share(monthly_of(spark, data_dir))
 
 
 def top_category_by_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category with the highest average basket value."""
-    return questions.top_category_by_basket(gold_of(spark, data_dir).monthly)
+    return questions.top_category_by_basket(monthly_of(spark, data_dir))
 
 
 def category_trend_comparison(
     spark: SparkSession, data_dir: str, categories: Sequence[str] = ("Beverages", "Snacks"), year: int = 2024
 ) -> DataFrame:
     """The monthly revenue of some categories side by side."""
-    return questions.category_trend_comparison(gold_of(spark, data_dir).monthly, categories, year)
+    return questions.category_trend_comparison(monthly_of(spark, data_dir), categories, year)
 
 
 def premium_customers_by_city(
@@ -58,12 +58,17 @@ def premium_customers_by_city(
 
 
 def quarter_category_sales(
-    spark: SparkSession, data_dir: str, quarter: int = 4, company: str = ACQUIRED.name, city: str = MAIN_CITY
+    spark: SparkSession,
+    data_dir: str,
+    quarter: int = 4,
+    company: str = ACQUIRED.name,
+    city: str = MAIN_CITY,
+    year: int | None = None,
 ) -> DataFrame:
-    """Revenue by category for one company's sales in one city and one quarter of any year."""
-    return questions.quarter_category_sales(sales_of(spark, data_dir), quarter, company, city)
+    """Revenue by category for one company's sales in one city and one quarter, by default of any year."""
+    return questions.quarter_category_sales(sales_of(spark, data_dir), quarter, company, city, year)
 
 
 def ad_hoc_question(spark: SparkSession, data_dir: str, question: str = SAMPLE_QUESTION) -> DataFrame:
-    """The answer to a question in plain words."""
-    return answer_question(sales_of(spark, data_dir), question)
+    """Publish the gold tables, and answer a question in plain words from them."""
+    return answer_question(gold_lakehouse(spark, data_dir), question)

@@ -11,8 +11,8 @@ WITH cells AS (
 )
 SELECT file_name, position, column_name,
        CASE
-           WHEN bool_and(value ~ '-?\d+') THEN 'integer'
-           WHEN bool_and(value ~ '-?\d+(\.\d+)?') THEN 'number'
+           WHEN bool_and(regexp_full_match(value, '-?\d+')) THEN 'integer'
+           WHEN bool_and(regexp_full_match(value, '-?\d+(\.\d+)?')) THEN 'number'
            WHEN bool_and(is_time) THEN 'timestamp'
            ELSE 'string'
        END AS inferred_type,

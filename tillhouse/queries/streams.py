@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import SALES_INCREMENTAL
+from tillhouse.plans.deliveries import landed_files
 from tillhouse.plans.dimensions import CUSTOMER
 from tillhouse.plans.sales import conform_sales
-from tillhouse.plans.tables import FACT_SALES
-from tillhouse.queries.inputs import DELIVERIES_TABLE, backfilled_lakehouse, preview_of
+from tillhouse.queries.inputs import DELIVERIES_TABLE, backfilled_lakehouse, preview_of, stored_fact
 from tillhouse.sources.deliveries import DELIVERY_SCHEMA
 from tillhouse.sources.exports import arriving_exports
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming import deliveries, monitor, sales
 from tillhouse.streaming.dimensions import stream_dimension
+from tillhouse.tables import RECORD_BOOKKEEPING
 
 
 def bronze_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,43 +20,43 @@ def bronze_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.scratch(spark)
     arriving = spark.readStream.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/{DELIVERIES_TABLE}*")
     deliveries.stream_deliveries(lake, arriving).awaitTermination()
-    return deliveries.landed_files(lake)
+    return landed_files(lake)
 
 
 def dim_customer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the customer exports into an empty dimension."""
     lake = Lakehouse.scratch(spark)
     stream_dimension(lake, CUSTOMER, arriving_exports(spark, data_dir)).awaitTermination()
-    return lake.read(CUSTOMER.table).drop("updated_at", "export_date")
+    return lake.read(CUSTOMER.table).drop("updated_at", *RECORD_BOOKKEEPING)
 
 
 def fact_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact, then stream the incremental sales into it."""
     preview = preview_of(spark, data_dir)
     lake = backfilled_lakehouse(preview)
-    sales.stream_fact(lake, _arriving_sales(spark, data_dir), preview.dimensions).awaitTermination()
-    return lake.read(FACT_SALES).drop("feed")
+    sales.stream_fact(lake, _arriving_sales(spark, data_dir), lambda: preview.dimensions).awaitTermination()
+    return stored_fact(lake)
 
 
 def denormalized_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the incremental sales, with their dimensions, into an empty wide table."""
     lake, dimensions = Lakehouse.scratch(spark), preview_of(spark, data_dir).dimensions
-    sales.stream_wide_sales(lake, _arriving_sales(spark, data_dir), dimensions).awaitTermination()
+    sales.stream_wide_sales(lake, _arriving_sales(spark, data_dir), lambda: dimensions).awaitTermination()
     return lake.read(sales.LIVE_SALES)
 
 
 def store_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals per store from the stream of incremental sales."""
     lake, dimensions = Lakehouse.scratch(spark), preview_of(spark, data_dir).dimensions
-    sales.stream_store_daily_revenue(lake, _arriving_sales(spark, data_dir), dimensions).awaitTermination()
+    sales.stream_store_daily_revenue(lake, _arriving_sales(spark, data_dir), lambda: dimensions).awaitTermination()
     return lake.read(sales.STORE_DAILY_REVENUE)
 
 
 def quality_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule violations per company and hour in the stream of incremental sales."""
     lake, dimensions = Lakehouse.scratch(spark), preview_of(spark, data_dir).dimensions
-    monitor.stream_quality_monitor(lake, _arriving_sales(spark, data_dir), dimensions).awaitTermination()
-    return lake.read(monitor.HOURLY_VIOLATIONS)
+    monitor.stream_quality_monitor(lake, _arriving_sales(spark, data_dir), lambda: dimensions).awaitTermination()
+    return lake.read(monitor.HOURLY_VIOLATIONS).drop("batch_id")
 
 
 def _arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
 """Reports as plain functions from DataFrames to a DataFrame.
 
-``sales`` always stands for the rows of the wide gold table, whether stored or previewed.
+Each takes the smallest gold table that can answer it, stored or previewed, and names the argument after it:
+``sales`` is the wide table, ``monthly`` the monthly revenue by category, ``stores`` the store performance and
+``segments`` the customer segment summary.
 """

@@ -1,102 +1,85 @@
-"""Answering a question in plain words, such as "top 3 cities by revenue for Snacks in 2024".
+"""Answering a question in plain words, such as "top 3 cities by revenue for Snacks in 2024", from the gold tables.
 
-There is no grammar. The question's phrases are looked up in a glossary and among the values that the sales
+There is no grammar. The question's phrases are looked up in a glossary and among the values that the gold tables
 really hold, and the hits become one filtered aggregation. A word that is found in neither is an error, because
 ignoring it ("not", "except") would answer another question.
 """
 
 import re
-from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ACQUIRED, ACQUIRER
-from tillhouse.functions.measures import buyer_count, order_count, ratio, revenue, units_sold
+from tillhouse.functions.dates import month_number
+from tillhouse.functions.measures import buyer_count, order_count, percent, ratio, revenue, units_sold
 from tillhouse.functions.text import words
+from tillhouse.operators.union import union_all
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import (
+    CUSTOMER_SEGMENT_SUMMARY,
+    DENORMALIZED_SALES,
+    MONTHLY_REVENUE_BY_CATEGORY,
+    STORE_PERFORMANCE,
+)
 
-# The glossary: the phrases that stand for each measure and for each column that one can group by.
+# The glossary: the phrases for each measure, for each set of columns that one can group by, and for periods.
 MEASURE_PHRASES = {
+    "pct_of_total": "(percentage|share) of( total)? revenue",
     "avg_order_value": "(average )?(order|basket) value",
     "revenue": "revenue|sales|turnover",
     "order_count": "orders|transactions",
     "units_sold": "units( sold)?|quantity",
     "customers": "customers|buyers",
 }
-COLUMN_PHRASES = {
+GROUP_PHRASES = {
     ("fiscal_year",): "fiscal years?",
     ("year", "month_name"): "months?|monthly",
     ("year", "quarter"): "quarters?|quarterly",
     ("year",): "years?|yearly",
-    ("day_name",): "weekdays?",
-    ("source_system",): "company|companies|chains?",
-    ("loyalty_segment",): "(loyalty )?(tiers?|segments?)",
-    ("customer_city",): "customer (city|cities)",
+    ("day_name",): "days? of the week",
+    ("source_system",): "(source )?(company|companies)|chains?",
+    ("loyalty_segment",): "tiers?|segments?",
+    ("customer_city",): "(customer|home) (city|cities)",
     ("product_category",): "(product )?(category|categories)",
     ("product_brand",): "brands?",
     ("product_id", "product_name"): "products?",
     ("store_type",): "store (types?|formats?)",
-    ("store_city",): "city|cities",
+    ("store_city",): "(store )?(city|cities)",
     ("store_state",): "states?",
     ("store_id", "store_name"): "stores?",
     ("payment_mode",): "payment (modes?|methods?)",
 }
-SYNONYMS = {"(acquired|smaller) company": ACQUIRED.name, "acquirer|larger company": ACQUIRER.name}
+PERIOD_PHRASES = {"fiscal_year": r"fiscal year (\d{4})", "quarter": "q([1-4])", "year": r"(\d{4})"}
+SYNONYMS = {
+    "(acquired|smaller) company": ACQUIRED.name,
+    "acquirer|larger company": ACQUIRER.name,
+    r"(comes? from (the )?\w+) stores": r"\1",
+    "(customers( do we have)?) (per|by) city": r"\1 per home city",
+}
 FILLER_WORDS = frozenset(
-    "a and are at between by compare did do each for from had has have how in is loyalty many me much of on or our "
-    "per show the to total trend versus vs was we were what which with".split()
+    "a and are at by come comes did do each for from had has have how in is loyalty many me much of on or our per "
+    "show the to total trend was we were what which with".split()
 )
 
-# The columns whose values a question may name. A value that several of them hold belongs to the first.
-FILTER_COLUMNS = (
-    "source_system",
-    "product_category",
-    "store_city",
-    "store_state",
-    "store_type",
-    "loyalty_segment",
-    "payment_mode",
-    "month_name",
-    "day_name",
-)
-PERIOD_PHRASES = {"fiscal_year": r"fiscal year (\d{4})", "quarter": "q([1-4])", "year": r"(\d{4})"}
+# The columns whose values a question may name, under a small table that holds them all. The first match wins.
+_NAMEABLE = {
+    MONTHLY_REVENUE_BY_CATEGORY: ("source_system", "product_category", "month_name"),
+    STORE_PERFORMANCE: ("store_city", "store_state", "store_type"),
+    CUSTOMER_SEGMENT_SUMMARY: ("loyalty_segment",),
+}
+_NAMEABLE_IN_SALES_ONLY = {DENORMALIZED_SALES: ("payment_mode", "day_name")}
+
+_PERIOD_COLUMNS = ("fiscal_year", "year", "quarter", "month_name")
 
 
 class UnclearQuestionError(ValueError):
     """The question holds words that mean nothing here, or asks for no measure."""
 
 
-def answer_question(sales: DataFrame, question: str) -> DataFrame:
-    """The measures that ``question`` asks for, over the values and by the columns that it names, highest first."""
-    text = _Phrases(question)
-    conditions = [F.col(column).isin(values) for column, values in _named_values(sales, text).items()]
-    top = text.take(r"top (\d+)")
-    limit = int(top[0]) if top else 1 if text.take("highest|best|most") else None
-    for column, phrase in PERIOD_PHRASES.items():
-        if numbers := text.take(phrase):
-            conditions.append(F.col(column).isin([int(number) for number in numbers]))
-    groups = dict.fromkeys(name for names, phrase in COLUMN_PHRASES.items() if text.take(phrase) for name in names)
-    asked = [name for name, phrase in MEASURE_PHRASES.items() if text.take(phrase)]
-
-    if unknown := [word for word in text.rest.split() if word not in FILLER_WORDS]:
-        raise UnclearQuestionError(f"Not a known term or value: {', '.join(unknown)}")
-    if not asked:
-        raise UnclearQuestionError(f"Ask for one of: {', '.join(MEASURE_PHRASES)}")
-
-    measures = {
-        "avg_order_value": ratio("sum(total_amount)", "count(*)"),
-        "revenue": revenue(),
-        "order_count": order_count(),
-        "units_sold": units_sold(),
-        "customers": buyer_count(),
-    }
-    for condition in conditions:
-        sales = sales.where(condition)
-    answer = sales.groupBy(*groups).agg(*(measures[name].alias(name) for name in asked))
-    ordered = answer.orderBy(F.desc_nulls_last(asked[0]), *groups)
-    return ordered if limit is None else ordered.limit(limit)
-
-
 class _Phrases:
     """The words of a question, from which recognised phrases are taken out one by one."""
 
@@ -111,21 +94,87 @@ class _Phrases:
         self.rest = pattern.sub("", self.rest)
         return found
 
+    def unknown(self) -> list[str]:
+        return [word for word in self.rest.split() if word not in FILLER_WORDS]
+
+
+def answer_question(lake: Lakehouse, question: str) -> DataFrame:
+    """The measures that ``question`` asks for, over the values and by the columns that it names.
+
+    Rows come highest first, or in calendar order for a trend. A share is one of all revenue in the named period.
+
+    Raises:
+        UnclearQuestionError: The question cannot be answered as asked.
+    """
+    text = _Phrases(question)
+    filters = _named_values(lake, _NAMEABLE, text)
+    top = text.take(r"top (\d+)") or ["1"] * len(text.take("highest|best|most"))
+    filters |= _named_periods(lake, text)
+    groups = [name for names, phrase in GROUP_PHRASES.items() if text.take(phrase) for name in names]
+    measures = [name for name, phrase in MEASURE_PHRASES.items() if text.take(phrase)]
+    side_by_side = text.take("compare|between|versus|vs")
+    if text.unknown():
+        filters |= _named_values(lake, _NAMEABLE_IN_SALES_ONLY, text)
+    if text.unknown():
+        raise UnclearQuestionError(f"Not a known term or value: {', '.join(text.unknown())}")
+    if not measures:
+        raise UnclearQuestionError(f"Ask for one of: {', '.join(MEASURE_PHRASES)}")
+
+    compared = [name for name, values in filters.items() if side_by_side and len(values) > 1]
+    groups = list(dict.fromkeys(groups + compared))
+    answer = _aggregate(lake, filters, groups).select(*groups, *measures)
+    highest_first = [F.desc_nulls_last(measures[0]), *groups]
+    if top:
+        return answer.orderBy(*highest_first).limit(int(top[0]))
+    periods = (month_number() if name == "month_name" else name for name in _PERIOD_COLUMNS if name in groups)
+    return answer.orderBy(*periods, *highest_first)
+
+
+def _aggregate(lake: Lakehouse, filters: Mapping[str, list], groups: Sequence[str]) -> DataFrame:
+    """Every measure. Spark computes only those that are then selected."""
+
+    def matches(columns: Sequence[str]) -> Column:
+        return reduce(lambda so_far, name: so_far & F.col(name).isin(filters[name]), columns, F.lit(True))
+
+    sales = lake.read(DENORMALIZED_SALES)
+    whole_period = sales.where(matches([name for name in filters if name in _PERIOD_COLUMNS]))
+    totals = sales.where(matches(list(filters))).groupBy(*groups).agg(
+        revenue().alias("revenue"),
+        order_count().alias("order_count"),
+        units_sold().alias("units_sold"),
+        buyer_count().alias("customers"),
+    )
+    return totals.withColumn("total", whole_period.agg(revenue()).scalar()).withColumns(
+        {"avg_order_value": ratio("revenue", "order_count"), "pct_of_total": percent("revenue", "total")}
+    )
+
+
+def _named_periods(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
+    """The years and quarters that the question names. "This year" is the latest with a sale, not the clock's."""
+    periods = {}
+    for column in ("fiscal_year", "year"):
+        if text.take(f"(this|current) {column.replace('_', ' ')}"):
+            periods[column] = list(lake.read(MONTHLY_REVENUE_BY_CATEGORY).agg(F.max(column)).first())
+    for column, phrase in PERIOD_PHRASES.items():
+        for number in text.take(phrase):
+            periods.setdefault(column, []).append(int(number))
+    return periods
+
 
-def _named_values(sales: DataFrame, text: _Phrases) -> dict[str, list[str]]:
+def _named_values(lake: Lakehouse, columns: Mapping[Table, Sequence[str]], text: _Phrases) -> dict[str, list]:
     """Per column, every spelling of the values that the question names. Longer phrases are matched first."""
+    precedence = [name for names in columns.values() for name in names]
     hits = (
-        sales.select(*FILTER_COLUMNS)
-        .unpivot([], None, "column", "value")
+        union_all(lake.read(table).unpivot([], list(names), "column", "value") for table, names in columns.items())
         .distinct()
         .withColumn("phrase", F.array_join(words(F.col("value")), " "))
-        .where(F.lit(text.rest).contains(F.concat(F.lit(" "), "phrase", F.lit(" "))))
+        .where((F.col("phrase") != "") & F.lit(text.rest).contains(F.concat(F.lit(" "), "phrase", F.lit(" "))))
         .collect()
     )
-    column_of, values = {}, defaultdict(list)
-    for hit in sorted(hits, key=lambda hit: (-len(hit.phrase), FILTER_COLUMNS.index(hit.column))):
+    column_of, values = {}, {}
+    for hit in sorted(hits, key=lambda hit: (-len(hit.phrase), precedence.index(hit.column))):
         if text.take(re.escape(hit.phrase)):
             column_of[hit.phrase] = hit.column
         if column_of.get(hit.phrase) == hit.column:
-            values[hit.column].append(hit.value)
+            values.setdefault(hit.column, []).append(hit.value)
     return values

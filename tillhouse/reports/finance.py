@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
-from tillhouse.functions.measures import buyer_count, order_count, percent_change, revenue, revenue_or_zero
+from tillhouse.functions.measures import order_count, percent_change, revenue, revenue_or_zero
 
 CUBE_COLUMNS = ("fiscal_year", "source_system", "product_category", "store_type")
 
@@ -58,14 +58,23 @@ def pre_post_acquisition(sales: DataFrame, deal_date: date, days: int = 90) -> D
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Revenue, orders and exact buyer counts at all 16 levels of ``CUBE_COLUMNS``.
 
-    ``rollup_level`` has one bit per column left out, which tells a subtotal from a real null. Sales are reduced
-    to one row per cell and buyer before the cube multiplies them.
+    ``rollup_level`` has one bit per column left out, which tells a subtotal from a real null.
+
+    The built-in cube would shuffle every buyer once per level. Here each buyer's totals, at most one row per finest
+    cell, are brought together once, and are rolled up and counted in that task.
     """
     per_buyer = sales.groupBy(*CUBE_COLUMNS, "customer_id").agg(revenue().alias("spent"), order_count().alias("orders"))
-    cube = per_buyer.cube(*CUBE_COLUMNS).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        revenue("spent").alias("revenue"),
-        F.sum("orders").alias("order_count"),
-        buyer_count().alias("customers"),
+    cell = ["rollup_level", *CUBE_COLUMNS]
+    unless_left_out = {
+        name: F.expr(f"if(bit_get(rollup_level, {bit}) = 0, {name}, NULL)")
+        for bit, name in enumerate(reversed(CUBE_COLUMNS))
+    }
+    return (
+        per_buyer.repartition("customer_id")
+        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1))))
+        .withColumns(unless_left_out)
+        .groupBy(*cell, "customer_id")
+        .agg(revenue("spent").alias("spent"), F.sum("orders").alias("orders"))
+        .groupBy(*cell)
+        .agg(revenue("spent").alias("revenue"), F.sum("orders").alias("order_count"), F.count("*").alias("customers"))
     )
-    return cube.select("rollup_level", *CUBE_COLUMNS, "revenue", "order_count", "customers")

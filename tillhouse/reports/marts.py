@@ -1,10 +1,9 @@
 """The three aggregate tables that spare most reports a scan of every sale."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.measures import buyer_count, order_count, ratio, revenue, units_sold
+from tillhouse.tables import CUSTOMER_SEGMENT_SUMMARY, MONTHLY_REVENUE_BY_CATEGORY, STORE_PERFORMANCE
 
 
 def monthly_revenue_by_category(sales: DataFrame) -> DataFrame:
@@ -35,21 +34,9 @@ def customer_segment_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Gold:
-    """The wide table together with its aggregates, so that each report can read the smallest one that answers it."""
-
-    sales: DataFrame
-    monthly: DataFrame
-    stores: DataFrame
-    segments: DataFrame
-
-    @classmethod
-    def from_sales(cls, sales: DataFrame) -> "Gold":
-        """Derive the aggregates, lazily, from the wide table."""
-        return cls(sales, monthly_revenue_by_category(sales), store_performance(sales), customer_segment_summary(sales))
-
-    @property
-    def aggregates(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The monthly, store and segment tables."""
-        return self.monthly, self.stores, self.segments
+# Each aggregate table with the function that derives its rows from the wide table.
+AGGREGATES = {
+    MONTHLY_REVENUE_BY_CATEGORY: monthly_revenue_by_category,
+    STORE_PERFORMANCE: store_performance,
+    CUSTOMER_SEGMENT_SUMMARY: customer_segment_summary,
+}

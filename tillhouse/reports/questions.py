@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
-from tillhouse.functions.measures import buyer_count, order_count, percent, ratio, revenue
+from tillhouse.functions.measures import buyer_count, percent, ratio, revenue
 from tillhouse.reports.stores import best_stores
 
 PREMIUM_TIERS = ("Gold", "Platinum")

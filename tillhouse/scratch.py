@@ -1,11 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,9 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> Folder:
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder under the shared one."""
-    return Folder(spark, shared_folder(spark)) / f"{label}_{uuid.uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).new_subfolder(label)
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -36,15 +36,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 class Workspace:
-    """Parquet tables that a job needs only while it runs. The folder is removed when the block ends.
+    """Parquet tables that a job needs only while it runs. They are removed when the ``with`` block ends.
 
     Unlike a checkpoint, such a table can be read column by column, and Spark plans joins from its true size.
     """
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = new_folder(spark, "work")
 
-    def __enter__(self) -> "Workspace":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -52,6 +53,6 @@ class Workspace:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        path = (self._folder / uuid.uuid4().hex).uri
+        path = self._folder.new_subfolder("rows").uri
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

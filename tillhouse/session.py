@@ -40,7 +40,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     return [future.result() for future in futures]
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A few rows, such as a run log, as a DataFrame that needs no Python worker."""
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: Mapping[str, str]) -> DataFrame:
+    """A few rows, such as a run log, as a DataFrame that needs no Python worker. ``columns`` gives their SQL types."""
     text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+    fields = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))

@@ -11,6 +11,8 @@ from tillhouse.functions.text import has_open_quote
 # position. The unusual null marker keeps quoted empty text apart from a missing value.
 CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "nullValue": "\u0000"}
 
+LINEAGE_COLUMNS = {"_source_system": "string", "_source_file": "string", "_ingested_at": "timestamp"}
+
 
 def read_csv(
     spark: SparkSession,

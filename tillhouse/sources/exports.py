@@ -1,7 +1,7 @@
 """One way to reach the companies' raw exports, wherever they lie."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,28 +12,41 @@ from tillhouse.sources.csv_files import CSV_OPTIONS
 
 @dataclass(frozen=True)
 class Exports:
-    """The raw exports. ``read`` returns one company's export of one feed, in the company's own layout."""
+    """The raw exports of ``companies``, which are listed in order of precedence.
+
+    ``read`` returns one company's export of one feed, in the company's own layout.
+    """
 
     spark: SparkSession
+    companies: Sequence[Company]
     read: Callable[[Company, Feed], DataFrame]
 
-    def stacked(self, feed: Feed, companies: Sequence[Company] = COMPANIES) -> DataFrame:
-        """The companies' rows of a feed under the common column names, uncleaned, with ``source_system``."""
-        frames = {company.name: self.read(company, feed) for company in companies}
-        return union_sources(frames, feed.columns, {company.name: company.renames for company in companies})
+    def stacked(self, feed: Feed) -> DataFrame:
+        """All rows of a feed under the common column names, uncleaned, with ``source_system`` and ``source_rank``."""
+        frames = {company.name: self.read(company, feed) for company in self.companies}
+        return union_sources(frames, feed.columns, {company.name: company.renames for company in self.companies})
+
+    def only(self, company: Company) -> "Exports":
+        """The exports of one company."""
+        return replace(self, companies=[company])
 
 
-def parquet_exports(spark: SparkSession, folder: str) -> Exports:
+def parquet_exports(spark: SparkSession, folder: str, companies: Sequence[Company] = COMPANIES) -> Exports:
     """Exports that lie in ``folder`` as ``<company>_<feed>.parquet``."""
 
     def read(company: Company, feed: Feed) -> DataFrame:
-        return spark.read.schema(company.schema(feed)).parquet(f"{folder}/{company.table_name(feed)}.parquet")
+        return spark.read.load(f"{folder}/{company.export_name(feed)}.parquet", "parquet", company.schema(feed))
 
-    return Exports(spark, read)
+    return Exports(spark, companies, read)
 
 
 def arriving_exports(
-    spark: SparkSession, folder: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    companies: Sequence[Company] = COMPANIES,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> Exports:
     """Exports as streams of the Parquet or CSV files, or folders of them, named ``<company>_<feed>*`` in ``folder``."""
     options = dict(CSV_OPTIONS) if file_format == "csv" else {}
@@ -41,7 +54,7 @@ def arriving_exports(
         options["maxFilesPerTrigger"] = str(files_per_batch)
 
     def read(company: Company, feed: Feed) -> DataFrame:
-        pattern = f"{folder}/{company.table_name(feed)}*"
-        return spark.readStream.load(pattern, format=file_format, schema=company.schema(feed), **options)
+        pattern = f"{folder}/{company.export_name(feed)}*"
+        return spark.readStream.load(pattern, file_format, company.schema(feed), **options)
 
-    return Exports(spark, read)
+    return Exports(spark, companies, read)

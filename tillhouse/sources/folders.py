@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,15 +20,25 @@ class Folder:
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    def new_subfolder(self, label: str) -> "OwnFolder":
+        """A subfolder with a name that nobody else uses. It appears when something is written to it."""
+        return OwnFolder(self._spark, f"{self.uri}/{label}_{uuid.uuid4().hex}")
+
+    def is_at(self, uri: str) -> bool:
+        """Whether ``uri`` names this folder, with or without a scheme."""
+        places = (self._locate(""), Folder(self._spark, uri)._locate(""))
+        return len({system.makeQualified(path).toString() for system, path in places}) == 1
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         system, path = self._locate(name)
         return system.exists(path)
 
-    def subfolders_with(self, name: str) -> list["Folder"]:
-        """The direct subfolders that hold a file of that name."""
-        system, pattern = self._locate(f"*/{name}")
-        return [self / match.getPath().getParent().getName() for match in system.globStatus(pattern) or ()]
+    def subfolders(self) -> list["Folder"]:
+        """The direct subfolders; none if the folder does not exist."""
+        system, path = self._locate("")
+        entries = system.listStatus(path) if system.exists(path) else ()
+        return [self / entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small file."""
@@ -46,11 +58,15 @@ class Folder:
         finally:
             stream.close()
 
+    def _locate(self, name: str) -> tuple:
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.uri}/{name}")
+        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made for itself. No other kind can be removed."""
+
     def remove(self, name: str = "") -> None:
-        """Remove one entry, or the whole folder. Only for what the caller itself created in this run."""
+        """Remove one entry, or the whole folder."""
         system, path = self._locate(name)
         system.delete(path, True)
-
-    def _locate(self, name: str):
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self.uri}/{name}")
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

@@ -1,28 +1,26 @@
-"""Parquet tables in bronze, silver and gold namespaces under one root folder.
-
-Each table has one writer at a time. The files are the truth; the session catalog describes them for SQL users.
-"""
+"""Reading and writing plain Parquet tables under one root folder. Each table has one writer at a time."""
 
 import json
-import uuid
-from collections.abc import Collection, Iterator, Mapping
+import os
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from typing import Self
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.scratch import new_folder
 from tillhouse.session import default_setting, literal_rows
+from tillhouse.sources.catalog import Catalog, Table
 from tillhouse.sources.folders import Folder
 
-LAYERS = {
-    "bronze": "The retailers' exports as they arrived, with lineage.",
-    "silver": "Conformed dimensions, the sales fact and the rows that were refused.",
-    "gold": "Wide and aggregated tables for reporting.",
-}
+# One value for each of a table's partition columns.
+Partition = Sequence
 
 _COMPLETE = "_SUCCESS"
+
+# What a staging folder holds, in the order in which it is written.
+_ROWS = "rows"
 _PARTITIONS = "partitions.json"
 _APPROVED = "APPROVED"
 _RECOVERED = "RECOVERED"
@@ -32,55 +30,24 @@ class UnfinishedWriteError(RuntimeError):
     """A table is being rewritten, or its writer stopped half-way. Running the load again finishes it."""
 
 
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A table's place and description.
-
-    Without a ``schema`` the table takes that of the rows written to it. A partitioned table needs one, since
-    it has no file while it is empty. Partition values are dates, numbers or plain words.
-    """
-
-    layer: str
-    name: str
-    comment: str
-    schema: str | None = None
-    partition_by: tuple[str, ...] = ()
-    column_comments: Mapping[str, str] = field(default_factory=dict)
-
-    def __str__(self) -> str:
-        return f"{self.layer}.{self.name}"
-
-    @property
-    def columns(self) -> list[str]:
-        """The declared column names, in order."""
-        return StructType.fromDDL(self.schema).fieldNames()
-
-
 class Lakehouse:
-    """The tables under ``root``. Their catalog namespaces are ``<prefix>bronze`` and so on."""
+    """The tables under ``root``, a folder or URI. Their catalog namespaces are ``<prefix>bronze`` and so on."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = Folder(spark, root if urlparse(root).scheme else os.path.abspath(root))
         self.prefix = prefix
+        self.catalog = Catalog(spark, self.root, prefix)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
+    def scratch(cls, spark: SparkSession) -> Self:
         """An empty lakehouse with namespaces of its own, in the cluster's shared folder."""
         folder = new_folder(spark, "lake")
         return cls(spark, folder.uri, prefix=f"{folder.name}_")
 
-    def path(self, table: Table) -> str:
-        """Where the table's files are."""
-        return self._folder(table).uri
-
-    def catalog_name(self, table: Table) -> str:
-        """What the table is called in SQL."""
-        return f"{self.prefix}{table}"
-
     def exists(self, table: Table) -> bool:
         """Whether the table has been written in full."""
-        return self._folder(table).has(_COMPLETE)
+        return self.catalog.folder_of(table).has(_COMPLETE)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. A half-written table is refused, so nothing is ever built from one."""
@@ -88,50 +55,54 @@ class Lakehouse:
             raise UnfinishedWriteError(f"A write to {table} has not finished.")
         if not self.exists(table):
             raise FileNotFoundError(f"{table} has not been loaded into {self.root.uri}.")
-        return self._scan(table, self.path(table))
+        return self._scan(table, self.catalog.folder_of(table))
 
     def read_for_update(self, table: Table) -> DataFrame | None:
         """The rows that a load starts from, or None. First finishes a write that an earlier run left half-done."""
         self.recover(table)
-        return self._scan(table, self.path(table)) if self.exists(table) else None
-
-    def recover(self, table: Table) -> None:
-        """Publish again the staged rows of a write that was interrupted, if there is one."""
-        for stage in self._unfinished(table):
-            self._publish(table, stage)
-            stage.write_text(_RECOVERED)
+        return self._scan(table, self.catalog.folder_of(table)) if self.exists(table) else None
 
     def create_if_missing(self, table: Table) -> None:
-        """Create an empty table from its declared schema, unless it exists."""
+        """Create an empty table from its declared columns, unless it exists."""
         self.recover(table)
         if not self.exists(table):
-            self.overwrite(table, literal_rows(self.spark, [], table.schema))
+            self._write_whole(table, literal_rows(self.spark, [], table.columns))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows, schema and descriptions. ``rows`` must not be read from the table."""
-        self._create_namespace(table.layer)
-        name = self.catalog_name(table)
-        self._writer(table, rows).saveAsTable(name, mode="overwrite", path=self.path(table))
-        self.spark.sql(f"COMMENT ON TABLE {name} IS {_quoted(table.comment)}")
+        self.recover(table)
+        self._write_whole(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[tuple] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty any other that ``partitions`` lists.
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table that exists."""
+        self._writer(table, rows).save(mode="append")
+        self.register(table)
 
-        Repeating the call is harmless. ``rows`` must not be read from the table; for that, use ``staged``.
-        """
-        self._write_partitions(table, rows, {_partition_folder(table, values) for values in partitions})
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Replace ``partitions`` by ``rows``, all of which must fall in them. Repeating the call is harmless.
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows that the table lacks. Repeats within ``rows`` are kept, but a rerun adds no copies."""
-        stored = self.read_for_update(table)
-        if stored is None:
-            self.overwrite(table, rows)
+        ``rows`` must not be read from the table; for that, use ``staged``.
+        """
+        if not self.exists(table):
+            self._write_whole(table, rows)
             return
-        self._writer(table, rows.select(*stored.columns).exceptAll(stored)).save(self.path(table), mode="append")
-        self.register(table)
+        if not self.catalog.knows(table):
+            self.register(table)
+        filled = _as_text(rows.select(*table.partition_by).distinct().collect())
+        if stray := filled - _as_text(partitions):
+            raise ValueError(f"The rows for {table} fall in {len(stray)} partitions that are not to be replaced.")
+        if filled:
+            self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
+            self.catalog.add_partitions(table, filled)
+        # A dynamic overwrite passes over the partitions that receive no rows.
+        for values in _as_text(partitions) - filled:
+            self.catalog.empty_partition(table, values)
+        self.catalog.refresh(table)
 
     @contextmanager
-    def staged(self, table: Table, rows: DataFrame, partitions: Collection[tuple] | None = None) -> Iterator[DataFrame]:
+    def staged(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> Iterator[DataFrame]:
         """Write, audit, publish: replace the table, or only ``partitions``, by ``rows``, which may be read from it.
 
         The rows are first written aside and handed to the block for checking. If the block raises, the table is
@@ -139,113 +110,73 @@ class Lakehouse:
         readers are refused, and the next load copies them again.
         """
         self.recover(table)
-        stage = self._staging(table) / uuid.uuid4().hex
+        stage = self._staging(table).new_subfolder("write")
         try:
-            _conformed(table, rows).write.parquet((stage / "rows").uri)
-            yield self._scan(table, (stage / "rows").uri)
+            table.conform(rows).write.parquet((stage / _ROWS).uri)
+            yield self._scan(table, stage / _ROWS)
         except BaseException:
             stage.remove()
             raise
-        folders = None if partitions is None else [_partition_folder(table, values) for values in partitions]
-        stage.write_text(_PARTITIONS, json.dumps(folders))
+        stage.write_text(_PARTITIONS, json.dumps(None if partitions is None else list(_as_text(partitions))))
         stage.write_text(_APPROVED)
         self._publish(table, stage)
+        # The approval goes first, so that a half-removed stage is never published.
         stage.remove(_APPROVED)
         stage.remove()
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[tuple] | None = None) -> None:
+    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """``staged`` with nothing to check."""
         with self.staged(table, rows, partitions):
             pass
 
+    def recover(self, table: Table) -> None:
+        """Publish again the staged rows of an interrupted write. They are an earlier run's, so they are left there."""
+        for stage in self._unfinished(table):
+            self._publish(table, stage)
+            stage.write_text(_RECOVERED)
+
     def register(self, table: Table) -> None:
         """Bring the catalog in line with the table's files, for instance in a session without a metastore."""
-        name = self.catalog_name(table)
-        self._create_namespace(table.layer)
-        if not self.spark.catalog.tableExists(name):
-            columns = _conformed(table, self._scan(table, self.path(table))).schema.toDDL()
-            layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet {layout} "
-                f"LOCATION {_quoted(self.path(table))} COMMENT {_quoted(table.comment)}"
-            )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
-    def create_view(self, view: Table, query: str) -> None:
-        """Create or replace a catalog view."""
-        self._create_namespace(view.layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(view)} COMMENT {_quoted(view.comment)} AS {query}")
-
-    def _folder(self, table: Table) -> Folder:
-        return self.root / table.layer / table.name
+        self.catalog.register(table, table.schema or self._scan(table, self.catalog.folder_of(table)).schema.toDDL())
 
     def _staging(self, table: Table) -> Folder:
         return self.root / "staging" / str(table)
 
     def _unfinished(self, table: Table) -> list[Folder]:
-        return [stage for stage in self._staging(table).subfolders_with(_APPROVED) if not stage.has(_RECOVERED)]
+        stages = self._staging(table).subfolders()
+        return [stage for stage in stages if stage.has(_APPROVED) and not stage.has(_RECOVERED)]
 
-    def _create_namespace(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{layer} "
-            f"COMMENT {_quoted(LAYERS[layer])} LOCATION {_quoted((self.root / layer).uri)}"
-        )
+    def _publish(self, table: Table, stage: Folder) -> None:
+        rows = self._scan(table, stage / _ROWS)
+        partitions = json.loads(stage.read_text(_PARTITIONS))
+        if partitions is None:
+            self._write_whole(table, rows)
+        else:
+            self.replace_partitions(table, rows, partitions)
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        if table.schema is None:
-            return self.spark.read.parquet(path)
+    def _scan(self, table: Table, folder: Folder) -> DataFrame:
+        if not table.columns:
+            return self.spark.read.parquet(folder.uri)
         # Spark would otherwise start one task per partition folder just to list it.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-            return self.spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
+            return self.spark.read.load(folder.uri, "parquet", table.schema).selectExpr(*table.columns)
+
+    def _write_whole(self, table: Table, rows: DataFrame) -> None:
+        self.catalog.create_namespace(table.layer)
+        self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="static")
+        self.catalog.register(table, table.schema or rows.schema.toNullable().toDDL())
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = _conformed(table, rows)
+        rows = table.conform(rows)
         if table.partition_by:
             # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
             writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
         else:
             writer = rows.write
-        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {"path": self.catalog.folder_of(table).uri, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         return writer.format("parquet").options(**options)
 
-    def _publish(self, table: Table, stage: Folder) -> None:
-        rows = self._scan(table, (stage / "rows").uri)
-        folders = json.loads(stage.read_text(_PARTITIONS))
-        if folders is None:
-            self.overwrite(table, rows)
-        else:
-            self._write_partitions(table, rows, set(folders))
-
-    def _write_partitions(self, table: Table, rows: DataFrame, folders: set[str]) -> None:
-        if not self.exists(table):
-            self.overwrite(table, rows)
-            return
-        self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
-        if folders:
-            # A dynamic overwrite passes over partitions that receive no rows, so those get an empty file.
-            filled = rows.select(*table.partition_by).distinct().collect()
-            nothing = _conformed(table, rows).drop(*table.partition_by).limit(0)
-            for folder in folders - {_partition_folder(table, values) for values in filled}:
-                nothing.write.parquet((self._folder(table) / folder).uri, mode="overwrite")
-        self.register(table)
-
-
-def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-    """The declared columns of ``rows``, with the column descriptions as metadata, which needs no SQL quoting."""
-    if table.schema is not None:
-        rows = rows.to(StructType.fromDDL(table.schema))
-    for name, comment in table.column_comments.items():
-        rows = rows.withMetadata(name, {"comment": comment})
-    return rows
-
-
-def _partition_folder(table: Table, values: tuple) -> str:
-    parts = zip(table.partition_by, values, strict=True)
-    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in parts)
-
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _as_text(partitions: Iterable[Partition]) -> set[tuple[str | None, ...]]:
+    return {tuple(None if value is None else str(value) for value in values) for values in partitions}

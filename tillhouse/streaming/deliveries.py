@@ -1,54 +1,15 @@
 """Landing delivered sales files in bronze as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import revenue
-from tillhouse.scratch import Workspace
-from tillhouse.sources.csv_files import stamp_lineage
-from tillhouse.sources.deliveries import parse_lines, set_aside, well_formed
+from tillhouse.plans.deliveries import DELIVERED_SALES, land_deliveries
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.streaming.runner import append_batch, batched_table, start_stream
-
-DELIVERED_SALES = batched_table(
-    "bronze",
-    "delivered_sales",
-    "The well-formed lines of every accepted sales file.",
-    "transaction_id string, customer_id string, product_id string, store_id string, quantity int, "
-    "unit_price decimal(18,2), total_amount decimal(18,2), transaction_ts timestamp_ntz, payment_mode string, "
-    "last_updated_ts timestamp_ntz, _source_system string, _source_file string, _ingested_at timestamp",
-)
-DELIVERY_REJECTS = batched_table(
-    "bronze",
-    "delivered_sales_quarantine",
-    "Refused sales files and malformed lines, with the reason.",
-    "file_name string, source_system string, text string, reason string",
-)
-
-
-def land_deliveries(lake: Lakehouse, deliveries: DataFrame, batch_id: int) -> None:
-    """Append one batch of files to bronze, setting refused files and malformed lines aside."""
-    with Workspace(lake.spark) as work:
-        parsed = parse_lines(deliveries)
-        lines = work.keep(parsed.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line"))))
-        sales = stamp_lineage(well_formed(lines), F.col("source_system"), F.col("file_name"))
-        append_batch(lake, DELIVERED_SALES, batch_id, sales)
-        append_batch(lake, DELIVERY_REJECTS, batch_id, set_aside(deliveries, lines))
+from tillhouse.streaming.runner import start_stream
 
 
 def stream_deliveries(lake: Lakehouse, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Land each arriving file exactly once. A bad file never stops the stream."""
-    return start_stream(
-        lake, DELIVERED_SALES, deliveries, lambda batch, batch_id: land_deliveries(lake, batch, batch_id), interval
-    )
-
-
-def landed_files(lake: Lakehouse) -> DataFrame:
-    """One row per file in bronze: its rows, their amount and their latest update."""
-    files = [F.col("_source_file").alias("file_name"), F.col("_source_system").alias("source_system")]
-    return (
-        lake.read(DELIVERED_SALES)
-        .groupBy(*files)
-        .agg(F.count("*").alias("row_count"), revenue().alias("amount"), F.max("last_updated_ts").alias("latest"))
-    )
+    """Land each file of a stream of deliveries exactly once. A bad file is set aside and never stops the stream."""
+    return start_stream(lake, DELIVERED_SALES, deliveries, partial(land_deliveries, lake), interval)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.dimensions import Dimension, store_dimension
+from tillhouse.plans.dimensions import Dimension, upsert_records
+from tillhouse.plans.quarantine import add_to_quarantine
+from tillhouse.scratch import Workspace
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.runner import start_stream
@@ -15,14 +17,15 @@ def stream_dimension(
 ) -> StreamingQuery:
     """Upsert each batch of arriving exports into the stored dimension.
 
-    Exports may arrive out of order, so stored and new records compete on their ``export_date``: an older export
-    never overwrites a newer one.
+    Exports may arrive out of order, so each new record competes with the stored one on ``export_date``: an older
+    export never overwrites a newer one.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        lake.append_new(dimension.quarantine, dimension.rejected(batch))
-        incoming = dimension.usable(batch).withColumn("updated_at", F.current_timestamp())
-        stored = lake.read_for_update(dimension.table)
-        store_dimension(lake, dimension, dimension.latest(incoming.unionByName(stored)))
+        add_to_quarantine(lake, dimension.quarantine, dimension.rejected(batch))
+        with Workspace(lake.spark) as work:
+            incoming = work.keep(dimension.current(batch).withColumn("updated_at", F.current_timestamp()))
+            rivals = lake.read(dimension.table).join(incoming, dimension.key, "semi")
+            upsert_records(lake, dimension, dimension.latest(incoming.unionByName(rivals)))
 
     return start_stream(lake, dimension.table, arriving.stacked(dimension.feed), upsert, interval)

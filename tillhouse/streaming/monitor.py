@@ -6,20 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.sales import VERSION, with_reason
-from tillhouse.sources.lakehouse import Lakehouse, Table
-from tillhouse.streaming.runner import start_stream
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.streaming.runner import CurrentDimensions, start_stream
+
+_GRAIN = {"source_system": "string", "hour_start": "timestamp_ntz"}
+_COUNTS = dict.fromkeys(("row_count", "null_key_rows", "orphan_rows", "undated_rows"), "bigint")
 
 HOURLY_VIOLATIONS = Table(
     "gold",
     "hourly_sales_violations",
     "Arriving sales rows and their rule violations per company and hour of update.",
-    "source_system string, hour_start timestamp_ntz, row_count bigint, null_key_rows bigint, orphan_rows bigint, "
-    "undated_rows bigint",
+    {**_GRAIN, **_COUNTS, "batch_id": "bigint"},
+    column_comments={"batch_id": "The latest micro-batch that added to the row."},
 )
 
 
 def hourly_violations(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Count conformed sales, as a batch or a stream: all rows, those with a null id, an unknown id, or no date."""
+    """Count conformed sales per company and hour: all rows, those with a null id, an unknown id, or no date."""
     # date_trunc would convert through the session's time zone and shift the hour that summer time skips.
     hour = F.expr(f"CAST(to_date({VERSION}) AS timestamp_ntz) + make_dt_interval(0, hour({VERSION}))")
     return (
@@ -35,12 +39,18 @@ def hourly_violations(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def stream_quality_monitor(
-    lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, interval: str | None = None
+    lake: Lakehouse, sales: DataFrame, dimensions: CurrentDimensions, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``HOURLY_VIOLATIONS`` current. The state is one row per company and hour, so no row is ever too late."""
+    """Add each batch's counts to ``HOURLY_VIOLATIONS``, however late its rows are.
+
+    The batch's number is stored with the counts, so a batch that is handed over twice is added once.
+    """
 
-    def store(counts: DataFrame, _batch_id: int) -> None:
-        lake.rewrite(HOURLY_VIOLATIONS, counts)
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        stored = lake.read(HOURLY_VIOLATIONS)
+        if stored.where(F.col("batch_id") == batch_id).isEmpty():
+            counts = hourly_violations(batch, dimensions()).withColumn("batch_id", F.lit(batch_id))
+            sums = [*(F.sum(name).alias(name) for name in _COUNTS), F.max("batch_id").alias("batch_id")]
+            lake.rewrite(HOURLY_VIOLATIONS, stored.unionByName(counts).groupBy(*_GRAIN).agg(*sums))
 
-    counts = hourly_violations(sales, dimensions)
-    return start_stream(lake, HOURLY_VIOLATIONS, counts, store, interval, output_mode="complete")
+    return start_stream(lake, HOURLY_VIOLATIONS, sales, add_counts, interval)

@@ -1,12 +1,16 @@
-"""What the streaming jobs share: checkpoints, triggers and replay-safe appends."""
+"""What the streaming jobs share: a checkpoint, a trigger and a handler for each micro-batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.lakehouse import Lakehouse, Table
+from tillhouse.plans.dimensions import Dimensions
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
+
+# Asked anew for each batch, so that a long-running stream sees the customers that were loaded after it started.
+CurrentDimensions = Callable[[], Dimensions]
 
 
 def start_stream(
@@ -15,24 +19,13 @@ def start_stream(
     rows: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the stream that maintains ``target``, resuming from its checkpoint in the lakehouse if there is one.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, it ends once it has caught up.
+    After a crash Spark hands over the last batch again, so ``handle_batch`` must be safe to repeat.
     """
     lake.create_if_missing(target)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = (lake.root / "checkpoints" / str(target)).uri
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
-def batched_table(layer: str, name: str, comment: str, schema: str) -> Table:
-    """An append-only table with one partition per micro-batch; see ``append_batch``."""
-    return Table(layer, name, comment, f"{schema}, batch_id bigint", partition_by=("batch_id",))
-
-
-def append_batch(lake: Lakehouse, table: Table, batch_id: int, rows: DataFrame) -> None:
-    """Append exactly once: a batch that is replayed after a crash replaces its own partition."""
-    lake.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
+    return rows.writeStream.foreachBatch(handle_batch).trigger(**trigger).start(checkpointLocation=checkpoint)

@@ -1,7 +1,4 @@
-"""Keeping the fact, a wide table and daily totals current from the stream of sales.
-
-``sales`` is a stream of conformed incremental rows. The dimensions must stay as they are while a stream runs.
-"""
+"""Keeping the fact, a wide table and daily totals current from ``sales``, a stream of conformed incremental rows."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -11,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import order_count, revenue, units_sold
+from tillhouse.functions.measures import TOTAL, order_count, revenue, units_sold
+from tillhouse.functions.ordering import sort_key
 from tillhouse.operators.merge import is_newer
 from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.fact import SaleDates, load_batch, merge_sales
+from tillhouse.plans.fact import load_batch
+from tillhouse.plans.fact_merge import SaleDates, merge_sales
 from tillhouse.plans.gold import denormalize
-from tillhouse.plans.sales import INCREMENTAL, VERSION, version_rank
-from tillhouse.plans.tables import DENORMALIZED_SALES, FACT_SALES
-from tillhouse.sources.lakehouse import Lakehouse, Table
-from tillhouse.streaming.runner import append_batch, batched_table, start_stream
+from tillhouse.plans.sales import INCREMENTAL, VERSION, version_order
+from tillhouse.sources.catalog import Table
+from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.streaming.runner import CurrentDimensions, start_stream
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALES_QUARANTINE
 
 LIVE_SALES = replace(
     DENORMALIZED_SALES,
@@ -31,36 +31,50 @@ STORE_DAILY_REVENUE = Table(
     "gold",
     "store_daily_revenue",
     "Orders, revenue and units per store and day, over the current version of every streamed sale.",
-    "store_id string, transaction_date date, order_count bigint, revenue decimal(28,2), units_sold bigint",
+    {
+        "store_id": "string",
+        "transaction_date": "date",
+        "order_count": "bigint",
+        "revenue": TOTAL,
+        "units_sold": "bigint",
+    },
     partition_by=("transaction_date",),
 )
 
 
 def stream_fact(
-    lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, interval: str | None = None
+    lake: Lakehouse, sales: DataFrame, dimensions: CurrentDimensions, interval: str | None = None
 ) -> StreamingQuery:
     """Gate each batch and merge it into the fact. The checkpoint takes the place of the mark, so late rows are kept."""
-    return start_stream(lake, FACT_SALES, sales, partial(_merge_batch, lake, FACT_SALES, dimensions, None), interval)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        _load_streamed(lake, FACT_SALES, batch, batch_id, dimensions())
+
+    return start_stream(lake, FACT_SALES, sales, merge_batch, interval)
 
 
 def stream_wide_sales(
-    lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, interval: str | None = None
+    lake: Lakehouse, sales: DataFrame, dimensions: CurrentDimensions, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``LIVE_SALES`` current. A sale that a correction moves off the calendar disappears from it."""
-    return _stream_derived(lake, LIVE_SALES, partial(denormalize, dimensions=dimensions), sales, dimensions, interval)
+    return _stream_derived(lake, LIVE_SALES, denormalize, sales, dimensions, interval)
 
 
 def stream_store_daily_revenue(
-    lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, interval: str | None = None
+    lake: Lakehouse, sales: DataFrame, dimensions: CurrentDimensions, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``STORE_DAILY_REVENUE`` current. A correction replaces what it corrects, also in another store or day."""
-    return _stream_derived(lake, STORE_DAILY_REVENUE, _store_days, sales, dimensions, interval)
+    return _stream_derived(lake, STORE_DAILY_REVENUE, lambda rows, _: _store_days(rows), sales, dimensions, interval)
 
 
 def stream_quarantine(table: Table) -> Table:
-    """Where the stream that merges into a sales table puts its invalid rows."""
-    schema = f"{FACT_SALES.schema}, export_date date, reason string"
-    return batched_table("silver", f"{table.name}_stream_quarantine", f"Streamed rows refused by {table}.", schema)
+    """Where the stream that merges into a sales table puts its invalid rows, with the batch that brought them."""
+    return replace(
+        SALES_QUARANTINE,
+        name=f"{table.name}_stream_quarantine",
+        comment=f"Streamed rows refused by {table}, with the rule they broke.",
+        columns={**SALES_QUARANTINE.columns, "batch_id": "bigint"},
+    )
 
 
 def _store_days(versions: DataFrame) -> DataFrame:
@@ -74,9 +88,9 @@ def _store_days(versions: DataFrame) -> DataFrame:
 def _stream_derived(
     lake: Lakehouse,
     target: Table,
-    derive: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame, Dimensions], DataFrame],
     sales: DataFrame,
-    dimensions: Dimensions,
+    dimensions: CurrentDimensions,
     interval: str | None,
 ) -> StreamingQuery:
     """Remember each sale's best version in a table of its own, and derive ``target`` again for the dates that change.
@@ -86,30 +100,31 @@ def _stream_derived(
     versions = replace(FACT_SALES, name=f"{target.name}_versions", comment=f"The sale versions behind {target}.")
     lake.create_if_missing(versions)
 
-    def update_target(rows: DataFrame, dates: SaleDates) -> None:
-        lake.rewrite(target, derive(rows), [(day,) for day in dates])
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        current = dimensions()
 
-    return start_stream(lake, target, sales, partial(_merge_batch, lake, versions, dimensions, update_target), interval)
+        def update_target(rows: DataFrame, dates: SaleDates) -> None:
+            lake.rewrite(target, derive(rows, current), [(day,) for day in dates])
 
+        _load_streamed(lake, versions, batch, batch_id, current, before_publish=update_target)
 
-def _merge_batch(
+    return start_stream(lake, target, sales, merge_batch, interval)
+
+
+def _load_streamed(
     lake: Lakehouse,
     table: Table,
-    dimensions: Dimensions,
-    before_publish: Callable[[DataFrame, SaleDates], None] | None,
     batch: DataFrame,
     batch_id: int,
+    dimensions: Dimensions,
+    before_publish: Callable[[DataFrame, SaleDates], None] | None = None,
 ) -> None:
-    stored = lake.read_for_update(table)
-    load_batch(
-        batch,
-        dimensions,
-        set_aside=partial(append_batch, lake, stream_quarantine(table), batch_id),
-        merge=partial(merge_sales, lake, table, stored, replaces=_beats_stored(), before_publish=before_publish),
-    )
+    merge = partial(merge_sales, lake, table, replaces=_beats_stored(), before_publish=before_publish)
+    numbered = batch.withColumn("batch_id", F.lit(batch_id))
+    load_batch(lake, numbered, dimensions, merge, quarantine=stream_quarantine(table))
 
 
 def _beats_stored() -> Column:
     """A backfilled row yields only to a later version. Streamed rows compete as if they had come in one batch."""
-    better = version_rank("new_") < version_rank("old_")
+    better = sort_key(version_order("new_")) < sort_key(version_order("old_"))
     return F.when(F.col("old_feed") == INCREMENTAL, better).otherwise(is_newer(VERSION))
