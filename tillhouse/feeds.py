@@ -3,6 +3,7 @@
 Companies are data. Taking on another retailer means describing it as a ``Company``; no job changes.
 """
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -73,12 +74,14 @@ class Company:
         paths: Per feed name, where the export lies under the landing folder, if not in the usual place.
         headers: Per feed name, the CSV header, if its columns are not the common ones in the common order.
             Only streams need this; a batch load takes the columns from the file.
+        line_breaks: Whether its CSV values can hold line breaks. Saying so either way saves a pass over each file.
     """
 
     name: str
     renames: Mapping[str, str] = field(default_factory=dict, compare=False)
     paths: Mapping[str, str] = field(default_factory=dict, compare=False)
     headers: Mapping[str, str] = field(default_factory=dict, compare=False)
+    line_breaks: bool | None = None
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -102,6 +105,15 @@ class Company:
         return ", ".join(f"`{name}` {feed.columns.get(self.renames.get(name, name), 'string')}" for name in names)
 
 
+def read_companies(path: str) -> tuple[Company, ...]:
+    """The companies in a TOML file: one ``[[company]]`` table each, in order of precedence."""
+    with open(path, "rb") as file:
+        companies = tuple(Company(**entry) for entry in tomllib.load(file).get("company", ()))
+    if not companies or len({company.name.lower() for company in companies}) < len(companies):
+        raise ValueError(f"{path} must list at least one company, and none twice.")
+    return companies
+
+
 _SMALL_SALES_HEADER = (
     "transaction_id,transaction_ts,store_id,cust_id,product_id,unit_price,quantity,total_amount,"
     "payment_mode,last_updated_ts,till_note"

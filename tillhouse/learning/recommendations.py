@@ -1,18 +1,24 @@
 """Recommending products that a buyer has not tried yet."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import COMPANIES
+from tillhouse.feeds import COMPANIES, Company
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.scratch import cut_lineage
 
+# A walk-in account owns nearly the whole range, so the ranks to try are spread over the tasks in runs of this length.
+RANKS_PER_RUN = 10_000
 
-def recommend_products(sales: DataFrame, cut_off: date, count: int = 5) -> DataFrame:
-    """For everyone who bought before ``cut_off``, the ``count`` best products they lacked, and if they ``bought_later``.
+
+def recommend_products(
+    sales: DataFrame, cut_off: date, count: int = 5, companies: Sequence[Company] = COMPANIES
+) -> DataFrame:
+    """The ``count`` best new products for everyone who bought before ``cut_off``, and whether they ``bought_later``.
 
     The strongest sign of what people buy next is where they shop. So the combined range is ranked once per company,
     by its buyers there and then by its buyers anywhere, and each buyer follows the ranking of their main company.
@@ -21,7 +27,7 @@ def recommend_products(sales: DataFrame, cut_off: date, count: int = 5) -> DataF
     is exact, and keeps the work in proportion to the purchases rather than to buyers times products.
     """
     earlier = F.col("transaction_date") < F.lit(cut_off)
-    at = {company.name: f"at_{company.name}" for company in COMPANIES}
+    at = {company.name: f"at_{company.name}" for company in companies}
     purchases = cut_lineage(
         sales.groupBy("customer_id", "product_id").agg(
             F.bool_or(earlier).alias("owned"),
@@ -39,10 +45,10 @@ def recommend_products(sales: DataFrame, cut_off: date, count: int = 5) -> DataF
     ranking = running_totals(popularity, ["company"], best_first, {"rank": F.lit(1)})
 
     buyers = owned.groupBy("customer_id").agg(
-        F.count("*").alias("products"), F.array_max(tallies)["company"].alias("company")
+        (F.count("*") + count).alias("last_rank"), F.array_max(tallies)["company"].alias("company")
     )
     place = F.struct("company", "rank").alias("place")
-    places = buyers.selectExpr("*", f"explode(sequence(1, products + {count:d})) AS rank").select("customer_id", place)
+    places = _ranks_to_try(buyers).select("customer_id", place)
     return (
         lookup(places, ranking.select(place, "product_id"), "place", "inner")
         .join(purchases, ["customer_id", "product_id"], "left")
@@ -51,3 +57,10 @@ def recommend_products(sales: DataFrame, cut_off: date, count: int = 5) -> DataF
         .where(F.col("position") <= count)
         .selectExpr("customer_id", "position", "product_id", "bought_later IS TRUE AS bought_later")
     )
+
+
+def _ranks_to_try(buyers: DataFrame) -> DataFrame:
+    """One row per buyer and ``rank`` from 1 to their ``last_rank``."""
+    runs = buyers.selectExpr("*", f"explode(sequence(1, last_rank, {RANKS_PER_RUN})) AS first_rank")
+    ranks = f"sequence(first_rank, least(first_rank + {RANKS_PER_RUN} - 1, last_rank))"
+    return runs.repartition("customer_id", "first_rank").selectExpr("*", f"explode({ranks}) AS rank")

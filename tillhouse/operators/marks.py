@@ -12,11 +12,17 @@ def high_water_mark(target: DataFrame, column: str, by: Sequence[str] = ()) -> D
 
 
 def with_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Give each row the ``mark`` that applies to it, from a result of ``high_water_mark``."""
+    """Give each row the ``mark`` that applies to it, from a result of ``high_water_mark``.
+
+    Marks are kept per source, so they are few, and each is shared by a large part of the rows. A join would
+    shuffle those parts to one task each; a subquery moves no row.
+    """
     by = [name for name in marks.columns if name != "mark"]
     if not by:
         return rows.withColumn("mark", marks.scalar())
-    return rows.join(marks, by, "left").select(*rows.columns, "mark")
+    group = F.struct(*by)
+    mark_of = marks.agg(F.map_from_entries(F.collect_list(F.struct(group, "mark")))).scalar()
+    return rows.withColumn("mark", F.try_element_at(mark_of, group))
 
 
 def is_past_mark(column: str) -> Column:

@@ -33,7 +33,7 @@ def land_exports(
     at = at or datetime.now(UTC)
 
     def land(company: Company, feed: Feed) -> None:
-        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}")
+        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}", line_breaks=company.line_breaks)
         stamped = stamp_lineage(rows, F.lit(company.name), F.lit(_file_name(company, feed)), at)
         lake.overwrite(bronze_table(company, feed), stamped)
 

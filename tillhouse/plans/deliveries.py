@@ -35,16 +35,12 @@ def land_deliveries(lake: Lakehouse, deliveries: DataFrame, batch_id: int) -> No
 
     Each batch has a partition of its own, so landing it again after a crash doubles nothing.
     """
-
-    def store(table: Table, rows: DataFrame) -> None:
-        lake.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)), [(batch_id,)])
-
     with Workspace(lake.spark) as work:
         parsed = parse_lines(deliveries)
         lines = work.keep(parsed.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line"))))
         sales = stamp_lineage(well_formed(lines), F.col("source_system"), F.col("file_name"))
         outputs = {DELIVERED_SALES: sales, DELIVERY_REJECTS: set_aside(deliveries, lines)}
-        run_together(lake.spark, [partial(store, table, rows) for table, rows in outputs.items()])
+        run_together(lake.spark, [partial(lake.replace_partition, *output, [batch_id]) for output in outputs.items()])
 
 
 def landed_files(lake: Lakehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from tillhouse.operators.merge import scd1_upsert
 from tillhouse.operators.quality import Rules, enforce
 from tillhouse.plans.calendar import build_calendar
 from tillhouse.plans.quarantine import add_to_quarantine
+from tillhouse.session import run_together
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.csv_files import load_time
 from tillhouse.sources.exports import Exports
@@ -152,6 +154,19 @@ class Dimensions:
         return {dimension.key: rows.select(dimension.key) for dimension, rows in self.records.items()}
 
 
+def load_dimensions(
+    lake: Lakehouse, exports: Exports, *, calendar: DataFrame | None = None, strict: bool = False
+) -> Dimensions:
+    """Load the three dimensions side by side, store the ``calendar`` or else the usual one, and return them all."""
+    days = build_calendar(lake.spark) if calendar is None else calendar
+
+    def load(dimension: Dimension) -> None:
+        load_dimension(lake, dimension, exports.stacked(dimension.feed), strict=strict)
+
+    run_together(lake.spark, [*(partial(load, each) for each in DIMENSIONS), partial(lake.overwrite, DIM_DATE, days)])
+    return Dimensions.stored(lake)
+
+
 def load_dimension(
     lake: Lakehouse,
     dimension: Dimension,
@@ -171,10 +186,14 @@ def load_dimension(
     Raises:
         DataQualityError: A gate failed. The dimension is unchanged.
     """
-    add_to_quarantine(lake, dimension.quarantine, dimension.rejected(rows))
-    if strict:
-        enforce(dimension.conform(rows), Rules(not_null=dimension.required), str(dimension.table))
-    upsert_records(lake, dimension, dimension.current(rows, preserve).withColumn("updated_at", load_time(at)), preserve)
+
+    def upsert() -> None:
+        if strict:
+            enforce(dimension.conform(rows), Rules(not_null=dimension.required), str(dimension.table))
+        records = dimension.current(rows, preserve).withColumn("updated_at", load_time(at))
+        upsert_records(lake, dimension, records, preserve)
+
+    run_together(lake.spark, [upsert, partial(add_to_quarantine, lake, dimension.quarantine, dimension.rejected(rows))])
 
 
 def upsert_records(lake: Lakehouse, dimension: Dimension, records: DataFrame, preserve: Collection[str] = ()) -> None:

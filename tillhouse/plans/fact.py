@@ -8,39 +8,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.marks import is_past_mark
-from tillhouse.operators.quality import DataQualityError, enforce
+from tillhouse.operators.quality import DataQualityError, Rules, enforce
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.fact_merge import MergeReport, merge_sales
 from tillhouse.plans.quarantine import add_to_quarantine
-from tillhouse.plans.sales import MIN_BACKFILL_ROWS, VERSION, Mark, best_versions, fact_rules, past_mark, with_reason
+from tillhouse.plans.sales import MIN_BACKFILL_ROWS, VERSION, Mark, fact_rules, past_mark, screen_sales, with_reason
 from tillhouse.scratch import Workspace
-from tillhouse.session import literal_rows
-from tillhouse.sources.catalog import Table
+from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG_COLUMNS = {
-    "export_date": "date",
-    "mark": "timestamp_ntz",
-    "rows_read": "bigint",
-    "rows_selected": "bigint",
-    "invalid_rows": "bigint",
-    "status": "string",
-    "inserted": "bigint",
-    "updated": "bigint",
-    "fact_rows": "bigint",
-}
-
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a load looked at, how many of them were invalid, and what its merge did."""
+    """How many different valid sales and how many invalid rows a load found, and what its merge did."""
 
-    rows_selected: int
-    invalid_rows: int
+    valid_sales: int = 0
+    invalid_rows: int = 0
     merge: MergeReport = MergeReport()
 
 
@@ -70,9 +56,9 @@ def backfill_fact(
         DataQualityError: A gate failed. The fact is unchanged.
     """
     with Workspace(lake.spark) as work:
-        valid, report = _screen(lake, work, history, dimensions, SALES_QUARANTINE, strict)
-        with lake.staged(FACT_SALES, best_versions(valid)) as staged:
-            enforce(staged, fact_rules(dimensions, min_rows), str(FACT_SALES))
+        screened = work.keep(screen_sales(history, dimensions))
+        valid, report = _admit(screened, fact_rules(dimensions, min_rows), _quarantine_in(lake), strict)
+        lake.overwrite(FACT_SALES, valid)
     return report
 
 
@@ -84,62 +70,44 @@ def load_increment(
     Loading the same rows again changes nothing. ``strict`` and failures are as for ``backfill_fact``.
     """
     lake.create_if_missing(FACT_SALES)
-    selected = past_mark(sales, lake.read(FACT_SALES), mark)
-    return load_batch(lake, selected, dimensions, partial(merge_sales, lake, FACT_SALES), strict=strict)
+    selected = sales if mark == Mark.NONE else past_mark(sales, lake.read(FACT_SALES), mark)
+    return load_batch(selected, dimensions, partial(merge_sales, lake, FACT_SALES), _quarantine_in(lake), strict=strict)
 
 
 def load_batch(
-    lake: Lakehouse,
     sales: DataFrame,
     dimensions: Dimensions,
     merge: Callable[[DataFrame], MergeReport],
+    set_aside: Callable[[DataFrame], None],
     *,
-    quarantine: Table = SALES_QUARANTINE,
     strict: bool = False,
 ) -> LoadReport:
-    """Quarantine a batch's invalid rows, gate its best valid versions and hand them to ``merge``.
+    """Hand a batch's invalid rows to ``set_aside``, gate its best valid versions and hand those to ``merge``.
 
     A batch without valid rows skips the gate and the merge.
     """
-    with Workspace(lake.spark) as work:
-        valid, report = _screen(lake, work, sales, dimensions, quarantine, strict)
-        if report.rows_selected == report.invalid_rows:
+    with Workspace(sales.sparkSession) as work:
+        valid, report = _admit(work.keep(screen_sales(sales, dimensions)), fact_rules(dimensions), set_aside, strict)
+        if not report.valid_sales:
             return report
-        batch = work.keep(best_versions(valid))
-        enforce(batch, fact_rules(dimensions), str(FACT_SALES))
-        merged = merge(batch)
+        merged = merge(valid)
     logger.info("Inserted %d sales and updated %d", merged.inserted, merged.updated)
     return replace(report, merge=merged)
 
 
-def replay_daily_runs(lake: Lakehouse, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Make one strict load per ``export_date``, oldest first, and return the log of the runs.
+def release_quarantined(lake: Lakehouse, dimensions: Dimensions) -> LoadReport:
+    """Load the quarantined sales whose customer, product or store has arrived since. The others stay where they are.
 
-    Each run starts from the mark that the runs before it left in the stored fact. A failed day leaves the fact
-    as it was and is not retried; later days go on.
+    By now the mark has passed these sales, so no incremental load would look at them again. They are merged before
+    they leave the quarantine, which makes an interrupted release safe to repeat.
     """
-    lake.create_if_missing(FACT_SALES)
-
-    def mark_and_size() -> tuple:
-        return lake.read(FACT_SALES).agg(F.max(VERSION), F.count("*")).first()
-
-    log = []
-    mark, fact_rows = mark_and_size()
-    for export_date, rows_read in sorted(sales.groupBy("export_date").count().collect()):
-        run = {"export_date": export_date, "mark": mark, "rows_read": rows_read}
-        day = sales.where(F.col("export_date") == export_date)
-        selected = day.withColumn("mark", F.lit(mark and str(mark)).cast("timestamp_ntz")).where(is_past_mark(VERSION))
-        try:
-            report = load_batch(lake, selected, dimensions, partial(merge_sales, lake, FACT_SALES), strict=True)
-            run["status"] = "merged" if report.rows_selected else "skipped"
-        except InvalidSalesError as error:
-            logger.warning("Export of %s: %s", export_date, error)
-            report, run["status"] = error.report, "failed"
-        if report.merge.touched_dates:
-            mark, fact_rows = mark_and_size()
-        run |= {"rows_selected": report.rows_selected, "invalid_rows": report.invalid_rows, "fact_rows": fact_rows}
-        log.append(run | {"inserted": report.merge.inserted, "updated": report.merge.updated})
-    return literal_rows(lake.spark, log, RUN_LOG_COLUMNS)
+    held = lake.read_for_update(SALES_QUARANTINE)
+    if held is None:
+        return LoadReport()
+    rechecked = with_reason(held.drop("reason"), dimensions)
+    report = load_increment(lake, rechecked.where("reason IS NULL").drop("reason"), dimensions, mark=Mark.NONE)
+    lake.rewrite(SALES_QUARANTINE, rechecked.where("reason IS NOT NULL"))
+    return report
 
 
 def load_audit(fact: DataFrame) -> DataFrame:
@@ -153,15 +121,24 @@ def log_load_audit(fact: DataFrame) -> None:
         logger.info("%s holds %d sales of %s, updated up to %s", FACT_SALES, rows, company, latest)
 
 
-def _screen(
-    lake: Lakehouse, work: Workspace, sales: DataFrame, dimensions: Dimensions, quarantine: Table, strict: bool
+def _quarantine_in(lake: Lakehouse) -> Callable[[DataFrame], None]:
+    return partial(add_to_quarantine, lake, SALES_QUARANTINE)
+
+
+def _admit(
+    screened: DataFrame, rules: Rules, set_aside: Callable[[DataFrame], None], strict: bool
 ) -> tuple[DataFrame, LoadReport]:
-    """Check ``sales`` against the dimensions in one pass, quarantine the invalid rows and return the others."""
-    checked = work.keep(with_reason(sales, dimensions))
-    report = LoadReport(*checked.agg(F.count("*"), F.count("reason")).first())
+    """Set the invalid rows of ``screen_sales`` aside, and return the valid ones if they pass the gate."""
+    valid, invalid = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
+    report = LoadReport(*screened.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
+    steps = []
     if report.invalid_rows:
-        logger.warning("%d of %d sales rows go to %s", report.invalid_rows, report.rows_selected, quarantine)
-        add_to_quarantine(lake, quarantine, checked.where("reason IS NOT NULL"))
+        logger.warning("%d invalid sales rows go to the quarantine", report.invalid_rows)
         if strict:
+            set_aside(invalid)
             raise InvalidSalesError(report)
-    return checked.where("reason IS NULL").selectExpr(*FACT_SALES.columns), report
+        steps.append(partial(set_aside, invalid))
+    if report.valid_sales or rules.min_rows:
+        steps.append(partial(enforce, valid, rules, str(FACT_SALES)))
+    run_together(screened.sparkSession, steps)
+    return valid, report

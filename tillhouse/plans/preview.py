@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from tillhouse.feeds import SALES_HISTORICAL, SALES_INCREMENTAL
 from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.merge import compare_versions, is_newer, versioned_upsert
-from tillhouse.plans.dimensions import Dimensions
+from tillhouse.plans.dimensions import DIMENSIONS, Dimensions
 from tillhouse.plans.sales import SALE_ID, VERSION, best_versions, conform_sales, on_calendar, valid_sales
+from tillhouse.reports.marts import AGGREGATES
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.exports import Exports
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
@@ -24,6 +26,19 @@ class Preview:
     def __init__(self, exports: Exports):
         self.exports = exports
 
+    def read(self, table: Table) -> DataFrame:
+        """The rows that a refresh would store in a dimension, the fact, the wide table or an aggregate."""
+        if table == FACT_SALES:
+            return self.fact
+        if table == DENORMALIZED_SALES:
+            return self.wide_sales
+        if table in AGGREGATES:
+            return AGGREGATES[table](self.wide_sales)
+        for dimension in DIMENSIONS:
+            if table == dimension.table:
+                return dimension.current(self.exports.stacked(dimension.feed))
+        raise ValueError(f"{table} cannot be previewed.")
+
     @cached_property
     def dimensions(self) -> Dimensions:
         """The current customers, products and stores, and the calendar."""

@@ -14,6 +14,8 @@ def add_to_quarantine(lake: Lakehouse, quarantine: Table, rows: DataFrame) -> No
     if stored is None:
         lake.overwrite(quarantine, rows)
         return
+    if rows.isEmpty():
+        return
     # Structs compare null fields as equal, and refused rows are full of nulls.
     whole_row = F.struct(*stored.columns).alias("whole_row")
     unseen = lookup(rows.select(whole_row), stored.select(whole_row).distinct(), "whole_row", "anti")

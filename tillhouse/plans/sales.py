@@ -97,14 +97,21 @@ def version_order(prefix: str = "") -> list[str]:
 
 
 def best_versions(sales: DataFrame) -> DataFrame:
-    """Each id's first row by ``version_order``. Equal rows may come in several exports, so that date is dropped."""
-    return first_by_key(sales.drop("export_date"), [SALE_ID], version_order())
+    """Each id's first row by ``version_order``. Of equal rows, the one that was exported first is kept."""
+    return first_by_key(sales, [SALE_ID], [*version_order(), "export_date"])
+
+
+def screen_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """All that a load keeps: each id's best valid version, with a null ``reason``, and every invalid row.
+
+    Both halves read the same columns from the same joins, so where those need a shuffle, Spark runs it once.
+    """
+    checked = with_reason(sales, dimensions)
+    return best_versions(checked.where("reason IS NULL")).unionByName(checked.where("reason IS NOT NULL"))
 
 
 def past_mark(sales: DataFrame, fact: DataFrame, mark: Mark) -> DataFrame:
-    """The incremental rows that a load into ``fact`` looks at."""
-    if mark == Mark.NONE:
-        return sales
+    """The incremental rows that are past the shared mark of ``fact``, or past their own company's."""
     by = ["source_system"] if mark == Mark.PER_COMPANY else []
     return newer_than_mark(sales, high_water_mark(fact, VERSION, by), VERSION)
 

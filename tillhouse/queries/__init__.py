@@ -1,5 +1,6 @@
-"""Every job and report, ready to run on a folder of Parquet exports.
+"""Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Reports run on a preview of the star
-schema. Jobs that store tables do so in a scratch lakehouse and return what they read back from it.
+``data_dir`` is either the root of a refreshed lakehouse or a folder of raw Parquet exports. On a lakehouse, a
+report reads the smallest stored table that answers it; on raw exports, it runs on a preview of the star schema.
+No query writes to ``data_dir``: a job stores its tables in a scratch lakehouse and returns what it reads back.
 """

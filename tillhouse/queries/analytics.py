@@ -4,11 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT
-from tillhouse.queries.inputs import monthly_of, preview_of, records_of, sales_of
+from tillhouse.plans.dimensions import DIMENSIONS
+from tillhouse.queries.inputs import monthly_of, preview_of, rows_of, sales_of
 from tillhouse.reports import customers, finance, identity, products, sketches, stores
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import MONTHLY_BUYER_SKETCHES
+from tillhouse.tables import DIM_CUSTOMER, DIM_PRODUCT, MONTHLY_BUYER_SKETCHES
 
 DEAL_DATE = date(2024, 7, 1)
 
@@ -45,7 +45,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that both companies list, with their prices."""
-    return products.catalog_overlap(records_of(spark, data_dir, PRODUCT))
+    return products.catalog_overlap(rows_of(spark, data_dir, DIM_PRODUCT))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_visits: int = 3) -> DataFrame:
@@ -70,13 +70,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer accounts grouped into persons."""
-    return identity.customer_identity_clusters(records_of(spark, data_dir, CUSTOMER))
+    return identity.customer_identity_clusters(rows_of(spark, data_dir, DIM_CUSTOMER))
 
 
 def shared_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people buy from one company or from both."""
-    preview = preview_of(spark, data_dir)
-    return identity.shared_customer_overlap(preview.wide_sales, preview.dimensions[CUSTOMER])
+    return identity.shared_customer_overlap(sales_of(spark, data_dir), rows_of(spark, data_dir, DIM_CUSTOMER))
 
 
 def unique_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,24 @@
 """Conforming and loading the dimensions."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import merge
 from tillhouse.plans.calendar import calendar_spanning
-from tillhouse.plans.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, export_changes, load_dimension
-from tillhouse.queries.inputs import preview_of, records_of
+from tillhouse.plans.dimensions import (
+    CUSTOMER,
+    DIMENSIONS,
+    PRODUCT,
+    STORE,
+    Dimension,
+    export_changes,
+    load_dimension,
+    load_dimensions,
+)
+from tillhouse.queries.inputs import exports_of, preview_of, rows_of
 from tillhouse.reports.sizes import measure_tables
-from tillhouse.session import run_together
-from tillhouse.sources.exports import parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import RECORD_BOOKKEEPING
 
@@ -54,8 +60,8 @@ def dim_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three dimensions, and count the rows of each and of its quarantine."""
-    exports, lake = parquet_exports(spark, data_dir), Lakehouse.scratch(spark)
-    run_together(spark, [partial(load_dimension, lake, each, exports.stacked(each.feed)) for each in DIMENSIONS])
+    lake = Lakehouse.scratch(spark)
+    load_dimensions(lake, exports_of(spark, data_dir))
     tables = [table for dimension in DIMENSIONS for table in (dimension.table, dimension.quarantine)]
     return measure_tables({(table.name,): lake.read(table) for table in tables}, ["table_name"]).drop("revenue")
 
@@ -75,16 +81,16 @@ def scd1_upsert_preserving(
 
 def scd1_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each export does to each customer in it."""
-    return export_changes(CUSTOMER, parquet_exports(spark, data_dir).stacked(CUSTOMER.feed))
+    return export_changes(CUSTOMER, exports_of(spark, data_dir).stacked(CUSTOMER.feed))
 
 
 def _conformed(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     columns = [name for name in dimension.table.columns if name not in ("updated_at", *RECORD_BOOKKEEPING)]
-    return records_of(spark, data_dir, dimension).select(*columns)
+    return rows_of(spark, data_dir, dimension.table).select(*columns)
 
 
 def _first_and_later_exports(spark: SparkSession, data_dir: str, dimension: Dimension) -> tuple[DataFrame, DataFrame]:
-    rows = parquet_exports(spark, data_dir).stacked(dimension.feed)
+    rows = exports_of(spark, data_dir).stacked(dimension.feed)
     first_day = F.lit(rows.agg(F.min("export_date")).first()[0])
     return rows.where(F.col("export_date") == first_day), rows.where(F.col("export_date") > first_day)
 

@@ -1,60 +1,78 @@
-"""The inputs that the queries share."""
+"""The inputs that the queries share, from a ``data_dir`` that holds a lakehouse or raw Parquet exports."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.dimensions import Dimension
+from tillhouse.plans.bronze import bronze_exports
+from tillhouse.plans.dimensions import Dimensions, load_dimensions
 from tillhouse.plans.fact import backfill_fact
 from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.plans.preview import Preview
-from tillhouse.reports import marts
+from tillhouse.session import run_together
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.deliveries import DELIVERY_SCHEMA
-from tillhouse.sources.exports import parquet_exports
+from tillhouse.sources.exports import Exports, parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALE_BOOKKEEPING
+from tillhouse.tables import (
+    CUSTOMER_SEGMENT_SUMMARY,
+    DENORMALIZED_SALES,
+    FACT_SALES,
+    MONTHLY_REVENUE_BY_CATEGORY,
+    SALE_BOOKKEEPING,
+    STORE_PERFORMANCE,
+)
 
 DELIVERIES_TABLE = "landing_files"
 
 
+def exports_of(spark: SparkSession, data_dir: str) -> Exports:
+    """The raw exports, which in a lakehouse are its bronze tables."""
+    lake = Lakehouse.found_at(spark, data_dir)
+    return bronze_exports(lake) if lake else parquet_exports(spark, data_dir)
+
+
 def preview_of(spark: SparkSession, data_dir: str) -> Preview:
-    """The star schema over the exports in ``data_dir``."""
-    return Preview(parquet_exports(spark, data_dir))
+    """The star schema as a plan over the raw exports."""
+    return Preview(exports_of(spark, data_dir))
+
+
+def rows_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The rows of a silver or gold table: as stored in a lakehouse, or else as previewed."""
+    return (Lakehouse.found_at(spark, data_dir) or Preview(parquet_exports(spark, data_dir))).read(table)
 
 
 def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wide sales table."""
-    return preview_of(spark, data_dir).wide_sales
+    return rows_of(spark, data_dir, DENORMALIZED_SALES)
 
 
 def monthly_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the monthly revenue table."""
-    return marts.monthly_revenue_by_category(sales_of(spark, data_dir))
+    return rows_of(spark, data_dir, MONTHLY_REVENUE_BY_CATEGORY)
 
 
 def stores_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the store performance table."""
-    return marts.store_performance(sales_of(spark, data_dir))
+    return rows_of(spark, data_dir, STORE_PERFORMANCE)
 
 
 def segments_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the customer segment table."""
-    return marts.customer_segment_summary(sales_of(spark, data_dir))
-
-
-def records_of(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    """The current records of one dimension."""
-    return dimension.current(parquet_exports(spark, data_dir).stacked(dimension.feed))
+    return rows_of(spark, data_dir, CUSTOMER_SEGMENT_SUMMARY)
 
 
 def deliveries_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered sales files."""
+    """The delivered sales files that lie beside the raw exports."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/{DELIVERIES_TABLE}.parquet")
 
 
-def backfilled_lakehouse(preview: Preview) -> Lakehouse:
-    """A scratch lakehouse that holds the backfilled fact, however small the history is."""
+def backfilled_lakehouse(preview: Preview) -> tuple[Lakehouse, Dimensions]:
+    """A scratch lakehouse as it stands before the first incremental load, however small the history is."""
     lake = Lakehouse.scratch(preview.exports.spark)
-    backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
-    return lake
+    backfill = partial(backfill_fact, lake, preview.history, preview.dimensions, min_rows=0)
+    _, dimensions = run_together(lake.spark, [backfill, partial(load_dimensions, lake, preview.exports)])
+    return lake, dimensions
 
 
 def gold_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:

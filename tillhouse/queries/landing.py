@@ -7,11 +7,10 @@ from tillhouse.feeds import ACQUIRER, CUSTOMERS, SALES_INCREMENTAL
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.union import union_all
 from tillhouse.plans.deliveries import DELIVERED_SALES, land_deliveries
-from tillhouse.queries.inputs import deliveries_of, preview_of, sales_of
+from tillhouse.queries.inputs import deliveries_of, exports_of, preview_of, sales_of
 from tillhouse.sources import deliveries
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.csv_files import stamp_lineage
-from tillhouse.sources.exports import parquet_exports
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
@@ -37,12 +36,12 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies' raw customer rows under the common column names."""
-    return parquet_exports(spark, data_dir).stacked(CUSTOMERS).drop("source_rank")
+    return exports_of(spark, data_dir).stacked(CUSTOMERS).drop("source_rank")
 
 
 def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incremental sales, each with its company, file name and load time."""
-    exports = parquet_exports(spark, data_dir)
+    exports = exports_of(spark, data_dir)
     per_company = (exports.only(company).stacked(SALES_INCREMENTAL) for company in exports.companies)
     stamped = (stamp_lineage(rows, F.col("source_system"), F.col("_metadata.file_name")) for rows in per_company)
     return union_all(stamped).drop("source_system", "source_rank")
@@ -50,7 +49,7 @@ def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the acquirer's raw customers, replace rows and schema by all companies', and read the table by name."""
-    exports, lake = parquet_exports(spark, data_dir), Lakehouse.scratch(spark)
+    exports, lake = exports_of(spark, data_dir), Lakehouse.scratch(spark)
     table = Table("bronze", "customers", "Raw customer rows.")
     lake.overwrite(table, exports.read(ACQUIRER, CUSTOMERS))
     lake.overwrite(table, union_sources(spark, data_dir))

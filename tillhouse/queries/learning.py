@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.feeds import PRODUCTS
 from tillhouse.learning.forecast import forecast_store_revenue
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.segments import behaviour_clusters
 from tillhouse.learning.transfer import propose_categories, propose_loyalty_tiers
-from tillhouse.plans.dimensions import CUSTOMER, PRODUCT
-from tillhouse.queries.inputs import preview_of, sales_of
-from tillhouse.sources.exports import parquet_exports
+from tillhouse.queries.inputs import exports_of, rows_of, sales_of
+from tillhouse.tables import DIM_CUSTOMER, DIM_PRODUCT
 
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +25,12 @@ def store_revenue_forecast(spark: SparkSession, data_dir: str, cut_off: date = d
 
 def loyalty_tier_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tier of the acquirer's loyalty scheme for every acquired customer."""
-    preview = preview_of(spark, data_dir)
-    return propose_loyalty_tiers(preview.dimensions[CUSTOMER], preview.wide_sales)
+    return propose_loyalty_tiers(rows_of(spark, data_dir, DIM_CUSTOMER), sales_of(spark, data_dir))
 
 
 def product_category_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One of the acquirer's categories for every acquired or uncategorised product."""
-    rows = parquet_exports(spark, data_dir).stacked(PRODUCT.feed)
-    return propose_categories(PRODUCT.current(rows), rows)
+    return propose_categories(rows_of(spark, data_dir, DIM_PRODUCT), exports_of(spark, data_dir).stacked(PRODUCTS))
 
 
 def cross_sell_recommendations(spark: SparkSession, data_dir: str, cut_off: date = date(2024, 10, 1)) -> DataFrame:

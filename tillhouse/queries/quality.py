@@ -5,20 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans import audits, gates
 from tillhouse.plans.quarantine import add_to_quarantine
 from tillhouse.plans.sales import MIN_BACKFILL_ROWS, with_reason
-from tillhouse.queries.inputs import preview_of
-from tillhouse.sources.exports import parquet_exports
+from tillhouse.queries.inputs import exports_of, preview_of, rows_of
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import SALE_BOOKKEEPING, SALES_QUARANTINE
+from tillhouse.tables import FACT_SALES, SALE_BOOKKEEPING, SALES_QUARANTINE
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the required columns of every raw export."""
-    return gates.null_report(parquet_exports(spark, data_dir))
+    return gates.null_report(exports_of(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the key of every raw export is unique."""
-    return gates.uniqueness_report(parquet_exports(spark, data_dir))
+    return gates.uniqueness_report(exports_of(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_min_rows(spark: SparkSession, data_dir: str, min_rows: int = MIN_BACKFILL_ROWS) -> DataFrame:
     """Whether the sales history is large enough for a backfill."""
-    return gates.volume_report(parquet_exports(spark, data_dir), min_rows)
+    return gates.volume_report(exports_of(spark, data_dir), min_rows)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +72,4 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded sales whose amount is not quantity times price."""
-    return audits.line_amount_audit(preview_of(spark, data_dir).fact)
+    return audits.line_amount_audit(rows_of(spark, data_dir, FACT_SALES))

@@ -8,6 +8,7 @@ from tillhouse.feeds import ACQUIRED
 from tillhouse.queries.inputs import gold_lakehouse, monthly_of, sales_of, stores_of
 from tillhouse.reports import questions
 from tillhouse.reports.ad_hoc import answer_question
+from tillhouse.sources.lakehouse import Lakehouse
 
 MAIN_CITY = "Velmapur"
 SAMPLE_QUESTION = "What were revenue and orders by company and product category in Q4 2024?"
@@ -70,5 +71,5 @@ def quarter_category_sales(
 
 
 def ad_hoc_question(spark: SparkSession, data_dir: str, question: str = SAMPLE_QUESTION) -> DataFrame:
-    """Publish the gold tables, and answer a question in plain words from them."""
-    return answer_question(gold_lakehouse(spark, data_dir), question)
+    """Answer a question in plain words from the gold tables, which are first built if ``data_dir`` has none."""
+    return answer_question(Lakehouse.found_at(spark, data_dir) or gold_lakehouse(spark, data_dir), question)

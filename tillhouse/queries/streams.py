@@ -32,9 +32,8 @@ def dim_customer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_incremental_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the fact, then stream the incremental sales into it."""
-    preview = preview_of(spark, data_dir)
-    lake = backfilled_lakehouse(preview)
-    sales.stream_fact(lake, _arriving_sales(spark, data_dir), lambda: preview.dimensions).awaitTermination()
+    lake, dimensions = backfilled_lakehouse(preview_of(spark, data_dir))
+    sales.stream_fact(lake, _arriving_sales(spark, data_dir), lambda: dimensions).awaitTermination()
     return stored_fact(lake)
 
 

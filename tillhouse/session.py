@@ -10,10 +10,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One load runs more generated classes than Spark keeps by default, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs in this package. Sizing is left to the cluster's own configuration."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

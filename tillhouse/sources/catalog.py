@@ -108,11 +108,12 @@ class Catalog:
         if specs := " ".join(_partition_spec(table, values) for values in partitions):
             self._spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {specs}")
 
-    def empty_partition(self, table: Table, values: Sequence) -> None:
-        """Overwrite one partition with no rows."""
-        nulls = ", ".join("NULL" for name in table.columns if name not in table.partition_by)
-        spec = _partition_spec(table, values)
-        self._spark.sql(f"INSERT OVERWRITE {self.name_of(table)} {spec} SELECT {nulls} WHERE false")
+    def overwrite_partition(self, table: Table, values: Sequence, rows: DataFrame) -> None:
+        """Replace the rows of one partition, even by none."""
+        columns = ", ".join(identifier(name) for name in table.columns if name not in table.partition_by)
+        target = f"{self.name_of(table)} {_partition_spec(table, values)}"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT {columns} FROM {{rows}}", rows=rows)
+        self.refresh(table)
 
     def create_view(self, view: Table, query: str) -> None:
         """Create or replace a view."""

@@ -25,9 +25,13 @@ _PARSERS = {
 }
 
 
-def read_deliveries(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, folder: str, *, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The files ``<folder>/<company>/*.csv`` as deliveries. Spark does not list files of zero bytes."""
     reader = spark.readStream if streaming else spark.read
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.text(f"{folder}/*/*.csv", wholetext=True)
 
     def path_part(position: int) -> Column:

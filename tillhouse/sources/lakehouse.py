@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from typing import Self
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import new_folder
 from tillhouse.session import default_setting, literal_rows
-from tillhouse.sources.catalog import Catalog, Table
+from tillhouse.sources.catalog import LAYERS, Catalog, Table
 from tillhouse.sources.folders import Folder
 
 # One value for each of a table's partition columns.
@@ -45,6 +45,12 @@ class Lakehouse:
         folder = new_folder(spark, "lake")
         return cls(spark, folder.uri, prefix=f"{folder.name}_")
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, root: str) -> Self | None:
+        """The lakehouse under ``root``, or None if none of its layers is there."""
+        lake = cls(spark, root)
+        return lake if any(lake.root.has(layer) for layer in LAYERS) else None
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been written in full."""
         return self.catalog.folder_of(table).has(_COMPLETE)
@@ -66,7 +72,7 @@ class Lakehouse:
         """Create an empty table from its declared columns, unless it exists."""
         self.recover(table)
         if not self.exists(table):
-            self._write_whole(table, literal_rows(self.spark, [], table.columns))
+            self._write_whole(table, self._no_rows(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows, schema and descriptions. ``rows`` must not be read from the table."""
@@ -75,8 +81,15 @@ class Lakehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that exists."""
-        self._writer(table, rows).save(mode="append")
-        self.register(table)
+        self._save(table, rows, "append")
+        self._ensure_registered(table)
+        self.catalog.refresh(table)
+
+    def replace_partition(self, table: Table, rows: DataFrame, partition: Partition) -> None:
+        """Replace one partition by ``rows``, which need not have the partition columns. No row is shuffled."""
+        self.create_if_missing(table)
+        self._ensure_registered(table)
+        self.catalog.overwrite_partition(table, partition, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace ``partitions`` by ``rows``, all of which must fall in them. Repeating the call is harmless.
@@ -86,17 +99,16 @@ class Lakehouse:
         if not self.exists(table):
             self._write_whole(table, rows)
             return
-        if not self.catalog.knows(table):
-            self.register(table)
+        self._ensure_registered(table)
         filled = _as_text(rows.select(*table.partition_by).distinct().collect())
         if stray := filled - _as_text(partitions):
             raise ValueError(f"The rows for {table} fall in {len(stray)} partitions that are not to be replaced.")
         if filled:
-            self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="dynamic")
+            self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
             self.catalog.add_partitions(table, filled)
         # A dynamic overwrite passes over the partitions that receive no rows.
         for values in _as_text(partitions) - filled:
-            self.catalog.empty_partition(table, values)
+            self.catalog.overwrite_partition(table, values, self._no_rows(table))
         self.catalog.refresh(table)
 
     @contextmanager
@@ -139,6 +151,13 @@ class Lakehouse:
         """Bring the catalog in line with the table's files, for instance in a session without a metastore."""
         self.catalog.register(table, table.schema or self._scan(table, self.catalog.folder_of(table)).schema.toDDL())
 
+    def _ensure_registered(self, table: Table) -> None:
+        if not self.catalog.knows(table):
+            self.register(table)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        return literal_rows(self.spark, [], table.columns).limit(0)
+
     def _staging(self, table: Table) -> Folder:
         return self.root / "staging" / str(table)
 
@@ -164,18 +183,20 @@ class Lakehouse:
 
     def _write_whole(self, table: Table, rows: DataFrame) -> None:
         self.catalog.create_namespace(table.layer)
-        self._writer(table, rows).save(mode="overwrite", partitionOverwriteMode="static")
+        self._save(table, rows, "overwrite", partitionOverwriteMode="static")
         self.catalog.register(table, table.schema or rows.schema.toNullable().toDDL())
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = table.conform(rows)
-        if table.partition_by:
-            # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
-            writer = rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by)
-        else:
-            writer = rows.write
-        options = {"path": self.catalog.folder_of(table).uri, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        return writer.format("parquet").options(**options)
+    def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
+        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
+        path, rows = self.catalog.folder_of(table).uri, table.conform(rows)
+        if not table.partition_by:
+            rows.write.save(path, "parquet", mode, **options)
+            return
+        # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs. Spark sizes
+        # tasks by bytes, but small partitions cost by the file, so they must not all be left to one task.
+        balanced = rows.hint("rebalance", *table.partition_by)
+        with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            balanced.write.save(path, "parquet", mode, list(table.partition_by), **options)
 
 
 def _as_text(partitions: Iterable[Partition]) -> set[tuple[str | None, ...]]:

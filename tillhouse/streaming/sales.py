@@ -74,6 +74,7 @@ def stream_quarantine(table: Table) -> Table:
         name=f"{table.name}_stream_quarantine",
         comment=f"Streamed rows refused by {table}, with the rule they broke.",
         columns={**SALES_QUARANTINE.columns, "batch_id": "bigint"},
+        partition_by=("batch_id",),
     )
 
 
@@ -120,8 +121,8 @@ def _load_streamed(
     before_publish: Callable[[DataFrame, SaleDates], None] | None = None,
 ) -> None:
     merge = partial(merge_sales, lake, table, replaces=_beats_stored(), before_publish=before_publish)
-    numbered = batch.withColumn("batch_id", F.lit(batch_id))
-    load_batch(lake, numbered, dimensions, merge, quarantine=stream_quarantine(table))
+    set_aside = partial(lake.replace_partition, stream_quarantine(table), partition=[batch_id])
+    load_batch(batch, dimensions, merge, set_aside)
 
 
 def _beats_stored() -> Column:
