@@ -1,6 +1,6 @@
 """Describing tables, and publishing them in the session catalog for SQL users."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,11 @@ LAYERS = {
     "gold": "Wide and aggregated tables for reporting.",
 }
 
+# One value for each of a table's partition columns: a number, a date, a plain word or None.
+Partition = Sequence
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,9 +48,10 @@ class Table:
         comments = {name: f" COMMENT {literal(text)}" for name, text in self.column_comments.items()}
         return ", ".join(f"{identifier(name)} {kind}{comments.get(name, '')}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``, in their order and types."""
-        typed = [f"CAST({identifier(name)} AS {kind}) AS {identifier(name)}" for name, kind in self.columns.items()]
+    def conform(self, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
+        """The declared columns of ``rows``, but for those in ``without``, in their order and types."""
+        kinds = {identifier(name): kind for name, kind in self.columns.items() if name not in without}
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()]
         return rows.selectExpr(*typed) if typed else rows
 
 
@@ -65,9 +71,12 @@ class Catalog:
         """What the table is called in SQL."""
         return f"{self._prefix}{table}"
 
-    def folder_of(self, table: Table) -> Folder:
-        """Where the table's files are."""
-        return self._root / table.layer / table.name
+    def folder_of(self, table: Table, partition: Partition = ()) -> Folder:
+        """Where the files of the table, or of one of its partitions, are."""
+        folder = self._root / table.layer / table.name
+        for name, value in zip(table.partition_by, partition, strict=False):
+            folder /= f"{name}={_NULL_PARTITION if value is None else value}"
+        return folder
 
     def create_namespace(self, layer: str) -> None:
         """Create a layer's namespace if it is missing. One that lies elsewhere is someone else's and is refused."""
@@ -99,21 +108,11 @@ class Catalog:
         if table.partition_by:
             self._spark.catalog.recoverPartitions(name)
 
-    def refresh(self, table: Table) -> None:
-        """Let SQL readers see files that were written since they last looked."""
-        self._spark.catalog.refreshTable(self.name_of(table))
-
-    def add_partitions(self, table: Table, partitions: Iterable[Sequence]) -> None:
-        """Register the partitions that are new."""
-        if specs := " ".join(_partition_spec(table, values) for values in partitions):
+    def refresh(self, table: Table, partitions: Iterable[Partition] = ()) -> None:
+        """Let SQL readers see the files, and the ``partitions``, that were written since they last looked."""
+        if specs := " ".join(_partition_spec(table, partition) for partition in partitions):
             self._spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {specs}")
-
-    def overwrite_partition(self, table: Table, values: Sequence, rows: DataFrame) -> None:
-        """Replace the rows of one partition, even by none."""
-        columns = ", ".join(identifier(name) for name in table.columns if name not in table.partition_by)
-        target = f"{self.name_of(table)} {_partition_spec(table, values)}"
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT {columns} FROM {{rows}}", rows=rows)
-        self.refresh(table)
+        self._spark.catalog.refreshTable(self.name_of(table))
 
     def create_view(self, view: Table, query: str) -> None:
         """Create or replace a view."""
@@ -121,6 +120,6 @@ class Catalog:
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} COMMENT {literal(view.comment)} AS {query}")
 
 
-def _partition_spec(table: Table, values: Sequence) -> str:
-    pairs = zip(table.partition_by, values, strict=True)
+def _partition_spec(table: Table, partition: Partition) -> str:
+    pairs = zip(table.partition_by, partition, strict=True)
     return "PARTITION ({})".format(", ".join(f"{name} = {literal(value)}" for name, value in pairs))

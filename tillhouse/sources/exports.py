@@ -49,11 +49,12 @@ def arriving_exports(
     files_per_batch: int | None = None,
 ) -> Exports:
     """Exports as streams of the Parquet or CSV files, or folders of them, named ``<company>_<feed>*`` in ``folder``."""
-    options = dict(CSV_OPTIONS) if file_format == "csv" else {}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
 
     def read(company: Company, feed: Feed) -> DataFrame:
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        if file_format == "csv":
+            # Files that have yet to arrive cannot be searched for line breaks, so these are expected unless ruled out.
+            options |= {**CSV_OPTIONS, "multiLine": company.line_breaks is not False}
         pattern = f"{folder}/{company.export_name(feed)}*"
         return spark.readStream.load(pattern, file_format, company.schema(feed), **options)
 

@@ -2,21 +2,19 @@
 
 import json
 import os
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.sql_text import identifier
 from tillhouse.scratch import new_folder
 from tillhouse.session import default_setting, literal_rows
-from tillhouse.sources.catalog import LAYERS, Catalog, Table
+from tillhouse.sources.catalog import LAYERS, Catalog, Partition, Table
 from tillhouse.sources.folders import Folder
 
-# One value for each of a table's partition columns.
-Partition = Sequence
-
 _COMPLETE = "_SUCCESS"
 
 # What a staging folder holds, in the order in which it is written.
@@ -35,7 +33,7 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = Folder(spark, root if urlparse(root).scheme else os.path.abspath(root))
+        self.root = Folder(spark, root if urlparse(str(root)).scheme else os.path.abspath(root))
         self.prefix = prefix
         self.catalog = Catalog(spark, self.root, prefix)
 
@@ -80,36 +78,22 @@ class Lakehouse:
         self._write_whole(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table that exists."""
+        """Add rows to an unpartitioned table that exists."""
         self._save(table, rows, "append")
-        self._ensure_registered(table)
-        self.catalog.refresh(table)
+        self._announce(table)
 
     def replace_partition(self, table: Table, rows: DataFrame, partition: Partition) -> None:
-        """Replace one partition by ``rows``, which need not have the partition columns. No row is shuffled."""
-        self.create_if_missing(table)
-        self._ensure_registered(table)
-        self.catalog.overwrite_partition(table, partition, rows)
+        """Replace one partition by ``rows``, which may be none and need no partition columns. Nothing is shuffled."""
+        if not self.exists(table):
+            self._write_whole(table, self._no_rows(table))
+        folder = self.catalog.folder_of(table, partition)
+        table.conform(rows, without=table.partition_by).write.parquet(folder.uri, mode="overwrite")
+        self._announce(table, [partition])
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Replace ``partitions`` by ``rows``, all of which must fall in them. Repeating the call is harmless.
-
-        ``rows`` must not be read from the table; for that, use ``staged``.
-        """
-        if not self.exists(table):
-            self._write_whole(table, rows)
-            return
-        self._ensure_registered(table)
-        filled = _as_text(rows.select(*table.partition_by).distinct().collect())
-        if stray := filled - _as_text(partitions):
-            raise ValueError(f"The rows for {table} fall in {len(stray)} partitions that are not to be replaced.")
-        if filled:
-            self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
-            self.catalog.add_partitions(table, filled)
-        # A dynamic overwrite passes over the partitions that receive no rows.
-        for values in _as_text(partitions) - filled:
-            self.catalog.overwrite_partition(table, values, self._no_rows(table))
-        self.catalog.refresh(table)
+        """Replace the ``partitions`` in which ``rows`` fall. To derive the rows from the table, use ``staged``."""
+        self._save(table, rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._announce(table, partitions)
 
     @contextmanager
     def staged(
@@ -121,15 +105,20 @@ class Lakehouse:
         untouched. Otherwise they are copied into place. Should that copy be interrupted, the staged rows remain,
         readers are refused, and the next load copies them again.
         """
-        self.recover(table)
+        if partitions is None:
+            self.recover(table)
+        else:
+            self.create_if_missing(table)
         stage = self._staging(table).new_subfolder("write")
         try:
             table.conform(rows).write.parquet((stage / _ROWS).uri)
-            yield self._scan(table, stage / _ROWS)
+            written = self._scan(table, stage / _ROWS)
+            affected = None if partitions is None else _filled_and_emptied(table, written, partitions)
+            stage.write_text(_PARTITIONS, json.dumps(affected))
+            yield written
         except BaseException:
             stage.remove()
             raise
-        stage.write_text(_PARTITIONS, json.dumps(None if partitions is None else list(_as_text(partitions))))
         stage.write_text(_APPROVED)
         self._publish(table, stage)
         # The approval goes first, so that a half-removed stage is never published.
@@ -151,8 +140,10 @@ class Lakehouse:
         """Bring the catalog in line with the table's files, for instance in a session without a metastore."""
         self.catalog.register(table, table.schema or self._scan(table, self.catalog.folder_of(table)).schema.toDDL())
 
-    def _ensure_registered(self, table: Table) -> None:
-        if not self.catalog.knows(table):
+    def _announce(self, table: Table, partitions: Collection[Partition] = ()) -> None:
+        if self.catalog.knows(table):
+            self.catalog.refresh(table, partitions)
+        else:
             self.register(table)
 
     def _no_rows(self, table: Table) -> DataFrame:
@@ -167,11 +158,14 @@ class Lakehouse:
 
     def _publish(self, table: Table, stage: Folder) -> None:
         rows = self._scan(table, stage / _ROWS)
-        partitions = json.loads(stage.read_text(_PARTITIONS))
-        if partitions is None:
+        affected = json.loads(stage.read_text(_PARTITIONS))
+        if affected is None:
             self._write_whole(table, rows)
-        else:
-            self.replace_partitions(table, rows, partitions)
+            return
+        self.replace_partitions(table, rows, affected["filled"])
+        # A dynamic overwrite passes over the partitions that receive no rows.
+        for partition in affected["emptied"]:
+            self.replace_partition(table, self._no_rows(table), partition)
 
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
         if not table.columns:
@@ -179,7 +173,8 @@ class Lakehouse:
         # Spark would otherwise start one task per partition folder just to list it.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-            return self.spark.read.load(folder.uri, "parquet", table.schema).selectExpr(*table.columns)
+            rows = self.spark.read.load(folder.uri, "parquet", table.schema)
+        return rows.selectExpr(*map(identifier, table.columns)) if table.partition_by else rows
 
     def _write_whole(self, table: Table, rows: DataFrame) -> None:
         self.catalog.create_namespace(table.layer)
@@ -199,5 +194,13 @@ class Lakehouse:
             balanced.write.save(path, "parquet", mode, list(table.partition_by), **options)
 
 
+def _filled_and_emptied(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> dict[str, list]:
+    """Which of the partitions to be replaced receive rows and which do not. Rows in any other are an error."""
+    filled = _as_text(rows.select(*table.partition_by).distinct().collect())
+    if stray := filled - _as_text(partitions):
+        raise ValueError(f"The rows for {table} fall in {len(stray)} partitions that are not to be replaced.")
+    return {"filled": list(filled), "emptied": list(_as_text(partitions) - filled)}
+
+
 def _as_text(partitions: Iterable[Partition]) -> set[tuple[str | None, ...]]:
     return {tuple(None if value is None else str(value) for value in values) for values in partitions}
