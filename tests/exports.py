@@ -60,14 +60,11 @@ def with_usual_records(**tables):
 def as_export(name, rows):
     """The rows in the company's own column names and order."""
     company, feed = _EXPORTS[name]
-    header = company.headers[feed.name].split(",") if feed.name in company.headers else feed.columns
-    common_name = {own: company.renames.get(own, own) for own in header}
-    return pa.table(
-        {
-            own: pa.array([row.get(common) for row in rows], _ARROW_TYPES[feed.columns.get(common, "string")])
-            for own, common in common_name.items()
-        }
-    )
+    columns = {
+        own: pa.array([row.get(company.renames.get(own, own)) for row in rows], _ARROW_TYPES[kind])
+        for own, kind in company.columns(feed).items()
+    }
+    return pa.table(columns)
 
 
 def write_parquet_exports(folder, tables):

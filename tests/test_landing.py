@@ -37,6 +37,13 @@ def test_csv_types_are_inferred_or_declared(spark, csv_file):
     assert bag(read_csv(spark, csv_file, "id int, price double, name string")) == bag(inferred)
 
 
+def test_types_declared_by_name_fit_any_header_but_not_any_value(spark, csv_file):
+    typed = read_csv(spark, csv_file, {"price": "double", "absent": "int"})
+    assert bag(typed, "id", "price") == Counter([("1", 2.5), ("2", None)])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        read_csv(spark, csv_file, {"price": "int"}).collect()
+
+
 def test_a_reordered_header_is_never_bound_by_position(spark, csv_file):
     with pytest.raises(Py4JJavaError, match="header does not conform"):
         read_csv(spark, csv_file, "price double, id int, name string").collect()

@@ -58,8 +58,8 @@ def _refresh(args: Namespace) -> None:
     """Take the CSV exports through bronze and silver to the gold tables and views."""
     lake = _lakehouse(args)
     calendar = build_calendar(lake.spark, args.first_day, args.last_day, args.fiscal_start_month)
-    options = {"min_rows": args.min_rows, "mark": args.mark, "strict": args.strict, "calendar": calendar}
-    refresh_lakehouse(lake, args.landing, args.companies, **options)
+    options = {"typed": args.typed, "min_rows": args.min_rows, "mark": args.mark, "strict": args.strict}
+    refresh_lakehouse(lake, args.landing, args.companies, calendar=calendar, **options)
 
 
 def _release(args: Namespace) -> None:
@@ -154,6 +154,7 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, lake, companies)
     refresh.add_argument("landing", help="the folder that holds the companies' CSV exports")
+    refresh.add_argument("--typed", action="store_true", help="land with the declared types rather than as text")
     refresh.add_argument("--mark", type=Mark, choices=list(Mark), default=Mark.SHARED, help="which new sales to load")
     refresh.add_argument("--strict", action="store_true", help="fail on any row that goes to a quarantine")
     refresh.add_argument("--min-rows", type=int, default=MIN_BACKFILL_ROWS, help="the smallest history to accept")

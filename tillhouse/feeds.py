@@ -7,6 +7,8 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from tillhouse.functions.sql_text import identifier
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -97,12 +99,16 @@ class Company:
         """The CSV file, or folder of CSV files, that holds the export, relative to the landing folder."""
         return self.paths.get(feed.name, f"{self.name}/{self.export_name(feed)}.csv")
 
-    def schema(self, feed: Feed) -> str:
-        """The declared schema of the export, in the company's own names and order."""
+    def columns(self, feed: Feed) -> dict[str, str]:
+        """The declared types of the export's columns, in the company's own names and order."""
         own_name = {common: own for own, common in self.renames.items()}
         header = self.headers.get(feed.name)
         names = header.split(",") if header else [own_name.get(name, name) for name in feed.columns]
-        return ", ".join(f"`{name}` {feed.columns.get(self.renames.get(name, name), 'string')}" for name in names)
+        return {name: feed.columns.get(self.renames.get(name, name), "string") for name in names}
+
+    def schema(self, feed: Feed) -> str:
+        """``columns`` as DDL."""
+        return ", ".join(f"{identifier(name)} {kind}" for name, kind in self.columns(feed).items())
 
 
 def read_companies(path: str) -> tuple[Company, ...]:

@@ -20,20 +20,27 @@ from tillhouse.sources.lakehouse import Lakehouse
 
 def bronze_table(company: Company, feed: Feed) -> Table:
     """The table that holds a company's latest export of a feed."""
-    return Table("bronze", company.export_name(feed), f"The {feed.name} export of '{company.name}', as text.")
+    return Table("bronze", company.export_name(feed), f"The {feed.name} export of '{company.name}', uncleaned.")
 
 
 def land_exports(
-    lake: Lakehouse, landing: str, companies: Sequence[Company] = COMPANIES, at: datetime | None = None
+    lake: Lakehouse,
+    landing: str,
+    companies: Sequence[Company] = COMPANIES,
+    *,
+    typed: bool = False,
+    at: datetime | None = None,
 ) -> None:
     """Replace every bronze table, rows and schema, by its CSV export under ``landing``, and add lineage.
 
-    The header decides the columns and values stay text, so nothing is lost to a guessed type.
+    The columns are inferred from the header. If ``typed``, they get their declared types, and a value that does not
+    fit fails the landing. Otherwise all values stay text, so that any export can be landed and nothing is lost.
     """
     at = at or datetime.now(UTC)
 
     def land(company: Company, feed: Feed) -> None:
-        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}", line_breaks=company.line_breaks)
+        types = company.columns(feed) if typed else None
+        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}", types, line_breaks=company.line_breaks)
         stamped = stamp_lineage(rows, F.lit(company.name), F.lit(_file_name(company, feed)), at)
         lake.overwrite(bronze_table(company, feed), stamped)
 

@@ -1,10 +1,12 @@
 """Reading bulk CSV exports."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql_text import identifier
 from tillhouse.functions.text import has_open_quote
 
 # Headered UTF-8 with doubled quotes. Headers are checked, so a reordered file fails instead of being bound by
@@ -17,19 +19,27 @@ LINEAGE_COLUMNS = {"_source_system": "string", "_source_file": "string", "_inges
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: str | None = None,
+    schema: str | Mapping[str, str] | None = None,
     *,
     infer_types: bool = False,
     line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, with a declared schema, with inferred types, or else as text.
 
-    Spark can only split a file between tasks if no value holds a line break. Unless ``line_breaks`` says so
-    either way, a scan of the plain text finds out.
+    Args:
+        schema: DDL that the header must match, or types by column name for whichever columns the header has.
+            A row that does not fit fails the read.
+        line_breaks: Whether values can hold line breaks, in which case Spark cannot split a file between tasks.
+            By default a scan of the plain text finds out.
     """
     if line_breaks is None:
         line_breaks = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, inferSchema=infer_types, multiLine=line_breaks)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks)
+    if schema is None:
+        return reader.csv(path, inferSchema=infer_types)
+    if isinstance(schema, Mapping):
+        schema = ", ".join(f"{identifier(name)} {schema.get(name, 'string')}" for name in reader.csv(path).columns)
+    return reader.csv(path, schema, mode="FAILFAST")
 
 
 def load_time(at: datetime | None) -> Column:
