@@ -7,8 +7,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from tests.frames import bag, frame
+from tests.frames import bag, frame, plan_of
 from tillhouse.functions.ordering import latest_first
 from tillhouse.operators.dedup import dedup_by_key, first_by_key
 from tillhouse.operators.lookup import lookup
@@ -44,10 +45,15 @@ def test_the_surviving_row_does_not_depend_on_row_order(spark, step):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
-    rows = frame(spark, "id string, n int", ("a", 1), ("a", 1), ("A", 2), (None, 3), ("", 4))
-    table = frame(spark, "id string, name string", ("a", "first"), ("", "blank"), (None, "never"))
-    assert bag(lookup(rows, table, "id", how)) == bag(rows.join(table, "id", how))
+@pytest.mark.parametrize("key", ["id", "struct(id)"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, configure, how, key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame(spark, "id string, n int", *[("hot", 1), ("HOT", 2), (None, 3)] * 9, ("", 4), ("rare", 5))
+    table = frame(spark, "id string, name string", ("hot", "one"), ("hot", "two"), ("", "blank"), (None, "null"))
+    rows, table = (each.withColumn("id", F.expr(key)) for each in (rows, table))
+    salted = lookup(rows, {"id": table}, how)
+    assert "_salt" in plan_of(salted)
+    assert bag(salted) == bag(rows.join(table, "id", how))
 
 
 def test_only_rows_strictly_after_the_mark_are_new(spark):

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import plan_of
+from tests.frames import assert_matches_sql, plan_of
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.sales import Mark, best_versions, past_mark, screen_sales
+from tillhouse.plans.calendar import build_calendar
+from tillhouse.plans.dimensions import CUSTOMER, Dimensions
+from tillhouse.plans.sales import Mark, best_versions, past_mark, screen_sales, valid_sales, with_reason
 from tillhouse.queries import dashboard, questions
+from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.tables import FACT_SALES
 
@@ -25,18 +28,25 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
 
 
-def test_a_hot_key_is_split_even_when_the_table_was_just_grouped_by_it(spark, configure):
-    configure(NOTHING_IS_SMALL)
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
+def test_a_small_table_is_broadcast_and_needs_no_salt(spark):
+    plan = plan_of(lookup(spark.range(1000).selectExpr("id % 2 AS id"), {"id": spark.range(5)}, "semi"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+@pytest.mark.parametrize("check", [valid_sales, with_reason])
+@pytest.mark.parametrize("hot_id", ["'C0'", "NULL"])
+def test_copies_of_one_sale_are_spread_even_without_adaptive_execution(spark, configure, check, hot_id):
+    configure(NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    sales = spark.range(60_000, numPartitions=32).selectExpr(
+        "'T1' AS transaction_id", f"if(id % 3 = 0, {hot_id}, concat('C', id % 5000)) AS customer_id"
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS load")
-    table = spark.range(999).groupBy(F.expr("id % 999").alias("key")).count()
-    assert "skew=true" in final_plan(lookup(rows, table, "key").groupBy("key").agg(F.max("load"), F.sum("count")))
+    others = dict.fromkeys(("product_id", "store_id"), F.lit("any"))
+    customers = spark.range(5000).selectExpr("concat('C', id) AS customer_id")
+    customers = customers.withColumns(dict.fromkeys(CUSTOMER.attributes.values(), F.lit("any")))
+
+    checked = check(sales.withColumns(others), Dimensions({CUSTOMER: customers}, build_calendar(spark)))
+    sizes = [size for _, size in checked.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 10
 
 
 def test_versions_of_one_sale_are_reduced_before_the_shuffle(spark, odd_dir):
@@ -44,9 +54,12 @@ def test_versions_of_one_sale_are_reduced_before_the_shuffle(spark, odd_dir):
     assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n.*WindowGroupLimit .* Partial", plan)
 
 
-def test_the_star_schema_needs_no_broadcast_no_python_and_no_product_of_tables(spark, odd_dir, configure):
+def test_the_star_schema_broadcasts_only_the_calendar_and_needs_no_python(spark, odd_dir, configure):
     configure(NOTHING_IS_SMALL)
-    assert not re.search("Broadcast|Python|Cartesian", plan_of(preview_of(spark, odd_dir).wide_sales))
+    sales = preview_of(spark, odd_dir).wide_sales
+    assert re.findall(r"Broadcast\w*Join \[?(\w+)", plan_of(sales)) == ["transaction_date"]
+    assert not re.search("Python|Cartesian", plan_of(sales))
+    assert_matches_sql(sales, odd_dir, expected_sql("denormalized_sales"))
 
 
 def test_screening_reads_and_shuffles_the_sales_once_for_both_outputs(spark, odd_dir, configure):

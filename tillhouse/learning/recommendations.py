@@ -48,9 +48,9 @@ def recommend_products(
         (F.count("*") + count).alias("last_rank"), F.array_max(tallies)["company"].alias("company")
     )
     place = F.struct("company", "rank").alias("place")
-    places = _ranks_to_try(buyers).select("customer_id", place)
+    places = _ranks_to_try(cut_lineage(buyers)).select("customer_id", place)
     return (
-        lookup(places, ranking.select(place, "product_id"), "place", "inner")
+        lookup(places, {"place": cut_lineage(ranking.select(place, "product_id"))}, "inner")
         .join(purchases, ["customer_id", "product_id"], "left")
         .where("owned IS NOT TRUE")
         .withColumn("position", F.row_number().over(Window.partitionBy("customer_id").orderBy("place.rank")))

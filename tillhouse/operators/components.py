@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a <> b")
     links = cut_lineage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
     while not _all_stars(links):
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
     return links.withColumnRenamed("neighbour", "root")
 
 
@@ -28,7 +28,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    return lookup(links, neighbourhoods.groupBy("node").agg(F.min("neighbour").alias("lowest")), "node")
+    return lookup(links, {"node": neighbourhoods.groupBy("node").agg(F.min("neighbour").alias("lowest"))})
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,19 +1,51 @@
-"""Joining many rows to a keyed table when a few keys may hold most of the rows."""
+"""Joining many rows to keyed tables when a few keys, such as a walk-in account, may hold most of the rows.
+
+No broadcast is forced: Spark broadcasts a table only while its size is under the session's threshold. Beyond that
+the join shuffles, and its hot keys are salted. Adaptive execution is not relied on for this, because it splits
+no join next to an aggregation on the same key, and now and then misses others.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
+from tillhouse.session import is_small_enough_to_broadcast, shuffle_partitions
 
+# A key that is not among this many commonest ones holds too small a share of the rows to need salt.
+MAX_HOT_KEYS = 1000
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``key``, so that a hot key, such as a walk-in account, is split over many tasks.
 
-    There is no broadcast hint: Spark broadcasts ``table`` only while its size is under the session's threshold.
-    Beyond that, adaptive execution splits oversized partitions, but only for a join that owns both its shuffles.
-    A join does not when ``table`` has just been grouped by ``key``, or when the result is grouped by it next.
-    Matching the key's hash as well changes no result and gives the join shuffles of its own.
+def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
+    """Join ``rows`` to each of ``tables`` on the column under which it is listed: inner, left, semi or anti.
+
+    Finding the hot keys takes one pass over the key columns, or none if all the tables are small.
     """
-    name = identifier(key)
-    same_key = F.expr(f"{name} = _table_key AND hash({name}) = hash(_table_key)")
-    return rows.join(table.withColumnRenamed(key, "_table_key"), same_key, how).drop("_table_key")
+    shuffled = [key for key, table in tables.items() if not is_small_enough_to_broadcast(table)]
+    hot = _hot_hashes(rows, shuffled) if shuffled else {}
+    for key, table in tables.items():
+        rows = _salted_join(rows, table, key, how, hot[key]) if hot.get(key) else rows.join(table, key, how)
+    return rows
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """Per key column, the hashes of the values (null is one) that would alone fill half a task, by a sketch."""
+    sketches = (f"approx_top_k(xxhash64({identifier(key)}), {MAX_HOT_KEYS})" for key in keys)
+    row_count, *commonest = rows.selectExpr("count(*)", *sketches).first()
+    half_a_task = row_count / shuffle_partitions(rows.sparkSession) / 2
+    return {
+        key: [hashed for hashed, count in counts if count > half_a_task]
+        for key, counts in zip(keys, commonest, strict=True)
+    }
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hashes: Collection[int]) -> DataFrame:
+    """Deal the hot rows out to all tasks, and give each task a copy of their matches. The result is a plain join's."""
+    if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
+        raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently.")
+    is_hot = f"xxhash64({identifier(key)}) IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
+    salts = shuffle_partitions(rows.sparkSession)
+    # Unlike a hash of the row, the partition's number also spreads exact copies. A retried task gets the same one.
+    dealt = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts} - 1, 0))) AS _salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -24,22 +24,23 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, tile_size: int = TILE_SIZ
     members = cut_lineage(lines.select("basket", "item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, large_count = sizes.agg(F.count("*"), F.count_if(F.col("size") > tile_size)).first()
-    support = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    frequent = lookup(members, support, "item", "semi")
+    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    support = cut_lineage(support.where(F.col("baskets") >= min_baskets))
 
     if large_count:
-        large_sizes = sizes.where(F.col("size") > tile_size)
-        ordinary = _pairs_in_small_baskets(lookup(frequent, large_sizes, "basket", "anti"))
-        large = cut_lineage(lookup(frequent, large_sizes, "basket", "inner"))
+        large_sizes = cut_lineage(sizes.where(F.col("size") > tile_size))
+        frequent = lookup(members, {"item": support, "basket": large_sizes}).where("baskets IS NOT NULL")
+        ordinary = _pairs_in_small_baskets(frequent.where("size IS NULL"))
+        large = cut_lineage(frequent.where("size IS NOT NULL").drop("baskets"))
         counts = _count_with_large_baskets(ordinary, large, min_baskets, tile_size)
     else:
-        counts = _count(_pairs_in_small_baskets(frequent))
+        counts = _count(_pairs_in_small_baskets(lookup(members, {"item": support}, "semi")))
 
-    pairs = counts.where(F.col("baskets_both") >= min_baskets)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    sides = {f"item_{side}": support.toDF(f"item_{side}", f"baskets_{side}") for side in ("a", "b")}
+    pairs = lookup(cut_lineage(counts.where(F.col("baskets_both") >= min_baskets)), sides)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets_both").cast("double") * basket_count / expected)
+    lift = F.col("baskets_both").cast("double") * basket_count / expected
+    return pairs.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _count_with_large_baskets(ordinary: DataFrame, large: DataFrame, min_baskets
     found = cut_lineage(_count(ordinary.unionByName(_pairs_by_tile(remaining, tile_size))))
 
     def probed(own: str, other: str) -> DataFrame:
-        probes = lookup(found.select(*_PAIR), aside.withColumnRenamed("item", own), own, "inner")
+        probes = lookup(found.select(*_PAIR), {own: aside.withColumnRenamed("item", own)}, "inner")
         return probes.join(large.withColumnRenamed("item", other), ["basket", other], "semi")
 
     confirmed = union_all([probed("item_a", "item_b"), probed("item_b", "item_a")]).distinct()

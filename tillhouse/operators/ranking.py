@@ -19,7 +19,7 @@ def running_totals(
     size, each range is summed on its own, and only one subtotal per range goes through a group-wide window.
     """
     in_ranges = rows.repartitionByRange(*by, *order_by)
-    # Range bounds come from a sample; the checkpoint makes both uses below see the same ones.
+    # Range bounds come from a sample; writing the rows makes both uses below see the same ones.
     ranged = cut_lineage(in_ranges.withColumns({"_group": F.struct(*by), "_range": F.spark_partition_id(), **amounts}))
 
     group = Window.partitionBy("_group")

@@ -7,9 +7,9 @@ from tillhouse.functions.measures import TOTAL, revenue, revenue_or_zero
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.marks import is_past_mark, with_mark
 from tillhouse.operators.merge import INSERTED, KEPT, UPDATED
-from tillhouse.plans.dimensions import DIMENSIONS
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.preview import Preview
-from tillhouse.plans.sales import INCREMENTAL, VERSION, with_reason
+from tillhouse.plans.sales import INCREMENTAL, VERSION, on_calendar, with_reason
 
 
 def sales_lost_to_mark(preview: Preview) -> DataFrame:
@@ -70,15 +70,16 @@ def reused_transaction_ids(comparison: DataFrame) -> DataFrame:
 
 def early_arriving_sales(preview: Preview) -> DataFrame:
     """The incremental sales that were exported before their customer, product or store, and how long they wait."""
-    sales = preview.increments.where("transaction_id IS NOT NULL")
-    for dimension in DIMENSIONS:
+
+    def first_seen(dimension: Dimension) -> DataFrame:
         records = dimension.usable(preview.exports.stacked(dimension.feed))
-        first_seen = records.groupBy(dimension.key).agg(F.min("export_date").alias(f"{dimension.key}_since"))
-        sales = lookup(sales, first_seen, dimension.key, "inner")
-    keys = [dimension.key for dimension in DIMENSIONS]
-    loadable_on = F.greatest(*(f"{key}_since" for key in keys)).alias("loadable_on")
+        return records.groupBy(dimension.key).agg(F.min("export_date").alias(f"{dimension.key}_since"))
+
+    since = {dimension.key: first_seen(dimension) for dimension in DIMENSIONS}
+    sales = lookup(preview.increments.where("transaction_id IS NOT NULL"), since, "inner")
+    loadable_on = F.greatest(*(f"{key}_since" for key in since)).alias("loadable_on")
     return (
-        sales.select("transaction_id", "source_system", *keys, "export_date", loadable_on)
+        sales.select("transaction_id", "source_system", *since, "export_date", loadable_on)
         .withColumn("days_waiting", F.datediff("loadable_on", "export_date"))
         .where("days_waiting > 0")
     )
@@ -94,9 +95,8 @@ def layer_reconciliation(preview: Preview) -> DataFrame:
     raw = with_mark(with_reason(preview.all_sales, preview.dimensions), preview.mark)
     raw_fate = F.when(behind, "behind_mark").when(F.col("reason").isNotNull(), "invalid").otherwise("superseded")
 
-    days = preview.dimensions.calendar.selectExpr("date_key AS transaction_date", "true AS in_calendar")
-    fact = preview.fact.join(days, "transaction_date", "left")
-    fact_fate = F.when(F.col("in_calendar"), "reported").otherwise("off_calendar")
+    fact = on_calendar(preview.fact, preview.dimensions, "left")
+    fact_fate = F.when(F.isnull("year"), "off_calendar").otherwise("reported")
 
     def totals(rows: DataFrame, fate: Column) -> DataFrame:
         return rows.groupBy("source_system", "feed", fate.alias("booked")).agg(

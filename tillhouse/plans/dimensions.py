@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -129,7 +129,7 @@ DIMENSIONS = (CUSTOMER, PRODUCT, STORE)
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The rows that a sale points to: the records of each ``Dimension``, by indexing, and the calendar."""
+    """The rows that a sale points to: the records of each ``Dimension``, and the calendar."""
 
     records: Mapping[Dimension, DataFrame]
     calendar: DataFrame
@@ -145,10 +145,15 @@ class Dimensions:
         """The dimensions in silver."""
         return cls({dimension: lake.read(dimension.table) for dimension in DIMENSIONS}, lake.read(DIM_DATE))
 
-    def __getitem__(self, dimension: Dimension) -> DataFrame:
-        return self.records[dimension]
+    @cached_property
+    def attributes(self) -> dict[Dimension, DataFrame]:
+        """Each dimension's ids with the values that the wide sales table takes from it."""
+        return {
+            each: rows.selectExpr(each.key, *(f"{column} AS {name}" for name, column in each.attributes.items()))
+            for each, rows in self.records.items()
+        }
 
-    @property
+    @cached_property
     def known_ids(self) -> dict[str, DataFrame]:
         """For each id column of a sale, the ids that it may hold."""
         return {dimension.key: rows.select(dimension.key) for dimension, rows in self.records.items()}

@@ -18,5 +18,6 @@ def add_to_quarantine(lake: Lakehouse, quarantine: Table, rows: DataFrame) -> No
         return
     # Structs compare null fields as equal, and refused rows are full of nulls.
     whole_row = F.struct(*stored.columns).alias("whole_row")
-    unseen = lookup(rows.select(whole_row), stored.select(whole_row).distinct(), "whole_row", "anti")
+    offered = quarantine.conform(rows).select(whole_row)
+    unseen = lookup(offered, {"whole_row": stored.select(whole_row).distinct()}, "anti")
     lake.append(quarantine, unseen.select("whole_row.*"))

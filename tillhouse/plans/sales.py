@@ -1,6 +1,6 @@
 """The rules for sales rows: how they are read, which are valid, which version is best, and which are new."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from tillhouse.operators.dedup import first_by_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.quality import Rules
-from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Dimensions
+from tillhouse.plans.dimensions import Dimension, Dimensions
+from tillhouse.session import literal_rows
 from tillhouse.sources.exports import Exports
 from tillhouse.tables import SALE_LINE
 
@@ -59,17 +60,16 @@ def conform_sales(exports: Exports, feed: Feed) -> DataFrame:
     )
 
 
-def with_attributes(sales: DataFrame, dimensions: Dimensions, wanted: Iterable[Dimension] = DIMENSIONS) -> DataFrame:
-    """Add the current values of the ``wanted`` dimensions, dropping the sales whose id one of them does not know."""
-    for dimension in wanted:
-        renamed = (f"{column} AS {name}" for name, column in dimension.attributes.items())
-        sales = lookup(sales, dimensions[dimension].selectExpr(dimension.key, *renamed), dimension.key, "inner")
-    return sales
+def with_attributes(sales: DataFrame, dimensions: Dimensions, only: Collection[Dimension] = ()) -> DataFrame:
+    """Add the current values of all dimensions, or ``only`` some, dropping the sales whose id is not known."""
+    return lookup(sales, {each.key: dimensions.attributes[each] for each in only or dimensions.records}, "inner")
 
 
-def on_calendar(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Add the calendar's description of the sale date, dropping the sales that it does not cover."""
-    return sales.join(dimensions.calendar.withColumnRenamed("date_key", "transaction_date"), "transaction_date")
+def on_calendar(sales: DataFrame, dimensions: Dimensions, how: str = "inner") -> DataFrame:
+    """Add the calendar's description of the sale date. By default the sales that it does not cover are dropped."""
+    # The calendar has one row per day, however many sales there are.
+    days = F.broadcast(dimensions.calendar.withColumnRenamed("date_key", "transaction_date"))
+    return sales.join(days, "transaction_date", how)
 
 
 def valid_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -79,11 +79,10 @@ def valid_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 def with_reason(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the first rule that each row breaks as ``reason``, which is null for the rows of ``valid_sales``."""
-    checked = sales
+    flags = {key: ids.selectExpr(key, f"true AS known_{key}") for key, ids in dimensions.known_ids.items()}
+    checked = lookup(sales, flags)
     cases = [f"WHEN {name} IS NULL THEN 'null_{name}'" for name in REQUIRED_IDS]
-    for key, ids in dimensions.known_ids.items():
-        checked = lookup(checked, ids.selectExpr(key, f"true AS known_{key}"), key)
-        cases.append(f"WHEN known_{key} IS NULL THEN 'unknown_{key}'")
+    cases += [f"WHEN known_{key} IS NULL THEN 'unknown_{key}'" for key in flags]
     return checked.selectExpr(*sales.columns, f"CASE {' '.join(cases)} END AS reason")
 
 
@@ -113,7 +112,9 @@ def screen_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
 def past_mark(sales: DataFrame, fact: DataFrame, mark: Mark) -> DataFrame:
     """The incremental rows that are past the shared mark of ``fact``, or past their own company's."""
     by = ["source_system"] if mark == Mark.PER_COMPANY else []
-    return newer_than_mark(sales, high_water_mark(fact, VERSION, by), VERSION)
+    marks = high_water_mark(fact, VERSION, by)
+    taken_once = literal_rows(fact.sparkSession, (row.asDict() for row in marks.collect()), dict(marks.dtypes))
+    return newer_than_mark(sales, taken_once, VERSION)
 
 
 def fact_rules(dimensions: Dimensions, min_rows: int | None = None) -> Rules:

@@ -23,10 +23,11 @@ def assign_persons(customers: DataFrame) -> DataFrame:
     accounts = cut_lineage(
         customers.select("customer_id", "source_system", F.when(complete, F.struct(*parts)).alias("name"))
     )
-    names = accounts.where("name IS NOT NULL").groupBy("name").agg(F.min("customer_id").alias("node"))
-    linked = lookup(names, connected_components(_near_name_links(names)), "node")
-    return lookup(accounts, linked, "name").select(
-        "customer_id", "source_system", F.coalesce("root", "node", "customer_id").alias("person_id")
+    names = cut_lineage(accounts.where("name IS NOT NULL").groupBy("name").agg(F.min("customer_id").alias("node")))
+    roots = connected_components(_near_name_links(names))
+    persons = cut_lineage(names.join(roots, "node", "left").select("name", F.coalesce("root", "node").alias("person")))
+    return lookup(accounts, {"name": persons}).select(
+        "customer_id", "source_system", F.coalesce("person", "customer_id").alias("person_id")
     )
 
 
@@ -36,7 +37,7 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     persons = accounts.groupBy("person_id").agg(
         F.count("*").alias("accounts"), (F.min("source_system") != F.max("source_system")).alias("in_both_companies")
     )
-    return lookup(accounts.drop("source_system"), persons, "person_id")
+    return lookup(accounts, {"person_id": persons}).select("customer_id", *persons.columns)
 
 
 def shared_customer_overlap(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def shared_customer_overlap(sales: DataFrame, customers: DataFrame) -> DataFrame
     )
     one_company = F.min("source_system") == F.max("source_system")
     people = (
-        lookup(per_account, assign_persons(customers).drop("source_system"), "customer_id")
+        per_account.join(assign_persons(customers).drop("source_system"), "customer_id", "left")
         .groupBy("person_id")
         .agg(
             F.when(one_company, F.min("source_system")).otherwise("both").alias("shops_at"),

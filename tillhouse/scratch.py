@@ -28,21 +28,17 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for results that are reused or iterated on."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-class Workspace:
-    """Parquet tables that a job needs only while it runs. They are removed when the ``with`` block ends.
+    """Compute ``rows`` once into a table under the shared folder, for results that are reused or iterated on.
 
     Unlike a checkpoint, such a table can be read column by column, and Spark plans joins from its true size.
     """
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+class Workspace:
+    """A place for the tables that a job needs only while it runs. They are removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._folder = new_folder(spark, "work")
 
     def __enter__(self) -> Self:
@@ -52,7 +48,10 @@ class Workspace:
         self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and return them as read back."""
-        path = self._folder.new_subfolder("rows").uri
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """As ``cut_lineage``, until the block ends."""
+        return _written(rows, self._folder.new_subfolder("rows"))
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)

@@ -36,6 +36,18 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the size of ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 

@@ -12,6 +12,7 @@ from tillhouse.feeds import SALES_HISTORICAL
 from tillhouse.functions import parsing
 from tillhouse.functions.text import csv_fields, non_empty_lines
 from tillhouse.operators.lookup import lookup
+from tillhouse.scratch import cut_lineage
 
 DELIVERY_SCHEMA = "file_name string, source_system string, content string"
 AGREED_HEADER = list(SALES_HISTORICAL.columns)
@@ -82,12 +83,15 @@ def set_aside(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
 
 def audit_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per file: its status, its line counts, and the first file with the same content, if that is another."""
-    files = with_status(deliveries).select(
-        "file_name", "status", F.size("data").cast("bigint").alias("data_lines"), F.sha2("content", 256).alias("digest")
+    files = cut_lineage(
+        with_status(deliveries).selectExpr(
+            "file_name", "status", "bigint(size(data)) AS data_lines", "sha2(content, 256) AS digest"
+        )
     )
-    digests = deliveries.groupBy(F.sha2("content", 256).alias("digest")).agg(F.min("file_name").alias("original"))
+    digests = files.groupBy("digest").agg(F.min("file_name").alias("original"))
     loaded = parse_lines(deliveries).groupBy("file_name").agg(F.count_if(F.isnull("problem")).alias("good"))
-    return lookup(files, digests, "digest").join(loaded, "file_name", "left").selectExpr(
+    counted = lookup(files, {"digest": digests}).join(loaded, "file_name", "left")
+    return counted.selectExpr(
         "file_name",
         "status",
         "data_lines",
