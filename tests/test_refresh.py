@@ -11,7 +11,7 @@ from tests.frames import assert_matches_sql, bag
 from tests.odd_exports import odd_tables
 from tillhouse.operators.quality import DataQualityError
 from tillhouse.plans.gold import refresh_dashboard
-from tillhouse.plans.refresh import attach, inventory, refresh_lakehouse
+from tillhouse.plans.refresh import inventory, refresh_lakehouse
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.gold import gold_incremental_refresh
 from tillhouse.queries.inputs import stored_fact
@@ -19,6 +19,7 @@ from tillhouse.reports.dashboard import TILES
 from tillhouse.reports.marts import AGGREGATES
 from tillhouse.reports.views import VIEWS
 from tillhouse.sources.lakehouse import Lakehouse, UnfinishedWriteError
+from tillhouse.sql_access import attach
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALES_QUARANTINE
 
 
@@ -32,8 +33,9 @@ def test_gold_tables_are_stored_and_described(spark, odd_lake, odd_dir, table):
     assert spark.catalog.getTable(odd_lake.catalog.name_of(table)).description == table.comment
 
 
-def test_views_work_in_a_catalog_that_did_not_know_the_lakehouse(spark, odd_lake, odd_dir):
+def test_views_and_quarantines_work_in_a_catalog_that_did_not_know_the_lakehouse(spark, odd_lake, odd_dir):
     attach(Lakehouse(spark, odd_lake.root.uri, prefix="attached_"))
+    assert bag(spark.table("attached_silver.sales_quarantine")) == bag(odd_lake.read(SALES_QUARANTINE))
     for view in VIEWS:
         rows = spark.table(f"attached_gold.{view.name}")
         assert_matches_sql(rows, odd_dir, expected_sql(view.name.removeprefix("v_")))
@@ -45,7 +47,7 @@ def test_a_run_that_died_in_mid_merge_is_cured_by_running_it_again(lake, odd_lak
         refresh_lakehouse(lake, landing, min_rows=0)
     assert not lake.exists(DENORMALIZED_SALES)
     with pytest.raises(UnfinishedWriteError):
-        lake.read(FACT_SALES)
+        attach(lake)
 
     refresh_lakehouse(lake, landing, min_rows=0)
     for table in (FACT_SALES, SALES_QUARANTINE, DENORMALIZED_SALES):

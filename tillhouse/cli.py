@@ -17,7 +17,7 @@ from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, build_calendar
 from tillhouse.plans.dimensions import DIMENSIONS, Dimensions
 from tillhouse.plans.fact import release_quarantined
 from tillhouse.plans.gold import refresh_dashboard
-from tillhouse.plans.refresh import attach, refresh_lakehouse
+from tillhouse.plans.refresh import refresh_lakehouse
 from tillhouse.plans.sales import MIN_BACKFILL_ROWS, Mark, conform_sales
 from tillhouse.queries.listing import all_queries
 from tillhouse.reports.ad_hoc import UnclearQuestionError, answer_question
@@ -25,6 +25,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.deliveries import read_deliveries
 from tillhouse.sources.exports import arriving_exports
 from tillhouse.sources.lakehouse import Lakehouse, UnfinishedWriteError
+from tillhouse.sql_access import attach
 from tillhouse.streaming.deliveries import stream_deliveries
 from tillhouse.streaming.dimensions import stream_dimension
 from tillhouse.streaming.monitor import stream_quality_monitor

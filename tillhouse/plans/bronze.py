@@ -93,7 +93,8 @@ def profile_bronze(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) ->
 
 def _numbered_cells(rows: DataFrame, names: Sequence[str], first_slot: int) -> DataFrame:
     """Every ``value``, null if empty. There are very many, so one ``slot`` number stands for table and column."""
-    exploded = rows.selectExpr(f"posexplode(array({', '.join(map(identifier, names))}))")
+    as_text = ", ".join(f"string({identifier(name)})" for name in names)
+    exploded = rows.selectExpr(f"posexplode(array({as_text}))")
     return exploded.selectExpr(f"pos + {first_slot} AS slot", "nullif(col, '') AS value")
 
 

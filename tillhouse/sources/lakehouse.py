@@ -53,10 +53,14 @@ class Lakehouse:
         """Whether the table has been written in full."""
         return self.catalog.folder_of(table).has(_COMPLETE)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A half-written table is refused, so nothing is ever built from one."""
+    def require_finished(self, table: Table) -> None:
+        """Raise ``UnfinishedWriteError`` if the table is part old and part new."""
         if self._unfinished(table):
             raise UnfinishedWriteError(f"A write to {table} has not finished.")
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows. A half-written table is refused, so nothing is ever built from one."""
+        self.require_finished(table)
         if not self.exists(table):
             raise FileNotFoundError(f"{table} has not been loaded into {self.root.uri}.")
         return self._scan(table, self.catalog.folder_of(table))

@@ -13,7 +13,7 @@ from tillhouse.functions.ordering import sort_key
 from tillhouse.operators.merge import is_newer
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.fact import load_batch
-from tillhouse.plans.fact_merge import SaleDates, merge_sales
+from tillhouse.plans.fact_merge import MergeReport, SaleDates, merge_sales
 from tillhouse.plans.gold import denormalize
 from tillhouse.plans.sales import INCREMENTAL, VERSION, version_order
 from tillhouse.sources.catalog import Table
@@ -47,10 +47,10 @@ def stream_fact(
 ) -> StreamingQuery:
     """Gate each batch and merge it into the fact. The checkpoint takes the place of the mark, so late rows are kept."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        _load_streamed(lake, FACT_SALES, batch, batch_id, dimensions())
+    def merge(batch: DataFrame, _current: Dimensions) -> MergeReport:
+        return merge_sales(lake, FACT_SALES, batch, replaces=_beats_stored())
 
-    return start_stream(lake, FACT_SALES, sales, merge_batch, interval)
+    return _stream_gated(lake, FACT_SALES, merge, sales, dimensions, interval)
 
 
 def stream_wide_sales(
@@ -67,12 +67,12 @@ def stream_store_daily_revenue(
     return _stream_derived(lake, STORE_DAILY_REVENUE, lambda rows, _: _store_days(rows), sales, dimensions, interval)
 
 
-def stream_quarantine(table: Table) -> Table:
-    """Where the stream that merges into a sales table puts its invalid rows, with the batch that brought them."""
+def stream_quarantine(target: Table) -> Table:
+    """Where the stream that maintains ``target`` puts its invalid rows, with the batch that brought them."""
     return replace(
         SALES_QUARANTINE,
-        name=f"{table.name}_stream_quarantine",
-        comment=f"Streamed rows refused by {table}, with the rule they broke.",
+        name=f"{target.name}_stream_quarantine",
+        comment=f"Streamed rows refused by {target}, with the rule they broke.",
         columns={**SALES_QUARANTINE.columns, "batch_id": "bigint"},
         partition_by=("batch_id",),
     )
@@ -101,28 +101,31 @@ def _stream_derived(
     versions = replace(FACT_SALES, name=f"{target.name}_versions", comment=f"The sale versions behind {target}.")
     lake.create_if_missing(versions)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = dimensions()
-
+    def merge(batch: DataFrame, current: Dimensions) -> MergeReport:
         def update_target(rows: DataFrame, dates: SaleDates) -> None:
             lake.rewrite(target, derive(rows, current), [(day,) for day in dates])
 
-        _load_streamed(lake, versions, batch, batch_id, current, before_publish=update_target)
+        return merge_sales(lake, versions, batch, replaces=_beats_stored(), before_publish=update_target)
 
-    return start_stream(lake, target, sales, merge_batch, interval)
+    return _stream_gated(lake, target, merge, sales, dimensions, interval)
 
 
-def _load_streamed(
+def _stream_gated(
     lake: Lakehouse,
-    table: Table,
-    batch: DataFrame,
-    batch_id: int,
-    dimensions: Dimensions,
-    before_publish: Callable[[DataFrame, SaleDates], None] | None = None,
-) -> None:
-    merge = partial(merge_sales, lake, table, replaces=_beats_stored(), before_publish=before_publish)
-    set_aside = partial(lake.replace_partition, stream_quarantine(table), partition=[batch_id])
-    load_batch(batch, dimensions, merge, set_aside)
+    target: Table,
+    merge: Callable[[DataFrame, Dimensions], MergeReport],
+    sales: DataFrame,
+    dimensions: CurrentDimensions,
+    interval: str | None,
+) -> StreamingQuery:
+    """Screen and gate each batch against the dimensions of the moment, and hand what passes to ``merge``."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        current = dimensions()
+        set_aside = partial(lake.replace_partition, stream_quarantine(target), partition=[batch_id])
+        load_batch(batch, current, lambda valid: merge(valid, current), set_aside)
+
+    return start_stream(lake, target, sales, load, interval)
 
 
 def _beats_stored() -> Column:
