@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +86,7 @@ class Catalog:
         name, folder = f"{self._prefix}{layer}", self._root / layer
         comment = literal(LAYERS[layer])
         self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} COMMENT {comment} LOCATION {literal(folder.uri)}")
-        location = self._spark.catalog.getDatabase(name).locationUri
+        location = unquote(self._spark.catalog.getDatabase(name).locationUri)
         if not folder.is_at(location):
             raise ValueError(f"The namespace {name} belongs to {location}. Give this lakehouse another prefix.")
         self._ready_layers.add(layer)
