@@ -9,6 +9,7 @@ from tests.crashes import Crash, crash_while_replacing
 from tests.exports import sale, store, with_usual_records, write_csv_exports, write_parquet_exports
 from tests.frames import assert_matches_sql, bag
 from tests.odd_exports import odd_tables
+from tillhouse.feeds import ACQUIRER, SALES_HISTORICAL
 from tillhouse.operators.quality import DataQualityError
 from tillhouse.plans.gold import refresh_dashboard
 from tillhouse.plans.refresh import inventory, refresh_lakehouse
@@ -55,16 +56,20 @@ def test_a_run_that_died_in_mid_merge_is_cured_by_running_it_again(lake, odd_lak
     assert bag(inventory(lake)) == bag(inventory(odd_lake))
 
 
-def test_the_next_night_builds_on_what_is_stored(lake, tmp_path):
+def test_the_next_night_builds_on_what_is_stored_and_takes_on_a_new_company(lake, tmp_path):
     first_night = with_usual_records(big_sales_historical=[sale("old", "2024-05-01", "2024-05-01")])
+    refresh_lakehouse(lake, write_csv_exports(tmp_path, first_night), [ACQUIRER], min_rows=1)
+
     second_night = {
         "big_stores": [store("S1", date(2025, 1, 1), city="Orrin")],
-        "small_sales_incremental": [sale("new", "2025-01-01", "2025-01-01")],
+        "big_sales_incremental": [sale("new", "2025-01-01", "2025-01-01")],
+        "small_sales_historical": [sale("older", "2023-05-01", "2023-05-01"), sale("old", "2024-05-01", "2024-05-01")],
     }
-    for tables in (first_night, second_night):
-        refresh_lakehouse(lake, write_csv_exports(tmp_path, tables), min_rows=1)
-    stored = bag(lake.read(DENORMALIZED_SALES), "transaction_id", "store_city")
-    assert stored == {("old", "Orrin"): 1, ("new", "Orrin"): 1}
+    landing = write_csv_exports(tmp_path, second_night)
+    (tmp_path / ACQUIRER.csv_path(SALES_HISTORICAL)).unlink()
+    refresh_lakehouse(lake, landing)
+    stored = bag(lake.read(DENORMALIZED_SALES), "transaction_id", "source_system", "store_city")
+    assert stored == {("old", "big", "Orrin"): 1, ("new", "big", "Orrin"): 1, ("older", "small", "Orrin"): 1}
 
 
 def test_a_failed_step_stops_the_steps_after_it(lake, tmp_path):

@@ -64,6 +64,7 @@ SALES_INCREMENTAL = Feed("sales_incremental", {**SALES_HISTORICAL.columns, "expo
 
 SALES_FEEDS = (SALES_HISTORICAL, SALES_INCREMENTAL)
 FEEDS = (CUSTOMERS, PRODUCTS, STORES, *SALES_FEEDS)
+DAILY_FEEDS = tuple(feed for feed in FEEDS if feed.is_daily)
 
 
 @dataclass(frozen=True)

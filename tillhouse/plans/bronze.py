@@ -27,11 +27,12 @@ def land_exports(
     lake: Lakehouse,
     landing: str,
     companies: Sequence[Company] = COMPANIES,
+    feeds: Sequence[Feed] = FEEDS,
     *,
     typed: bool = False,
     at: datetime | None = None,
 ) -> None:
-    """Replace every bronze table, rows and schema, by its CSV export under ``landing``, and add lineage.
+    """Replace the bronze tables, rows and schema, by their CSV exports under ``landing``, and add lineage.
 
     The columns are inferred from the header. If ``typed``, they get their declared types, and a value that does not
     fit fails the landing. Otherwise all values stay text, so that any export can be landed and nothing is lost.
@@ -44,7 +45,7 @@ def land_exports(
         stamped = stamp_lineage(rows, F.lit(company.name), F.lit(_file_name(company, feed)), at)
         lake.overwrite(bronze_table(company, feed), stamped)
 
-    run_together(lake.spark, [partial(land, company, feed) for company, feed in product(companies, FEEDS)])
+    run_together(lake.spark, [partial(land, company, feed) for company, feed in product(companies, feeds)])
 
 
 def bronze_exports(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) -> Exports:

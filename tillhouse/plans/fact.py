@@ -12,7 +12,16 @@ from tillhouse.operators.quality import DataQualityError, Rules, enforce
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.fact_merge import MergeReport, merge_sales
 from tillhouse.plans.quarantine import add_to_quarantine
-from tillhouse.plans.sales import MIN_BACKFILL_ROWS, VERSION, Mark, fact_rules, past_mark, screen_sales, with_reason
+from tillhouse.plans.sales import (
+    HISTORICAL,
+    MIN_BACKFILL_ROWS,
+    VERSION,
+    Mark,
+    fact_rules,
+    past_mark,
+    screen_sales,
+    with_reason,
+)
 from tillhouse.scratch import Workspace
 from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
@@ -110,6 +119,11 @@ def release_quarantined(lake: Lakehouse, dimensions: Dimensions) -> LoadReport:
     return report
 
 
+def companies_with_history(fact: DataFrame) -> set[str]:
+    """The names of the companies whose sales history is in the fact."""
+    return {name for (name,) in fact.where(F.col("feed") == HISTORICAL).select("source_system").distinct().collect()}
+
+
 def load_audit(fact: DataFrame) -> DataFrame:
     """Each company's rows in the fact and its newest update, which is its own high-water mark."""
     return fact.groupBy("source_system").agg(F.count("*").alias("txn_count"), F.max(VERSION).alias("latest"))
