@@ -73,7 +73,9 @@ def test_marks_are_applied_without_a_join(spark, odd_lake, odd_dir, mark):
     assert "Join" not in plan_of(past_mark(preview_of(spark, odd_dir).increments, odd_lake.read(FACT_SALES), mark))
 
 
-def test_a_preview_reads_only_the_attributes_that_the_report_needs(spark, odd_dir):
+@pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL])
+def test_a_preview_reads_only_the_attributes_that_the_report_needs(spark, odd_dir, configure, settings):
+    configure(settings)
     columns_read = " ".join(re.findall(r"ReadSchema: (\S+)", plan_of(dashboard.revenue_by_category(spark, odd_dir))))
     assert "category" in columns_read
     assert not re.search("first_name|store_type|till_note", columns_read)

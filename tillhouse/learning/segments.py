@@ -22,7 +22,8 @@ def behaviour_clusters(sales: DataFrame, clusters: int = 5, seed: int = 1) -> Da
 
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(logs, moments, strict=True)]
     points = buyers.select("customer_id", array_to_vector(F.array(*scaled)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster").fit(points)
+    # With a seeding step per cluster, enough different starting points are found even among few distinct buyers.
+    model = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.02, predictionCol="cluster").fit(points)
     labelled = model.transform(points).drop("features")
     sizes = F.lit(model.summary.clusterSizes).cast("array<bigint>")
     return labelled.withColumn("cluster_size", F.get(sizes, "cluster"))
