@@ -28,9 +28,9 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
 
 
-def test_a_small_table_is_broadcast_and_needs_no_salt(spark):
-    plan = plan_of(lookup(spark.range(1000).selectExpr("id % 2 AS id"), {"id": spark.range(5)}, "semi"))
-    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+def test_a_small_table_needs_no_salt_and_is_broadcast_even_if_the_rows_look_smaller(spark):
+    plan = plan_of(lookup(spark.range(10).selectExpr("id % 2 AS id"), {"id": spark.range(1000)}, "inner"))
+    assert "BuildRight" in plan and "_salt" not in plan
 
 
 @pytest.mark.parametrize("check", [valid_sales, with_reason])

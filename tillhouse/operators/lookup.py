@@ -1,8 +1,8 @@
 """Joining many rows to keyed tables when a few keys, such as a walk-in account, may hold most of the rows.
 
-No broadcast is forced: Spark broadcasts a table only while its size is under the session's threshold. Beyond that
-the join shuffles, and its hot keys are salted. Adaptive execution is not relied on for this, because it splits
-no join next to an aggregation on the same key, and now and then misses others.
+A table is broadcast only if its size is under the session's threshold. Beyond that the join shuffles, and its hot
+keys are salted. Adaptive execution is not relied on for this, because it splits no join next to an aggregation on
+the same key, and now and then misses others.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -24,7 +24,11 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
     shuffled = [key for key, table in tables.items() if not is_small_enough_to_broadcast(table)]
     hot = _hot_hashes(rows, shuffled) if shuffled else {}
     for key, table in tables.items():
-        rows = _salted_join(rows, table, key, how, hot[key]) if hot.get(key) else rows.join(table, key, how)
+        if hot.get(key):
+            rows = _salted_join(rows, table, key, how, hot[key])
+        else:
+            # Without the hint, Spark may broadcast well-compressed rows and join them all in the table's one task.
+            rows = rows.join(table if key in shuffled else table.hint("broadcast"), key, how)
     return rows
 
 
