@@ -9,7 +9,7 @@ from tests.frames import assert_matches_sql, plan_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.calendar import build_calendar
 from tillhouse.plans.dimensions import CUSTOMER, Dimensions
-from tillhouse.plans.sales import Mark, best_versions, past_mark, screen_sales, valid_sales, with_reason
+from tillhouse.plans.sales import best_versions, past_mark, screen_sales, valid_sales, with_reason
 from tillhouse.queries import dashboard, questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
@@ -68,9 +68,10 @@ def test_screening_reads_and_shuffles_the_sales_once_for_both_outputs(spark, odd
     assert final_plan(screen_sales(preview.history, preview.dimensions)).count("big_sales_historical") == 1
 
 
-@pytest.mark.parametrize("mark", [Mark.SHARED, Mark.PER_COMPANY])
-def test_marks_are_applied_without_a_join(spark, odd_lake, odd_dir, mark):
-    assert "Join" not in plan_of(past_mark(preview_of(spark, odd_dir).increments, odd_lake.read(FACT_SALES), mark))
+@pytest.mark.parametrize("per_company", [False, True])
+def test_marks_are_applied_without_a_join(spark, odd_lake, odd_dir, per_company):
+    selected = past_mark(preview_of(spark, odd_dir).increments, odd_lake.read(FACT_SALES), per_company=per_company)
+    assert "Join" not in plan_of(selected)
 
 
 @pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL])

@@ -22,7 +22,7 @@ def forecast_store_revenue(sales: DataFrame, cut_off: date, horizon_days: int =
     """Forecast each store's revenue for the days from ``cut_off``, learning only from earlier sales.
 
     A single store's days are noisy, so only its level is its own: its mean over the last half year. The weekly
-    rhythm and the season are learned from all stores together. For judging the forecast, each row also has what
+    rhythm and the season are learned from all stores together. For scoring the forecast, each row also has what
     was sold and the naive forecast, which repeats the week before the cut-off.
     """
     daily = cut_lineage(daily_store_revenue(sales).withColumn("day", F.datediff("sale_date", F.lit(cut_off))))

@@ -45,7 +45,7 @@ def check_min_rows(rows: DataFrame, min_rows: int) -> DataFrame:
 
 
 def against_minimum(counts: DataFrame, min_rows: int) -> DataFrame:
-    """Judge each ``row_count`` that has been taken already. Exactly the minimum passes."""
+    """Check each ``row_count`` that has been taken already. Exactly the minimum passes."""
     return counts.withColumns({"min_rows": F.lit(min_rows).cast("bigint"), "passed": F.col("row_count") >= min_rows})
 
 

@@ -79,8 +79,9 @@ def load_increment(
     Loading the same rows again changes nothing. ``strict`` and failures are as for ``backfill_fact``.
     """
     lake.create_if_missing(FACT_SALES)
-    selected = sales if mark == Mark.NONE else past_mark(sales, lake.read(FACT_SALES), mark)
-    return load_batch(selected, dimensions, partial(merge_sales, lake, FACT_SALES), _quarantine_in(lake), strict=strict)
+    if mark != Mark.NONE:
+        sales = past_mark(sales, lake.read(FACT_SALES), per_company=mark == Mark.PER_COMPANY)
+    return load_batch(sales, dimensions, partial(merge_sales, lake, FACT_SALES), _quarantine_in(lake), strict=strict)
 
 
 def load_batch(

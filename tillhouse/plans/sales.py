@@ -109,9 +109,9 @@ def screen_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return best_versions(checked.where("reason IS NULL")).unionByName(checked.where("reason IS NOT NULL"))
 
 
-def past_mark(sales: DataFrame, fact: DataFrame, mark: Mark) -> DataFrame:
+def past_mark(sales: DataFrame, fact: DataFrame, *, per_company: bool = False) -> DataFrame:
     """The incremental rows that are past the shared mark of ``fact``, or past their own company's."""
-    by = ["source_system"] if mark == Mark.PER_COMPANY else []
+    by = ["source_system"] if per_company else []
     marks = high_water_mark(fact, VERSION, by)
     taken_once = literal_rows(fact.sparkSession, (row.asDict() for row in marks.collect()), dict(marks.dtypes))
     return newer_than_mark(sales, taken_once, VERSION)

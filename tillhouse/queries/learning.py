@@ -1,4 +1,4 @@
-"""Models, each returned with what is needed to judge it."""
+"""Models, each returned with what is needed to evaluate it."""
 
 from datetime import date
 
