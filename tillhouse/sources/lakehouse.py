@@ -191,7 +191,7 @@ class Lakehouse:
         if not table.partition_by:
             rows.write.save(path, "parquet", mode, **options)
             return
-        # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs. Spark sizes
+        # Rebalancing gives a quiet day few files and spreads a busy day over as many tasks as it needs. Spark sizes
         # tasks by bytes, but small partitions cost by the file, so they must not all be left to one task.
         balanced = rows.hint("rebalance", *table.partition_by)
         with default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
