@@ -5,15 +5,15 @@ keys are salted. Adaptive execution is not relied on for this, because it splits
 the same key, and now and then misses others.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.sql_text import identifier
 from tillhouse.session import is_small_enough_to_broadcast, shuffle_partitions
 
-# A key that is not among this many commonest ones holds too small a share of the rows to need salt.
-MAX_HOT_KEYS = 1000
+# The fewest and the most counters of the hot-key sketch. The latter is Spark's limit, enough for 125,000 partitions.
+MIN_COUNTERS, MAX_COUNTERS = 10_000, 1_000_000
 
 
 def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
@@ -21,33 +21,41 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
 
     Finding the hot keys takes one pass over the key columns, or none if all the tables are small.
     """
-    shuffled = [key for key, table in tables.items() if not is_small_enough_to_broadcast(table)]
+    shuffled = {
+        key: _hash_of(key, rows, table) for key, table in tables.items() if not is_small_enough_to_broadcast(table)
+    }
     hot = _hot_hashes(rows, shuffled) if shuffled else {}
     for key, table in tables.items():
         if hot.get(key):
-            rows = _salted_join(rows, table, key, how, hot[key])
+            is_hot = f"{shuffled[key]} IN ({', '.join(f'{hashed}L' for hashed in hot[key])})"
+            rows = _salted_join(rows, table, key, how, is_hot)
         else:
             # Without the hint, Spark may broadcast well-compressed rows and join them all in the table's one task.
             rows = rows.join(table if key in shuffled else table.hint("broadcast"), key, how)
     return rows
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+def _hash_of(key: str, rows: DataFrame, table: DataFrame) -> str:
+    """SQL for a hash of the key, in the wider of its two types, so that equal values hash alike on both sides."""
+    column = identifier(key)
+    common = rows.selectExpr(column).union(table.selectExpr(column)).schema[0].dataType
+    return f"xxhash64(CAST({column} AS {common.simpleString()}))"
+
+
+def _hot_hashes(rows: DataFrame, hashes: Mapping[str, str]) -> dict[str, list[int]]:
     """Per key column, the hashes of the values (null is one) that would alone fill half a task, by a sketch."""
-    sketches = (f"approx_top_k(xxhash64({identifier(key)}), {MAX_HOT_KEYS})" for key in keys)
+    half_tasks = 2 * shuffle_partitions(rows.sparkSession)
+    counters = min(max(4 * half_tasks, MIN_COUNTERS), MAX_COUNTERS)
+    sketches = (f"approx_top_k({hashed}, {min(half_tasks, counters)}, {counters})" for hashed in hashes.values())
     row_count, *commonest = rows.selectExpr("count(*)", *sketches).first()
-    half_a_task = row_count / shuffle_partitions(rows.sparkSession) / 2
     return {
-        key: [hashed for hashed, count in counts if count > half_a_task]
-        for key, counts in zip(keys, commonest, strict=True)
+        key: [hashed for hashed, count in counts if count > row_count / half_tasks]
+        for key, counts in zip(hashes, commonest, strict=True)
     }
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hashes: Collection[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, is_hot: str) -> DataFrame:
     """Deal the hot rows out to all tasks, and give each task a copy of their matches. The result is a plain join's."""
-    if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
-        raise TypeError(f"{key} must have the same type on both sides, or equal values would hash differently.")
-    is_hot = f"xxhash64({identifier(key)}) IN ({', '.join(f'{hashed}L' for hashed in hashes)})"
     salts = shuffle_partitions(rows.sparkSession)
     # Unlike a hash of the row, the partition's number also spreads exact copies. A retried task gets the same one.
     dealt = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
