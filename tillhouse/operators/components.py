@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import cut_lineage
+from tillhouse.scratch import Workspace, cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star. No step gathers a node's neighbours, so hubs and giant components are safe.
     """
     pairs = edges.toDF("a", "b").where("a <> b")
-    links = cut_lineage(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
-    while not _all_stars(links):
-        links = cut_lineage(_small_star(cut_lineage(_large_star(links))))
-    return links.withColumnRenamed("neighbour", "root")
+    with Workspace(edges.sparkSession) as work:
+        links = work.keep(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
+        while not _all_stars(links):
+            links = work.keep(_small_star(work.keep(_large_star(links))))
+        return cut_lineage(links.withColumnRenamed("neighbour", "root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -41,11 +41,15 @@ class Folder:
         return [self / entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
     def write_text(self, name: str, text: str = "") -> None:
+        """Create a small text file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file."""
         system, path = self._locate(name)
         stream = system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
