@@ -10,18 +10,21 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Workspace, cut_lineage
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace | None = None) -> DataFrame:
     """Map each ``node`` of an undirected two-column edge list to its ``root``, its component's smallest node.
 
     Roots themselves get no row. Chains shrink geometrically from pass to pass, and the loop runs until every
     component is a star. No step gathers a node's neighbours, so hubs and giant components are safe.
+    The passes are kept in ``work``, and so is the result. Without one, only the result is left in the shared folder.
     """
+    if work is None:
+        with Workspace(edges.sparkSession) as own:
+            return cut_lineage(connected_components(edges, own))
     pairs = edges.toDF("a", "b").where("a <> b")
-    with Workspace(edges.sparkSession) as work:
-        links = work.keep(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
-        while not _all_stars(links):
-            links = work.keep(_small_star(work.keep(_large_star(links))))
-        return cut_lineage(links.withColumnRenamed("neighbour", "root"))
+    links = work.keep(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
+    while not _all_stars(links):
+        links = work.keep(_small_star(work.keep(_large_star(links))))
+    return links.withColumnRenamed("neighbour", "root")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.union import union_all
-from tillhouse.scratch import cut_lineage
+from tillhouse.scratch import Workspace, cut_lineage
 
 TILE_SIZE = 128
 
@@ -21,23 +21,28 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, tile_size: int = TILE_SIZ
     forms them. Larger baskets count just the same, but are never gathered or paired up whole: see
     ``_count_with_large_baskets``. ``tile_size`` changes how the work is split and never the result.
     """
-    members = cut_lineage(lines.select("basket", "item").distinct())
+    with Workspace(lines.sparkSession) as work:
+        return cut_lineage(_frequent_pairs(lines, min_baskets, tile_size, work))
+
+
+def _frequent_pairs(lines: DataFrame, min_baskets: int, tile_size: int, work: Workspace) -> DataFrame:
+    members = work.keep(lines.select("basket", "item").distinct())
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     basket_count, large_count = sizes.agg(F.count("*"), F.count_if(F.col("size") > tile_size)).first()
     support = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    support = cut_lineage(support.where(F.col("baskets") >= min_baskets))
+    support = work.keep(support.where(F.col("baskets") >= min_baskets))
 
     if large_count:
-        large_sizes = cut_lineage(sizes.where(F.col("size") > tile_size))
+        large_sizes = work.keep(sizes.where(F.col("size") > tile_size))
         frequent = lookup(members, {"item": support, "basket": large_sizes}).where("baskets IS NOT NULL")
         ordinary = _pairs_in_small_baskets(frequent.where("size IS NULL"))
-        large = cut_lineage(frequent.where("size IS NOT NULL").drop("baskets"))
-        counts = _count_with_large_baskets(ordinary, large, min_baskets, tile_size)
+        large = work.keep(frequent.where("size IS NOT NULL").drop("baskets"))
+        counts = _count_with_large_baskets(ordinary, large, min_baskets, tile_size, work)
     else:
         counts = _count(_pairs_in_small_baskets(lookup(members, {"item": support}, "semi")))
 
     sides = {f"item_{side}": support.toDF(f"item_{side}", f"baskets_{side}") for side in ("a", "b")}
-    pairs = lookup(cut_lineage(counts.where(F.col("baskets_both") >= min_baskets)), sides)
+    pairs = lookup(work.keep(counts.where(F.col("baskets_both") >= min_baskets)), sides)
     expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("baskets_both").cast("double") * basket_count / expected
     return pairs.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
@@ -56,7 +61,9 @@ def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_large_baskets(ordinary: DataFrame, large: DataFrame, min_baskets: int, tile_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    ordinary: DataFrame, large: DataFrame, min_baskets: int, tile_size: int, work: Workspace
+) -> DataFrame:
     """Count pairs by prefix filtering (Chaudhuri et al., ICDE 2006).
 
     Each item sets its ``min_baskets - 1`` largest baskets aside. A frequent pair still meets in some other
@@ -64,9 +71,9 @@ def _count_with_large_baskets(ordinary: DataFrame, large: DataFrame, min_baskets
     """
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = large.withColumn("rank", F.row_number().over(largest_first))
-    aside = cut_lineage(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
+    aside = work.keep(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
     remaining = large.join(aside, ["basket", "item"], "anti")
-    found = cut_lineage(_count(ordinary.unionByName(_pairs_by_tile(remaining, tile_size))))
+    found = work.keep(_count(ordinary.unionByName(_pairs_by_tile(remaining, tile_size))))
 
     def probed(own: str, other: str) -> DataFrame:
         probes = lookup(found.select(*_PAIR), {own: aside.withColumnRenamed("item", own)}, "inner")

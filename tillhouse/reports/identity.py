@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import order_count, revenue
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
-from tillhouse.scratch import cut_lineage
+from tillhouse.scratch import Workspace, cut_lineage
 
 _NAME_PARTS = ("city", "first_name", "last_name")
 
@@ -20,20 +20,19 @@ def assign_persons(customers: DataFrame) -> DataFrame:
     """
     parts = [F.lower(F.trim(part)).alias(part) for part in _NAME_PARTS]
     complete = F.expr(" AND ".join(f"trim({part}) <> ''" for part in _NAME_PARTS))
-    accounts = cut_lineage(
-        customers.select("customer_id", "source_system", F.when(complete, F.struct(*parts)).alias("name"))
-    )
-    names = cut_lineage(accounts.where("name IS NOT NULL").groupBy("name").agg(F.min("customer_id").alias("node")))
-    roots = connected_components(_near_name_links(names))
-    persons = cut_lineage(names.join(roots, "node", "left").select("name", F.coalesce("root", "node").alias("person")))
-    return lookup(accounts, {"name": persons}).select(
-        "customer_id", "source_system", F.coalesce("person", "customer_id").alias("person_id")
-    )
+    with Workspace(customers.sparkSession) as work:
+        name = F.when(complete, F.struct(*parts)).alias("name")
+        accounts = work.keep(customers.select("customer_id", "source_system", name))
+        names = work.keep(accounts.where("name IS NOT NULL").groupBy("name").agg(F.min("customer_id").alias("node")))
+        rooted = names.join(connected_components(_near_name_links(names), work), "node", "left")
+        persons = lookup(accounts, {"name": work.keep(rooted.selectExpr("name", "coalesce(root, node) AS person"))})
+        person_id = F.coalesce("person", "customer_id").alias("person_id")
+        return cut_lineage(persons.select("customer_id", "source_system", person_id))
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Each account with its person, the number of that person's accounts, and whether they span companies."""
-    accounts = cut_lineage(assign_persons(customers))
+    accounts = assign_persons(customers)
     persons = accounts.groupBy("person_id").agg(
         F.count("*").alias("accounts"), (F.min("source_system") != F.max("source_system")).alias("in_both_companies")
     )
