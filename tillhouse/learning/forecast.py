@@ -1,8 +1,8 @@
 """Forecasting daily store revenue."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Collection, Mapping
 from datetime import date
-from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +10,34 @@ from pyspark.sql import functions as F
 from tillhouse.reports.stores import daily_store_revenue
 from tillhouse.scratch import cut_lineage
 
-# Whole weeks, so that weekdays line up.
-LEVEL_DAYS = 26 * 7
-YEAR_DAYS = 52 * 7
+# Every earlier day counts, but half as much with each such span of age. A level moves faster than a weekly rhythm.
+LEVEL_HALF_LIFE_DAYS = 63
+RHYTHM_HALF_LIFE_DAYS = 365
+
+YEAR_DAYS = 365.25
 
 # A new store's level is averaged over at least this many days, so that one opening sale does not set it.
 MIN_LEVEL_DAYS = 14
 
 
-def forecast_store_revenue(sales: DataFrame, cut_off: date, horizon_days: int = 28) -> DataFrame:
-    """Forecast each store's revenue for the days from ``cut_off``, learning only from earlier sales.
+def forecast_store_revenue(
+    sales: DataFrame, cut_off: date, horizon_days: int = 28, half_life_days: float = LEVEL_HALF_LIFE_DAYS
+) -> DataFrame:
+    """Forecast each store's revenue for the days from ``cut_off``, learning from all earlier sales and no others.
 
-    A single store's days are noisy, so only its level is its own: its mean over the last half year. The weekly
-    rhythm and the season are learned from all stores together. For scoring the forecast, each row also has what
-    was sold and the naive forecast, which repeats the week before the cut-off.
+    A single store's days are noisy, so only its level is its own: its mean since its first sale, in which recent
+    days weigh more. The weekly rhythm, and the season in every earlier year, are learned from all stores together.
+    For scoring the forecast, each row also has what was sold and the naive forecast, which repeats the last week.
     """
     daily = cut_lineage(daily_store_revenue(sales).withColumn("day", F.datediff("sale_date", F.lit(cut_off))))
-    chain = daily.where(F.col("day").between(-YEAR_DAYS - LEVEL_DAYS, -1)).groupBy("day").agg(F.sum("revenue"))
-    factors = _day_factors({day: float(total) for day, total in chain.collect()}, horizon_days)
+    history = daily.where("day < 0")
+    chain = {day: float(total) for day, total in history.groupBy("day").agg(F.sum("revenue")).collect()}
+    factors = _day_factors(chain, horizon_days, half_life_days)
 
-    days_open = F.least(F.greatest(-F.min("day"), F.lit(MIN_LEVEL_DAYS)), F.lit(LEVEL_DAYS))
-    recent = F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("revenue"))).cast("double")
-    levels = daily.where("day < 0").groupBy("store_id").agg(F.greatest(recent / days_open, F.lit(0.0)).alias("level"))
+    decay = 0.5 ** (1 / half_life_days)
+    weighted = F.sum(F.col("revenue").cast("double") * F.pow(decay, -1 - F.col("day")))
+    weights = (1 - F.pow(decay, F.greatest(-F.min("day"), F.lit(MIN_LEVEL_DAYS)))) / (1 - decay)
+    levels = history.groupBy("store_id").agg(F.greatest(weighted / weights, F.lit(0.0)).alias("level"))
 
     actual = daily.where("day >= 0").selectExpr("store_id", "day", "revenue AS actual")
     last_week = daily.where("day BETWEEN -7 AND -1").selectExpr("store_id", "day + 7 AS weekday", "revenue AS naive")
@@ -50,13 +56,29 @@ def forecast_store_revenue(sales: DataFrame, cut_off: date, horizon_days: int =
     )
 
 
-def _day_factors(totals: Mapping[int, float], horizon_days: int) -> list[float]:
-    """How each coming day compares with the level, from the chain's totals by day counted from the cut-off."""
+def _day_factors(totals: Mapping[int, float], horizon_days: int, half_life_days: float) -> list[float]:
+    """How each coming day compares with the level, from the chain's totals by day counted from the cut-off.
+
+    The season sets all that was sold in the same weeks of earlier years against what the level of the time would
+    have predicted. Years count by their revenue, so a few sales that a faulty clock dated long ago change nothing.
+    """
+
+    def mean(days: Collection[int], half_life: float) -> float:
+        newest = max(days, default=0)
+        weights = [0.5 ** ((newest - day) / half_life) for day in days]
+        return math.sumprod(weights, map(totals.get, days)) / sum(weights) if days else 0.0
+
+    def relative(part: float, whole: float) -> float:
+        return max(part, 0.0) / whole if whole > 0 else 1.0
 
-    def relative(days: Iterable[int], base: Iterable[int]) -> float:
-        part, whole = ([totals[day] for day in period if day in totals] for period in (days, base))
-        return max(fmean(part), 0.0) / fmean(whole) if part and sum(whole) > 0 else 1.0
+    sold = predicted = 0.0
+    for years in range(1, int(-min(totals, default=0) / YEAR_DAYS) + 1):
+        start = -7 * round(years * YEAR_DAYS / 7)
+        weeks = [totals[day] for day in range(start, start + horizon_days) if day in totals]
+        if (level := mean([day for day in totals if day < start], half_life_days)) > 0:
+            sold, predicted = sold + sum(weeks), predicted + level * len(weeks)
 
-    season = relative(range(-YEAR_DAYS, horizon_days - YEAR_DAYS), range(-YEAR_DAYS - LEVEL_DAYS, -YEAR_DAYS))
-    weekdays = [relative(range(weekday - YEAR_DAYS, 0, 7), range(-YEAR_DAYS, 0)) for weekday in range(7)]
-    return [season * weekdays[day % 7] for day in range(horizon_days)]
+    usual = mean(totals, RHYTHM_HALF_LIFE_DAYS)
+    by_weekday = ([day for day in totals if day % 7 == weekday] or totals for weekday in range(7))
+    rhythm = [relative(mean(days, RHYTHM_HALF_LIFE_DAYS), usual) for days in by_weekday]
+    return [relative(sold, predicted) * rhythm[day % 7] for day in range(horizon_days)]

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +52,8 @@ def propose_loyalty_tiers(customers: DataFrame, sales: DataFrame) -> DataFrame:
 def propose_categories(products: DataFrame, raw_products: DataFrame) -> DataFrame:
     """A category for every acquired product, and for every named product that the dimension refused.
 
-    Naive Bayes learns from the words in the names of the acquirer's products.
+    Naive Bayes learns from the words in the names of the acquirer's products. Words are hashed, so every one counts
+    and the model has a fixed size however many there are.
     """
     refused = (
         raw_products.where("product_id IS NOT NULL AND product_name IS NOT NULL")
@@ -61,17 +62,14 @@ def propose_categories(products: DataFrame, raw_products: DataFrame) -> DataFram
         .join(products, "product_id", "anti")
     )
     listed = products.select("product_id", "product_name", "category", "source_system")
-    # The empty word is in every name, so there is a vocabulary even if no name has a letter or digit.
-    name_words = F.array_append(words(F.col("product_name")), "")
+    name_words = words(F.col("product_name"))
     named = cut_lineage(listed.unionByName(refused, allowMissingColumns=True).withColumn("words", name_words))
     company = F.col("source_system")
     predicted = _classify(
         named.where(company == ACQUIRER.name),
         named.where((company == ACQUIRED.name) | company.isNull()),
         "category",
-        Pipeline(
-            stages=[CountVectorizer(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.1)]
-        ),
+        Pipeline(stages=[HashingTF(inputCol="words", outputCol="features", binary=True), NaiveBayes(smoothing=0.01)]),
     )
     return predicted.selectExpr(
         "product_id", "product_name", "category AS current_category", "predicted AS predicted_category"
