@@ -104,7 +104,7 @@ def _leaders(prints: DataFrame, max_distance: int, work: Workspace) -> DataFrame
     """For each fingerprint, the key of its group's first document (``leader``), and whether that is its own."""
     precedence = F.struct(F.isnull("key.doc_id").alias("unnumbered"), "key")
     distinct = work.keep(prints.groupBy("fingerprint").agg(F.min(precedence).alias("own")))
-    roots = connected_components(link_fingerprints(distinct, max_distance, work)).toDF("fingerprint", "root")
+    roots = connected_components(link_fingerprints(distinct, max_distance, work), work).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = work.keep(rooted)
     led = lookup(rooted, {"root": rooted.groupBy("root").agg(F.min("own").alias("first"))})
