@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.exports import write_csv_exports, write_parquet_exports
-from tests.odd_exports import odd_tables
+from tests.odd_exports import ODD_COMPANIES, odd_tables
 from tillhouse.plans.refresh import refresh_lakehouse
 from tillhouse.session import build_session
 from tillhouse.sources.lakehouse import Lakehouse
@@ -54,6 +54,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def samples():
     """The folder with the sample exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -81,5 +83,5 @@ def empty_lake(spark, tmp_path_factory):
 
 def _refreshed(spark, landing):
     lake = Lakehouse.scratch(spark)
-    refresh_lakehouse(lake, landing, min_rows=0)
+    refresh_lakehouse(lake, landing, ODD_COMPANIES, min_rows=0)
     return lake

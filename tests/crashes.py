@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from tillhouse.sources.catalog import Table
 from tillhouse.sources.lakehouse import Lakehouse
 
 
@@ -27,3 +28,17 @@ def crash_while_replacing(doomed):
 
     with patch.object(Lakehouse, "replace_partitions", replace_one):
         yield
+
+
+@contextmanager
+def fail_while_writing(doomed):
+    """Within the block, the last task of a write to the table ``doomed`` fails."""
+    conform = Table.conform
+
+    def with_a_failing_row(table, rows, **options):
+        rows = conform(table, rows, **options)
+        errors = (F.raise_error("disk full").cast(kind) for _, kind in rows.dtypes)
+        return rows.union(rows.sparkSession.range(1).select(*errors)) if table == doomed else rows
+
+    with patch.object(Table, "conform", with_a_failing_row):
+        yield

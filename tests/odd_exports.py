@@ -3,12 +3,20 @@
 Values come from short lists, so ids repeat, versions tie and every rule for choosing a row is needed.
 """
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from random import Random
 
+from tillhouse.feeds import ACQUIRED, ACQUIRER
 from tillhouse.sources.deliveries import AGREED_HEADER
 
+# Some last names and till notes take two lines.
+ODD_COMPANIES = (
+    replace(ACQUIRER, line_breaks=["customers"]),
+    replace(ACQUIRED, line_breaks=["customers", "sales_historical", "sales_incremental"]),
+)
+
 _RECORD_DAYS = [date(2024, 12, 31), date(2024, 12, 31), date(2025, 1, 2), date(2025, 1, 4)]
 _CUSTOMER_IDS = [*(f"C{number}" for number in range(36)), "c1", " C2", "", "Ç3"]
 _PRODUCT_IDS = [*(f"P{number}" for number in range(14)), "p1"]

@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 
 from tests.exports import customer, sale, with_usual_records, write_parquet_exports
-from tests.frames import bag, run_sql
+from tests.frames import bag, frame, run_sql
 from tillhouse.operators.quality import DataQualityError
-from tillhouse.plans.fact import LoadReport, backfill_fact, load_increment, release_quarantined
+from tillhouse.plans.delivery_load import DELIVERED_LINES, LINE_QUARANTINE, load_deliveries
+from tillhouse.plans.fact import LoadReport, Selection, backfill_fact, load_increment, release_quarantined
 from tillhouse.plans.fact_merge import MergeReport
 from tillhouse.plans.sales import Mark
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.fact import daily_incremental_runs
 from tillhouse.queries.inputs import preview_of
+from tillhouse.sources.deliveries import AGREED_HEADER, DELIVERY_SCHEMA
 from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 
 MAY, JUNE, JULY, JANUARY = date(2024, 5, 1), date(2024, 6, 1), date(2024, 7, 1), date(2025, 1, 1)
@@ -94,6 +96,49 @@ def test_the_mark_decides_which_late_sales_are_loaded(backfilled, previewed, mar
     assert_fact_holds(backfilled, BACKFILLED | dict.fromkeys(loaded, JUNE))
 
 
+def test_a_load_reports_its_marks_and_the_rows_behind_them(backfilled, previewed):
+    rows = [sale("late", JUNE, JUNE), sale("late", JUNE, None), sale("new", JUNE, JANUARY, store_id=None)]
+    preview = previewed(big_sales_incremental=rows, small_sales_incremental=rows[:1])
+    report = load_increment(backfilled, preview.increments, preview.dimensions, mark=Mark.PER_COMPANY)
+    assert {name: mark.date() for name, mark in report.marks.by_company.items()} == {"big": JULY, "small": MAY}
+    assert report.selections == {"big": Selection(1, 2), "small": Selection(1, 0)}
+    assert report.invalid_by_company == {"big": 1}
+
+
+def test_every_delivered_line_is_accounted_for_and_loaded_once(spark, backfilled, previewed):
+    def line(sale_id, updated="2025-01-09", amount="5", store="S1"):
+        return f"{sale_id},C1,P1,{store},1,5,{amount},2025-01-01 12:00:00,Card,{updated} 12:00:00"
+
+    # The drifting headers and broken lines are made up for the test.
+    header = ",".join(AGREED_HEADER)
+    sound = [line("new"), line("may", amount="7"), line("may", "2025-01-08"), line("old", "2024-01-01")]
+    renamed = [header.replace("customer", "cust"), line("new"), line("z")]
+    backwards = [",".join(reversed(text.split(","))) for text in renamed]
+    contents = {
+        "a.csv": "\r\n".join(["", header, *sound, line("x", store="S2"), "", line('"open'), line("y", amount="five")]),
+        "b.csv": "".join(f"{text},extra\n" for text in backwards),
+        "c.csv": f"{header},cust_id\n{line('twice')},C1",
+        "d.csv": "",
+    }
+    files = frame(spark, DELIVERY_SCHEMA, *((name, "big", content) for name, content in contents.items()))
+    first, again = (load_deliveries(backfilled, files, previewed().dimensions) for _ in range(2))
+
+    outcomes = {
+        "a.csv": {3: "inserted", 4: "updated", 5: "superseded", 6: "behind_mark", 7: "invalid"}
+        | {9: "malformed", 10: "malformed"},
+        "b.csv": {2: "superseded", 3: "inserted"},
+        "c.csv": {2: "refused"},
+    }
+    expected = Counter((name, *line) for name, by_line in outcomes.items() for line in by_line.items())
+    assert bag(first, "file_name", "line_number", "outcome") == expected
+    assert bag(first.dropna(), "transaction_id", "total_amount") == Counter([("new", 5), ("may", 7), ("z", 5)])
+    assert bag(again, "outcome") == {("behind_mark",): 7, ("malformed",): 2, ("refused",): 1}
+    assert_fact_holds(backfilled, BACKFILLED | dict.fromkeys(["new", "may", "z"], JANUARY))
+    assert bag(backfilled.read(DELIVERED_LINES), "line") == bag(first, "line_text")
+    reasons = ["unknown_store_id", "open_quote", "bad_total_amount", "bad_header"]
+    assert bag(backfilled.read(LINE_QUARANTINE), "reason") == Counter(zip(reasons))
+
+
 def test_a_strict_load_is_all_or_nothing(backfilled, previewed):
     preview = previewed(big_sales_incremental=[sale("new", JUNE, JANUARY), sale("bad", JUNE, JANUARY, product_id=None)])
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,7 +11,7 @@ from tests.exports import as_export
 from tests.frames import bag, run_sql
 from tests.odd_exports import odd_tables
 from tillhouse.feeds import COMPANIES, CUSTOMERS, FEEDS, Company, read_companies
-from tillhouse.plans.bronze import bronze_exports, bronze_table, land_exports
+from tillhouse.plans.bronze import bronze_exports, bronze_table, land_exports, profile_bronze
 from tillhouse.plans.deliveries import DELIVERED_SALES, DELIVERY_REJECTS, land_deliveries
 from tillhouse.queries import landing
 from tillhouse.queries.expected import expected_sql
@@ -60,13 +61,23 @@ def test_bronze_holds_exactly_what_was_sent(odd_lake, company, feed):
     assert bag(stored.drop("_ingested_at")) == Counter((*row, company.name, f"{name}.csv") for row in as_text)
 
 
+def test_the_profile_of_bronze_counts_rows_blanks_and_values(odd_lake):
+    expected = Counter()
+    for company, feed in product(COMPANIES, FEEDS):
+        name = company.export_name(feed)
+        for column, values in as_export(name, odd_tables()[name]).to_pydict().items():
+            filled = [value for value in values if value not in (None, "")]
+            expected[name, column, company.name, len(values), len(values) - len(filled), len(set(filled))] += 1
+    assert bag(profile_bronze(odd_lake).drop("source_file")) == expected
+
+
 def test_another_retailer_needs_only_a_description(lake, tmp_path):
     (tmp_path / "companies.toml").write_text("""
         [[company]]
         name = "north"
         renames = { member = "customer_id" }
         paths = { customers = "crm/members.csv" }
-        line_breaks = false
+        line_breaks = ["customers"]
     """)
     (north,) = read_companies(str(tmp_path / "companies.toml"))
     members = "member,city,state,first_name,last_name,signup_date,loyalty_segment\nN1,Orrin,,,,,\n"

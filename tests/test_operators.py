@@ -1,5 +1,6 @@
 """Stacking, deduplicating, selecting and merging rows."""
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -56,6 +57,20 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, configure, how, k
     assert bag(salted) == bag(rows.join(table, "id", how))
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_lookup_joins_keys_of_different_widths_at_any_size(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = spark.range(100, numPartitions=4).selectExpr("int(id % 2) AS id")
+    assert bag(lookup(rows, {"id": spark.range(1, 9)}, "inner")) == {(1,): 50}
+
+
+def test_every_key_that_would_fill_half_a_task_is_salted_however_many_there_are(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20000"})
+    configure({"spark.sql.debug.maxToStringFields": "5000"})
+    salted = lookup(spark.range(30_000).selectExpr("id % 1500 AS id"), {"id": spark.range(1500)})
+    assert len(re.search(r"INSET ([-\d, ]+)", plan_of(salted))[1].split(",")) == 1500
+
+
 def test_only_rows_strictly_after_the_mark_are_new(spark):
     schema = "source string, version int"
     stored = frame(spark, schema, ("a", 5), ("b", 2), ("c", None))

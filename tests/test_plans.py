@@ -1,6 +1,7 @@
 """The properties of the physical plans on which large inputs depend."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from tests.frames import assert_matches_sql, plan_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.calendar import build_calendar
 from tillhouse.plans.dimensions import CUSTOMER, Dimensions
-from tillhouse.plans.sales import best_versions, past_mark, screen_sales, valid_sales, with_reason
+from tillhouse.plans.fact_merge import merge_sales
+from tillhouse.plans.sales import Mark, Marks, best_versions, screen_sales, valid_sales, with_reason
 from tillhouse.queries import dashboard, questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
+from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import FACT_SALES
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,10 +71,44 @@ def test_screening_reads_and_shuffles_the_sales_once_for_both_outputs(spark, odd
     assert final_plan(screen_sales(preview.history, preview.dimensions)).count("big_sales_historical") == 1
 
 
-@pytest.mark.parametrize("per_company", [False, True])
-def test_marks_are_applied_without_a_join(spark, odd_lake, odd_dir, per_company):
-    selected = past_mark(preview_of(spark, odd_dir).increments, odd_lake.read(FACT_SALES), per_company=per_company)
-    assert "Join" not in plan_of(selected)
+def rows_shuffled_by(spark, action):
+    """Run ``action``, and add up what the stages of its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_what_a_merge_shuffles_grows_with_its_batch_and_not_with_the_history(spark, configure):
+    def sales(first, count, day, updated):
+        values = {"transaction_id": "id", "transaction_date": day, "last_updated_ts": f"'{updated}'"}
+        columns = (f"{values.get(name, 'NULL')} AS {name}" for name in FACT_SALES.columns)
+        return FACT_SALES.conform(spark.range(first, first + count).selectExpr(*columns))
+
+    def shuffled(old_sales, batch_size):
+        lake, reports = Lakehouse.scratch(spark), []
+        older = sales(-old_sales, old_sales, "DATE '2024-01-01' + int(id % 5)", "2024-01-01")
+        lake.overwrite(FACT_SALES, older.union(sales(0, 500, "'2025-01-01'", "2025-01-01")))
+        batch = sales(0, batch_size, "'2025-01-02'", "2025-01-02")
+        rows = rows_shuffled_by(spark, lambda: reports.append(merge_sales(lake, FACT_SALES, batch)))
+        assert (reports[0].inserted, reports[0].updated) == (batch_size - 500, 500)
+        return rows
+
+    configure(NOTHING_IS_SMALL)
+    usual = shuffled(old_sales=5000, batch_size=1000)
+    assert shuffled(old_sales=500_000, batch_size=1000) < 1.1 * usual < shuffled(old_sales=5000, batch_size=2000)
+
+
+@pytest.mark.parametrize("mark", Mark)
+def test_marks_are_applied_without_a_join(spark, odd_lake, odd_dir, mark):
+    marked = Marks.of(odd_lake.summary(FACT_SALES), mark).attach(preview_of(spark, odd_dir).increments)
+    assert "Join" not in plan_of(marked)
 
 
 @pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL])

@@ -1,17 +1,19 @@
 """The whole nightly flow, and the gold tables at its end."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.crashes import Crash, crash_while_replacing
+from tests.crashes import Crash, crash_while_replacing, fail_while_writing
 from tests.exports import sale, store, with_usual_records, write_csv_exports, write_parquet_exports
 from tests.frames import assert_matches_sql, bag
-from tests.odd_exports import odd_tables
+from tests.odd_exports import ODD_COMPANIES, odd_tables
 from tillhouse.feeds import ACQUIRER, SALES_HISTORICAL
 from tillhouse.operators.quality import DataQualityError
-from tillhouse.plans.gold import refresh_dashboard
+from tillhouse.plans.dimensions import Dimensions
+from tillhouse.plans.gold import refresh_aggregates, refresh_dashboard, refresh_value_index, refresh_wide_table
 from tillhouse.plans.refresh import inventory, refresh_lakehouse
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.gold import gold_incremental_refresh
@@ -21,7 +23,7 @@ from tillhouse.reports.marts import AGGREGATES
 from tillhouse.reports.views import VIEWS
 from tillhouse.sources.lakehouse import Lakehouse, UnfinishedWriteError
 from tillhouse.sql_access import attach
-from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALES_QUARANTINE
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, QUESTION_VALUE_INDEX, REFRESH_LOG, SALES_QUARANTINE
 
 
 def test_the_stored_fact_is_the_backfill_with_the_increments(odd_lake, odd_dir):
@@ -45,13 +47,13 @@ def test_views_and_quarantines_work_in_a_catalog_that_did_not_know_the_lakehouse
 def test_a_run_that_died_in_mid_merge_is_cured_by_running_it_again(lake, odd_lake, tmp_path):
     landing = write_csv_exports(tmp_path, odd_tables())
     with pytest.raises(Crash), crash_while_replacing(FACT_SALES):
-        refresh_lakehouse(lake, landing, min_rows=0)
+        refresh_lakehouse(lake, landing, ODD_COMPANIES, min_rows=0)
     assert not lake.exists(DENORMALIZED_SALES)
     with pytest.raises(UnfinishedWriteError):
         attach(lake)
 
-    refresh_lakehouse(lake, landing, min_rows=0)
-    for table in (FACT_SALES, SALES_QUARANTINE, DENORMALIZED_SALES):
+    refresh_lakehouse(lake, landing, ODD_COMPANIES, min_rows=0)
+    for table in (FACT_SALES, FACT_SALES.summary_table, SALES_QUARANTINE, DENORMALIZED_SALES):
         assert bag(lake.read(table)) == bag(odd_lake.read(table))
     assert bag(inventory(lake)) == bag(inventory(odd_lake))
 
@@ -72,6 +74,39 @@ def test_the_next_night_builds_on_what_is_stored_and_takes_on_a_new_company(lake
     assert stored == {("old", "big", "Orrin"): 1, ("new", "big", "Orrin"): 1, ("older", "small", "Orrin"): 1}
 
 
+def test_a_short_history_is_refused_also_when_an_empty_fact_exists(lake, tmp_path):
+    lake.create_if_missing(FACT_SALES)
+    landing = write_csv_exports(tmp_path, with_usual_records(big_sales_historical=[sale("T1", None, None)]))
+    with pytest.raises(DataQualityError, match="min_rows"):
+        refresh_lakehouse(lake, landing)
+    assert lake.read(FACT_SALES).isEmpty()
+
+
+def test_each_run_logs_its_mark_and_the_rows_that_a_faulty_clock_costs(lake, tmp_path, caplog):
+    may, future = datetime(2024, 5, 1, 12), datetime(2138, 1, 1, 12)
+    history = [sale("old", may.date(), may.date())]
+    nights = [
+        [sale("clock", "2025-01-01", future.date()), sale("late", None, may.date()), sale(None, None, "2025-01-01")],
+        [sale("lost", "2025-01-02", "2025-01-02")],
+    ]
+    for night, rows in enumerate(nights):
+        tables = with_usual_records(big_sales_historical=history, big_sales_incremental=rows)
+        tables["big_stores"] = [store("S1", date(2025, 1, 1 + night), city=f"City {night}")]
+        refresh_lakehouse(lake, write_csv_exports(tmp_path, tables), min_rows=1)
+        if not night:
+            refresh_value_index(lake)
+    assert bag(lake.read(REFRESH_LOG)) == Counter(
+        [
+            (1, "big", may, future, 3, 2, 1, 1, 2, 20),
+            (1, "small", may, future, 0, 0, 0, 0, 0, None),
+            (2, "big", future, future, 1, 0, 1, 0, 2, 20),
+            (2, "small", future, future, 0, 0, 0, 0, 0, None),
+        ]
+    )
+    assert "a mark will drop every new row" in caplog.text
+    assert bag(lake.read(QUESTION_VALUE_INDEX).where("column_name = 'store_city'"), "column_value") == {("City 1",): 1}
+
+
 def test_a_failed_step_stops_the_steps_after_it(lake, tmp_path):
     landing = write_csv_exports(tmp_path, with_usual_records(small_stores=[store(None)]))
     with pytest.raises(DataQualityError, match="dim_store"):
@@ -96,3 +131,24 @@ def test_the_dashboard_is_not_built_from_tables_that_disagree(lake, odd_lake):
     with pytest.raises(DataQualityError, match="out of step"):
         refresh_dashboard(lake)
     assert not any(lake.exists(tile.table) for tile in TILES)
+
+
+@pytest.mark.parametrize("doomed", [DENORMALIZED_SALES, TILES[-1].table], ids=str)
+def test_a_failed_write_leaves_the_last_good_rows_and_nine_tiles_that_agree(lake, odd_lake, doomed):
+    def publish():
+        refresh_wide_table(lake, Dimensions.stored(odd_lake))
+        refresh_aggregates(lake)
+        refresh_dashboard(lake)
+
+    def shown():
+        return [bag(lake.read(table)) for table in (doomed, *(tile.table for tile in TILES))]
+
+    lake.overwrite(FACT_SALES, odd_lake.read(FACT_SALES).where("year(transaction_date) = 2023"))
+    publish()
+    before = shown()
+    lake.overwrite(FACT_SALES, odd_lake.read(FACT_SALES))
+    with pytest.raises(Exception, match="disk full"), fail_while_writing(doomed):
+        publish()
+    assert shown() == before
+    publish()
+    assert all(new != old for new, old in zip(shown(), before, strict=True))

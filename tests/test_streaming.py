@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.crashes import Crash, crash_while_replacing
 from tests.exports import as_export, write_csv
 from tests.frames import assert_matches_sql, run_sql
-from tests.odd_exports import odd_tables
+from tests.odd_exports import ODD_COMPANIES, odd_tables
 from tillhouse.feeds import COMPANIES, CUSTOMERS, SALES_INCREMENTAL
 from tillhouse.plans.deliveries import landed_files
 from tillhouse.plans.dimensions import CUSTOMER, Dimensions
@@ -44,6 +44,10 @@ def crash_before_checkpointing():
         yield
 
 
+def arriving_csv(spark, folder):
+    return arriving_exports(spark, str(folder), ODD_COMPANIES, file_format="csv")
+
+
 def deliver_half(folder, feed, half):
     for company in COMPANIES:
         name = company.export_name(feed)
@@ -65,7 +69,7 @@ def run_with_a_crash(start, deliver, crash):
 @pytest.fixture
 def stream_sales(spark, lake, odd_lake, tmp_path):
     def run(job, crash):
-        arriving = conform_sales(arriving_exports(spark, str(tmp_path), file_format="csv"), SALES_INCREMENTAL)
+        arriving = conform_sales(arriving_csv(spark, tmp_path), SALES_INCREMENTAL)
         start = partial(job, lake, arriving, partial(Dimensions.stored, odd_lake))
         run_with_a_crash(start, partial(deliver_half, tmp_path, SALES_INCREMENTAL), crash)
 
@@ -96,7 +100,7 @@ def test_the_monitor_counts_a_repeated_batch_once(lake, odd_dir, stream_sales):
 
 
 def test_an_older_export_never_overwrites_a_newer_record(spark, lake, odd_dir, tmp_path):
-    start = partial(stream_dimension, lake, CUSTOMER, arriving_exports(spark, str(tmp_path), file_format="csv"))
+    start = partial(stream_dimension, lake, CUSTOMER, arriving_csv(spark, tmp_path))
     run_with_a_crash(start, partial(deliver_half, tmp_path, CUSTOMERS), crash_before_checkpointing())
     stored = lake.read(CUSTOMER.table).drop("updated_at", *RECORD_BOOKKEEPING)
     assert_matches_sql(stored, odd_dir, expected_sql("dim_customer_stream"))

@@ -14,9 +14,10 @@ from tillhouse.feeds import COMPANIES, SALES_INCREMENTAL, read_companies
 from tillhouse.functions.dates import FISCAL_START_MONTH
 from tillhouse.operators.quality import DataQualityError
 from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, build_calendar
+from tillhouse.plans.delivery_load import load_deliveries
 from tillhouse.plans.dimensions import DIMENSIONS, Dimensions
 from tillhouse.plans.fact import release_quarantined
-from tillhouse.plans.gold import refresh_dashboard
+from tillhouse.plans.gold import refresh_dashboard, refresh_value_index
 from tillhouse.plans.refresh import refresh_lakehouse
 from tillhouse.plans.sales import MIN_BACKFILL_ROWS, Mark, conform_sales
 from tillhouse.queries.listing import all_queries
@@ -70,6 +71,18 @@ def _release(args: Namespace) -> None:
     logger.info("Released %d sales; the next refresh takes them to gold", report.valid_sales)
 
 
+def _deliveries(args: Namespace) -> None:
+    """Load the tills' sales files into the fact, and say what became of every line."""
+    lake = _lakehouse(args)
+    files = read_deliveries(lake.spark, args.source)
+    _deliver(load_deliveries(lake, files, Dimensions.stored(lake), args.companies, mark=args.mark), args)
+
+
+def _index(args: Namespace) -> None:
+    """Index the values that questions can name. From then on, every refresh keeps the index current."""
+    refresh_value_index(_lakehouse(args))
+
+
 def _dashboard(args: Namespace) -> None:
     """Replace the nine dashboard datasets from the gold tables."""
     refresh_dashboard(_lakehouse(args))
@@ -141,6 +154,8 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--prefix", default="", help="put before the names of the bronze, silver and gold namespaces")
     companies = ArgumentParser(add_help=False)
     companies.add_argument("--companies", type=read_companies, default=COMPANIES, help="a TOML file of companies")
+    mark = ArgumentParser(add_help=False)
+    mark.add_argument("--mark", type=Mark, choices=list(Mark), default=Mark.SHARED, help="which new sales to load")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=50, help="how many rows to print otherwise")
@@ -153,18 +168,21 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    refresh = command("refresh", _refresh, lake, companies)
+    refresh = command("refresh", _refresh, lake, companies, mark)
     refresh.add_argument("landing", help="the folder that holds the companies' CSV exports")
     refresh.add_argument("--typed", action="store_true", help="land with the declared types rather than as text")
-    refresh.add_argument("--mark", type=Mark, choices=list(Mark), default=Mark.SHARED, help="which new sales to load")
     refresh.add_argument("--strict", action="store_true", help="fail on any row that goes to a quarantine")
     refresh.add_argument("--min-rows", type=int, default=MIN_BACKFILL_ROWS, help="the smallest history to accept")
     refresh.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="the calendar's first day")
     refresh.add_argument("--last-day", type=date.fromisoformat, default=LAST_DAY, help="the calendar's last day")
     refresh.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=FISCAL_START_MONTH)
 
+    deliveries = command("deliveries", _deliveries, lake, companies, mark, output)
+    deliveries.add_argument("source", help="the folder that holds one folder of CSV files per company")
+
     command("release", _release, lake)
     command("dashboard", _dashboard, lake)
+    command("index", _index, lake)
 
     stream = command("stream", _stream, lake, companies)
     stream.add_argument("job", choices=["deliveries", *_DIMENSION_STREAMS, *_SALES_STREAMS])

@@ -4,7 +4,7 @@ Companies are data. Taking on another retailer means describing it as a ``Compan
 """
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from tillhouse.functions.sql_text import identifier
@@ -77,19 +77,19 @@ class Company:
         paths: Per feed name, where the export lies under the landing folder, if not in the usual place.
         headers: Per feed name, the CSV header, if its columns are not the common ones in the common order.
             Only streams need this; a batch load takes the columns from the file.
-        line_breaks: Whether its CSV values can hold line breaks. Saying so either way saves a pass over each file.
+        line_breaks: The names of the feeds whose CSV values can hold line breaks. Their files cannot be split.
     """
 
     name: str
     renames: Mapping[str, str] = field(default_factory=dict, compare=False)
     paths: Mapping[str, str] = field(default_factory=dict, compare=False)
     headers: Mapping[str, str] = field(default_factory=dict, compare=False)
-    line_breaks: bool | None = None
+    line_breaks: Collection[str] = field(default=(), compare=False)
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
             raise ValueError(f"A company's name must be usable in a table name, unlike {self.name!r}.")
-        if unknown := {*self.paths, *self.headers} - {feed.name for feed in FEEDS}:
+        if unknown := {*self.paths, *self.headers, *self.line_breaks} - {feed.name for feed in FEEDS}:
             raise ValueError(f"{self.name} describes unknown feeds: {', '.join(sorted(unknown))}.")
 
     def export_name(self, feed: Feed) -> str:
@@ -100,6 +100,10 @@ class Company:
         """The CSV file, or folder of CSV files, that holds the export, relative to the landing folder."""
         return self.paths.get(feed.name, f"{self.name}/{self.export_name(feed)}.csv")
 
+    def spans_lines(self, feed: Feed) -> bool:
+        """Whether a row of the CSV export can take more than one line."""
+        return feed.name in self.line_breaks
+
     def columns(self, feed: Feed) -> dict[str, str]:
         """The declared types of the export's columns, in the company's own names and order."""
         own_name = {common: own for own, common in self.renames.items()}

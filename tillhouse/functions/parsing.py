@@ -18,6 +18,11 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A{form}\z")
 
 
+def is_unreadable(text: Column, kind: str) -> Column:
+    """Whether there is a value that even a plain cast to the SQL type ``kind`` would lose."""
+    return (text != "") & text.try_cast(kind).isNull()
+
+
 def parse_date(text: Column) -> Column:
     """A real date written ``yyyy-MM-dd``."""
     return F.when(has_form(text, DATE), text.try_cast("date"))

@@ -1,28 +1,46 @@
 """Landing the companies' CSV exports in bronze, exactly as they were sent."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import COMPANIES, FEEDS, Company, Feed
+from tillhouse.functions.parsing import is_unreadable
 from tillhouse.functions.sql_text import identifier
+from tillhouse.operators.quality import DataQualityError
 from tillhouse.operators.union import union_all
+from tillhouse.plans.quarantine import add_to_quarantine
+from tillhouse.scratch import Workspace
 from tillhouse.session import literal_rows, run_together
 from tillhouse.sources.catalog import Table
-from tillhouse.sources.csv_files import LINEAGE_COLUMNS, read_csv, stamp_lineage
+from tillhouse.sources.csv_files import LINEAGE_COLUMNS, MALFORMED, read_csv, stamp_lineage
 from tillhouse.sources.exports import Exports
 from tillhouse.sources.lakehouse import Lakehouse
 
+logger = logging.getLogger(__name__)
+
 
 def bronze_table(company: Company, feed: Feed) -> Table:
     """The table that holds a company's latest export of a feed."""
     return Table("bronze", company.export_name(feed), f"The {feed.name} export of '{company.name}', uncleaned.")
 
 
+def faults_of(company: Company, feed: Feed) -> Table:
+    """The table that keeps what was wrong with any of a company's exports of a feed."""
+    return Table(
+        "bronze",
+        f"{company.export_name(feed)}_faults",
+        "Lines that could not be landed, and landed rows with a value that cannot be read.",
+        dict.fromkeys(("file_name", "text", "reason"), "string"),
+        column_comments={"text": "A malformed line as it was sent, or else the landed row as JSON."},
+    )
+
+
 def land_exports(
     lake: Lakehouse,
     landing: str,
@@ -30,20 +48,36 @@ def land_exports(
     feeds: Sequence[Feed] = FEEDS,
     *,
     typed: bool = False,
+    strict: bool = False,
     at: datetime | None = None,
 ) -> None:
     """Replace the bronze tables, rows and schema, by their CSV exports under ``landing``, and add lineage.
 
-    The columns are inferred from the header. If ``typed``, they get their declared types, and a value that does not
-    fit fails the landing. Otherwise all values stay text, so that any export can be landed and nothing is lost.
+    The columns are inferred from the header. They get their declared types if ``typed``, and otherwise stay text.
+    A line with the wrong number of fields is set aside in ``faults_of`` the export. A row with a value that does not
+    fit its type is landed, and is also recorded there as it was sent, since from here on the value is null.
+
+    Raises:
+        DataQualityError: A quote never closes or, if ``strict``, there was a fault. Faults are stored first.
     """
     at = at or datetime.now(UTC)
 
     def land(company: Company, feed: Feed) -> None:
-        types = company.columns(feed) if typed else None
-        rows = read_csv(lake.spark, f"{landing}/{company.csv_path(feed)}", types, line_breaks=company.line_breaks)
-        stamped = stamp_lineage(rows, F.lit(company.name), F.lit(_file_name(company, feed)), at)
+        path, types = f"{landing}/{company.csv_path(feed)}", company.columns(feed)
+        rows = read_csv(lake.spark, path, line_breaks=company.spans_lines(feed), keep_malformed=True)
+        not_text = {name: types[name] for name in rows.columns if types.get(name, "string") != "string"}
+        reason, seen = _fault(not_text), Observation()
+        sound = rows.observe(seen, F.count(reason).alias("faults")).where(F.isnull(MALFORMED)).drop(MALFORMED)
+        if typed:
+            sound = sound.withColumns({name: F.col(identifier(name)).try_cast(kind) for name, kind in not_text.items()})
+        stamped = stamp_lineage(sound, F.lit(company.name), F.lit(_file_name(company, feed)), at)
         lake.overwrite(bronze_table(company, feed), stamped)
+        if count := seen.get["faults"]:
+            faults = faults_of(company, feed)
+            _record_faults(lake, faults, rows, reason)
+            if strict:
+                raise DataQualityError(f"{path} has {count} faulty lines; see {faults}.")
+            logger.warning("%s has %d faulty lines; see %s", path, count, faults)
 
     run_together(lake.spark, [partial(land, company, feed) for company, feed in product(companies, feeds)])
 
@@ -92,6 +126,21 @@ def profile_bronze(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) ->
     )
 
 
+def _fault(types: Mapping[str, str]) -> Column:
+    """``malformed``, or else ``unreadable_<column>`` for the first value that does not fit its type."""
+    reason = F.when(F.isnotnull(MALFORMED), "malformed")
+    for name, kind in types.items():
+        reason = reason.when(is_unreadable(F.col(identifier(name)), kind), f"unreadable_{name}")
+    return reason
+
+
+def _record_faults(lake: Lakehouse, faults: Table, rows: DataFrame, reason: Column) -> None:
+    text = F.coalesce(MALFORMED, F.to_json(F.struct("*")))
+    found = rows.select("_metadata.file_name", text.alias("text"), reason.alias("reason")).where("reason IS NOT NULL")
+    with Workspace(lake.spark) as work:
+        add_to_quarantine(lake, faults, work.keep(found))
+
+
 def _numbered_cells(rows: DataFrame, names: Sequence[str], first_slot: int) -> DataFrame:
     """Every ``value``, null if empty. There are very many, so one ``slot`` number stands for table and column."""
     as_text = ", ".join(f"string({identifier(name)})" for name in names)

@@ -49,7 +49,7 @@ def replay_daily_runs(lake: Lakehouse, sales: DataFrame, dimensions: Dimensions)
 
 
 def _mark_and_size(lake: Lakehouse) -> tuple[datetime | None, int]:
-    return tuple(lake.read(FACT_SALES).agg(F.max(VERSION), F.count("*")).first())
+    return tuple(lake.summary(FACT_SALES).agg(F.max(VERSION), F.coalesce(F.sum("txn_count"), F.lit(0))).first())
 
 
 def _load_day(lake: Lakehouse, day: DataFrame, dimensions: Dimensions, mark: datetime | None) -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import CUSTOMERS, PRODUCTS, STORES, Feed
 from tillhouse.functions.measures import MONEY
-from tillhouse.functions.ordering import latest_first
+from tillhouse.functions.ordering import latest_first, sort_key
 from tillhouse.functions.parsing import parse_date
 from tillhouse.operators.dedup import dedup_by_key
 from tillhouse.operators.merge import scd1_upsert
@@ -25,6 +25,8 @@ from tillhouse.sources.exports import Exports
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE
 
+_LATEST_EXPORT_FIRST = (latest_first("export_date"), "source_rank")
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:
@@ -67,7 +69,7 @@ class Dimension:
 
     def latest(self, usable: DataFrame) -> DataFrame:
         """Each id's record from its latest export. There the company with precedence wins, then the smallest values."""
-        return dedup_by_key(usable, [self.key], [latest_first("export_date"), "source_rank"])
+        return dedup_by_key(usable, [self.key], _LATEST_EXPORT_FIRST)
 
     def current(self, rows: DataFrame, preserve: Collection[str] = ()) -> DataFrame:
         """What upserting the exports one by one, oldest first, would leave, computed in one step.
@@ -202,8 +204,18 @@ def load_dimension(
 
 
 def upsert_records(lake: Lakehouse, dimension: Dimension, records: DataFrame, preserve: Collection[str] = ()) -> None:
-    """Upsert one record per id into the stored dimension, if the outcome passes the dimension's gate."""
-    merged = scd1_upsert(lake.read_for_update(dimension.table), records, [dimension.key], preserve)
+    """Upsert one record per id into the stored dimension, if the outcome passes the dimension's gate.
+
+    Exports may come late or come again, so a record is passed over if the stored one would beat it in ``latest``.
+    """
+    stored = lake.read_for_update(dimension.table)
+    if stored is not None:
+        values = [name for name in dimension.feed.columns if name != dimension.key and name not in preserve]
+        rank = sort_key([*_LATEST_EXPORT_FIRST, *values])
+        rivals = stored.select(F.col(dimension.key).alias("rival_id"), rank.alias("rival_rank"))
+        beaten = (F.col(dimension.key) == F.col("rival_id")) & (F.col("rival_rank") < rank)
+        records = records.join(rivals, beaten, "anti")
+    merged = scd1_upsert(stored, records, [dimension.key], preserve)
     with lake.staged(dimension.table, merged) as staged:
         enforce(staged, Rules(not_null=dimension.required, unique=[dimension.key]), str(dimension.table))
 

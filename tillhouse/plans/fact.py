@@ -1,14 +1,15 @@
 """Keeping the stored sales fact current: one backfill, then incremental loads."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.quality import DataQualityError, Rules, enforce
+from tillhouse.operators.marks import is_past_mark
+from tillhouse.operators.quality import DataQualityError, enforce
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.fact_merge import MergeReport, merge_sales
 from tillhouse.plans.quarantine import add_to_quarantine
@@ -17,8 +18,8 @@ from tillhouse.plans.sales import (
     MIN_BACKFILL_ROWS,
     VERSION,
     Mark,
+    Marks,
     fact_rules,
-    past_mark,
     screen_sales,
     with_reason,
 )
@@ -30,13 +31,27 @@ from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Selection:
+    """How many of a company's rows were past its mark, and how many were not."""
+
+    rows_selected: int = 0
+    rows_dropped: int = 0
+
+
 @dataclass(frozen=True)
 class LoadReport:
-    """How many different valid sales and how many invalid rows a load found, and what its merge did."""
+    """How many different valid sales and how many invalid rows a load found, and what its merge did.
+
+    An incremental load also gives the ``marks`` that it applied. The mappings are by company name.
+    """
 
     valid_sales: int = 0
     invalid_rows: int = 0
     merge: MergeReport = MergeReport()
+    invalid_by_company: Mapping[str, int] = field(default_factory=dict, compare=False)
+    marks: Marks = field(default_factory=Marks)
+    selections: Mapping[str, Selection] = field(default_factory=dict)
 
 
 class InvalidSalesError(DataQualityError):
@@ -65,23 +80,31 @@ def backfill_fact(
         DataQualityError: A gate failed. The fact is unchanged.
     """
     with Workspace(lake.spark) as work:
-        screened = work.keep(screen_sales(history, dimensions))
-        valid, report = _admit(screened, fact_rules(dimensions, min_rows), _quarantine_in(lake), strict)
+        valid, report = _admit(work, history, dimensions, min_rows, _quarantine_in(lake), strict)
         lake.overwrite(FACT_SALES, valid)
     return report
 
 
 def load_increment(
-    lake: Lakehouse, sales: DataFrame, dimensions: Dimensions, *, mark: Mark = Mark.SHARED, strict: bool = False
+    lake: Lakehouse,
+    sales: DataFrame,
+    dimensions: Dimensions,
+    *,
+    mark: Mark = Mark.SHARED,
+    min_rows: int | None = None,
+    strict: bool = False,
 ) -> LoadReport:
     """Merge the conformed ``sales`` that are past the stored fact's mark, creating the fact if need be.
 
-    Loading the same rows again changes nothing. ``strict`` and failures are as for ``backfill_fact``.
+    Loading the same rows again changes nothing. The other options and failures are as for ``backfill_fact``.
     """
     lake.create_if_missing(FACT_SALES)
-    if mark != Mark.NONE:
-        sales = past_mark(sales, lake.read(FACT_SALES), per_company=mark == Mark.PER_COMPANY)
-    return load_batch(sales, dimensions, partial(merge_sales, lake, FACT_SALES), _quarantine_in(lake), strict=strict)
+    marks = Marks.of(lake.summary(FACT_SALES), mark)
+    marked = marks.attach(sales)
+    selected, merge = marked.where(is_past_mark(VERSION)).drop("mark"), partial(merge_sales, lake, FACT_SALES)
+    load = partial(load_batch, selected, dimensions, merge, _quarantine_in(lake), min_rows=min_rows, strict=strict)
+    report, selections = run_together(lake.spark, [load, partial(_selections, marked)])
+    return replace(report, marks=marks, selections=selections)
 
 
 def load_batch(
@@ -90,14 +113,15 @@ def load_batch(
     merge: Callable[[DataFrame], MergeReport],
     set_aside: Callable[[DataFrame], None],
     *,
+    min_rows: int | None = None,
     strict: bool = False,
 ) -> LoadReport:
     """Hand a batch's invalid rows to ``set_aside``, gate its best valid versions and hand those to ``merge``.
 
-    A batch without valid rows skips the gate and the merge.
+    A batch without valid rows skips the merge, and also the gate unless there is a row minimum.
     """
     with Workspace(sales.sparkSession) as work:
-        valid, report = _admit(work.keep(screen_sales(sales, dimensions)), fact_rules(dimensions), set_aside, strict)
+        valid, report = _admit(work, sales, dimensions, min_rows, set_aside, strict)
         if not report.valid_sales:
             return report
         merged = merge(valid)
@@ -120,20 +144,31 @@ def release_quarantined(lake: Lakehouse, dimensions: Dimensions) -> LoadReport:
     return report
 
 
-def companies_with_history(fact: DataFrame) -> set[str]:
-    """The names of the companies whose sales history is in the fact."""
-    return {name for (name,) in fact.where(F.col("feed") == HISTORICAL).select("source_system").distinct().collect()}
+def companies_with_history(summary: DataFrame) -> set[str]:
+    """The names of the companies whose sales history is in the fact, by the fact's summary."""
+    return {name for (name,) in summary.where(F.col("feed") == HISTORICAL).select("source_system").distinct().collect()}
 
 
-def load_audit(fact: DataFrame) -> DataFrame:
-    """Each company's rows in the fact and its newest update, which is its own high-water mark."""
-    return fact.groupBy("source_system").agg(F.count("*").alias("txn_count"), F.max(VERSION).alias("latest"))
+def load_audit(summary: DataFrame) -> DataFrame:
+    """Each company's rows and its newest update, which is its own high-water mark, by the fact's summary."""
+    return summary.groupBy("source_system").agg(F.sum("txn_count").alias("txn_count"), F.max(VERSION).alias("latest"))
 
 
-def log_load_audit(fact: DataFrame) -> None:
-    """Write ``load_audit`` to the job's log."""
-    for company, rows, latest in sorted(load_audit(fact).collect()):
+def log_load_audit(lake: Lakehouse) -> None:
+    """Write ``load_audit`` to the job's log, with a warning if a faulty clock has pushed a mark into the future."""
+    audit = load_audit(lake.summary(FACT_SALES)).selectExpr("*", "latest > localtimestamp() + INTERVAL 1 DAY")
+    for company, rows, latest, in_future in sorted(audit.collect()):
         logger.info("%s holds %d sales of %s, updated up to %s", FACT_SALES, rows, company, latest)
+        if in_future:
+            logger.warning("A sale of %s is stamped %s. Until then, a mark will drop every new row.", company, latest)
+
+
+def _selections(marked: DataFrame) -> dict[str, Selection]:
+    is_past = is_past_mark(VERSION)
+    counts = marked.groupBy("source_system", "mark").agg(F.count_if(is_past), F.count_if(~is_past)).collect()
+    for figures in counts:
+        logger.info("The mark of %s is %s: %d rows are past it, and %d are dropped", *figures)
+    return {company: Selection(selected, dropped) for company, _, selected, dropped in counts}
 
 
 def _quarantine_in(lake: Lakehouse) -> Callable[[DataFrame], None]:
@@ -141,19 +176,29 @@ def _quarantine_in(lake: Lakehouse) -> Callable[[DataFrame], None]:
 
 
 def _admit(
-    screened: DataFrame, rules: Rules, set_aside: Callable[[DataFrame], None], strict: bool
+    work: Workspace,
+    sales: DataFrame,
+    dimensions: Dimensions,
+    min_rows: int | None,
+    set_aside: Callable[[DataFrame], None],
+    strict: bool,
 ) -> tuple[DataFrame, LoadReport]:
-    """Set the invalid rows of ``screen_sales`` aside, and return the valid ones if they pass the gate."""
+    """Screen the sales once, set the invalid rows aside, and return the valid ones if they pass the gate."""
+    counts = Observation()
+    figures = F.count_if(F.isnull("reason")).alias("valid_sales"), F.count("reason").alias("invalid_rows")
+    screened = work.keep(screen_sales(sales, dimensions).observe(counts, *figures))
+    # The two kinds of row are in different files, so either filter skips the other's by their statistics.
     valid, invalid = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
-    report = LoadReport(*screened.agg(F.count_if(F.isnull("reason")), F.count("reason")).first())
-    steps = []
+    by_company, steps = {}, []
+    report = LoadReport(**counts.get, invalid_by_company=by_company)
     if report.invalid_rows:
         logger.warning("%d invalid sales rows go to the quarantine", report.invalid_rows)
+        steps.append(partial(set_aside, invalid))
+        steps.append(lambda: by_company.update(invalid.groupBy("source_system").count().collect()))
         if strict:
-            set_aside(invalid)
+            run_together(sales.sparkSession, steps)
             raise InvalidSalesError(report)
-        steps.append(partial(set_aside, invalid))
-    if report.valid_sales or rules.min_rows:
-        steps.append(partial(enforce, valid, rules, str(FACT_SALES)))
-    run_together(screened.sparkSession, steps)
+    if report.valid_sales or min_rows:
+        steps.append(partial(enforce, valid, fact_rules(dimensions, min_rows), str(FACT_SALES)))
+    run_together(sales.sparkSession, steps)
     return valid, report

@@ -1,5 +1,6 @@
 """The gold layer: the wide sales table, the aggregates built from it, their views and the dashboard's datasets."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,14 @@ from tillhouse.operators.union import union_all
 from tillhouse.plans.dimensions import PRODUCT, Dimensions
 from tillhouse.plans.fact_merge import SaleDates
 from tillhouse.plans.sales import on_calendar, with_attributes
-from tillhouse.reports.dashboard import SCORECARD, TILES
+from tillhouse.reports.dashboard import TILES, Tile, till_totals
 from tillhouse.reports.marts import AGGREGATES, monthly_revenue_by_category
+from tillhouse.reports.value_index import value_index
 from tillhouse.reports.views import VIEWS
+from tillhouse.scratch import Workspace
 from tillhouse.session import run_together
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
 
 def denormalize(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -62,16 +65,28 @@ def create_views(lake: Lakehouse) -> None:
         lake.catalog.create_view(view.entry, view.query.format(source=lake.catalog.name_of(view.source)))
 
 
+def refresh_value_index(lake: Lakehouse) -> None:
+    """Rebuild the index of the values that a question can name from the stored wide table."""
+    lake.overwrite(QUESTION_VALUE_INDEX, value_index(lake.read(DENORMALIZED_SALES)))
+
+
 def refresh_dashboard(lake: Lakehouse) -> None:
-    """Replace the nine dashboard datasets from one state of the gold tables.
+    """Replace the nine dashboard datasets from one state of the gold tables: all of them or, on any failure, none.
 
     Raises:
-        DataQualityError: The gold tables disagree on total revenue. No dataset has been replaced.
+        DataQualityError: The gold tables disagree on total revenue.
     """
     gold = {table: lake.read(table) for table in (DENORMALIZED_SALES, *AGGREGATES)}
-    datasets = {tile.table: tile.build(gold[tile.source]) for tile in TILES}
-    with lake.staged(SCORECARD.table, datasets.pop(SCORECARD.table)) as headline:
-        totals = [gold[table].agg(revenue("revenue").alias("total_revenue")) for table in AGGREGATES]
-        if len(set(union_all([headline.select("total_revenue"), *totals]).collect())) > 1:
-            raise DataQualityError(f"The aggregate tables are out of step with {DENORMALIZED_SALES}; refresh them.")
-    run_together(lake.spark, [partial(lake.overwrite, table, rows) for table, rows in datasets.items()])
+    with Workspace(lake.spark) as work, lake.publication() as stage:
+        totals = work.keep(till_totals(gold[DENORMALIZED_SALES]))
+
+        def stage_tile(tile: Tile) -> None:
+            stage(tile.table, tile.build(totals if tile.from_totals else gold[tile.source]))
+
+        check = partial(_require_equal_revenue, [totals, *(gold[table] for table in AGGREGATES)])
+        run_together(lake.spark, [check, *(partial(stage_tile, tile) for tile in TILES)])
+
+
+def _require_equal_revenue(tables: Iterable[DataFrame]) -> None:
+    if len(set(union_all(rows.agg(revenue("revenue").alias("total")) for rows in tables).collect())) > 1:
+        raise DataQualityError(f"The aggregate tables are out of step with {DENORMALIZED_SALES}; refresh them.")

@@ -1,7 +1,10 @@
 """The rules for sales rows: how they are read, which are valid, which version is best, and which are new."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,9 @@ from tillhouse.functions.ordering import latest_first
 from tillhouse.functions.parsing import parse_timestamp
 from tillhouse.operators.dedup import first_by_key
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.marks import high_water_mark, newer_than_mark
+from tillhouse.operators.marks import high_water_mark
 from tillhouse.operators.quality import Rules
 from tillhouse.plans.dimensions import Dimension, Dimensions
-from tillhouse.session import literal_rows
 from tillhouse.sources.exports import Exports
 from tillhouse.tables import SALE_LINE
 
@@ -43,6 +45,34 @@ class Mark(StrEnum):
     """All of them. The merge alone keeps stale versions out, so late rows are loaded."""
 
 
+@dataclass(frozen=True)
+class Marks:
+    """The high-water marks at one moment: one that is ``shared``, or one for each company, or none."""
+
+    shared: datetime | None = None
+    by_company: Mapping[str, datetime | None] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, fact: DataFrame, mark: Mark) -> Self:
+        """The marks of a fact, which can just as well be taken from its summary."""
+        if mark == Mark.SHARED:
+            return cls(*high_water_mark(fact, VERSION).first())
+        if mark == Mark.PER_COMPANY:
+            return cls(by_company=dict(high_water_mark(fact, VERSION, ["source_system"]).collect()))
+        return cls()
+
+    def of_company(self, name: str) -> datetime | None:
+        """The mark that applies to a company's rows, if any."""
+        return self.by_company.get(name, self.shared)
+
+    def attach(self, sales: DataFrame) -> DataFrame:
+        """Give each row its ``mark``. Marks go as text, because Spark would read a datetime in the machine's zone."""
+        mark = F.lit(self.shared and str(self.shared))
+        for name, own in self.by_company.items():
+            mark = F.when(F.col("source_system") == name, own and str(own)).otherwise(mark)
+        return sales.withColumn("mark", mark.cast("timestamp_ntz"))
+
+
 def conform_sales(exports: Exports, feed: Feed) -> DataFrame:
     """Every row of a sales feed in the fact's columns, plus ``export_date``.
 
@@ -109,14 +139,6 @@ def screen_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
     return best_versions(checked.where("reason IS NULL")).unionByName(checked.where("reason IS NOT NULL"))
 
 
-def past_mark(sales: DataFrame, fact: DataFrame, *, per_company: bool = False) -> DataFrame:
-    """The incremental rows that are past the shared mark of ``fact``, or past their own company's."""
-    by = ["source_system"] if per_company else []
-    marks = high_water_mark(fact, VERSION, by)
-    taken_once = literal_rows(fact.sparkSession, (row.asDict() for row in marks.collect()), dict(marks.dtypes))
-    return newer_than_mark(sales, taken_once, VERSION)
-
-
 def fact_rules(dimensions: Dimensions, min_rows: int | None = None) -> Rules:
     """The gate before any write to the fact."""
     return Rules(not_null=REQUIRED_IDS, unique=[SALE_ID], references=dimensions.known_ids, min_rows=min_rows)

@@ -43,9 +43,9 @@ def loyalty_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue by payment mode."""
-    return dashboard.payment_mix(sales_of(spark, data_dir))
+    return dashboard.payment_mix(dashboard.till_totals(sales_of(spark, data_dir)))
 
 
 def weekend_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and average value of sales on weekdays and at weekends."""
-    return dashboard.weekend_pattern(sales_of(spark, data_dir))
+    return dashboard.weekend_pattern(dashboard.till_totals(sales_of(spark, data_dir)))

@@ -1,26 +1,29 @@
 """Conforming and loading the dimensions."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import merge
-from tillhouse.plans.calendar import calendar_spanning
+from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, build_calendar, calendar_spanning
 from tillhouse.plans.dimensions import (
     CUSTOMER,
     DIMENSIONS,
     PRODUCT,
     STORE,
     Dimension,
+    Dimensions,
     export_changes,
     load_dimension,
     load_dimensions,
 )
-from tillhouse.queries.inputs import exports_of, preview_of, rows_of
+from tillhouse.queries.inputs import exports_of, fact_summary_of, preview_of, rows_of, sales_of
+from tillhouse.reports.restatement import restatement
 from tillhouse.reports.sizes import measure_tables
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import RECORD_BOOKKEEPING
+from tillhouse.tables import DIM_DATE, RECORD_BOOKKEEPING
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +61,22 @@ def dim_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, STORE)
 
 
+def dim_date_load(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Store the reporting calendar, and show for each day how many loaded sales join to it."""
+    lake = Lakehouse.scratch(spark)
+    lake.overwrite(DIM_DATE, build_calendar(spark, first_day, last_day))
+    days = fact_summary_of(spark, data_dir).groupBy(F.col("transaction_date").alias("date_key"))
+    sold = days.agg(F.sum("txn_count").alias("txn_count"))
+    return lake.read(DIM_DATE).join(sold, "date_key", "left").fillna({"txn_count": 0})
+
+
 def dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three dimensions, and count the rows of each and of its quarantine."""
+    """Load all three dimensions and the calendar, and count the rows of each and of each quarantine."""
     lake = Lakehouse.scratch(spark)
     load_dimensions(lake, exports_of(spark, data_dir))
-    tables = [table for dimension in DIMENSIONS for table in (dimension.table, dimension.quarantine)]
+    tables = [DIM_DATE, *(table for dimension in DIMENSIONS for table in (dimension.table, dimension.quarantine))]
     return measure_tables({(table.name,): lake.read(table) for table in tables}, ["table_name"]).drop("revenue")
 
 
@@ -84,6 +98,13 @@ def scd1_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_changes(CUSTOMER, exports_of(spark, data_dir).stacked(CUSTOMER.feed))
 
 
+def dimension_restatement(spark: SparkSession, data_dir: str, as_of: date = date(2024, 12, 31)) -> DataFrame:
+    """How much revenue has moved between categories, tiers, cities and store types since the exports of a day."""
+    exports = exports_of(spark, data_dir)
+    before, now = Dimensions.from_exports(exports.until(as_of)), Dimensions.from_exports(exports)
+    return restatement(sales_of(spark, data_dir), before, now)
+
+
 def _conformed(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     columns = [name for name in dimension.table.columns if name not in ("updated_at", *RECORD_BOOKKEEPING)]
     return rows_of(spark, data_dir, dimension.table).select(*columns)

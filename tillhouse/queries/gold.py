@@ -13,34 +13,33 @@ from tillhouse.queries.inputs import (
     preview_of,
     sales_of,
     segments_of,
+    stored,
     stores_of,
 )
 from tillhouse.reports import views
 from tillhouse.reports.dashboard import TILES
 from tillhouse.reports.marts import AGGREGATES
 from tillhouse.reports.sizes import measure_tables
-from tillhouse.sources.catalog import Table
-from tillhouse.sources.lakehouse import Lakehouse
 
 
 def denormalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table: each sale with its calendar, customer, product and store values."""
-    return _stored(tables.DENORMALIZED_SALES, sales_of(spark, data_dir))
+    return stored(tables.DENORMALIZED_SALES, sales_of(spark, data_dir))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, units, orders and buyers per month, company and category."""
-    return _stored(tables.MONTHLY_REVENUE_BY_CATEGORY, monthly_of(spark, data_dir))
+    return stored(tables.MONTHLY_REVENUE_BY_CATEGORY, monthly_of(spark, data_dir))
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store revenue, orders and basket value per store."""
-    return _stored(tables.STORE_PERFORMANCE, stores_of(spark, data_dir))
+    return stored(tables.STORE_PERFORMANCE, stores_of(spark, data_dir))
 
 
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store buyers and revenue per loyalty tier and company."""
-    return _stored(tables.CUSTOMER_SEGMENT_SUMMARY, segments_of(spark, data_dir))
+    return stored(tables.CUSTOMER_SEGMENT_SUMMARY, segments_of(spark, data_dir))
 
 
 def gold_aggregates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +85,3 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's revenue and share of the total, as the view ``v_category_mix``."""
     return views.CATEGORY_MIX.publish_in_session(monthly_of(spark, data_dir))
-
-
-def _stored(table: Table, rows: DataFrame) -> DataFrame:
-    lake = Lakehouse.scratch(rows.sparkSession)
-    lake.overwrite(table, rows)
-    return lake.read(table)

@@ -42,6 +42,12 @@ def rows_of(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return (Lakehouse.found_at(spark, data_dir) or Preview(parquet_exports(spark, data_dir))).read(table)
 
 
+def fact_summary_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's rows and newest update per sale date, company and feed."""
+    lake = Lakehouse.found_at(spark, data_dir)
+    return lake.summary(FACT_SALES) if lake else FACT_SALES.summarise(rows_of(spark, data_dir, FACT_SALES))
+
+
 def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the wide sales table."""
     return rows_of(spark, data_dir, DENORMALIZED_SALES)
@@ -83,6 +89,13 @@ def gold_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
+def stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows as read back from the table in a scratch lakehouse."""
+    lake = Lakehouse.scratch(rows.sparkSession)
+    lake.overwrite(table, rows)
+    return lake.read(table)
+
+
 def stored_fact(lake: Lakehouse) -> DataFrame:
     """The stored fact without its bookkeeping columns."""
     return lake.read(FACT_SALES).drop(*SALE_BOOKKEEPING)

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import ACQUIRED
-from tillhouse.queries.inputs import gold_lakehouse, monthly_of, sales_of, stores_of
+from tillhouse.queries.inputs import gold_lakehouse, monthly_of, sales_of, stored, stores_of
 from tillhouse.reports import questions
 from tillhouse.reports.ad_hoc import answer_question
+from tillhouse.reports.value_index import value_index
 from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.tables import QUESTION_VALUE_INDEX
 
 MAIN_CITY = "Velmapur"
 SAMPLE_QUESTION = "What were revenue and orders by company and product category in Q4 2024?"
@@ -73,3 +75,8 @@ def quarter_category_sales(
 def ad_hoc_question(spark: SparkSession, data_dir: str, question: str = SAMPLE_QUESTION) -> DataFrame:
     """Answer a question in plain words from the gold tables, which are first built if ``data_dir`` has none."""
     return answer_question(Lakehouse.found_at(spark, data_dir) or gold_lakehouse(spark, data_dir), question)
+
+
+def question_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every value that a question can name, with its revenue, units, orders and buyers."""
+    return stored(QUESTION_VALUE_INDEX, value_index(sales_of(spark, data_dir)))

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier, literal
 from tillhouse.sources.folders import Folder
@@ -21,6 +22,14 @@ Partition = Sequence
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Summary:
+    """Figures that are kept for each partition of a table and each value of ``by``: names to SQL aggregates."""
+
+    by: tuple[str, ...]
+    figures: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's place, layout and description.
@@ -35,6 +44,7 @@ class Table:
     columns: Mapping[str, str] = field(default_factory=dict, compare=False)
     partition_by: tuple[str, ...] = ()
     column_comments: Mapping[str, str] = field(default_factory=dict, compare=False)
+    summary: Summary | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if undeclared := {*self.partition_by, *self.column_comments} - set(self.columns):
@@ -49,6 +59,16 @@ class Table:
         comments = {name: f" COMMENT {literal(text)}" for name, text in self.column_comments.items()}
         return ", ".join(f"{identifier(name)} {kind}{comments.get(name, '')}" for name, kind in self.columns.items())
 
+    @property
+    def summary_table(self) -> "Table":
+        """Where the ``summary`` is stored."""
+        return Table(self.layer, f"{self.name}_summary", f"Figures for each partition of {self}, published with it.")
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """The ``summary`` of some of the table's rows."""
+        figures = (F.expr(figure).alias(name) for name, figure in self.summary.figures.items())
+        return rows.groupBy(*self.partition_by, *self.summary.by).agg(*figures)
+
     def conform(self, rows: DataFrame, without: Collection[str] = ()) -> DataFrame:
         """The declared columns of ``rows``, but for those in ``without``, in their order and types."""
         kinds = {identifier(name): kind for name, kind in self.columns.items() if name not in without}

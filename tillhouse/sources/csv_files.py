@@ -1,4 +1,4 @@
-"""Reading bulk CSV exports."""
+"""Reading bulk CSV exports, so that every line is either read, handed back as malformed, or fails the read."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -6,14 +6,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import is_unreadable
 from tillhouse.functions.sql_text import identifier
 from tillhouse.functions.text import has_open_quote
+from tillhouse.operators.quality import DataQualityError
 
 # Headered UTF-8 with doubled quotes. Headers are checked, so a reordered file fails instead of being bound by
-# position. The unusual null marker keeps quoted empty text apart from a missing value.
-CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false", "nullValue": "\u0000"}
+# position. The unusual null marker keeps quoted empty text apart from a missing value. All fields are parsed even if
+# few are read, because Spark would otherwise not notice a line that has too many.
+_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": "\u0000", "columnPruning": False}
+# Where values may span lines, a stray quote could join rows, so it is an error.
+_LINE_BREAK_OPTIONS = {**_OPTIONS, "multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+_UNCLOSED = "A quote never closes in "
 
 LINEAGE_COLUMNS = {"_source_system": "string", "_source_file": "string", "_ingested_at": "timestamp"}
+MALFORMED = "_malformed"
 
 
 def read_csv(
@@ -22,26 +29,60 @@ def read_csv(
     schema: str | Mapping[str, str] | None = None,
     *,
     infer_types: bool = False,
-    line_breaks: bool | None = None,
+    line_breaks: bool = False,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, with a declared schema, with inferred types, or else as text.
 
     Args:
         schema: DDL that the header must match, or types by column name for whichever columns the header has.
-            A row that does not fit fails the read.
-        line_breaks: Whether values can hold line breaks, in which case Spark cannot split a file between tasks.
-            By default a scan of the plain text finds out.
+        line_breaks: Whether quoted values can hold line breaks. Without them, one line is one row whatever its
+            quotes, and a file is split between tasks. With them, each file is one task's.
+        keep_malformed: Return a row with the wrong number of fields, or with a value that does not fit its type,
+            with its text in the column ``MALFORMED``. Otherwise such a row fails the read.
+
+    Raises:
+        DataQualityError: With ``line_breaks``, a file has a quote that never closes and would swallow the rest.
     """
-    if line_breaks is None:
-        line_breaks = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks)
-    if schema is None:
-        return reader.csv(path, inferSchema=infer_types)
-    if isinstance(schema, Mapping):
-        schema = ", ".join(f"{identifier(name)} {schema.get(name, 'string')}" for name in reader.csv(path).columns)
+    reader = spark.read.options(**(_LINE_BREAK_OPTIONS if line_breaks else _OPTIONS))
+    if line_breaks:
+        uneven = spark.read.text(path).where(has_open_quote(F.col("value"))).groupBy("_metadata.file_path").count()
+        if unclosed := uneven.where("count % 2 = 1").first():
+            raise DataQualityError(_UNCLOSED + unclosed.file_path)
+    if not isinstance(schema, str):
+        found = reader.csv(path, inferSchema=infer_types).dtypes
+        schema = ", ".join(f"{identifier(name)} {(schema or {}).get(name, kind)}" for name, kind in found)
+    if keep_malformed:
+        return reader.csv(path, f"{schema}, {MALFORMED} string", columnNameOfCorruptRecord=MALFORMED)
     return reader.csv(path, schema, mode="FAILFAST")
 
 
+def stream_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], *, line_breaks: bool = False, **options: int
+) -> DataFrame:
+    """The rows of the CSV files that arrive, whose header must match ``types``.
+
+    A malformed line, an unreadable value or a quote that never closes stops the stream until the named file is mended.
+    """
+
+    def refusal(complaint: str) -> Column:
+        return F.raise_error(F.concat(F.lit(complaint), "_metadata.file_path"))
+
+    def checked(name: str, kind: str) -> Column:
+        # Spark's own reader would drop the comma of "12,50" and load 1250.
+        text = F.col(identifier(name))
+        return F.when(is_unreadable(text, kind), refusal(f"Unreadable {name} in ")).otherwise(text.try_cast(kind))
+
+    as_text = ", ".join(f"{identifier(name)} string" for name in types)
+    parsing = _LINE_BREAK_OPTIONS if line_breaks else _OPTIONS
+    lines = spark.readStream.load(path, "csv", as_text, mode="FAILFAST", **parsing, **options)
+    rows = lines.select(*(checked(name, kind).alias(name) for name, kind in types.items()))
+    if not line_breaks:
+        return rows
+    unclosed = spark.readStream.load(path, "text", wholetext=True, **options).where(has_open_quote(F.col("value")))
+    return rows.union(unclosed.select(*(refusal(_UNCLOSED).cast(kind) for kind in types.values())))
+
+
 def load_time(at: datetime | None) -> Column:
     """The audit time of a load: ``at``, or else now."""
     return F.current_timestamp() if at is None else F.lit(at)

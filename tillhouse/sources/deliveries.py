@@ -5,6 +5,8 @@ or carry on when a file has the wrong header; here every file and every line is
 go through ``csv_files.read_csv`` instead.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +60,36 @@ def with_status(deliveries: DataFrame) -> DataFrame:
 def parse_lines(deliveries: DataFrame) -> DataFrame:
     """One row per data ``line`` of an accepted file: the ten typed values, and a ``problem`` if it is malformed."""
     accepted = with_status(deliveries).where("status = 'loaded'")
-    text = {name: F.nullif(F.get("fields", position), F.lit("")) for position, name in enumerate(AGREED_HEADER)}
-    values = [(_PARSERS[name](text[name]) if name in _PARSERS else text[name]).alias(name) for name in AGREED_HEADER]
-    typed = _split_lines(accepted, "file_name", "source_system").select("*", F.inline(F.array(F.struct(*values))))
+    lines = _split_lines(accepted, "file_name", "source_system")
+    return _typed(lines, F.lit(list(range(len(AGREED_HEADER)))), F.lit(len(AGREED_HEADER)))
 
-    problem = F.when(F.isnull("fields"), "open_quote").when(F.size("fields") != len(AGREED_HEADER), "field_count")
-    for name in _PARSERS:
-        problem = problem.when(text[name].isNotNull() & F.isnull(name), f"bad_{name}")
-    return typed.withColumn("problem", problem).drop("fields")
+
+def numbered_lines(deliveries: DataFrame) -> DataFrame:
+    """Each non-empty ``line`` after a file's ``header_line``, with its ``line_number`` among all lines, from 1."""
+    files = _computed_once(deliveries, "lines", F.split("content", "\r?\n"))
+    first = F.array_position(F.transform("lines", lambda line: line != ""), True)
+    files = _computed_once(files, "header_number", first)
+    header = F.get("lines", (F.col("header_number") - 1).cast("int")).alias("header_line")
+    carried = [name for name in deliveries.columns if name != "content"]
+    lines = files.select(*carried, "header_number", header, F.posexplode("lines").alias("before", "line"))
+    data = lines.where("before >= header_number AND line <> ''")
+    return data.selectExpr(*carried, "header_line", "bigint(before + 1) AS line_number", "line")
+
+
+def parse_by_name(lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """As ``parse_lines`` for ``numbered_lines``, but columns may come in any order, under ``renames``, among others.
+
+    The ``problem`` is ``bad_header`` unless the header names each agreed column exactly once.
+    """
+    common = F.create_map(*(F.lit(name) for pair in {"": "", **renames}.items() for name in pair))
+    names = F.transform(csv_fields(F.col("header_line")), lambda own: F.coalesce(F.try_element_at(common, own), own))
+    positions = F.array(*((F.array_position("header", name) - 1).cast("int") for name in AGREED_HEADER))
+    lines = lines.hint("rebalance")
+    for name, value in {"fields": csv_fields(F.col("line")), "header": names, "at": positions}.items():
+        lines = _computed_once(lines, name, value)
+    typed = _typed(lines, F.col("at"), F.size("header"))
+    agreed = F.sort_array(F.filter("header", lambda name: name.isin(AGREED_HEADER))) == F.lit(sorted(AGREED_HEADER))
+    return typed.withColumn("problem", F.when(agreed, F.col("problem")).otherwise("bad_header")).drop("header", "at")
 
 
 def well_formed(lines: DataFrame) -> DataFrame:
@@ -133,6 +157,18 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _typed(lines: DataFrame, positions: Column, width: Column) -> DataFrame:
+    """Read the agreed columns from their ``positions`` among the ``fields``, of which there must be ``width``."""
+    text = {name: F.nullif(F.get("fields", positions[n]), F.lit("")) for n, name in enumerate(AGREED_HEADER)}
+    values = [(_PARSERS[name](text[name]) if name in _PARSERS else text[name]).alias(name) for name in AGREED_HEADER]
+    typed = lines.select("*", F.inline(F.array(F.struct(*values))))
+
+    problem = F.when(F.isnull("fields"), "open_quote").when(F.size("fields") != width, "field_count")
+    for name in _PARSERS:
+        problem = problem.when(text[name].isNotNull() & F.isnull(name), f"bad_{name}")
+    return typed.withColumn("problem", problem).drop("fields")
+
+
 def _split_lines(files: DataFrame, *carried: str) -> DataFrame:
     """Each data ``line`` with its ``fields``. Lines are spread out first, so one huge file does not hold up a task."""
     lines = files.select(*carried, F.explode("data").alias("line")).hint("rebalance")

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import COMPANIES, Company, Feed
 from tillhouse.operators.union import union_sources
-from tillhouse.sources.csv_files import CSV_OPTIONS
+from tillhouse.sources.csv_files import stream_csv
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,16 @@ class Exports:
         """The exports of one company."""
         return replace(self, companies=[company])
 
+    def until(self, last_day: date | None) -> "Exports":
+        """The exports as they stood on a day: the histories, and the daily exports up to and including that day."""
+
+        def read(company: Company, feed: Feed) -> DataFrame:
+            rows = self.read(company, feed)
+            own_name = {common: own for own, common in company.renames.items()}.get("export_date", "export_date")
+            return rows.where(rows[own_name].try_cast("date") <= F.lit(last_day)) if feed.is_daily else rows
+
+        return replace(self, read=read)
+
 
 def parquet_exports(spark: SparkSession, folder: str, companies: Sequence[Company] = COMPANIES) -> Exports:
     """Exports that lie in ``folder`` as ``<company>_<feed>.parquet``."""
@@ -52,10 +64,9 @@ def arriving_exports(
 
     def read(company: Company, feed: Feed) -> DataFrame:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        if file_format == "csv":
-            # Files that have yet to arrive cannot be searched for line breaks, so these are expected unless ruled out.
-            options |= {**CSV_OPTIONS, "multiLine": company.line_breaks is not False}
         pattern = f"{folder}/{company.export_name(feed)}*"
+        if file_format == "csv":
+            return stream_csv(spark, pattern, company.columns(feed), line_breaks=company.spans_lines(feed), **options)
         return spark.readStream.load(pattern, file_format, company.schema(feed), **options)
 
     return Exports(spark, companies, read)

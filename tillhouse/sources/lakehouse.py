@@ -2,26 +2,28 @@
 
 import json
 import os
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
 from tillhouse.scratch import new_folder
-from tillhouse.session import default_setting, literal_rows
+from tillhouse.session import default_setting, literal_rows, run_together
 from tillhouse.sources.catalog import LAYERS, Catalog, Partition, Table
 from tillhouse.sources.folders import Folder
 
 _COMPLETE = "_SUCCESS"
 
-# What a staging folder holds, in the order in which it is written.
+# A staging folder holds a folder for each table, with its rows and their layout, and then one approval for them all.
 _ROWS = "rows"
-_PARTITIONS = "partitions.json"
+_LAYOUT = "layout.json"
 _APPROVED = "APPROVED"
-_RECOVERED = "RECOVERED"
+_PUBLISHED = "PUBLISHED"
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -70,16 +72,26 @@ class Lakehouse:
         self.recover(table)
         return self._scan(table, self.catalog.folder_of(table)) if self.exists(table) else None
 
+    def summary(self, table: Table) -> DataFrame:
+        """The table's ``summary``, for which its rows need not be read. Only if none is stored are they scanned."""
+        self.require_finished(table)
+        self.require_finished(table.summary_table)
+        stored = self.exists(table) and self.exists(table.summary_table)
+        return self._scan_summary(table) if stored else table.summarise(self.read(table))
+
     def create_if_missing(self, table: Table) -> None:
         """Create an empty table from its declared columns, unless it exists."""
         self.recover(table)
         if not self.exists(table):
-            self._write_whole(table, self._no_rows(table))
+            self._create(table, self._no_rows(table))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows, schema and descriptions. ``rows`` must not be read from the table."""
+        """Replace the table's rows, schema and descriptions. If the rows cannot be written, the old ones stay."""
         self.recover(table)
-        self._write_whole(table, rows)
+        if self.exists(table):
+            self.rewrite(table, rows)
+        else:
+            self._create(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table that exists."""
@@ -100,34 +112,41 @@ class Lakehouse:
         self._announce(table, partitions)
 
     @contextmanager
-    def staged(
-        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
-    ) -> Iterator[DataFrame]:
-        """Write, audit, publish: replace the table, or only ``partitions``, by ``rows``, which may be read from it.
+    def publication(self) -> Iterator[Callable[..., DataFrame]]:
+        """Write, audit, publish: replace several tables together, or none of them.
 
-        The rows are first written aside and handed to the block for checking. If the block raises, the table is
-        untouched. Otherwise they are copied into place. Should that copy be interrupted, the staged rows remain,
-        readers are refused, and the next load copies them again.
+        The block calls ``stage(table, rows, partitions=None)`` for each. That writes the rows aside, and returns them
+        for checking; they may be read from the table itself. If the block raises, every table is untouched. Otherwise
+        all are approved at once and copied into place, each over the whole table or only over ``partitions``. Should
+        the copying be interrupted, readers of the remaining tables are refused, and their next load finishes it.
         """
-        if partitions is None:
-            self.recover(table)
-        else:
-            self.create_if_missing(table)
-        stage = self._staging(table).new_subfolder("write")
+        folder, tables = (self.root / "staging").new_subfolder("write"), []
+
+        def stage(table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
+            written = self._stage(folder / str(table), table, rows, partitions)
+            tables.append(table)
+            if table.summary:
+                stage(table.summary_table, self._next_summary(table, written, partitions))
+            return written
+
         try:
-            table.conform(rows).write.parquet((stage / _ROWS).uri)
-            written = self._scan(table, stage / _ROWS)
-            affected = None if partitions is None else _filled_and_emptied(table, written, partitions)
-            stage.write_text(_PARTITIONS, json.dumps(affected))
-            yield written
+            yield stage
         except BaseException:
-            stage.remove()
+            folder.remove()
             raise
-        stage.write_text(_APPROVED)
-        self._publish(table, stage)
+        folder.write_text(_APPROVED)
+        run_together(self.spark, [partial(self._publish, table, folder / str(table)) for table in tables])
         # The approval goes first, so that a half-removed stage is never published.
-        stage.remove(_APPROVED)
-        stage.remove()
+        folder.remove(_APPROVED)
+        folder.remove()
+
+    @contextmanager
+    def staged(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> Iterator[DataFrame]:
+        """A ``publication`` of one table, whose staged rows are handed to the block."""
+        with self.publication() as stage:
+            yield stage(table, rows, partitions)
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """``staged`` with nothing to check."""
@@ -138,7 +157,8 @@ class Lakehouse:
         """Publish again the staged rows of an interrupted write. They are an earlier run's, so they are left there."""
         for stage in self._unfinished(table):
             self._publish(table, stage)
-            stage.write_text(_RECOVERED)
+        if table.summary:
+            self.recover(table.summary_table)
 
     def register(self, table: Table) -> None:
         """Bring the catalog in line with the table's files, for instance in a session without a metastore."""
@@ -153,23 +173,58 @@ class Lakehouse:
     def _no_rows(self, table: Table) -> DataFrame:
         return literal_rows(self.spark, [], table.columns).limit(0)
 
-    def _staging(self, table: Table) -> Folder:
-        return self.root / "staging" / str(table)
-
     def _unfinished(self, table: Table) -> list[Folder]:
-        stages = self._staging(table).subfolders()
-        return [stage for stage in stages if stage.has(_APPROVED) and not stage.has(_RECOVERED)]
+        # The approval is asked for last, because another thread may be removing a stage that it has published.
+        return [
+            folder / str(table)
+            for folder in (self.root / "staging").subfolders()
+            if folder.has(str(table)) and not folder.has(f"{table}/{_PUBLISHED}") and folder.has(_APPROVED)
+        ]
+
+    def _stage(
+        self, stage: Folder, table: Table, rows: DataFrame, partitions: Collection[Partition] | None
+    ) -> DataFrame:
+        if partitions is None:
+            self.catalog.create_namespace(table.layer)
+            self.recover(table)
+        else:
+            self.create_if_missing(table)
+        rows = table.conform(rows)
+        schema = table.schema or rows.schema.toNullable().toDDL()
+        rows.write.parquet((stage / _ROWS).uri)
+        written = self.spark.read.load((stage / _ROWS).uri, "parquet", schema)
+        affected = None if partitions is None else _filled_and_emptied(table, written, partitions)
+        stage.write_text(_LAYOUT, json.dumps({"schema": schema, "partitions": affected}))
+        return written
 
     def _publish(self, table: Table, stage: Folder) -> None:
-        rows = self._scan(table, stage / _ROWS)
-        affected = json.loads(stage.read_text(_PARTITIONS))
-        if affected is None:
+        layout = json.loads(stage.read_text(_LAYOUT))
+        rows = self.spark.read.load((stage / _ROWS).uri, "parquet", layout["schema"])
+        if layout["partitions"] is None:
             self._write_whole(table, rows)
-            return
-        self.replace_partitions(table, rows, affected["filled"])
-        # A dynamic overwrite passes over the partitions that receive no rows.
-        for partition in affected["emptied"]:
-            self.replace_partition(table, self._no_rows(table), partition)
+        else:
+            self.replace_partitions(table, rows, layout["partitions"]["filled"])
+            # A dynamic overwrite passes over the partitions that receive no rows.
+            for partition in layout["partitions"]["emptied"]:
+                self.replace_partition(table, self._no_rows(table), partition)
+        stage.write_text(_PUBLISHED)
+
+    def _create(self, table: Table, rows: DataFrame) -> None:
+        """Write a table that does not exist. Its summary comes first, so that it is never without the right one."""
+        if table.summary:
+            self._write_whole(table.summary_table, table.summarise(table.conform(rows)))
+        self._write_whole(table, rows)
+
+    def _next_summary(self, table: Table, staged: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
+        if partitions is None:
+            return table.summarise(staged)
+        replaced = ["/".join(value or "" for value in values) for values in _as_text(partitions)]
+        own = F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.partition_by))
+        return self.summary(table).where(~own.isin(replaced)).unionByName(table.summarise(staged)).hint("rebalance")
+
+    def _scan_summary(self, table: Table) -> DataFrame:
+        schema = table.summarise(self._no_rows(table)).schema
+        return self.spark.read.load(self.catalog.folder_of(table.summary_table).uri, "parquet", schema)
 
     def _scan(self, table: Table, folder: Folder) -> DataFrame:
         if not table.columns:

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from tillhouse.feeds import COMPANIES, Company
+from tillhouse.feeds import COMPANIES, FEEDS, Company
+from tillhouse.plans.bronze import faults_of
 from tillhouse.plans.deliveries import DELIVERED_SALES, DELIVERY_REJECTS
+from tillhouse.plans.delivery_load import DELIVERED_LINES, LINE_QUARANTINE
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.fact_merge import changes_of
 from tillhouse.plans.gates import ACCEPTED, GATE_REPORT
@@ -14,17 +16,22 @@ from tillhouse.reports.views import VIEWS
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.monitor import HOURLY_VIOLATIONS
 from tillhouse.streaming.sales import LIVE_SALES, STORE_DAILY_REVENUE, stream_quarantine
-from tillhouse.tables import FACT_SALES, MONTHLY_BUYER_SKETCHES, SALES_QUARANTINE
+from tillhouse.tables import FACT_SALES, MONTHLY_BUYER_SKETCHES, QUESTION_VALUE_INDEX, REFRESH_LOG, SALES_QUARANTINE
 
 _OTHER_TABLES = (
     DELIVERED_SALES,
     DELIVERY_REJECTS,
+    DELIVERED_LINES,
+    LINE_QUARANTINE,
     GATE_REPORT,
     *ACCEPTED.values(),
     *(dimension.quarantine for dimension in DIMENSIONS),
     SALES_QUARANTINE,
     *(stream_quarantine(target) for target in (FACT_SALES, LIVE_SALES, STORE_DAILY_REVENUE)),
     changes_of(FACT_SALES),
+    FACT_SALES.summary_table,
+    REFRESH_LOG,
+    QUESTION_VALUE_INDEX,
     *(tile.table for tile in TILES),
     LIVE_SALES,
     STORE_DAILY_REVENUE,
@@ -39,7 +46,8 @@ def attach(lake: Lakehouse, companies: Sequence[Company] = COMPANIES) -> None:
     Raises:
         UnfinishedWriteError: A table is half-written, which a SQL reader would not notice.
     """
-    for table in (*refreshed_tables(companies), *_OTHER_TABLES):
+    faults = (faults_of(company, feed) for company in companies for feed in FEEDS)
+    for table in (*refreshed_tables(companies), *faults, *_OTHER_TABLES):
         lake.require_finished(table)
         if lake.exists(table):
             lake.register(table)

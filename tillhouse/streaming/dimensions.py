@@ -25,7 +25,6 @@ def stream_dimension(
         add_to_quarantine(lake, dimension.quarantine, dimension.rejected(batch))
         with Workspace(lake.spark) as work:
             incoming = work.keep(dimension.current(batch).withColumn("updated_at", F.current_timestamp()))
-            rivals = lake.read(dimension.table).join(incoming, dimension.key, "semi")
-            upsert_records(lake, dimension, dimension.latest(incoming.unionByName(rivals)))
+            upsert_records(lake, dimension, incoming)
 
     return start_stream(lake, dimension.table, arriving.stacked(dimension.feed), upsert, interval)

@@ -98,7 +98,8 @@ def _stream_derived(
 
     The target alone would not do: it forgets the versions that it leaves out or adds up.
     """
-    versions = replace(FACT_SALES, name=f"{target.name}_versions", comment=f"The sale versions behind {target}.")
+    comment = f"The sale versions behind {target}."
+    versions = replace(FACT_SALES, name=f"{target.name}_versions", comment=comment, summary=None)
     lake.create_if_missing(versions)
 
     def merge(batch: DataFrame, current: Dimensions) -> MergeReport:

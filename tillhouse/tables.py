@@ -1,7 +1,7 @@
 """The data model: the silver and gold tables that the batch jobs maintain."""
 
 from tillhouse.functions.measures import MONEY, TOTAL
-from tillhouse.sources.catalog import Table
+from tillhouse.sources.catalog import Summary, Table
 
 # The dimensions remember where each record came from, so that a later export can be ranked against it.
 RECORD_BOOKKEEPING = {"source_rank": "int", "export_date": "date"}
@@ -94,6 +94,7 @@ FACT_SALES = Table(
         "source_rank": "The precedence of the company, from 0. It settles ties between versions.",
         "feed": "Where this version came from: 'historical' or 'incremental'.",
     },
+    summary=Summary(("source_system", "feed"), {"txn_count": "count(*)", "last_updated_ts": "max(last_updated_ts)"}),
 )
 SALES_QUARANTINE = Table(
     "silver",
@@ -101,6 +102,27 @@ SALES_QUARANTINE = Table(
     "Sales rows that were not loaded, with the rule they broke.",
     {**FACT_SALES.columns, "export_date": "date", "reason": "string"},
 )
+REFRESH_LOG = Table(
+    "silver",
+    "refresh_log",
+    "One row per refresh and company: what the mark let through, and what reached gold.",
+    {
+        "run_number": "int",
+        "source_system": "string",
+        "mark": "timestamp_ntz",
+        "next_mark": "timestamp_ntz",
+        "rows_read": "bigint",
+        "rows_selected": "bigint",
+        "rows_dropped": "bigint",
+        "invalid_rows": "bigint",
+        "gold_rows": "bigint",
+        "revenue": TOTAL,
+    },
+    column_comments={
+        "mark": "The company's incremental rows were selected if updated after this. Null lets all of them through.",
+        "next_mark": "The mark that the next run will apply.",
+    },
+)
 
 DENORMALIZED_SALES = Table(
     "gold",
@@ -197,6 +219,20 @@ CUSTOMER_SEGMENT_SUMMARY = Table(
     },
     column_comments={"customers": "Someone who buys from two companies is counted in both rows."},
 )
+QUESTION_VALUE_INDEX = Table(
+    "gold",
+    "question_value_index",
+    "Every value of the wide table that a question can name, with its revenue, units, orders and buyers.",
+    {
+        "column_name": "string",
+        "column_value": "string",
+        "revenue": TOTAL,
+        "units_sold": "bigint",
+        "order_count": "bigint",
+        "customers": "bigint",
+    },
+    column_comments={"customers": "Exact within the row. Do not add it up across rows."},
+)
 
 MONTHLY_BUYER_SKETCHES = Table(
     "gold", "monthly_buyer_sketches", "A mergeable summary of the buyers of each month, company and product category."
