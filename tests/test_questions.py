@@ -2,8 +2,11 @@
 
 import pytest
 
+from tests.exports import customer, product, sale, store, write_parquet_exports
 from tests.frames import run_sql
+from tillhouse.plans.gold import refresh_value_index
 from tillhouse.queries.expected import with_named_results
+from tillhouse.queries.inputs import gold_lakehouse
 from tillhouse.queries.questions import SAMPLE_QUESTION, ad_hoc_question
 from tillhouse.reports.ad_hoc import UnclearQuestionError, answer_question
 
@@ -33,6 +36,69 @@ ANSWERS = {
         SELECT sum(quantity) FROM denormalized_sales WHERE payment_mode = 'Cash' AND day_name = 'Monday'""",
 }
 
+# Each sale's company, day, customer, product and store, by its amount. Any sum tells which sales it is made of.
+SHOP_SALES = {
+    1: ("big", "2023-02-01", "C1", "P1", "S1"),
+    2: ("small", "2023-11-01", "C1", "P2", "S2"),
+    4: ("big", "2024-01-10", "C1", "P3", "S1"),
+    8: ("big", "2024-02-10", "C2", "P1", "S1"),
+    16: ("big", "2024-03-11", "C2", "P4", "S1"),
+    32: ("small", "2024-10-06", "C1", "P2", "S3"),
+    64: ("small", "2024-12-02", "C1", "P4", "S3"),
+    128: ("small", "2025-05-01", "C1", "P5", "S4"),
+    256: ("big", "2022-11-01", "C1", "P4", "S1"),
+}
+BY_HAND = {
+    "Revenue from January to March 2024": [(4 + 8 + 16,)],
+    "Revenue from 2023 to 2025": [(255,)],
+    "Revenue between November 2023 and Q1 2024": [(2 + 4 + 8 + 16,)],
+    "Revenue in Q4 2023 and Q1 2024": [(2 + 4 + 8 + 16,)],
+    "Revenue in February and March 2024": [(8 + 16,)],
+    "Q4 revenue in 2022 and 2023": [(256 + 2,)],
+    "Compare revenue between 2023 and 2025": [(2023, 1 + 2), (2025, 128)],
+    "Revenue in Q4 2023 versus Q4 2024": [(2023, 4, 2), (2024, 4, 32 + 64)],
+    "Revenue in fiscal year 2023": [(2 + 4 + 8 + 16,)],
+    "Revenue this year": [(128,)],
+    "Revenue on 2024-03-11": [(16,)],
+    "Revenue on weekends": [(8 + 32,)],
+    "Orders on weekdays versus weekends": [(False, 7), (True, 2)],
+    "Top 2 products by revenue in each category": [
+        ("Beverages", "P4", "Green Tea", 16 + 64 + 256),
+        ("Beverages", "P5", "Cola", 128),
+        ("Snacks", "P2", "Nuts", 2 + 32),
+        ("Snacks", "P1", "Crisps", 1 + 8),
+    ],
+    "Top 1 customers by revenue": [("C1", "Ira Moss", 511 - 8 - 16)],
+    "How many stores had sales in 2024": [(2,)],
+    "How many small stores had sales per year": [(2023, 1), (2024, 1), (2025, 1)],
+    "What were Q4 sales by category for small stores in Velmapur?": [("Beverages", 64), ("Snacks", 2 + 32)],
+    "Revenue from the brand Crunch Co": [(1 + 8 + 2 + 32,)],
+    "Revenue of Green Tea at Daily Needs": [(64,)],
+    "How many customers living in Orrin": [(1,)],
+    "Total revenue in Orrin": [(128,)],
+}
+
+
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    tables = {
+        "big_customers": [customer("C1"), customer("C2", first_name="Zoë", city="Orrin")],
+        "big_products": [
+            product("P1", product_name="Crisps", brand="crunch co"),
+            product("P2", product_name="Nuts", brand="Crunch Co"),
+            product("P3", product_name="Total"),
+            product("P4", product_name="Green Tea", category="Beverages"),
+            product("P5", product_name="Cola", category="Beverages"),
+        ],
+        "big_stores": [store("S1"), store("S2"), store("S3", store_name="Daily Needs"), store("S4", city="Orrin")],
+    }
+    for amount, (company, day, buyer, article, place) in SHOP_SALES.items():
+        row = sale(f"T{amount}", day, day, amount, customer_id=buyer, product_id=article, store_id=place)
+        tables.setdefault(f"{company}_sales_historical", []).append(row)
+    lake = gold_lakehouse(spark, write_parquet_exports(tmp_path_factory.mktemp("shop"), tables))
+    refresh_value_index(lake)
+    return lake
+
 
 @pytest.mark.parametrize("question", ANSWERS)
 def test_a_question_gets_the_answer_that_an_analyst_would_give(spark, odd_lake, odd_dir, question):
@@ -41,10 +107,31 @@ def test_a_question_gets_the_answer_that_an_analyst_would_give(spark, odd_lake,
     assert [tuple(row) for row in ad_hoc_question(spark, odd_lake.root.uri, question).collect()] == expected
 
 
+@pytest.mark.parametrize("question", BY_HAND)
+def test_a_question_gets_the_answer_worked_out_by_hand(shop, question):
+    assert [tuple(row) for row in answer_question(shop, question).collect()] == BY_HAND[question]
+
+
 @pytest.mark.parametrize(
     ("question", "message"),
-    [("Revenue except Snacks", "except"), ("Revenue in Atlantis", "atlantis"), ("Which stores?", "Ask for one of")],
+    [
+        ("Revenue except Snacks", "except"),
+        ("Revenue in Atlantis", "atlantis"),
+        ("Which stores?", "Ask for one of"),
+        ("Revenue from 2024", "from"),
+        ("Revenue up to March 2024", "to"),
+        ("Revenue from Snacks to Beverages", "to"),
+        ("Revenue from November to February 2024", "both years"),
+        ("Revenue from 2023 to March", "both years"),
+        ("Revenue in Q4 2023 and 2024", "its own year"),
+        ("Revenue for each", "each"),
+        ("Revenue per order", "per"),
+        ("How many revenue", "many"),
+        ("Top 2 products by revenue by category", "one thing"),
+        ("Top 2 products by revenue and orders", "one measure"),
+        ("Highest revenue", "one thing"),
+    ],
 )
-def test_an_unclear_question_is_refused_rather_than_guessed_at(odd_lake, question, message):
+def test_an_unclear_question_is_refused_rather_than_guessed_at(shop, question, message):
     with pytest.raises(UnclearQuestionError, match=message):
-        answer_question(odd_lake, question)
+        answer_question(shop, question)

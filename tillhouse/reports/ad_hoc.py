@@ -1,180 +1,243 @@
 """Answering a question in plain words, such as "top 3 cities by revenue for Snacks in 2024", from the gold tables.
 
 There is no grammar. The question's phrases are looked up in a glossary and among the values that the gold tables
-really hold, and the hits become one filtered aggregation. A word that is found in neither is an error, because
-ignoring it ("not", "except") would answer another question.
+really hold, and the hits become one filtered aggregation. A word that is left over is an error, because ignoring it
+("not", "except", or a "to" that ends no range) would answer another question.
 """
 
+import operator
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import ACQUIRED, ACQUIRER
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.measures import buyer_count, order_count, percent, ratio, revenue, units_sold
 from tillhouse.functions.text import words
-from tillhouse.operators.union import union_all
-from tillhouse.sources.catalog import Table
+from tillhouse.reports.periods import PERIOD, Span, UnclearQuestionError, period_filter, span_of
+from tillhouse.reports.value_index import NAME_COLUMNS, values_of
 from tillhouse.sources.lakehouse import Lakehouse
-from tillhouse.tables import (
-    CUSTOMER_SEGMENT_SUMMARY,
-    DENORMALIZED_SALES,
-    MONTHLY_REVENUE_BY_CATEGORY,
-    STORE_PERFORMANCE,
-)
+from tillhouse.tables import DENORMALIZED_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
-# The glossary: the phrases for each measure, for each set of columns that one can group by, and for periods.
+# The glossary: the phrases for each measure, and for each set of columns that one can group by, rank or count.
 MEASURE_PHRASES = {
-    "pct_of_total": "(percentage|share) of( total)? revenue",
-    "avg_order_value": "(average )?(order|basket) value",
+    "pct_of_total": "(?:percentage|share) of(?: total)? revenue",
+    "avg_order_value": "(?:average )?(?:order|basket) value",
     "revenue": "revenue|sales|turnover",
-    "order_count": "orders|transactions",
-    "units_sold": "units( sold)?|quantity",
-    "customers": "customers|buyers",
+    "order_count": "(?:how many )?(?:orders|transactions)",
+    "units_sold": "(?:how many )?units(?: sold)?|quantity",
+    "customers": "(?:how many )?(?:customers|buyers)",
 }
 GROUP_PHRASES = {
     ("fiscal_year",): "fiscal years?",
-    ("year", "month_name"): "months?|monthly",
-    ("year", "quarter"): "quarters?|quarterly",
-    ("year",): "years?|yearly",
+    ("year", "month_name"): "months?",
+    ("year", "quarter"): "quarters?",
+    ("year",): "years?",
     ("day_name",): "days? of the week",
-    ("source_system",): "(source )?(company|companies)|chains?",
-    ("loyalty_segment",): "tiers?|segments?",
-    ("customer_city",): "(customer|home) (city|cities)",
-    ("product_category",): "(product )?(category|categories)",
+    ("transaction_date",): "days?|dates?",
+    ("source_system",): "(?:source )?(?:company|companies)|chains?",
+    ("loyalty_segment",): "(?:loyalty )?(?:tiers?|segments?)",
+    ("customer_city",): "(?:customer|home) (?:city|cities)",
+    ("customer_state",): "(?:customer|home) states?",
+    ("customer_id", "customer_name"): "customer|buyer",
+    ("product_category",): "(?:product )?(?:category|categories)",
     ("product_brand",): "brands?",
     ("product_id", "product_name"): "products?",
-    ("store_type",): "store (types?|formats?)",
-    ("store_city",): "(store )?(city|cities)",
+    ("unit_of_measure",): "units? of measure",
+    ("store_type",): "store (?:types?|formats?)",
+    ("store_city",): "(?:store )?(?:city|cities)",
     ("store_state",): "states?",
     ("store_id", "store_name"): "stores?",
-    ("payment_mode",): "payment (modes?|methods?)",
+    ("payment_mode",): "payment (?:modes?|methods?)",
 }
-PERIOD_PHRASES = {"fiscal_year": r"fiscal year (\d{4})", "quarter": "q([1-4])", "year": r"(\d{4})"}
 SYNONYMS = {
     "(acquired|smaller) company": ACQUIRED.name,
     "acquirer|larger company": ACQUIRER.name,
-    r"(comes? from (the )?\w+) stores": r"\1",
     "(customers( do we have)?) (per|by) city": r"\1 per home city",
+    r"(top \d+|which) (customers|buyers)": r"\1 customer",
+    "(month|quarter|year)ly": r"per \1",
+    "daily": "per day",
+    "how many sales": "orders",
+    "compared (to|with)": "versus",
 }
 FILLER_WORDS = frozenset(
-    "a and are at by come comes did do each for from had has have how in is loyalty many me much of on or our per "
-    "show the to total trend was we were what which with".split()
+    "a and are at by come comes did do for had has have how in is loyalty me much of on or our show the total trend "
+    "was we were what which with".split()
 )
 
-# The columns whose values a question may name, under a small table that holds them all. The first match wins.
-_NAMEABLE = {
-    MONTHLY_REVENUE_BY_CATEGORY: ("source_system", "product_category", "month_name"),
-    STORE_PERFORMANCE: ("store_city", "store_state", "store_type"),
-    CUSTOMER_SEGMENT_SUMMARY: ("loyalty_segment",),
-}
-_NAMEABLE_IN_SALES_ONLY = {DENORMALIZED_SALES: ("payment_mode", "day_name")}
-
-_PERIOD_COLUMNS = ("fiscal_year", "year", "quarter", "month_name")
-
-
-class UnclearQuestionError(ValueError):
-    """The question holds words that mean nothing here, or asks for no measure."""
+# Stands where a value was named, so that the words next to it can be told from those that ask for a breakdown.
+_VALUE = "_"
+_VALUES = f"(?:(?:{_VALUE}|and|or|loyalty) )*"
+# A value made of these alone, such as a product called "Total", cannot be named: the words keep their usual meaning.
+_TERMS = [*MEASURE_PHRASES.values(), *GROUP_PHRASES.values(), *FILLER_WORDS, PERIOD, r"\d+|top|per|each|from|to"]
+_ONLY_TERMS = re.compile(f"(?:(?:{'|'.join(_TERMS)}) )* ?$")
+_PERIOD_COLUMNS = ("fiscal_year", "year", "quarter", "month_name", "transaction_date")
 
 
 class _Phrases:
     """The words of a question, from which recognised phrases are taken out one by one."""
 
     def __init__(self, question: str):
-        self.rest = " {} ".format(" ".join(re.findall(r"[^\W_]+", question.lower())))
-        for phrase, meaning in SYNONYMS.items():
-            self.rest = re.sub(rf"\b(?:{phrase})\b", meaning, self.rest)
+        self.rest = " ".join(re.findall(r"[^\W_]+", question.lower()))
 
-    def take(self, phrase: str) -> list:
+    def take(self, phrase: str, leaving: str = "") -> list:
         pattern = re.compile(rf"\b(?:{phrase})\b")
         found = pattern.findall(self.rest)
-        self.rest = pattern.sub("", self.rest)
+        self.rest = " ".join(pattern.sub(leaving, self.rest).split())
         return found
 
     def unknown(self) -> list[str]:
-        return [word for word in self.rest.split() if word not in FILLER_WORDS]
+        return [word for word in self.rest.split() if word not in FILLER_WORDS and word != _VALUE]
 
 
 def answer_question(lake: Lakehouse, question: str) -> DataFrame:
-    """The measures that ``question`` asks for, over the values and by the columns that it names.
+    """The measures that ``question`` asks for, over the values and periods and by the columns that it names.
 
     Rows come highest first, or in calendar order for a trend. A share is one of all revenue in the named period.
+    "Top 2 products in each category" ranks within each category, and "how many stores" counts those with a sale.
 
     Raises:
         UnclearQuestionError: The question cannot be answered as asked.
     """
     text = _Phrases(question)
-    filters = _named_values(lake, _NAMEABLE, text)
-    top = text.take(r"top (\d+)") or ["1"] * len(text.take("highest|best|most"))
-    filters |= _named_periods(lake, text)
-    groups = [name for names, phrase in GROUP_PHRASES.items() if text.take(phrase) for name in names]
-    measures = [name for name, phrase in MEASURE_PHRASES.items() if text.take(phrase)]
-    side_by_side = text.take("compare|between|versus|vs")
+    values = _named_values(lake, text)
+    side_by_side = text.take("compare|versus|vs", leaving="and")
+    top = text.take(r"top (\d+)", leaving="which") or ["1"] * len(text.take("highest|best|most"))
+    if side_by_side:
+        text.take("between")
+    calendar, spans = _named_periods(lake, text)
+    counted, within, others = _named_groups(text)
+    text.take(f"from(?= (?:the )?{_VALUE})")
+    if counted:
+        text.take("(?:had|have|has|with) (?:any )?(?:sales|revenue|orders)|were sold")
+    text.take(f"how many {_VALUES}(?=customers|buyers|orders|transactions|units)")
+    measures = [*counted, *(name for name, phrase in MEASURE_PHRASES.items() if text.take(phrase))]
     if text.unknown():
-        filters |= _named_values(lake, _NAMEABLE_IN_SALES_ONLY, text)
-    if text.unknown():
-        raise UnclearQuestionError(f"Not a known term or value: {', '.join(text.unknown())}")
+        raise UnclearQuestionError(f"Not a known term or value here: {', '.join(text.unknown())}")
     if not measures:
         raise UnclearQuestionError(f"Ask for one of: {', '.join(MEASURE_PHRASES)}")
 
-    compared = [name for name, values in filters.items() if side_by_side and len(values) > 1]
-    groups = list(dict.fromkeys(groups + compared))
-    answer = _aggregate(lake, filters, groups).select(*groups, *measures)
+    if side_by_side:
+        compared = [(name,) for name, named in (values | calendar).items() if len(named) > 1]
+        compared += [("year", span.grain) for span in spans if len(spans) > 1]
+        within, others = (within + compared, others) if top else (within, others + compared)
+    if top and (len(top), len(others), len(measures)) != (1, 1, 1):
+        raise UnclearQuestionError('Rank one thing by one measure, as in "top 3 brands by revenue in each city".')
+
+    groups = _columns(within + others)
+    period = period_filter(spans) & _any_of(calendar)
+    answer = _aggregate(lake, period, _any_of(values), groups, counted).select(*groups, *measures)
     highest_first = [F.desc_nulls_last(measures[0]), *groups]
-    if top:
+    if top and not within:
         return answer.orderBy(*highest_first).limit(int(top[0]))
-    periods = (month_number() if name == "month_name" else name for name in _PERIOD_COLUMNS if name in groups)
-    return answer.orderBy(*periods, *highest_first)
+    if top:
+        place = F.row_number().over(Window.partitionBy(*_columns(within)).orderBy(*highest_first))
+        best = answer.withColumn("place", place).where(F.col("place") <= int(top[0]))
+        return best.orderBy(*_calendar_order(_columns(within)), *_columns(within), "place").drop("place")
+    return answer.orderBy(*_calendar_order(groups), *highest_first)
 
 
-def _aggregate(lake: Lakehouse, filters: Mapping[str, list], groups: Sequence[str]) -> DataFrame:
+def _aggregate(
+    lake: Lakehouse, period: Column, chosen: Column, groups: Sequence[str], counted: dict[str, Sequence[str]]
+) -> DataFrame:
     """Every measure. Spark computes only those that are then selected."""
-
-    def matches(columns: Sequence[str]) -> Column:
-        return reduce(lambda so_far, name: so_far & F.col(name).isin(filters[name]), columns, F.lit(True))
-
-    sales = lake.read(DENORMALIZED_SALES)
-    whole_period = sales.where(matches([name for name in filters if name in _PERIOD_COLUMNS]))
-    totals = sales.where(matches(list(filters))).groupBy(*groups).agg(
+    sales = lake.read(DENORMALIZED_SALES).where(period)
+    totals = sales.where(chosen).groupBy(*groups).agg(
         revenue().alias("revenue"),
         order_count().alias("order_count"),
         units_sold().alias("units_sold"),
         buyer_count().alias("customers"),
+        *(F.count_distinct(*columns).alias(name) for name, columns in counted.items()),
     )
-    return totals.withColumn("total", whole_period.agg(revenue()).scalar()).withColumns(
+    return totals.withColumn("total", sales.agg(revenue()).scalar()).withColumns(
         {"avg_order_value": ratio("revenue", "order_count"), "pct_of_total": percent("revenue", "total")}
     )
 
 
-def _named_periods(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
-    """The years and quarters that the question names. "This year" is the latest with a sale, not the clock's."""
-    periods = {}
-    for column in ("fiscal_year", "year"):
-        if text.take(f"(this|current) {column.replace('_', ' ')}"):
-            periods[column] = list(lake.read(MONTHLY_REVENUE_BY_CATEGORY).agg(F.max(column)).first())
-    for column, phrase in PERIOD_PHRASES.items():
-        for number in text.take(phrase):
-            periods.setdefault(column, []).append(int(number))
-    return periods
-
-
-def _named_values(lake: Lakehouse, columns: Mapping[Table, Sequence[str]], text: _Phrases) -> dict[str, list]:
-    """Per column, every spelling of the values that the question names. Longer phrases are matched first."""
-    precedence = [name for names in columns.values() for name in names]
-    hits = (
-        union_all(lake.read(table).unpivot([], list(names), "column", "value") for table, names in columns.items())
-        .distinct()
-        .withColumn("phrase", F.array_join(words(F.col("value")), " "))
-        .where((F.col("phrase") != "") & F.lit(text.rest).contains(F.concat(F.lit(" "), "phrase", F.lit(" "))))
-        .collect()
-    )
-    column_of, values = {}, {}
-    for hit in sorted(hits, key=lambda hit: (-len(hit.phrase), precedence.index(hit.column))):
-        if text.take(re.escape(hit.phrase)):
-            column_of[hit.phrase] = hit.column
-        if column_of.get(hit.phrase) == hit.column:
-            values.setdefault(hit.column, []).append(hit.value)
+def _named_groups(text: _Phrases) -> tuple[dict[str, Sequence[str]], list, list]:
+    """The columns to count, by the count's name; those to answer "for each" of; and the other ones to group by."""
+    counted, within, others = {}, [], []
+    for columns, phrase in GROUP_PHRASES.items():
+        noun = f"(?:{phrase})"
+        if text.take(f"how many {_VALUES}{noun}"):
+            counted[f"{columns[-1].removesuffix('_name')}_count"] = columns
+        if text.take(f"(?:each|every|per) {_VALUES}{noun}"):
+            within.append(columns)
+        asked_for = text.take(f"(?:by|which) {_VALUES}{noun}")
+        # In "small stores" and "the brand Acme", the noun only says what kind of thing the value is.
+        text.take(f"{_VALUE} {noun}|{noun} (?:of )?{_VALUE}", leaving=_VALUE)
+        if text.take(noun) or asked_for:
+            others.append(columns)
+    return counted, within, others
+
+
+def _named_periods(lake: Lakehouse, text: _Phrases) -> tuple[dict[str, list], list[Span]]:
+    """Values of calendar columns, and spans of months. "This year" is the latest with a sale, not the clock's."""
+
+    def latest(column: str) -> str:
+        return f"{lake.read(MONTHLY_REVENUE_BY_CATEGORY).agg(F.max(column)).first()[0] or 1:04}"
+
+    if re.search("(this|current)( fiscal)? year", text.rest):
+        text.take("(?:this|current) fiscal year", leaving=f"fiscal year {latest('fiscal_year')}")
+        text.take("(?:this|current) year", leaving=latest("year"))
+    fiscal_years = " ".join(text.take(r"fiscal years?(?:(?: and| or)? \d{4})+"))
+    calendar = {
+        "fiscal_year": list(map(int, re.findall(r"\d{4}", fiscal_years))),
+        "is_weekend": [kind == "end" for kind in text.take("(?<!by )week(end|day)s?")],
+    }
+    named = text.take(f"from ({PERIOD}) (?:to|through|until) ({PERIOD})")
+    named += text.take(f"between ({PERIOD}) and ({PERIOD})")
+    named += [(period, period) for period in text.take(PERIOD)]
+    return {name: some for name, some in calendar.items() if some}, [span_of(*ends) for ends in named]
+
+
+def _named_values(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
+    """Per column, every spelling of the values that the question names. Longer phrases are matched first.
+
+    Values come from the stored index if there is one, and otherwise from a scan. Names are looked for before synonyms
+    are applied, so that a store called "Daily Needs" is found, and again afterwards. "Living in" means the customer's.
+    """
+    if lake.exists(QUESTION_VALUE_INDEX):
+        known = lake.read(QUESTION_VALUE_INDEX).where(F.col("column_name").isin(*NAME_COLUMNS))
+    else:
+        # Taking the value as an aggregate keeps Spark from splitting every sale's values into words.
+        cells = values_of(lake.read(DENORMALIZED_SALES), NAME_COLUMNS).toDF("column_name", "value")
+        known = cells.groupBy("column_name", "value").agg(F.min("value").alias("column_value"))
+    phrase, asked = F.array_join(words(F.col("column_value")), " "), f" {text.rest} {ACQUIRER.name} {ACQUIRED.name} "
+    occurs = F.lit(asked).contains(F.concat(F.lit(" "), phrase, F.lit(" ")))
+    hits = known.where(occurs).select(phrase.alias("phrase"), "column_name", "column_value").collect()
+    hits = [hit for hit in hits if hit.column_name == "transaction_date" or not _ONLY_TERMS.match(f"{hit.phrase} ")]
+    hits.sort(key=lambda hit: (-len(hit.phrase), NAME_COLUMNS.index(hit.column_name)))
+
+    meant = set()
+
+    def take_values(before: str = "", prefix: str = "") -> None:
+        for hit in hits:
+            if hit.column_name.startswith(prefix) and text.take(before + re.escape(hit.phrase), leaving=_VALUE):
+                meant.add(hit[:2])
+
+    take_values("(?:living|who live) in ", prefix="customer_")
+    take_values()
+    for synonym, meaning in SYNONYMS.items():
+        text.take(synonym, leaving=meaning)
+    take_values()
+    values = {}
+    for hit in hits:
+        if hit[:2] in meant:
+            values.setdefault(hit.column_name, []).append(hit.column_value)
     return values
+
+
+def _any_of(values: dict[str, list]) -> Column:
+    return reduce(operator.and_, (F.col(name).isin(some) for name, some in values.items()), F.lit(True))
+
+
+def _columns(groups: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(name for names in groups for name in names))
+
+
+def _calendar_order(columns: Sequence[str]) -> list[Column]:
+    return [month_number() if name == "month_name" else F.col(name) for name in _PERIOD_COLUMNS if name in columns]
