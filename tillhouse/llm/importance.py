@@ -18,56 +18,58 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.scratch import Workspace
 
 MAX_BITS = 22
+# Added to every count, so that an n-gram which one side lacks has a finite ratio.
+SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """For each bucket of words and word pairs, the log of its target probability over its raw one; then a zero."""
+    """For each bucket of words and word pairs, the log of its rate in the target over its raw rate; then a zero."""
 
     log_ratios: np.ndarray
     bits: int
 
-    def log_weights(self, texts: Sequence[str | None], example_words: int | None) -> np.ma.MaskedArray:
-        """The log likelihood ratio of each text, scaled to ``example_words``. A text without words has none."""
+    def log_weights(self, texts: Sequence[str | None]) -> np.ma.MaskedArray:
+        """The log likelihood ratio of each text. A text without words has none."""
         ngrams = _word_ngrams(texts, self.bits)
-        lengths, weights = np.diff(ngrams.bounds), ngrams.dot(self.log_ratios)
-        if example_words is not None:
-            weights *= example_words / np.maximum(lengths, 1)
-        return np.ma.masked_array(weights, lengths == 0)
+        return np.ma.masked_array(ngrams.dot(self.log_ratios), np.diff(ngrams.bounds) == 0)
 
 
-def fit_importance_model(raw: DataFrame, target: DataFrame, bits: int = 18, smoothing: float = 4.0) -> ImportanceModel:
+def fit_importance_model(
+    raw: DataFrame, target: DataFrame, bits: int = 18, min_deviations: float = 5.0
+) -> ImportanceModel:
     """Fit one bag-of-n-grams model to all texts of ``raw`` and one to all of ``target``. Punctuation counts as words.
 
-    In each bucket, the target's count and the count that the raw model expects are both raised by ``smoothing``, so
-    n-grams too rare to judge are neutral, and an empty target prefers nothing. The model is at most 32 MB.
+    A target is small, and chance differences in thousands of ordinary n-grams would drown the few that matter. So
+    the target model backs off to the raw one in every bucket whose count is within ``min_deviations`` standard
+    deviations of what the raw model expects. Both give their rates per such ordinary n-gram, which keeps a text
+    from gaining weight by its length alone. An empty target prefers nothing. The model is at most 32 MB.
     """
     if not 1 <= bits <= MAX_BITS:
         raise ValueError(f"bits must be from 1 to {MAX_BITS}.")
     both = raw.select(F.lit(0).alias("label"), text_of(raw)).union(target.select(F.lit(1), text_of(target)))
     in_raw, in_target = count_by_label(both, lambda texts: _word_ngrams(texts, bits), 1 << bits, labels=2)
     expected = in_raw * in_target.sum() / max(in_raw.sum(), 1)
-    return ImportanceModel(np.append(np.log((in_target + smoothing) / (expected + smoothing)), 0), bits)
+    ordinary = np.abs(in_target - expected) < min_deviations * np.sqrt(expected + 1)
+    if in_raw[ordinary].any() and in_target[ordinary].any():
+        expected = in_raw * in_target[ordinary].sum() / in_raw[ordinary].sum()
+    log_ratios = np.where(ordinary, 0, np.log((in_target + SMOOTHING) / (expected + SMOOTHING)))
+    return ImportanceModel(np.append(log_ratios, 0), bits)
 
 
-def resample(
-    docs: DataFrame, model: ImportanceModel, count: int, seed: int = 0, example_words: int | None = 1024
-) -> DataFrame:
+def resample(docs: DataFrame, model: ImportanceModel, count: int, seed: int = 0) -> DataFrame:
     """Draw ``count`` documents without replacement, each in proportion to its importance weight.
 
     Every row gives ``doc_id``, ``log_weight``, ``draw`` and ``selected``. ``draw`` is the row's rank by log weight
     plus Gumbel noise, so the first k draws are a sample of size k for every k. Rows are ranked in ranges, and no
     task holds the sample. The noise is a hash of seed, id and text: a rerun or a retried task draws the same.
 
-    The plain likelihood ratio grows with length, and would pick long texts rather than good ones. So the ratio of
-    the whole text is scaled to that of ``example_words`` words; pass ``None`` to leave it as it is.
-
     A null or blank text has a null weight, comes last and is never selected. Repeated rows take consecutive draws,
     other ties go to the smaller id, and a null id is drawn like any other. With too few rows, all are selected.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    log_weight = text_function(spark, lambda texts: shared.value.log_weights(texts, example_words), "double")
+    log_weight = text_function(spark, lambda texts: shared.value.log_weights(texts), "double")
     with Workspace(spark) as work:
         weighted = work.keep(keyed(docs).select("key", log_weight("text").alias("log_weight")))
         perturbed = weighted.withColumns({"urn": F.lit(0), "priority": F.col("log_weight") + _gumbel_noise(seed)})
