@@ -32,16 +32,16 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer
     before it), ``length`` and ``ids`` (little-endian, 32 bits each). A null or empty text is just ``end_id``.
     Every row is a document of its own, also if its id is null or repeated.
     """
-    definition, ending = share_tokenizer(docs.sparkSession, tokenizer), np.array(end_id, ID_TYPE).tobytes()
+    definition = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pieces_of(rows: pa.RecordBatch) -> dict:
-        encoded = encoder(definition.value).encode(rows["text"].to_pylist())
-        sizes = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
+        encoded, bounds = encoder(definition.value).encode(rows["text"])
+        sizes = np.diff(bounds) + 1
         counts = -(-sizes // capacity)
         row, piece = np.repeat(np.arange(len(rows)), counts), ranges(np.zeros_like(counts), counts)
         end = sizes[row] - (counts[row] - 1 - piece) * capacity
         start = np.maximum(end - capacity, 0)
-        ids = binary_array(bounds_of(end - start) * ID_TYPE.itemsize, ending.join(encoded) + ending)
+        ids = binary_array(bounds_of(end - start) * ID_TYPE.itemsize, np.insert(encoded, bounds[1:], end_id))
         return {"doc_id": rows["doc_id"].take(row), "piece": piece, "start": start, "length": end - start, "ids": ids}
 
     return map_slices(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs)), pieces_of, PIECES)
@@ -81,7 +81,8 @@ def pack_pieces(
         places = cut_lineage(reduce(_follow, reversed(rounds), last.select("item", "bin", "offset")))
 
     placed = numbered.join(places, "item", "left")
-    others = (placed["row"][name].alias(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
+    carried = (name for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
+    others = (placed["row"][name].alias(name) for name in carried)
     return placed.select(*others, placed["bin"].alias("sequence_id"), placed["offset"])
 
 

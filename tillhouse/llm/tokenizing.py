@@ -2,24 +2,31 @@
 
 import json
 import os
-import re
-from collections.abc import Sequence
+import string
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import binary_array, bounds_of
+from tillhouse.llm.arrays import binary_array, bounds_of, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS, MAX_REMEMBERED_LENGTH = 400_000, 32
-# A space after anything but white space. Byte-level BPE never merges across the point before it.
-WORD_BREAK = re.compile(r" (?<=\S )")
+MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 600_000, 32
+WORDS_PER_CALL = 64
+
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_OTHER_ASCII = (_BYTES < 128) & ~_LETTER
+# Whether a character that starts with a byte is surely no white space. Beyond ASCII, that starts with one of these.
+_VISIBLE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -40,29 +47,55 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_text
         self._by_word = _encodes_words_apart(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """The ids of each text, as ``ID_TYPE``. A null has none."""
-        if not self._by_word:
-            return self._ids([text or "" for text in texts])
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and their bounds. A null has none."""
+        data, bounds = flat_bytes(texts)
+        cuts = np.append(self._word_starts(texts, data, bounds), False)
+        cuts[bounds] = True
+        word_bounds = np.flatnonzero(cuts)
+        words = binary_array(word_bounds, data).dictionary_encode()
+        ids, id_bounds = flat_bytes(self._looked_up(words.dictionary.to_pylist()).take(words.indices))
+        return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, bounds)] // ID_TYPE.itemsize
+
+    def _word_starts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places that byte-level BPE never merges across: after a word's letters, and at a space before a word."""
+        starts = np.zeros(len(data), bool)
+        if self._by_word:
+            before, after = data[:-1].astype(np.intp), data[1:].astype(np.intp)
+            starts[1:] = _LETTER.take(before) & _OTHER_ASCII.take(after)
+            starts[:-1] |= (before == ord(" ")) & _VISIBLE.take(after)
+            for token in self._added:
+                for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                    starts[bounds[text] : bounds[text + 1]] = False
+        return starts
+
+    def _looked_up(self, words: list[bytes]) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             # Common words are met first, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
-        split = [WORD_BREAK.split(text or "") for text in texts]
-        openings = self._ids([words.pop(0) for words in split])
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, self._ids([f" {word}" for word in new])))
-        encoded = [opening + b"".join(map(self._known.get, words)) for opening, words in zip(openings, split)]
-        for word in new:
-            if len(word) > MAX_REMEMBERED_LENGTH:
-                del self._known[word]
-        return encoded
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = bounds_of(list(map(len, ids))) * ID_TYPE.itemsize
-        return binary_array(bounds, np.fromiter(chain.from_iterable(ids), ID_TYPE)).to_pylist()
+        known = list(map(self._known.get, words))
+        spaced, others = [], []
+        for word in (word for word, ids in zip(words, known) if ids is None):
+            joinable = self._by_word and len(word) > 1 and word[0] == ord(" ") and _VISIBLE[word[1]]
+            (spaced if joinable else others).append(word)
+        new = dict(zip(spaced + others, self._encoded_together(spaced) + _as_strings(*self._encoded(others))))
+        self._known.update((word, ids) for word, ids in new.items() if len(word) <= MAX_REMEMBERED_BYTES)
+        return pa.array([ids or new.get(word) for word, ids in zip(words, known)], pa.large_binary())
+
+    def _encoded_together(self, words: list[bytes]) -> list[bytes]:
+        """A call to the tokenizer costs more than a word does, so words go in runs and are parted again by length."""
+        ids, _ = self._encoded([b"".join(run) for run in batched(words, WORDS_PER_CALL)])
+        return _as_strings(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words)))))
+
+    def _encoded(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
 
 
 @lru_cache(maxsize=1)
@@ -73,13 +106,21 @@ def encoder(definition: str, plain_text: bool = False) -> Encoder:
     return Encoder(definition, plain_text)
 
 
+def _as_strings(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    return binary_array(bounds * ID_TYPE.itemsize, ids).to_pylist()
+
+
 def _encodes_words_apart(settings: dict) -> bool:
-    """Whether cutting a text at ``WORD_BREAK`` is certain to leave its ids as they are."""
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether the tokenizer is plain byte-level BPE. Any other kind is given whole texts."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    added = settings.get("added_tokens", ())
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in settings.get("added_tokens", ()))
+        and "merges" in model
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(token["content"].isascii() and not token["lstrip"] and not token["rstrip"] for token in added)
     )
