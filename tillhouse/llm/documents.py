@@ -16,5 +16,6 @@ def keyed(docs: DataFrame) -> DataFrame:
 
     Rows share a key only if they have the same id and text. Keys with a null id still match in joins.
     """
-    key = F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(text_of(docs)).alias("text_hash"))
+    # With exactly the type of a stored key, a join needs no cast, which would cost a second shuffle.
+    key = F.struct(docs["doc_id"], F.xxhash64(text_of(docs))).cast(KEY_TYPE)
     return docs.select(key.alias("key"), text_of(docs), F.struct("*").alias("row"))
