@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, flat_bytes, ranges
-from tillhouse.llm.tasks import ship_package
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.scratch import Workspace, cut_lineage
 
 SEGMENT_BITS = 16
@@ -50,7 +50,7 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = items.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with Workspace(spark) as work:
         indexed = work.keep(_first(_coded(items), k + 1, "code", "id").drop("rank"))
         asked = work.keep(_coded(queries))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import sequence_sums
-from tillhouse.llm.tasks import ship_package, text_slices
+from tillhouse.llm.tasks import prepare_workers, text_slices
 
 # The prime nearest to 2**32 divided by the golden ratio, the usual factor for multiplicative hashing.
 HASH_FACTOR = 0x9E3779B1
@@ -64,7 +64,7 @@ def count_by_label(
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": int(label) * size + seen, "count": counts[seen]})
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     partial = rows.select("label", "text").mapInArrow(task_totals, "cell bigint, count bigint")
     cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     matrix = np.zeros(labels * size)

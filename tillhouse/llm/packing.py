@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import binary_array, bounds_of, ranges
 from tillhouse.llm.documents import text_of
-from tillhouse.llm.tasks import map_slices, ship_package
+from tillhouse.llm.tasks import map_slices, prepare_workers
 from tillhouse.llm.tokenizing import ID_TYPE, encoder, share_tokenizer
 from tillhouse.scratch import Workspace, cut_lineage
 
@@ -63,7 +63,7 @@ def pack_pieces(
     """
     if not 2 <= fan_in <= group_size:
         raise ValueError("fan_in must be from 2 to group_size.")
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     # The numbers are used only once they are written, so a lost executor cannot change them.
     numbered = cut_lineage(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")))
     items = numbered.select("item", "row.length").where(F.col("length").between(1, capacity))

@@ -42,7 +42,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.suffix_sort import equal_windows
-from tillhouse.llm.tasks import arrow_schema, ship_package
+from tillhouse.llm.tasks import arrow_schema, prepare_workers
 from tillhouse.session import shuffle_partitions
 
 ALONE, SHARED, CROWDED = range(3)
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))

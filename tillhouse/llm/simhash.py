@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import keyed
 from tillhouse.llm.golay import MAX_DISTANCE, fuzzy_keys
-from tillhouse.llm.tasks import ship_package, text_function
+from tillhouse.llm.tasks import prepare_workers, text_function
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Workspace, cut_lineage
@@ -75,7 +75,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, work: Workspace, max
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}.")
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     keys = prints.select("fingerprint").mapInArrow(_with_keys, "bucket bigint, fingerprint bigint")
     sizes = keys.groupBy("bucket").count().where("count > 1")
     shared = work.keep(lookup(keys, {"bucket": work.keep(sizes)}, "inner"))

@@ -18,14 +18,21 @@ from tillhouse.llm.arrays import bounds_of, portions
 from tillhouse.scratch import new_folder
 
 SLICE_BYTES = 1 << 18
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 PACKAGE = Path(__file__).parents[1]
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package even where it is not installed. An application is sent one copy."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package even where it is not installed, and keep their batches small.
+
+    An application is sent one copy of the package. A session that has its own batch size keeps it; by default, batches
+    of texts reach 64 MB, and the JVM and the worker would each hold on to several.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     with _shipping:
         # A package that is not a folder came as an archive, which Spark has already sent.
         if spark.sparkContext.applicationId in _shipped_to or not PACKAGE.is_dir():
@@ -52,7 +59,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], columns: str) -> DataFrame:
     """Apply ``function`` to each text slice of ``rows``. It returns any number of rows, as arrays by column name."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(columns)
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(function(part), schema=schema) for part in text_slices(batches)), columns
@@ -63,7 +70,7 @@ def text_function(
     spark: SparkSession, function: Callable[[list[str | None]], Any], kind: str
 ) -> Callable[[Column | str], Column]:
     """A column function of the SQL type ``kind``, from one that gives a value for each text of a list."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def per_text(texts: pa.Array) -> pa.Array:

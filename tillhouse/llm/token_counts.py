@@ -8,7 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import arrow_schema, ship_package
+from tillhouse.llm.tasks import arrow_schema, prepare_workers
 from tillhouse.scratch import cut_lineage
 from tillhouse.session import shuffle_partitions
 
@@ -53,7 +53,7 @@ def count_tokens(
             yield pa.RecordBatch.from_pylist([{**block, **found}], schema)
 
     spark = files.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     sizes = files.groupBy("path").agg(F.expr(f"(max(length) - {header_bytes}) DIV {width} AS size"))
     blocks = sizes.where("path IS NOT NULL AND size > 0").selectExpr(
         "path", f"explode(sequence(0L, size - 1, {block_tokens}L)) AS first", "size"
