@@ -56,4 +56,6 @@ def test_no_ngram_crosses_from_one_text_into_the_next(lengths):
     ngrams = hashed_ngrams(np.arange(sum(lengths), dtype=np.uint32), bounds_of(lengths), 3, 4)
     expected = [sum(max(length - more, 0) for more in range(3)) for length in lengths]
     assert ngrams.dot(np.append(np.ones(16), 0)).tolist() == expected
-    assert ngrams.totals().sum() == sum(expected)
+    totals = np.zeros(17, np.int64)
+    ngrams.add_to(totals)
+    assert totals[:16].sum() == sum(expected)

@@ -36,7 +36,7 @@ class ImportanceModel:
 
 
 def fit_importance_model(
-    raw: DataFrame, target: DataFrame, bits: int = 18, min_deviations: float = 5.0
+    raw: DataFrame, target: DataFrame, bits: int = MAX_BITS, min_deviations: float = 5.0
 ) -> ImportanceModel:
     """Fit one bag-of-n-grams model to all texts of ``raw`` and one to all of ``target``. Punctuation counts as words.
 

@@ -7,28 +7,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import sequence_sums
 from tillhouse.llm.tasks import prepare_workers, text_slices
 
 # The prime nearest to 2**32 divided by the golden ratio, the usual factor for multiplicative hashing.
 HASH_FACTOR = 0x9E3779B1
+STRIPE_BUCKETS = 1 << 12
+STRIPES = "label bigint, first bigint, counts binary"
 
 
 class NGrams(NamedTuple):
-    """A sparse matrix of counts, with a row for each text and ``size`` columns.
+    """A sparse matrix of counts, with a row for each text and a column for each bucket.
 
-    ``buckets[n - 1]`` holds the column of the n-gram at each position, or ``size`` where its text ends too soon.
+    ``buckets[n - 1]`` holds the column of the n-gram at each position, or one past the last if its text ends too soon.
     """
 
     buckets: np.ndarray
     bounds: np.ndarray
-    size: int
 
-    def totals(self) -> np.ndarray:
-        """The sum of each column."""
-        return np.bincount(self.buckets.ravel(), minlength=self.size + 1)[:-1]
+    def add_to(self, totals: np.ndarray) -> None:
+        """Add the sum of each column to a vector that has a place for each column and then a spare one."""
+        np.add.at(totals, self.buckets.ravel(), 1)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has a weight for each column and then a zero."""
@@ -43,7 +43,7 @@ def hashed_ngrams(symbols: np.ndarray, bounds: np.ndarray, longest: int, bits: i
         buckets[more] = hashes >> (32 - bits)
         past_the_end = (bounds[1:, None] - np.arange(1, more + 1)).ravel()
         buckets[more, past_the_end[past_the_end >= 0]] = 1 << bits
-    return NGrams(buckets, bounds, 1 << bits)
+    return NGrams(buckets, bounds)
 
 
 def count_by_label(
@@ -51,22 +51,33 @@ def count_by_label(
 ) -> np.ndarray:
     """Count the features of every ``text`` by its ``label``, a number below ``labels``, into a dense matrix.
 
-    Each task sends its totals once and the cluster adds them up, so only the matrix itself is collected.
+    Each task sends its totals once, in compressed stripes that other tasks add up, so only the matrix is collected.
     """
+    width = min(size, STRIPE_BUCKETS)
+
+    def stripe(label: int, first: int, counts: np.ndarray) -> dict:
+        return {"label": label, "first": first, "counts": pa.compress(counts, "zstd", asbytes=True)}
+
+    def counts_in(packed: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(packed, 8 * width, "zstd"), np.int64)
 
     def task_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(lambda: np.zeros(size, np.int64))
+        totals = defaultdict(lambda: np.zeros(size + 1, np.int64))
         for part in text_slices(batch.sort_by("label") for batch in batches):
             numbers = part["label"].to_numpy()
-            for label in np.unique(numbers):
-                totals[label] += features(part["text"].filter(numbers == label).to_pylist()).totals()
+            for label in np.unique(numbers).tolist():
+                features(part["text"].filter(numbers == label).to_pylist()).add_to(totals[label])
         for label, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"cell": int(label) * size + seen, "count": counts[seen]})
+            firsts = range(0, size, width)
+            yield pa.RecordBatch.from_pylist([stripe(label, first, counts[first : first + width]) for first in firsts])
+
+    def added_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(counts_in(packed) for batch in batches for packed in batch["counts"].to_pylist())
+        yield pa.RecordBatch.from_pylist([stripe(*(part.as_py() for part in key), total)])
 
     prepare_workers(rows.sparkSession)
-    partial = rows.select("label", "text").mapInArrow(task_totals, "cell bigint, count bigint")
-    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    matrix = np.zeros(labels * size)
-    matrix[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    return matrix.reshape(labels, size)
+    by_task = rows.select("label", "text").mapInArrow(task_totals, STRIPES)
+    matrix = np.zeros((labels, size))
+    for label, first, packed in by_task.groupBy("label", "first").applyInArrow(added_up, STRIPES).collect():
+        matrix[label, first : first + width] = counts_in(packed)
+    return matrix
