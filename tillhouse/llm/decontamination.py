@@ -27,8 +27,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     value that the item repeats is replaced by one value throughout, and different people keep different names.
     A template window must be more words than placeholders, so that a table of figures matches nothing.
 
-    The columns are ``doc_id``, ``item_id``, ``n_windows`` (of the longest passage), ``start`` and ``end`` (code
-    points, from the first passage to the last) and ``reparameterised`` (some slot holds another value).
+    The columns are ``doc_id``, ``item_id``, ``n_windows`` of the longest passage, ``start`` and ``end`` (code points,
+    from the first passage to the last) and whether the longest is ``reparameterised``, with another value in a slot.
 
     An item shorter than a window must occur whole. One of fewer than ``min_words`` cannot be told from ordinary
     prose and matches nothing; nor do null and empty texts. Repeated rows are reported once, and ids may be null.
@@ -79,11 +79,12 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
     )
     names = F.filter("slots", lambda slot: slot["old"].bitwiseAND(3) == NAME)
     consistent = passages.where(_all_different(F.col("slots.old")) & _all_different(names["new"]))
+    changed = F.exists("slots", lambda slot: slot["old"] != slot["new"])
     return consistent.groupBy("key", "item_id").agg(
         F.max("n_windows").alias("n_windows"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.bool_or(F.exists("slots", lambda slot: slot["old"] != slot["new"])).alias("reparameterised"),
+        F.max_by(changed, F.struct("n_windows", ~changed)).alias("reparameterised"),
     )
 
 
