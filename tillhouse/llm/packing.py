@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import binary_array, bounds_of, ranges
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.tasks import map_slices, prepare_workers
-from tillhouse.llm.tokenizing import ID_TYPE, encoder, share_tokenizer
+from tillhouse.llm.tokenizing import ENCODER_SLICE_BYTES, ID_TYPE, encoder, share_tokenizer
 from tillhouse.scratch import Workspace, cut_lineage
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -44,7 +44,8 @@ def cut_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer
         ids = binary_array(bounds_of(end - start) * ID_TYPE.itemsize, np.insert(encoded, bounds[1:], end_id))
         return {"doc_id": rows["doc_id"].take(row), "piece": piece, "start": start, "length": end - start, "ids": ids}
 
-    return map_slices(docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs)), pieces_of, PIECES)
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs))
+    return map_slices(texts, pieces_of, PIECES, ENCODER_SLICE_BYTES)
 
 
 def pack_pieces(

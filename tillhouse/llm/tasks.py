@@ -52,17 +52,19 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(columns))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` adds up to about ``SLICE_BYTES``."""
-    return (batch[part] for batch in batches for part in _portions_of(batch["text"]))
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose ``text`` adds up to about ``size`` bytes."""
+    return (batch[part] for batch in batches for part in _portions_of(batch["text"], size))
 
 
-def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], columns: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping[str, Any]], columns: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Apply ``function`` to each text slice of ``rows``. It returns any number of rows, as arrays by column name."""
     prepare_workers(rows.sparkSession)
     schema = arrow_schema(columns)
     return rows.mapInArrow(
-        lambda batches: (pa.record_batch(function(part), schema=schema) for part in text_slices(batches)), columns
+        lambda batches: (pa.record_batch(function(part), schema=schema) for part in text_slices(batches, size)), columns
     )
 
 
@@ -80,5 +82,5 @@ def text_function(
     return F.arrow_udf(per_text, kind)
 
 
-def _portions_of(texts: pa.Array) -> Iterator[slice]:
-    return portions(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), SLICE_BYTES)
+def _portions_of(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    return portions(bounds_of(pc.binary_length(texts).fill_null(0).to_numpy()), size)

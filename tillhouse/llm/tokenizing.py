@@ -21,6 +21,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 600_000, 32
 WORDS_PER_CALL = 64
+# A word is looked up once for each slice that holds it, so the encoder is best given larger slices than usual.
+ENCODER_SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -59,7 +61,7 @@ class Encoder:
         cuts[bounds] = True
         word_bounds = np.flatnonzero(cuts)
         words = binary_array(word_bounds, data).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._looked_up(words.dictionary.to_pylist()).take(words.indices))
+        ids, id_bounds = flat_bytes(self._looked_up(_as_list(words.dictionary)).take(words.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(word_bounds, bounds)] // ID_TYPE.itemsize
 
     def _word_starts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -107,7 +109,12 @@ def encoder(definition: str, plain_text: bool = False) -> Encoder:
 
 
 def _as_strings(ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    return binary_array(bounds * ID_TYPE.itemsize, ids).to_pylist()
+    return _as_list(binary_array(bounds * ID_TYPE.itemsize, ids))
+
+
+def _as_list(strings: pa.Array) -> list[bytes]:
+    """As ``to_pylist``, without making an Arrow scalar of each string first."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
 
 
 def _encodes_words_apart(settings: dict) -> bool:
