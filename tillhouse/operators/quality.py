@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.union import union_all
+from tillhouse.session import in_one_task_if_small
+
+_WHOLE_KEY = "whole key"
 
 
 class DataQualityError(Exception):
@@ -54,17 +57,9 @@ def check_references(rows: DataFrame, references: Mapping[str, DataFrame], by: S
 
     Null is never known. Rows are counted per value before the join, so a frequent value costs one row.
     """
-    known = union_all(
-        table.select(F.lit(name).alias("key_column"), F.col(name).cast("string").alias("value"))
-        for name, table in references.items()
-    )
     as_text = [F.col(name).cast("string").alias(name) for name in references]
     used = rows.select(*by, *as_text).unpivot(list(by), list(references), "key_column", "value")
-    matched = (
-        used.groupBy(*by, "key_column", "value")
-        .count()
-        .join(known.distinct().withColumn("known", F.lit(True)), ["key_column", "value"], "left")
-    )
+    matched = _flag_known(used.groupBy(*by, "key_column", "value").count(), references)
 
     def tally(name: str) -> Column:
         orphan = (F.col("key_column") == name) & F.isnull("known")
@@ -81,26 +76,38 @@ def check_references(rows: DataFrame, references: Mapping[str, DataFrame], by: S
 def quality_report(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """One row per ``rule`` and ``column_name`` (and ``by`` group) with its ``violations``.
 
-    It takes two passes however many rules there are: one for the counting rules and one for the references.
+    It takes one pass however many rules there are. Each row offers its key, its references and its nulls, and all
+    rules are decided from how often each of those was offered.
     """
-    counted = [("not_null", name, _null_count(name)) for name in rules.not_null]
+    kind, count = F.col("key_column"), F.col("count")
+
+    def total(of_kind: str, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind == of_kind, amount)), F.lit(0))
+
+    counted = [("not_null", name, total(f"null {name}", count)) for name in rules.not_null]
     if rules.unique:
-        counted.append(("unique", ",".join(rules.unique), F.count("*") - _distinct_keys(rules.unique)))
+        counted.append(("unique", ",".join(rules.unique), total(_WHOLE_KEY, count - 1)))
     if rules.min_rows is not None:
-        counted.append(("min_rows", "*", F.greatest(rules.min_rows - F.count("*"), F.lit(0))))
+        counted.append(("min_rows", "*", F.greatest(rules.min_rows - total(_WHOLE_KEY, count), F.lit(0))))
+    counted += [("references", name, F.count_if((kind == name) & F.isnull("known"))) for name in rules.references]
+    if not counted:
+        raise ValueError("There is no rule to check.")
+
+    offers = {
+        _WHOLE_KEY: _key_as_text(rules.unique),
+        **{name: F.col(name).cast("string") for name in rules.references},
+        **{f"null {name}": F.when(F.isnotnull(name), "") for name in rules.not_null},
+    }
+    flat = (part for name, value in offers.items() for part in (F.lit(name), value))
+    offered = rows.select(*by, F.stack(F.lit(len(offers)), *flat).alias("key_column", "value"))
+    telling = offered.where(kind.isin(_WHOLE_KEY, *rules.references) | F.isnull("value"))
+    counts = telling.groupBy(*by, "key_column", "value").count()
     lines = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"), count.alias("violations"))
-        for rule, name, count in counted
+        F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("column_name"), violations.alias("violations"))
+        for rule, name, violations in counted
     ]
-    parts = [_one_row_each(rows, by, lines)] if lines else []
-    if rules.references:
-        orphans = check_references(rows, rules.references, by)
-        parts.append(
-            orphans.selectExpr(*by, "'references' AS rule", "key_column AS column_name", "orphan_keys AS violations")
-        )
-    if not parts:
-        raise ValueError("There is no rule to check.")
-    return union_all(parts).withColumn("passed", F.col("violations") == 0)
+    report = _one_row_each(_flag_known(counts, rules.references) if rules.references else counts, by, lines)
+    return report.withColumn("passed", F.col("violations") == 0)
 
 
 def raise_on_failure(report: DataFrame, table_name: str) -> None:
@@ -113,7 +120,22 @@ def raise_on_failure(report: DataFrame, table_name: str) -> None:
 
 def enforce(rows: DataFrame, rules: Rules, table_name: str) -> None:
     """The gate before a write: raise ``DataQualityError`` unless ``rows`` satisfy every rule."""
-    raise_on_failure(quality_report(rows, rules), table_name)
+    raise_on_failure(quality_report(in_one_task_if_small(rows), rules), table_name)
+
+
+def _flag_known(counts: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
+    """Set ``known`` where the ``key_column`` may take the ``value``. Only unknown rows are sure to come out once."""
+    known = union_all(
+        table.select(F.lit(name).alias("key_column"), F.col(name).cast("string").alias("value"))
+        for name, table in references.items()
+    )
+    return counts.join(known.withColumn("known", F.lit(True)), ["key_column", "value"], "left")
+
+
+def _key_as_text(keys: Sequence[str]) -> Column:
+    if len(keys) > 1:
+        return F.to_json(F.struct(*(F.col(name).cast("string").alias(name) for name in keys)))
+    return F.col(keys[0]).cast("string") if keys else F.lit("")
 
 
 def _null_count(column: str) -> Column:

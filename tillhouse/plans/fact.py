@@ -24,7 +24,7 @@ from tillhouse.plans.sales import (
     with_reason,
 )
 from tillhouse.scratch import Workspace
-from tillhouse.session import run_together
+from tillhouse.session import in_one_task_if_small, run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 
@@ -43,13 +43,13 @@ class Selection:
 class LoadReport:
     """How many different valid sales and how many invalid rows a load found, and what its merge did.
 
-    An incremental load also gives the ``marks`` that it applied. The mappings are by company name.
+    An incremental load also gives the ``marks`` that it applied, and its figures by company name.
     """
 
     valid_sales: int = 0
     invalid_rows: int = 0
     merge: MergeReport = MergeReport()
-    invalid_by_company: Mapping[str, int] = field(default_factory=dict, compare=False)
+    invalid_by_company: Mapping[str, int] = field(default_factory=dict)
     marks: Marks = field(default_factory=Marks)
     selections: Mapping[str, Selection] = field(default_factory=dict)
 
@@ -80,7 +80,8 @@ def backfill_fact(
         DataQualityError: A gate failed. The fact is unchanged.
     """
     with Workspace(lake.spark) as work:
-        valid, report = _admit(work, history, dimensions, min_rows, _quarantine_in(lake), strict)
+        set_aside = partial(add_to_quarantine, lake, SALES_QUARANTINE)
+        valid, report = _admit(work, history, dimensions, min_rows, set_aside, strict)
         lake.overwrite(FACT_SALES, valid)
     return report
 
@@ -100,11 +101,16 @@ def load_increment(
     """
     lake.create_if_missing(FACT_SALES)
     marks = Marks.of(lake.summary(FACT_SALES), mark)
-    marked = marks.attach(sales)
+    marked, invalid_by_company = marks.attach(sales), {}
+
+    def set_aside(invalid: DataFrame) -> None:
+        add_to_quarantine(lake, SALES_QUARANTINE, invalid)
+        invalid_by_company.update(in_one_task_if_small(invalid).groupBy("source_system").count().collect())
+
     selected, merge = marked.where(is_past_mark(VERSION)).drop("mark"), partial(merge_sales, lake, FACT_SALES)
-    load = partial(load_batch, selected, dimensions, merge, _quarantine_in(lake), min_rows=min_rows, strict=strict)
-    report, selections = run_together(lake.spark, [load, partial(_selections, marked)])
-    return replace(report, marks=marks, selections=selections)
+    load = partial(load_batch, selected, dimensions, merge, set_aside, min_rows=min_rows, strict=strict)
+    report, selections = run_together(lake.spark, [load, partial(_selections, in_one_task_if_small(marked))])
+    return replace(report, invalid_by_company=invalid_by_company, marks=marks, selections=selections)
 
 
 def load_batch(
@@ -171,10 +177,6 @@ def _selections(marked: DataFrame) -> dict[str, Selection]:
     return {company: Selection(selected, dropped) for company, _, selected, dropped in counts}
 
 
-def _quarantine_in(lake: Lakehouse) -> Callable[[DataFrame], None]:
-    return partial(add_to_quarantine, lake, SALES_QUARANTINE)
-
-
 def _admit(
     work: Workspace,
     sales: DataFrame,
@@ -189,15 +191,13 @@ def _admit(
     screened = work.keep(screen_sales(sales, dimensions).observe(counts, *figures))
     # The two kinds of row are in different files, so either filter skips the other's by their statistics.
     valid, invalid = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
-    by_company, steps = {}, []
-    report = LoadReport(**counts.get, invalid_by_company=by_company)
+    report, steps = LoadReport(**counts.get), []
     if report.invalid_rows:
         logger.warning("%d invalid sales rows go to the quarantine", report.invalid_rows)
-        steps.append(partial(set_aside, invalid))
-        steps.append(lambda: by_company.update(invalid.groupBy("source_system").count().collect()))
         if strict:
-            run_together(sales.sparkSession, steps)
+            set_aside(invalid)
             raise InvalidSalesError(report)
+        steps.append(partial(set_aside, invalid))
     if report.valid_sales or min_rows:
         steps.append(partial(enforce, valid, fact_rules(dimensions, min_rows), str(FACT_SALES)))
     run_together(sales.sparkSession, steps)

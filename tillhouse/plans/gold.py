@@ -18,7 +18,7 @@ from tillhouse.reports.marts import AGGREGATES, monthly_revenue_by_category
 from tillhouse.reports.value_index import value_index
 from tillhouse.reports.views import VIEWS
 from tillhouse.scratch import Workspace
-from tillhouse.session import run_together
+from tillhouse.session import in_one_task_if_small, run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
@@ -76,9 +76,9 @@ def refresh_dashboard(lake: Lakehouse) -> None:
     Raises:
         DataQualityError: The gold tables disagree on total revenue.
     """
-    gold = {table: lake.read(table) for table in (DENORMALIZED_SALES, *AGGREGATES)}
+    gold = {table: in_one_task_if_small(lake.read(table)) for table in (DENORMALIZED_SALES, *AGGREGATES)}
     with Workspace(lake.spark) as work, lake.publication() as stage:
-        totals = work.keep(till_totals(gold[DENORMALIZED_SALES]))
+        totals = in_one_task_if_small(work.keep(till_totals(gold[DENORMALIZED_SALES])))
 
         def stage_tile(tile: Tile) -> None:
             stage(tile.table, tile.build(totals if tile.from_totals else gold[tile.source]))

@@ -1,8 +1,9 @@
 """The star schema as one lazy plan over the raw exports.
 
 The load jobs store each layer. A preview composes the same rules without writing anything, so a report or an
-audit can run before the first load. The joins that validate a sale also fetch its dimensions' attributes, so the
-sales meet each dimension once, and Spark drops the attributes that a report does not read.
+audit can run before the first load. Sales are validated on ids and deduplicated while they are narrow, and a
+small dimension's attributes are attached afterwards. Only a dimension that is too large to broadcast gives its
+attributes at once, which spares a second shuffle. Spark drops the attributes that a report does not read.
 """
 
 from functools import cached_property
@@ -10,11 +11,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillhouse.feeds import SALES_HISTORICAL, SALES_INCREMENTAL
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.merge import compare_versions, is_newer, versioned_upsert
-from tillhouse.plans.dimensions import DIMENSIONS, Dimensions
+from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Dimensions
 from tillhouse.plans.sales import SALE_ID, VERSION, best_versions, conform_sales, on_calendar, valid_sales
 from tillhouse.reports.marts import AGGREGATES
+from tillhouse.session import is_small_enough_to_broadcast
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.exports import Exports
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
@@ -80,7 +83,8 @@ class Preview:
     @cached_property
     def wide_sales(self) -> DataFrame:
         """The wide gold table."""
-        return on_calendar(self._merged, self.dimensions).selectExpr(*DENORMALIZED_SALES.columns)
+        described = lookup(self._merged, {each.key: self.dimensions.attributes[each] for each in self._small}, "inner")
+        return on_calendar(described, self.dimensions).selectExpr(*DENORMALIZED_SALES.columns)
 
     def merge_comparison(self, *, apply_mark: bool = True) -> DataFrame:
         """Every id's backfilled row (``old_*``) beside its incremental row (``new_*``), with the ``merge_action``."""
@@ -88,7 +92,7 @@ class Preview:
 
     @cached_property
     def _valid_history(self) -> DataFrame:
-        return valid_sales(self.history, self.dimensions)
+        return self._valid(self.history)
 
     @cached_property
     def _best_history(self) -> DataFrame:
@@ -98,6 +102,13 @@ class Preview:
     def _merged(self) -> DataFrame:
         return versioned_upsert(self._best_history, self._batch(apply_mark=True), [SALE_ID], VERSION)
 
+    @cached_property
+    def _small(self) -> list[Dimension]:
+        return [each for each, rows in self.dimensions.attributes.items() if is_small_enough_to_broadcast(rows)]
+
+    def _valid(self, sales: DataFrame) -> DataFrame:
+        return valid_sales(sales, self.dimensions, ids_only=self._small)
+
     def _batch(self, apply_mark: bool) -> DataFrame:
-        valid = valid_sales(self.increments, self.dimensions)
+        valid = self._valid(self.increments)
         return best_versions(newer_than_mark(valid, self.mark, VERSION) if apply_mark else valid)

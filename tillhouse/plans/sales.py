@@ -102,9 +102,11 @@ def on_calendar(sales: DataFrame, dimensions: Dimensions, how: str = "inner") ->
     return sales.join(days, "transaction_date", how)
 
 
-def valid_sales(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows that have an id and a known customer, product and store, with the attributes of those three."""
-    return with_attributes(sales.where(f"{SALE_ID} IS NOT NULL"), dimensions)
+def valid_sales(sales: DataFrame, dimensions: Dimensions, ids_only: Collection[Dimension] = ()) -> DataFrame:
+    """The rows that have an id and a known customer, product and store, with the attributes of all but ``ids_only``."""
+    tables = {each.key: rows for each, rows in dimensions.attributes.items()}
+    tables |= {each.key: dimensions.known_ids[each.key] for each in ids_only}
+    return lookup(sales.where(f"{SALE_ID} IS NOT NULL"), tables, "inner")
 
 
 def with_reason(sales: DataFrame, dimensions: Dimensions) -> DataFrame:

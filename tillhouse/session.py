@@ -48,6 +48,11 @@ def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """Rows that could be broadcast, as one partition, so that grouping or sorting them needs no shuffle."""
+    return rows.coalesce(1) if is_small_enough_to_broadcast(rows) else rows
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 

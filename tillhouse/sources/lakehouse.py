@@ -8,16 +8,18 @@ from functools import partial
 from typing import Self
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
 from tillhouse.scratch import new_folder
-from tillhouse.session import default_setting, literal_rows, run_together
+from tillhouse.session import default_setting, in_one_task_if_small, literal_rows, run_together
 from tillhouse.sources.catalog import LAYERS, Catalog, Partition, Table
 from tillhouse.sources.folders import Folder
 
 _COMPLETE = "_SUCCESS"
+# The columns of a table that does not declare them. It spares each reader a job that would find them out.
+_COLUMNS = "_COLUMNS"
 
 # A staging folder holds a folder for each table, with its rows and their layout, and then one approval for them all.
 _ROWS = "rows"
@@ -65,19 +67,19 @@ class Lakehouse:
         self.require_finished(table)
         if not self.exists(table):
             raise FileNotFoundError(f"{table} has not been loaded into {self.root.uri}.")
-        return self._scan(table, self.catalog.folder_of(table))
+        return self._scan(table)
 
     def read_for_update(self, table: Table) -> DataFrame | None:
         """The rows that a load starts from, or None. First finishes a write that an earlier run left half-done."""
         self.recover(table)
-        return self._scan(table, self.catalog.folder_of(table)) if self.exists(table) else None
+        return self._scan(table) if self.exists(table) else None
 
     def summary(self, table: Table) -> DataFrame:
         """The table's ``summary``, for which its rows need not be read. Only if none is stored are they scanned."""
         self.require_finished(table)
         self.require_finished(table.summary_table)
         stored = self.exists(table) and self.exists(table.summary_table)
-        return self._scan_summary(table) if stored else table.summarise(self.read(table))
+        return in_one_task_if_small(self._scan(table.summary_table)) if stored else table.summarise(self.read(table))
 
     def create_if_missing(self, table: Table) -> None:
         """Create an empty table from its declared columns, unless it exists."""
@@ -162,7 +164,7 @@ class Lakehouse:
 
     def register(self, table: Table) -> None:
         """Bring the catalog in line with the table's files, for instance in a session without a metastore."""
-        self.catalog.register(table, table.schema or self._scan(table, self.catalog.folder_of(table)).schema.toDDL())
+        self.catalog.register(table, table.schema or self._scan(table).schema.toDDL())
 
     def _announce(self, table: Table, partitions: Collection[Partition] = ()) -> None:
         if self.catalog.knows(table):
@@ -189,13 +191,14 @@ class Lakehouse:
             self.recover(table)
         else:
             self.create_if_missing(table)
-        rows = table.conform(rows)
-        schema = table.schema or rows.schema.toNullable().toDDL()
+        rows, seen = table.conform(rows), Observation()
+        schema = _schema_of(table, rows)
+        if partitions is not None:
+            rows = rows.observe(seen, F.collect_set(F.struct(*table.partition_by)).alias("filled"))
         rows.write.parquet((stage / _ROWS).uri)
-        written = self.spark.read.load((stage / _ROWS).uri, "parquet", schema)
-        affected = None if partitions is None else _filled_and_emptied(table, written, partitions)
+        affected = None if partitions is None else _filled_and_emptied(table, seen.get["filled"], partitions)
         stage.write_text(_LAYOUT, json.dumps({"schema": schema, "partitions": affected}))
-        return written
+        return self.spark.read.load((stage / _ROWS).uri, "parquet", schema)
 
     def _publish(self, table: Table, stage: Folder) -> None:
         layout = json.loads(stage.read_text(_LAYOUT))
@@ -220,15 +223,15 @@ class Lakehouse:
             return table.summarise(staged)
         replaced = ["/".join(value or "" for value in values) for values in _as_text(partitions)]
         own = F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in table.partition_by))
-        return self.summary(table).where(~own.isin(replaced)).unionByName(table.summarise(staged)).hint("rebalance")
+        renewed = table.summarise(in_one_task_if_small(staged))
+        # A summary has a few rows per partition, and would otherwise gain a file with every write.
+        return self.summary(table).where(~own.isin(replaced)).unionByName(renewed).coalesce(1)
 
-    def _scan_summary(self, table: Table) -> DataFrame:
-        schema = table.summarise(self._no_rows(table)).schema
-        return self.spark.read.load(self.catalog.folder_of(table.summary_table).uri, "parquet", schema)
-
-    def _scan(self, table: Table, folder: Folder) -> DataFrame:
+    def _scan(self, table: Table) -> DataFrame:
+        folder = self.catalog.folder_of(table)
         if not table.columns:
-            return self.spark.read.parquet(folder.uri)
+            columns = folder.read_text(_COLUMNS) if folder.has(_COLUMNS) else ""
+            return self.spark.read.load(folder.uri, "parquet", columns or None)
         # Spark would otherwise start one task per partition folder just to list it.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
@@ -238,7 +241,10 @@ class Lakehouse:
     def _write_whole(self, table: Table, rows: DataFrame) -> None:
         self.catalog.create_namespace(table.layer)
         self._save(table, rows, "overwrite", partitionOverwriteMode="static")
-        self.catalog.register(table, table.schema or rows.schema.toNullable().toDDL())
+        schema = _schema_of(table, rows)
+        if not table.columns:
+            self.catalog.folder_of(table).write_text(_COLUMNS, schema)
+        self.catalog.register(table, schema)
 
     def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
         options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
@@ -253,9 +259,13 @@ class Lakehouse:
             balanced.write.save(path, "parquet", mode, list(table.partition_by), **options)
 
 
-def _filled_and_emptied(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> dict[str, list]:
+def _schema_of(table: Table, rows: DataFrame) -> str:
+    return table.schema or rows.schema.toNullable().toDDL()
+
+
+def _filled_and_emptied(table: Table, seen: Iterable[Partition], partitions: Collection[Partition]) -> dict[str, list]:
     """Which of the partitions to be replaced receive rows and which do not. Rows in any other are an error."""
-    filled = _as_text(rows.select(*table.partition_by).distinct().collect())
+    filled = _as_text(seen)
     if stray := filled - _as_text(partitions):
         raise ValueError(f"The rows for {table} fall in {len(stray)} partitions that are not to be replaced.")
     return {"filled": list(filled), "emptied": list(_as_text(partitions) - filled)}
