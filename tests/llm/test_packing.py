@@ -104,6 +104,18 @@ def test_packing_in_groups_needs_hardly_more_sequences_than_packing_all_at_once(
     assert gapless_sequences(packed, 2048) <= 1.002 * at_once
 
 
+def test_the_same_rows_give_the_same_sequences_however_they_are_stored(spark):
+    pieces = spark.range(3000).selectExpr("id", "1 + pmod(hash(id), 90) AS length")
+    first, second = (bag(pack_pieces(rows, 100, group_size=200, fan_in=4)) for rows in (pieces, pieces.repartition(5)))
+    assert first == second
+
+
+def test_copies_of_one_row_are_spread_over_the_groups(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS id", "100 AS length")
+    groups = bag(pack_pieces(pieces, 100, group_size=200).selectExpr("shiftright(sequence_id, 28)"))
+    assert max(groups.values()) < 300
+
+
 def test_pieces_that_cannot_share_or_cannot_fit(spark):
     pieces = frame(spark, "length int", *[(6,)] * 50, (None,), (0,), (11,))
     packed = pack_pieces(with_clashing_columns(pieces, "offset", "group"), 10, group_size=8, fan_in=4)

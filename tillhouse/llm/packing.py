@@ -18,6 +18,7 @@ from tillhouse.llm.arrays import binary_array, bounds_of, ranges
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.tasks import map_slices, prepare_workers
 from tillhouse.llm.tokenizing import ENCODER_SLICE_BYTES, ID_TYPE, encoder, share_tokenizer
+from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Workspace, cut_lineage
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -59,26 +60,28 @@ def pack_pieces(
     within ``group_size``; as at most one bin of a group is half empty, the others could not be paired anyway.
 
     Only lengths go through the rounds; other columns are joined back once. Columns with the names of the two new
-    ones are replaced. Equal lengths are placed in the order of the input, and repeated rows are all placed. A row
-    whose length is null, or not from 1 to ``capacity``, gets nulls.
+    ones are replaced. A hash of the row chooses its group and orders equal lengths, so the same rows give the same
+    sequences however they are stored; only a row that is repeated thousands of times is dealt out by its position.
+    Repeated rows are all placed. A row whose length is null, or not from 1 to ``capacity``, gets nulls.
     """
     if not 2 <= fan_in <= group_size:
         raise ValueError("fan_in must be from 2 to group_size.")
     prepare_workers(pieces.sparkSession)
+    row = F.struct("*").alias("row")
+    lot = F.xxhash64(row.cast("string")).alias("lot")
     # The numbers are used only once they are written, so a lost executor cannot change them.
-    numbered = cut_lineage(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")))
-    items = numbered.select("item", "row.length").where(F.col("length").between(1, capacity))
+    numbered = cut_lineage(pieces.select(F.monotonically_increasing_id().alias("item"), lot, row))
+    items = numbered.select("item", "lot", "row.length").where(F.col("length").between(1, capacity))
     groups = math.ceil(items.count() / group_size) or 1
-    items = items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups)))
 
     with Workspace(pieces.sparkSession) as work:
-        rounds = []
+        items, rounds = _dealt(items, groups, group_size // fan_in, work), []
         while groups > 1:
-            rounds.append(work.keep(_pack_groups(items, capacity, nearly_full, group_size // fan_in)))
-            underfull = rounds[-1].where("reopened IS NOT NULL")
-            items = underfull.selectExpr("bin AS item", "reopened AS length", f"group DIV {fan_in} AS group")
+            rounds.append(work.keep(_pack_groups(items, len(rounds), capacity, nearly_full, group_size // fan_in)))
+            underfull = rounds[-1].where("reopened IS NOT NULL").withColumn("group", F.expr(f"group DIV {fan_in}"))
+            items = underfull.selectExpr("bin AS item", "bin AS lot", "reopened AS length", "group")
             groups = math.ceil(groups / fan_in)
-        last = _pack_groups(items, capacity, nearly_full, most_reopened=0)
+        last = _pack_groups(items, len(rounds), capacity, nearly_full, most_reopened=0)
         places = cut_lineage(reduce(_follow, reversed(rounds), last.select("item", "bin", "offset")))
 
     placed = numbered.join(places, "item", "left")
@@ -113,19 +116,27 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
         bins_with_room[room - length].append(first)
 
 
-def _pack_groups(items: DataFrame, capacity: int, nearly_full: float, most_reopened: int) -> DataFrame:
-    """One round. A bin takes the number of its first item."""
+def _dealt(items: DataFrame, groups: int, most_copies: int, work: Workspace) -> DataFrame:
+    """Give each item a ``group`` by its ``lot``, or by its number if so many copies share the lot."""
+    crowded = work.keep(items.groupBy("lot").count().where(F.col("count") > most_copies))
+    drawn = F.when(F.isnull("count"), F.col("lot")).otherwise(F.xxhash64("item"))
+    return lookup(items, {"lot": crowded}).select(*items.columns, F.pmod(drawn, F.lit(groups)).alias("group"))
+
+
+def _pack_groups(items: DataFrame, level: int, capacity: int, nearly_full: float, most_reopened: int) -> DataFrame:
+    """One round. A bin is numbered by its level, its group and the place of its first item there."""
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("item", "ascending")])
+        group = group.sort_by([("length", "descending"), ("lot", "ascending"), ("item", "ascending")])
         lengths = group["length"].to_numpy()
         firsts, offsets = np.array(list(best_fit(lengths.tolist(), capacity))).T
         fills = np.bincount(firsts, lengths, len(lengths)).astype(np.int64)
         underfull = np.flatnonzero((fills > 0) & (fills < nearly_full * capacity))
         done = np.ones(len(lengths), bool)
         done[underfull[np.argsort(fills[underfull], kind="stable")[:most_reopened]]] = False
-        places = {"item": group["item"], "bin": group["item"].take(firsts), "offset": offsets}
-        return pa.table({**places, "group": group["group"], "reopened": pa.array(fills, mask=done)})
+        bins = level << 58 | group["group"].to_numpy() << 28 | firsts
+        places = {"item": group["item"], "bin": bins, "offset": offsets, "group": group["group"]}
+        return pa.table({**places, "reopened": pa.array(fills, mask=done)})
 
     return items.groupBy("group").applyInArrow(pack, PLACES)
 
