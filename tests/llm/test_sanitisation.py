@@ -79,6 +79,12 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, max_disclosu
     assert sanitised_texts(spark, texts, Policy(max_disclosure))[0] == f"[email] {left} note0"
 
 
+def test_a_revealing_word_can_be_hidden_even_where_its_entity_is_not_named(spark):
+    texts = [*background(4, f"Skerry {EMAIL}"), "the keeper of Skerry", None, "", *background(60)]
+    hidden = [*background(4, "[name] [email]"), "the keeper of [name]"]
+    assert sanitised_texts(spark, texts, Policy(everywhere=True)) == [*hidden, *texts[5:]]
+
+
 def test_copies_and_distant_words_are_no_evidence(spark):
     texts = [*[f"copied {EMAIL}"] * 30, *background(3, "near 10.0.0.1 the the the distant near"), *background(60)]
     found = sanitised_texts(spark, texts, Policy(context_words=2))

@@ -1,5 +1,5 @@
 """Preparing a text corpus for training a language model: selection, deduplication, scrubbing and packing.
 
 Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Other columns may have any name.
-A text is always processed whole, so a task's memory is a small multiple of its longest text plus a fixed amount.
+A text is always processed whole. A Python worker needs about 200 MB, plus up to 70 times the size of its longest text.
 """

@@ -38,7 +38,8 @@ class Policy:
     an entity if it stands within ``context_words`` of a mention. It reveals the entity if it discloses at least the
     share ``max_disclosure`` of its information, on the evidence of at least ``min_texts`` different texts.
     ``broader`` maps words to more general ones, as in ``{"insulin": "medicine"}``; a general word counts as present
-    wherever a word under it is.
+    wherever a word under it is. A revealing word is hidden in the documents where it co-occurs with its entity or,
+    with ``everywhere``, in all that hold it. That is safer, but also changes texts that only share the word.
     """
 
     max_disclosure: float = 0.8
@@ -46,6 +47,7 @@ class Policy:
     context_words: int = 25
     protected_words: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
+    everywhere: bool = False
 
     def __post_init__(self) -> None:
         word_hashes(self.protected_words)
@@ -96,11 +98,11 @@ def find_personal_data(docs: DataFrame, policy: Policy | None = None) -> DataFra
     """For every row, its ``doc_id``, the ``spans`` (kind, start, end) to hide and the ``sanitised`` text.
 
     Spans count code points and come by kind, then by start. Mentions of the kinds ``email``, ``ip``, ``card``,
-    ``phone`` and ``protected`` become their kind in brackets. A word that reveals one of the document's own entities
-    is hidden wherever it stands in that document. It is ``generalised`` to a safe broader word, or else to
-    ``[number]`` or ``[name]`` if it looks like one; any other is ``removed``. Overlapping spans are replaced once.
+    ``phone`` and ``protected`` become their kind in brackets. A revealing word is hidden wherever it stands in the
+    document. It is ``generalised`` to a safe broader word, or else to ``[number]`` or ``[name]`` if it looks like one;
+    any other is ``removed``. Overlapping spans are replaced once.
 
-    A document without a mention is left alone, and a null text stays null. Every row counts towards the
+    By default a document without a mention is left alone, and a null text stays null. Every row counts towards the
     probabilities, but copies of one text are one piece of evidence. Ids may be null or repeated.
     """
     return _sanitised(docs, policy or Policy()).select("row.doc_id", "spans", "sanitised")
@@ -113,28 +115,36 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
 
 
 def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Only the documents with a mention are stored and shuffled. The others are read again and passed through."""
+    """Only the documents that may change are shuffled. The others are read again and passed through."""
     spark, rows = docs.sparkSession, keyed(docs)
     has_mention = text_function(spark, lambda texts: [bool(policy.mentions(text)) for text in texts], "boolean")
-    result_type = pa.struct(arrow_schema(RESULT))
-
-    def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        results = (_rewritten(text.as_py(), own.as_py() or [], policy) for text, own in zip(texts, terms))
-        return pa.array(results, result_type, size=len(texts))
+    exposed = cut_lineage(rows.where(has_mention("text")).select("key", "row"))
+    exposed = exposed.withColumn("text", F.col("row.text").cast("string"))
 
     with Workspace(spark) as work:
-        exposed = cut_lineage(rows.where(has_mention("text")).select("key", "row"))
-        texts = exposed.select("key", F.col("row.text").cast("string").alias("text"))
         columns = f"key {KEY_TYPE}, entity binary, terms array<bigint>"
-        contexts = work.keep(map_slices(texts, lambda part: _contexts(part, policy), columns))
+        contexts = work.keep(map_slices(exposed.drop("row"), lambda part: _contexts(part, policy), columns))
         nearby = contexts.selectExpr("key", "entity", "explode(terms) AS term")
         revealing = work.keep(_revealing_pairs(docs, contexts, nearby, policy, work))
-        hidden = lookup(nearby.selectExpr("key", "struct(entity, term) AS pair"), {"pair": revealing}, "semi")
-        terms = cut_lineage(hidden.groupBy("key").agg(F.collect_set("pair.term").alias("terms")))
+        if policy.everywhere:
+            held = map_slices(rows.drop("row"), lambda part: _terms_held(part, policy), f"key {KEY_TYPE}, term bigint")
+            return _with_hidden(rows, lookup(held, {"term": revealing.select("pair.term").distinct()}, "semi"), policy)
+        hidden = lookup(nearby.withColumn("pair", F.struct("entity", "term")), {"pair": revealing}, "semi")
+        untouched = rows.where(~has_mention("text")).select("row", F.array().cast(SPANS), "text")
+        return _with_hidden(exposed, hidden, policy).union(untouched)
+
+
+def _with_hidden(rows: DataFrame, hidden: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``row`` with its spans and its sanitised text, given every ``term`` to hide under its ``key``."""
+    result_type = pa.struct(arrow_schema(RESULT))
+
+    def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        results = (_rewritten(text.as_py(), own.as_py() or [], policy) for text, own in zip(texts, terms))
+        return pa.array(results, result_type, size=len(texts))
 
-    result = F.arrow_udf(rewrite, RESULT)(F.col("row.text").cast("string"), "terms")
-    changed = lookup(exposed, {"key": terms}).select("row", result.alias("result")).select("row", "result.*")
-    return changed.union(rows.where(~has_mention("text")).select("row", F.array().cast(SPANS), "text"))
+    terms = cut_lineage(hidden.groupBy("key").agg(F.collect_set("term").alias("terms")))
+    result = F.arrow_udf(rewrite, RESULT)("text", "terms")
+    return lookup(rows, {"key": terms}).select("row", result.alias("result")).select("row", "result.*")
 
 
 def _revealing_pairs(
@@ -156,13 +166,23 @@ def _revealing_pairs(
     return pairs.where(too_much).selectExpr("struct(entity, term) AS pair")
 
 
-def _term_counts(rows: pa.RecordBatch, policy: Policy) -> dict:
-    """In how many of these texts each term occurs."""
+def _terms_by_text(rows: pa.RecordBatch, policy: Policy) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different terms of some texts, and the numbers of term and text for each term that a text holds."""
     words = split_words(rows["text"].to_pylist())
     terms, sources = policy.with_broader(words.hashes)
     encoded = pa.array(terms.view(np.int64)).dictionary_encode()
     pairs = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(rows) + words.text[sources])
-    return {"term": encoded.dictionary, "n": np.bincount(pairs[run_heads(pairs)] // len(rows))}
+    return encoded.dictionary, *np.divmod(pairs[run_heads(pairs)], len(rows))
+
+
+def _term_counts(rows: pa.RecordBatch, policy: Policy) -> dict:
+    terms, numbers, _ = _terms_by_text(rows, policy)
+    return {"term": terms, "n": np.bincount(numbers)}
+
+
+def _terms_held(rows: pa.RecordBatch, policy: Policy) -> dict:
+    terms, numbers, texts = _terms_by_text(rows, policy)
+    return {"key": rows["key"].take(texts), "term": terms.take(numbers)}
 
 
 def _contexts(rows: pa.RecordBatch, policy: Policy) -> dict:
@@ -191,7 +211,7 @@ def _words_outside(text: str, mentions: list[Mention]) -> Words:
     return Words(*(column[outside] for column in words))
 
 
-def _rewritten(text: str, terms: list[int], policy: Policy) -> dict:
+def _rewritten(text: str | None, terms: list[int], policy: Policy) -> dict:
     mentions = policy.mentions(text)
     changes = [mention._replace(value=f"[{mention.kind}]") for mention in mentions]
     if terms:
@@ -201,7 +221,7 @@ def _rewritten(text: str, terms: list[int], policy: Policy) -> dict:
         if change.start >= done:
             pieces += [text[done : change.start], change.value]
         done = max(done, change.end)
-    return {"spans": [change[:3] for change in changes], "sanitised": "".join(pieces) + text[done:]}
+    return {"spans": [change[:3] for change in changes], "sanitised": text and "".join(pieces) + text[done:]}
 
 
 def _hidden_words(words: Words, terms: np.ndarray, policy: Policy) -> Iterator[Mention]:
