@@ -6,7 +6,7 @@ A *window* is a string of the minimum length, and its *anchor* is the smallest h
 that length. Equal windows have equal anchors, so the corpus's suffix array falls into independent parts by anchor.
 Neighbouring windows mostly share their anchor, and travel together as one *segment*. The steps are:
 
-1. Documents are dealt into blocks of a fixed size, and each block counts the documents that hold each anchor.
+1. Documents are dealt into blocks of a bounded size, and each block counts the documents that hold each anchor.
 2. The counts are added up. An anchor that only one document holds cannot be part of a repeat.
 3. Blocks send their other segments to the part of their anchor.
 4. Each part sorts its suffixes by bucket-pointer refinement, which brings equal windows together.
@@ -47,6 +47,7 @@ from tillhouse.session import shuffle_partitions
 
 ALONE, SHARED, CROWDED = range(3)
 LAST_ID = np.iinfo(np.int64).max
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 # How many bytes are hashed or copied at a time, and how many go into one suffix array.
 STEP_BYTES, SORT_BYTES = 1 << 14, 1 << 17
 
@@ -59,13 +60,16 @@ REPEATS = "block int, starts array<int>, lengths array<int>"
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which a document with a smaller id also holds.
 
     Every row gives ``doc_id``, ``n_bytes``, the maximal ``removed`` ranges of its UTF-8 bytes and the ``kept``
     bytes. A cut may fall inside a character. Matches never cross documents and are judged on the input, not on what
     is left. Repeats within one document, or among rows with the same id, stay. A null text is empty, and a null id
-    comes after all others. ``block_bytes`` sets the memory of a task and has no effect on the result.
+    comes after all others.
+
+    ``block_bytes`` has no effect on the result. A task needs some 30 times as much memory, but larger blocks have
+    more for each part, which packs better. By default blocks grow with the root of the corpus, from 4 to 64 MB.
 
     Nothing common fills one task. A block sends only the earliest copy of a segment, and the windows of an anchor
     that very many documents hold are dealt out one by one, by a hash of all their bytes.
@@ -75,6 +79,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     prepare_workers(docs.sparkSession)
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = block_bytes or min(max(32 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
     count = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
     steps = _Steps(min_bytes, parts=count, crowd=max(total // count // (5 * min_bytes), 2))
 
