@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -50,3 +51,10 @@ def test_stages_keep_all_columns_whatever_the_rows(spark, data_dir, rows, stayin
         assert docs.dtypes == given.dtypes
     assert bag(docs.where("n_chars = length(text) AND score = 'score'"), "doc_id") == Counter(zip(staying))
     assert bag(packing(spark, docs, data_dir).where("piece = 0"), "doc_id") == Counter(zip(staying))
+
+
+def test_bytes_that_are_not_text_stop_no_stage(spark, data_dir):
+    # The corrupted text and the address in it are made up for the test.
+    broken = F.concat(F.lit(b"\xff\xc3 ").cast("string"), "text")
+    docs = corpus(spark, [(1, "ask ada@example.org"), (2, "plain")]).withColumn("text", broken)
+    assert [stage(spark, docs, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [2] * 5

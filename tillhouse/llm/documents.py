@@ -7,8 +7,8 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def text_of(docs: DataFrame) -> Column:
-    """The text as a string, also from a column that holds only untyped nulls."""
-    return docs["text"].cast("string").alias("text")
+    """The text as a string, also from bytes or untyped nulls. Whatever is not valid UTF-8 is read as U+FFFD."""
+    return F.make_valid_utf8(docs["text"].cast("string")).alias("text")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

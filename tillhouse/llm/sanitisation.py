@@ -118,8 +118,7 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     """Only the documents that may change are shuffled. The others are read again and passed through."""
     spark, rows = docs.sparkSession, keyed(docs)
     has_mention = text_function(spark, lambda texts: [bool(policy.mentions(text)) for text in texts], "boolean")
-    exposed = cut_lineage(rows.where(has_mention("text")).select("key", "row"))
-    exposed = exposed.withColumn("text", F.col("row.text").cast("string"))
+    exposed = keyed(cut_lineage(rows.where(has_mention("text")).select("row.*")))
 
     with Workspace(spark) as work:
         columns = f"key {KEY_TYPE}, entity binary, terms array<bigint>"
