@@ -51,6 +51,9 @@ SHOP_SALES = {
 BY_HAND = {
     "Revenue from January to March 2024": [(4 + 8 + 16,)],
     "Revenue from 2023 to 2025": [(255,)],
+    "Revenue 2023-2025": [(255,)],
+    "Revenue in January–March 2024": [(4 + 8 + 16,)],
+    "The city with the most orders": [("Velmapur", 8)],
     "Revenue between November 2023 and Q1 2024": [(2 + 4 + 8 + 16,)],
     "Revenue in Q4 2023 and Q1 2024": [(2 + 4 + 8 + 16,)],
     "Revenue in February and March 2024": [(8 + 16,)],
@@ -124,6 +127,14 @@ def test_a_question_gets_the_answer_worked_out_by_hand(shop, question):
         ("Revenue from November to February 2024", "both years"),
         ("Revenue from 2023 to March", "both years"),
         ("Revenue in Q4 2023 and 2024", "its own year"),
+        ("Revenue in 2023 Q4 and 2024 Q1", "its own year"),
+        ("Revenue > 2000", ">"),
+        ("Stores with sales of 2000", "with"),
+        ("Revenue of Snacks or Orrin", "one kind together"),
+        ("Revenue of Snacks in Orrin and Beverages in Velmapur", "one kind together"),
+        ("Revenue of Snacks in 2023 and Beverages in 2024", "one kind together"),
+        ("Snacks share of revenue in Orrin", "one whole"),
+        ("Revenue on 2024-03-11 and in May 2025", "either days"),
         ("Revenue for each", "each"),
         ("Revenue per order", "per"),
         ("How many revenue", "many"),

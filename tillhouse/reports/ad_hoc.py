@@ -57,7 +57,7 @@ SYNONYMS = {
     "(acquired|smaller) company": ACQUIRED.name,
     "acquirer|larger company": ACQUIRER.name,
     "(customers( do we have)?) (per|by) city": r"\1 per home city",
-    r"(top \d+|which) (customers|buyers)": r"\1 customer",
+    r"(top \d+|which|revenue by|sales by) (customers|buyers)": r"\1 customer",
     "(month|quarter|year)ly": r"per \1",
     "daily": "per day",
     "how many sales": "orders",
@@ -65,11 +65,11 @@ SYNONYMS = {
 }
 FILLER_WORDS = frozenset(
     "a and are at by come comes did do for had has have how in is loyalty me much of on or our show the total trend "
-    "was we were what which with".split()
+    "was we were what which".split()
 )
 
-# Stands where a value was named, so that the words next to it can be told from those that ask for a breakdown.
-_VALUE = "_"
+# Stands where a value was named, with the number of its column, so that the words next to it can be understood.
+_VALUE = r"_\d+"
 _VALUES = f"(?:(?:{_VALUE}|and|or|loyalty) )*"
 # A value made of these alone, such as a product called "Total", cannot be named: the words keep their usual meaning.
 _TERMS = [*MEASURE_PHRASES.values(), *GROUP_PHRASES.values(), *FILLER_WORDS, PERIOD, r"\d+|top|per|each|from|to"]
@@ -81,7 +81,8 @@ class _Phrases:
     """The words of a question, from which recognised phrases are taken out one by one."""
 
     def __init__(self, question: str):
-        self.rest = " ".join(re.findall(r"[^\W_]+", question.lower()))
+        spelled_out = re.sub(rf"\b(?:from )?({PERIOD}) ?[-–—] ?({PERIOD})\b", r"from \1 to \2", question.lower())
+        self.rest = " ".join(re.findall(r"[^\W_]+|[<>=≤≥≠]", spelled_out))
 
     def take(self, phrase: str, leaving: str = "") -> list:
         pattern = re.compile(rf"\b(?:{phrase})\b")
@@ -90,7 +91,7 @@ class _Phrases:
         return found
 
     def unknown(self) -> list[str]:
-        return [word for word in self.rest.split() if word not in FILLER_WORDS and word != _VALUE]
+        return [word for word in self.rest.split() if word not in FILLER_WORDS and not re.match(_VALUE, word)]
 
 
 def answer_question(lake: Lakehouse, question: str) -> DataFrame:
@@ -105,7 +106,7 @@ def answer_question(lake: Lakehouse, question: str) -> DataFrame:
     text = _Phrases(question)
     values = _named_values(lake, text)
     side_by_side = text.take("compare|versus|vs", leaving="and")
-    top = text.take(r"top (\d+)", leaving="which") or ["1"] * len(text.take("highest|best|most"))
+    top = text.take(r"top (\d+)", leaving="which") or ["1"] * len(text.take("(?:with (?:the )?)?(?:highest|best|most)"))
     if side_by_side:
         text.take("between")
     calendar, spans = _named_periods(lake, text)
@@ -128,6 +129,10 @@ def answer_question(lake: Lakehouse, question: str) -> DataFrame:
         raise UnclearQuestionError('Rank one thing by one measure, as in "top 3 brands by revenue in each city".')
 
     groups = _columns(within + others)
+    if "pct_of_total" in measures and len({*values, *(names[-1] for names in within + others)}) > 1:
+        raise UnclearQuestionError("A share needs one whole. Ask for it by one thing, or for values of one kind.")
+    if "transaction_date" in values and spans:
+        raise UnclearQuestionError("Name either days or longer periods.")
     period = period_filter(spans) & _any_of(calendar)
     answer = _aggregate(lake, period, _any_of(values), groups, counted).select(*groups, *measures)
     highest_first = [F.desc_nulls_last(measures[0]), *groups]
@@ -168,7 +173,7 @@ def _named_groups(text: _Phrases) -> tuple[dict[str, Sequence[str]], list, list]
             within.append(columns)
         asked_for = text.take(f"(?:by|which) {_VALUES}{noun}")
         # In "small stores" and "the brand Acme", the noun only says what kind of thing the value is.
-        text.take(f"{_VALUE} {noun}|{noun} (?:of )?{_VALUE}", leaving=_VALUE)
+        text.take(f"({_VALUE}) {noun}|{noun} (?:of )?({_VALUE})", leaving=r"\1\2")
         if text.take(noun) or asked_for:
             others.append(columns)
     return counted, within, others
@@ -216,7 +221,8 @@ def _named_values(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
 
     def take_values(before: str = "", prefix: str = "") -> None:
         for hit in hits:
-            if hit.column_name.startswith(prefix) and text.take(before + re.escape(hit.phrase), leaving=_VALUE):
+            marker = f"_{NAME_COLUMNS.index(hit.column_name)}"
+            if hit.column_name.startswith(prefix) and text.take(before + re.escape(hit.phrase), leaving=marker):
                 meant.add(hit[:2])
 
     take_values("(?:living|who live) in ", prefix="customer_")
@@ -224,6 +230,8 @@ def _named_values(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
     for synonym, meaning in SYNONYMS.items():
         text.take(synonym, leaving=meaning)
     take_values()
+    lists = re.findall(f"{_VALUE}(?:(?: (?:and|or|versus|vs)(?: the)?)? {_VALUE})*", text.rest)
+    _require_one_list_per_column(lists)
     values = {}
     for hit in hits:
         if hit[:2] in meant:
@@ -231,6 +239,14 @@ def _named_values(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
     return values
 
 
+def _require_one_list_per_column(lists: Sequence[str]) -> None:
+    """Filters can say "any of these" for each column, but neither "Snacks or Orrin" nor "Tea here and Milk there"."""
+    columns = [marker for each in lists for marker in set(re.findall(_VALUE, each))]
+    joined = (pair for each in lists for pair in re.findall(f"({_VALUE}) [a-z ]+(?=({_VALUE}))", each))
+    if len(set(columns)) < len(columns) or any(first != second for first, second in joined):
+        raise UnclearQuestionError("List the values of one kind together, and ask about other pairings separately.")
+
+
 def _any_of(values: dict[str, list]) -> Column:
     return reduce(operator.and_, (F.col(name).isin(some) for name, some in values.items()), F.lit(True))
 

@@ -54,14 +54,15 @@ def period_filter(spans: list[Span]) -> Column:
     """The sales that some spans cover, given in the order in which they were named.
 
     "Q4 2023 and Q1 2024" are two quarters, "May and June 2024" two months, and "Q4 in 2023 and 2024" two quarters.
-    "Q4 2023 and 2024" could mean two quarters or five, and is refused.
+    "Q4 2023 and 2024" could mean two quarters or five, and is refused, as are several years beside several quarters.
     """
     years = [span for span in spans if span.grain == "year"]
     parts, year = [], None
     for span in reversed([span for span in spans if span.grain != "year"]):
         parts.append(span if span.last_year else span._replace(first_year=year, last_year=year))
         year = parts[-1].first_year
-    if year and (years or not parts[0].last_year):
+    partly_dated = year and (years or not parts[0].last_year)
+    if partly_dated or min(len(years), len(parts)) > 1:
         raise UnclearQuestionError("Name each quarter or month with its own year.")
     any_of = (reduce(operator.or_, map(Span.condition, some)) for some in (years, parts) if some)
     return reduce(operator.and_, any_of, F.lit(True))
