@@ -43,6 +43,12 @@ def test_the_radius_grows_only_as_far_as_the_answer_needs(monkeypatch):
     assert index.nearest(np.zeros(4, np.uint16), k=9)[1].tolist() == [1, 5, 64]
 
 
+def test_a_query_far_from_all_items_searches_on_after_the_others_are_complete(spark):
+    items = [(-1, b"\xff" * 8), (-2, b"\xff" * 8), *((item, Random(item).randbytes(2)) for item in range(400))]
+    found = nearest_codes(frame(spark, CODES, *items[:4]), frame(spark, CODES, *items))
+    assert bag(found) == Counter(by_brute_force(items[:4], items, 10))
+
+
 def test_signs_become_bits(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), float("inf"), 1e-30, -0.0, 2.0], [], None]
     codes = frame(spark, "vector array<float>", *zip(vectors)).select(sign_code("vector")).collect()

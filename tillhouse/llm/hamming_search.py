@@ -5,7 +5,7 @@ See Norouzi et al., "Fast Exact Search in Hamming Space with Multi-Index Hashing
 
 import math
 from functools import cache
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tillhouse.llm.tasks import prepare_workers
 from tillhouse.scratch import Workspace, cut_lineage
 
 SEGMENT_BITS = 16
+FOUND = "query_id bigint, neighbour_id bigint, distance int"
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -46,24 +47,33 @@ def nearest_codes(
     Items are dealt into shards and queries into blocks, of at most about the given sizes. A task indexes one shard
     and searches it for one block, so nothing is broadcast. Among items with equal codes only the ``k + 1`` smallest
     ids can be an answer, and they stand for the rest.
+
+    One shard's k nearest are much farther away than those of all shards together. So shards first search only as far
+    as the answer is likely to lie. A query that has ``k`` neighbours by then is complete; the others search on.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     spark = items.sparkSession
     prepare_workers(spark)
+    side = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
     with Workspace(spark) as work:
         indexed = work.keep(_first(_coded(items), k + 1, "code", "id").drop("rank"))
+        size, bits = indexed.agg(F.count("*"), F.max(F.bit_length("code"))).first()
+        shards = max(math.ceil(size / shard_size), side)
+
+        def search(asked: DataFrame, reach: int | None) -> DataFrame:
+            blocks = max(math.ceil(asked.count() / block_size), side)
+            by_block = asked.withColumns({"shard": _every(shards), "block": _one_of(blocks)})
+            by_shard = indexed.withColumns({"shard": _one_of(shards), "block": _every(blocks)})
+            cells = by_block.groupBy("shard", "block").cogroup(by_shard.groupBy("shard", "block"))
+            found = cells.applyInArrow(lambda block, shard: _search_shard(block, shard, k, skip_own_id, reach), FOUND)
+            return _first(found, k, "query_id", "distance", "neighbour_id")
+
         asked = work.keep(_coded(queries))
-        side = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
-        shards = max(math.ceil(indexed.count() / shard_size), side)
-        blocks = max(math.ceil(asked.count() / block_size), side)
-        by_block = asked.withColumns({"shard": _every(shards), "block": _one_of(blocks)}).groupBy("shard", "block")
-        by_shard = indexed.withColumns({"shard": _one_of(shards), "block": _every(blocks)}).groupBy("shard", "block")
-        found = by_block.cogroup(by_shard).applyInArrow(
-            lambda block, shard: _search_shard(block, shard, k, skip_own_id),
-            "query_id bigint, neighbour_id bigint, distance int",
-        )
-        best = _first(found, k, "query_id", "distance", "neighbour_id")
+        near = work.keep(search(asked, _likely_reach(size, bits or 0, k)))
+        complete = near.where(F.col("rank") == k).select("query_id")
+        far = search(work.keep(asked.join(complete.toDF("id"), "id", "anti")), reach=None)
+        best = near.join(complete, "query_id", "semi").unionByName(far)
         return cut_lineage(best.select("query_id", "rank", "neighbour_id", "distance"))
 
 
@@ -76,8 +86,8 @@ class MultiIndex:
         self._buckets = [bounds_of(np.bincount(segment, minlength=1 << SEGMENT_BITS)) for segment in codes.T]
         self._seen = np.zeros(len(codes), bool)
 
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest rows and their distances, by distance and then by row.
+    def nearest(self, query: np.ndarray, k: int, reach: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest rows and their distances, by distance and then by row. None is beyond ``reach``.
 
         The radius grows by one in one segment at a time. A code that has not been met after n such steps differs
         by more than the radius in every segment, which makes n bits in all. So the search is complete once ``k``
@@ -92,7 +102,7 @@ class MultiIndex:
             self._seen[rows] = True
             distances.append(np.bitwise_count(self._codes[met[-1]] ^ query).sum(axis=1, dtype=np.int32))
             at_distance += np.bincount(distances[-1], minlength=len(at_distance))
-            if at_distance[: covered + 1].sum() >= min(k, len(self._codes)):
+            if covered == reach or at_distance[: covered + 1].sum() >= min(k, len(self._codes)):
                 break
         met, distances = np.concatenate(met), np.concatenate(distances)
         self._seen[met] = False
@@ -101,13 +111,19 @@ class MultiIndex:
         return met[best], distances[best]
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
+def _likely_reach(size: int, bits: int, k: int) -> int:
+    """The distance within which ``size`` random codes would put twice as many neighbours as are wanted."""
+    within = accumulate(math.comb(bits, distance) for distance in range(bits + 1))
+    return sum(size * codes < 2 * (k + 1) * 2**bits for codes in within)
+
+
+def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, reach: int | None) -> pa.Table:
     shard = shard.sort_by("id")
     longest = max(pc.max(pc.binary_length(side["code"])).as_py() or 0 for side in (block, shard))
     index, ids = MultiIndex(_segments(shard, longest)), shard["id"].to_numpy()
     found = [(ids[:0], ids[:0], np.zeros(0, np.int32))]
     for query_id, query in zip(block["id"].to_numpy(), _segments(block, longest)):
-        rows, distances = index.nearest(query, k + skip_own_id)
+        rows, distances = index.nearest(query, k + skip_own_id, reach)
         if skip_own_id:
             rows, distances = rows[ids[rows] != query_id], distances[ids[rows] != query_id]
         found.append((np.full(len(rows[:k]), query_id), ids[rows[:k]], distances[:k]))
