@@ -21,7 +21,7 @@ def test_a_day_in_the_life_of_a_lakehouse(run, lake, tmp_path, capsys):
     history = [sale("T1", "2027-05-01", "2027-05-01", "12.34"), sale("T2", None, None, customer_id="C2")]
     landing = write_csv_exports(tmp_path, with_usual_records(big_sales_historical=history))
     assert run("refresh", landing, "--min-rows", 1, "--last-day", "2027-12-31") == 0
-    assert run("dashboard") == 0
+    assert [run("dashboard"), run("index")] == [0, 0]
     assert lake.read(SCORECARD.table).first().total_orders == 1
 
     for command in (["ask", "Revenue in 2027"], ["sql", f"SELECT total_revenue FROM {lake.prefix}gold.v_kpi_summary"]):
@@ -34,6 +34,10 @@ def test_a_day_in_the_life_of_a_lakehouse(run, lake, tmp_path, capsys):
     assert [run("stream", "customers", inbox), run("stream", "fact", inbox), run("release")] == [0, 0, 0]
     assert bag(lake.read(FACT_SALES), "transaction_id") == {("T1",): 1, ("T2",): 1, ("T3",): 1}
 
+    write_csv(inbox / "small" / "till.csv", as_export("small_sales_historical", [sale("T4", None, "2027-06-01")]))
+    assert run("deliveries", inbox) == 0
+    assert "inserted" in capsys.readouterr().out
+
 
 def test_a_query_takes_parameters_and_writes_its_result(spark, odd_lake, tmp_path):
     output = str(tmp_path / "result")

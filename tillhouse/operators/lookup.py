@@ -38,6 +38,8 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left")
 def _hash_of(key: str, rows: DataFrame, table: DataFrame) -> str:
     """SQL for a hash of the key, in the wider of its two types, so that equal values hash alike on both sides."""
     column = identifier(key)
+    if rows.schema[key].dataType.simpleString() == table.schema[key].dataType.simpleString():
+        return f"xxhash64({column})"
     common = rows.selectExpr(column).union(table.selectExpr(column)).schema[0].dataType
     return f"xxhash64(CAST({column} AS {common.simpleString()}))"
 

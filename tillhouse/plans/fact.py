@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.marks import is_past_mark
 from tillhouse.operators.quality import DataQualityError, enforce
 from tillhouse.plans.dimensions import Dimensions
-from tillhouse.plans.fact_merge import MergeReport, merge_sales
+from tillhouse.plans.fact_merge import MergeReport, changes_of, merge_sales
 from tillhouse.plans.quarantine import add_to_quarantine
 from tillhouse.plans.sales import (
     HISTORICAL,
@@ -100,6 +100,7 @@ def load_increment(
     Loading the same rows again changes nothing. The other options and failures are as for ``backfill_fact``.
     """
     lake.create_if_missing(FACT_SALES)
+    lake.recover(changes_of(FACT_SALES))
     marks = Marks.of(lake.summary(FACT_SALES), mark)
     marked, invalid_by_company = marks.attach(sales), {}
 
