@@ -49,7 +49,7 @@ def test_copies_and_consistent_variants_are_caught_and_lookalikes_are_not(spark,
     ]
     docs = frame(spark, "doc_id bigint, text string", *enumerate([*caught, *clean])).coalesce(1)
     found = bag(find_contamination(docs, benchmark), "doc_id", "item_id", "reparameterised")
-    assert found == Counter((doc_id, *verdict) for doc_id, verdict in enumerate(caught.values()))
+    assert found == Counter((doc_id, *finding) for doc_id, finding in enumerate(caught.values()))
     assert bag(drop_contaminated(docs, benchmark), "text") == Counter(zip(clean))
 
 

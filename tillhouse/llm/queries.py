@@ -34,9 +34,9 @@ def quality_sample(spark: SparkSession, data_dir: str, max_target_documents: int
     be broadcast and no text is shuffled. The raw model covers all documents. Without labels, all are selected.
     """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    judged, is_good = labels.where("quality IS NOT NULL"), F.expr("quality = 1 AND toxic IS DISTINCT FROM 1")
-    share = judged.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
-    good = judged.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_target_documents)
+    rated, is_good = labels.where("quality IS NOT NULL"), F.expr("quality = 1 AND toxic IS DISTINCT FROM 1")
+    share = rated.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    good = rated.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_target_documents)
     model = fit_importance_model(docs, docs.join(F.broadcast(good), "doc_id", "semi"))
     return resample(docs, model, round(share * docs.count()))
 

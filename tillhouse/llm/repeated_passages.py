@@ -52,7 +52,7 @@ MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
 STEP_BYTES, SORT_BYTES = 1 << 14, 1 << 17
 
 COUNTS = "block int, part int, anchors array<int>, documents array<int>"
-VERDICTS = "block int, part int, verdicts array<tinyint>"
+STATUSES = "block int, part int, statuses array<tinyint>"
 SEGMENTS = (
     "block int, part int, starts array<int>, lengths array<int>, ids array<bigint>, shelves array<tinyint>, data binary"
 )
@@ -86,8 +86,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
     counts = blocks.applyInArrow(_one_table(steps.count_anchors, COUNTS), COUNTS)
-    verdicts = counts.groupBy("part").applyInArrow(_one_table(steps.judge_anchors, VERDICTS), VERDICTS)
-    segments = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(_two_tables(steps.send, SEGMENTS), SEGMENTS)
+    statuses = counts.groupBy("part").applyInArrow(_one_table(steps.grade_anchors, STATUSES), STATUSES)
+    segments = blocks.cogroup(statuses.groupBy("block")).applyInArrow(_two_tables(steps.send, SEGMENTS), SEGMENTS)
     repeats = segments.groupBy("part").applyInArrow(_one_table(steps.find_repeats, REPEATS), REPEATS)
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(_two_tables(_cut_out, RESULT), RESULT)
 
@@ -133,22 +133,22 @@ class _Steps:
         counts = _rows_by("part", distinct >> 32, anchors=distinct.astype(np.int32), documents=documents)
         return {"block": pa.repeat(rows["block"][0], len(counts["part"])), **counts}
 
-    def judge_anchors(self, counts: pa.Table) -> dict:
+    def grade_anchors(self, counts: pa.Table) -> dict:
         _, numbers = np.unique(_flat(counts["anchors"]), return_inverse=True)
         documents = np.bincount(numbers, _flat(counts["documents"]))
-        verdicts = np.select([documents > self.crowd, documents > 1], [CROWDED, SHARED], ALONE).astype(np.int8)
+        statuses = np.select([documents > self.crowd, documents > 1], [CROWDED, SHARED], ALONE).astype(np.int8)
         bounds = bounds_of(pc.list_value_length(counts["anchors"]).to_numpy())
-        return {"block": counts["block"], "part": counts["part"], "verdicts": list_array(bounds, verdicts[numbers])}
+        return {"block": counts["block"], "part": counts["part"], "statuses": list_array(bounds, statuses[numbers])}
 
     def send(self, rows: pa.Table, answers: pa.Table) -> dict:
         """A row of segments for each part, and a row without data for those that the block itself holds earlier."""
         block = _Block.of(rows)
         starts, lengths, anchors = self._segments(block)
-        verdicts = _flat(answers.sort_by("part")["verdicts"])[np.unique(anchors, return_inverse=True)[1]]
-        starts, lengths, anchors, verdicts = (each[verdicts != ALONE] for each in (starts, lengths, anchors, verdicts))
+        statuses = _flat(answers.sort_by("part")["statuses"])[np.unique(anchors, return_inverse=True)[1]]
+        starts, lengths, anchors, statuses = (each[statuses != ALONE] for each in (starts, lengths, anchors, statuses))
         later = _later_copies(block.strings(starts, lengths), block.ids_at(starts))
 
-        crowded = ~later & (verdicts == CROWDED)
+        crowded = ~later & (statuses == CROWDED)
         singles = ranges(starts[crowded], lengths[crowded] - self.width + 1)
         widths = np.full(len(singles), self.width)
         windows = block.strings(singles, widths)
