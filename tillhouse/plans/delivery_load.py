@@ -63,21 +63,21 @@ def load_deliveries(
         _, lines = run_together(
             lake.spark, [partial(_land_lines, lake, deliveries), partial(work.keep, _as_sales(deliveries, companies))]
         )
-        verdict = (
+        left_out = (
             F.when(F.col("problem") == "bad_header", "refused")
             .when(F.isnotnull("problem"), "malformed")
             .when(~is_past_mark(VERSION), "behind_mark")
             .when(F.isnotnull("reason"), "invalid")
         )
-        judged = work.keep(marks.attach(with_reason(lines, dimensions)).withColumn("verdict", verdict))
-        faulty = judged.where("verdict <> 'behind_mark'").withColumn("reason", F.coalesce("problem", "reason"))
+        checked = work.keep(marks.attach(with_reason(lines, dimensions)).withColumn("left_out", left_out))
+        faulty = checked.where("left_out <> 'behind_mark'").withColumn("reason", F.coalesce("problem", "reason"))
         add_to_quarantine(lake, LINE_QUARANTINE, faulty)
 
-        selected = judged.where("verdict IS NULL OR verdict = 'invalid'").select(*FACT_SALES.columns, "export_date")
+        selected = checked.where("left_out IS NULL OR left_out = 'invalid'").select(*FACT_SALES.columns, "export_date")
         merge = load_increment(lake, selected, dimensions, mark=Mark.NONE).merge
-        stored = _stored_lines(lake, judged.where("verdict IS NULL"), merge.touched_dates)
-        accounts = judged.select(*_LINE, "line", "verdict").join(stored, _LINE, "left")
-        outcome = "coalesce(verdict, merge_action, 'superseded') AS outcome"
+        stored = _stored_lines(lake, checked.where("left_out IS NULL"), merge.touched_dates)
+        accounts = checked.select(*_LINE, "line", "left_out").join(stored, _LINE, "left")
+        outcome = "coalesce(left_out, merge_action, 'superseded') AS outcome"
         return cut_lineage(
             accounts.selectExpr("file_name", "line_number", "line AS line_text", outcome, SALE_ID, "total_amount")
         )

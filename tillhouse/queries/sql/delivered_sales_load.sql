@@ -34,7 +34,7 @@ WITH split AS (
            CASE WHEN strftime(TRY_CAST(texts[10] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = texts[10]
                 AND texts[10] >= '0001' THEN TRY_CAST(texts[10] AS TIMESTAMP) END AS updated
     FROM picked
-), judged AS (
+), checked AS (
     SELECT *,
            CASE
                WHEN refused THEN 'refused'
@@ -45,22 +45,22 @@ WITH split AS (
                WHEN (id IS NOT NULL AND texts[2] IN (SELECT customer_id FROM dim_customer)
                      AND texts[3] IN (SELECT product_id FROM dim_product)
                      AND texts[4] IN (SELECT store_id FROM dim_store)) IS NOT TRUE THEN 'invalid'
-           END AS verdict
+           END AS left_out
     FROM typed, (SELECT max(last_updated_ts) AS mark FROM fact_incremental)
 ), ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY verdict, id
+        PARTITION BY left_out, id
         ORDER BY updated DESC NULLS LAST, source_system, texts[2], texts[3], texts[4], units, price, amount, sold,
                  texts[9], file_name, line_number
     ) = 1 AS is_best
-    FROM judged
+    FROM checked
 )
 SELECT file_name, line_number, line_text, outcome, if(outcome IN ('inserted', 'updated'), id, NULL) AS transaction_id,
        if(outcome IN ('inserted', 'updated'), amount, NULL) AS total_amount
 FROM (
     SELECT ranked.*,
            CASE
-               WHEN verdict IS NOT NULL THEN verdict
+               WHEN left_out IS NOT NULL THEN left_out
                WHEN is_best AND stored.transaction_id IS NULL THEN 'inserted'
                WHEN is_best AND updated > stored.last_updated_ts THEN 'updated'
                ELSE 'superseded'
