@@ -105,6 +105,7 @@ def test_odd_rows(spark):
     rows = {
         (None, "+1 555 010 0199@example.org"): "[phone]",
         (907, "4111-1111-1111-1111."): "[card].",
+        (2, "10.0.0.1 4111111111111111"): "[ip] [uncovered]",
         (1, directory): " ".join(["[email]"] * 5000),
     }
     docs = with_clashing_columns(documents(spark, *odd_rows(), *rows, *rows), "spans", "sanitised")

@@ -1,6 +1,7 @@
 """Recognising e-mail addresses, IP addresses, card numbers and telephone numbers in text."""
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # The tails of the first two patterns are optional only so that a failed attempt uses up its run of characters,
@@ -37,6 +38,19 @@ def find_identifiers(text: str) -> list[Mention]:
     return found
 
 
+def uncovered_by(hidden: Sequence[Mention], text: str) -> list[Mention]:
+    """The identifiers that appear once others are hidden, such as a card number that ran on from an IP address."""
+    uncovered = []
+    while hidden:
+        characters = list(text)
+        for mention in hidden:
+            characters[mention.start : mention.end] = "#" * (mention.end - mention.start)
+        text = "".join(characters)
+        hidden = find_identifiers(text)
+        uncovered += [mention._replace(kind="uncovered") for mention in hidden]
+    return sorted(uncovered)
+
+
 def _digits(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_heads
 from tillhouse.llm.documents import KEY_TYPE, keyed, text_of
-from tillhouse.llm.identifiers import Mention, find_identifiers
+from tillhouse.llm.identifiers import Mention, find_identifiers, uncovered_by
 from tillhouse.llm.tasks import arrow_schema, map_slices, text_function
 from tillhouse.llm.words import Words, split_words, word_hashes
 from tillhouse.operators.lookup import lookup
@@ -56,6 +56,7 @@ class Policy:
     def mentions(self, text: str | None) -> list[Mention]:
         """The protected entities in a text."""
         found = find_identifiers(text or "")
+        found += uncovered_by(found, text)
         if self.protected_words:
             words = split_words([text])
             listed = np.isin(words.hashes, self._protected)
@@ -98,9 +99,9 @@ def find_personal_data(docs: DataFrame, policy: Policy | None = None) -> DataFra
     """For every row, its ``doc_id``, the ``spans`` (kind, start, end) to hide and the ``sanitised`` text.
 
     Spans count code points and come by kind, then by start. Mentions of the kinds ``email``, ``ip``, ``card``,
-    ``phone`` and ``protected`` become their kind in brackets. A revealing word is hidden wherever it stands in the
-    document. It is ``generalised`` to a safe broader word, or else to ``[number]`` or ``[name]`` if it looks like one;
-    any other is ``removed``. Overlapping spans are replaced once.
+    ``phone``, ``uncovered`` and ``protected`` become their kind in brackets. A revealing word is hidden wherever it
+    stands in the document. It is ``generalised`` to a safe broader word, or else to ``[number]`` or ``[name]`` if it
+    looks like one; any other is ``removed``. Overlapping spans are replaced once.
 
     By default a document without a mention is left alone, and a null text stays null. Every row counts towards the
     probabilities, but copies of one text are one piece of evidence. Ids may be null or repeated.
