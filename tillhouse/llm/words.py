@@ -10,12 +10,16 @@ import numpy as np
 
 from tillhouse.llm.arrays import bounds_of, range_hashes, run_bounds, run_heads
 
-SPACE, SYMBOL, DIGIT, MARK, LETTER, CAPITAL = range(6)
+SPACE, SYMBOL, DIGIT, MARK, LETTER, CAPITAL, IDEOGRAPH = CLASSES = range(7)
+# The Unicode blocks of Han ideographs, which are written without spaces between words.
+IDEOGRAPH_BLOCKS = (slice(0x3400, 0x4DC0), slice(0x4E00, 0xA000), slice(0xF900, 0xFB00), slice(0x20000, 0x323B0))
 
 # Ways to split. Neighbouring characters with the same number form a word; classes that are not listed separate words.
-ALPHANUMERIC = {DIGIT: 1, MARK: 1, LETTER: 1, CAPITAL: 1}
-WITH_PUNCTUATION = {**ALPHANUMERIC, SYMBOL: 2}
-NUMBERS_APART = {**ALPHANUMERIC, DIGIT: 2}
+# A character with the number ``ALONE`` is a word by itself.
+ALONE = 3
+ALPHANUMERIC = {DIGIT: 1, MARK: 1, LETTER: 1, CAPITAL: 1, IDEOGRAPH: 1}
+WITH_PUNCTUATION = {**ALPHANUMERIC, SYMBOL: 2, IDEOGRAPH: ALONE}
+NUMBERS_APART = {**ALPHANUMERIC, DIGIT: 2, IDEOGRAPH: ALONE}
 
 
 class Characters(NamedTuple):
@@ -50,8 +54,8 @@ def split_words(texts: Sequence[str | None], way: Mapping[int, int] = ALPHANUMER
     codes, classes, bounds = characters(texts)
     inside = np.flatnonzero((classes[:-2] == DIGIT) & (classes[2:] == DIGIT)) + 1
     classes[inside[np.isin(codes[inside], (ord("."), ord(",")))]] = DIGIT
-    groups = np.array([way.get(kind, 0) for kind in range(CAPITAL + 1)], np.uint8).take(classes)
-    runs = run_bounds(run_heads(groups))
+    groups = np.array([way.get(kind, 0) for kind in CLASSES], np.uint8).take(classes)
+    runs = run_bounds(run_heads(groups) | (groups == ALONE))
     chosen = np.flatnonzero(groups[runs[:-1]])
     start, end = runs[chosen], runs[chosen + 1]
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, bounds)))
@@ -77,6 +81,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     classes = np.full(len(codes), SYMBOL, np.uint8)
     for prefix, kind in {b"Z": SPACE, b"Cc": SPACE, b"N": DIGIT, b"M": MARK, b"L": LETTER, b"Lu": CAPITAL}.items():
         classes[np.strings.startswith(categories, prefix)] = kind
+    for block in IDEOGRAPH_BLOCKS:
+        classes[block][classes[block] == LETTER] = IDEOGRAPH
     lower_case, capitals = np.arange(len(codes), dtype=np.uint32), np.flatnonzero(classes == CAPITAL)
     lower_case[capitals] = [ord(chr(code).lower()[0]) for code in capitals]
     return lower_case, classes
