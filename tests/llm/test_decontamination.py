@@ -20,6 +20,10 @@ SHORT = "What is the cube root of 27?"
 ITEMS = [(1, ORIGINAL), (2, SHORT), (3, "Yes or no?"), (4, None), (5, ""), (6, "1 2, 3 4, 5, 6, 7, 8, 9, 10, 11, 12")]
 
 
+def variant(walker, seller, kilometres):
+    return QUESTION.format(walker, seller, f"{kilometres} km", "8 kilograms", walker, walker, f"{kilometres} km")
+
+
 @pytest.fixture(scope="module")
 def benchmark(spark):
     return with_clashing_columns(frame(spark, "item_id int, text string", *ITEMS, *ITEMS))
@@ -60,6 +64,41 @@ def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark, benchmark):
     assert leak.n_windows == len(ORIGINAL.split()) - 9
 
 
+@pytest.mark.parametrize("item_id", [None, 1])
+def test_items_that_share_an_id_have_their_slots_checked_apart(spark, item_id):
+    twins = frame(spark, "item_id int, text string", (item_id, variant("Cleo", "Dev", 4)), (item_id, ORIGINAL))
+    docs = documents(spark, (7, variant("Emil", "Fay", 5)))
+    assert bag(find_contamination(docs, twins), "doc_id", "item_id") == {(7, item_id): 1}
+    assert drop_contaminated(docs, twins).isEmpty()
+
+
+def test_dropping_does_not_pair_documents_with_every_item_of_one_template(spark, monkeypatch):
+    pairs, check = [], decontamination._consistent_passages
+    monkeypatch.setattr(decontamination, "_consistent_passages", lambda rows: pairs.append(rows.count()) or check(rows))
+    items = [*(variant("Asha", "Ben", distance) for distance in range(10, 310)), variant("Gus", "Gus", 2)]
+    clean = QUESTION.format("Cleo", "Dev", "4 km", "9 kilograms", "Dev", "Emil", "4 km")
+    texts = [clean, items[0], variant("Cleo", "Dev", 999), variant("Hal", "Hal", 999)]
+    generated = frame(spark, "item_id int, text string", *enumerate(items))
+    assert bag(drop_contaminated(documents(spark, *enumerate(texts)), generated), "text") == {(clean,): 1}
+    shapes, windows = 2, len(ORIGINAL.split()) - 9
+    assert pairs == [len(texts) * shapes * windows]
+
+
+def test_one_changed_number_in_a_long_item_is_a_reparameterisation(spark):
+    item = f"{prose(1, 60)} {{}} {prose(2, 60)}"
+    docs = documents(spark, (1, item.format(12)), (2, item.format(13)), (3, f"{prose(1, 60)} 13"))
+    found = find_contamination(docs, frame(spark, "item_id int, text string", (1, item.format(12))))
+    assert bag(found, "doc_id", "reparameterised") == {(1, False): 1, (2, True): 1, (3, False): 1}
+
+
+def test_a_leak_is_found_in_a_script_without_spaces(spark):
+    item = "一个水池有两根进水管甲管单独注满需要{}小时乙管单独注满需要多少小时"
+    clean = "水池旁边有两根水管今天没有人来修理它们"
+    docs = documents(spark, (0, f"今天的作业是{item.format(6)}请写出过程"), (1, item.format(15)), (2, clean))
+    found = find_contamination(docs, frame(spark, "item_id int, text string", (1, item.format(6))))
+    assert bag(found, "doc_id", "reparameterised") == {(0, False): 1, (1, True): 1}
+
+
 def test_a_full_filter_changes_no_result(spark, benchmark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", 1)
     docs = documents(spark, (1, prose(1, 300)), (2, SHORT))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, list_array, window_hashes
 from tillhouse.llm.documents import KEY_TYPE, keyed, text_of
-from tillhouse.llm.tasks import map_slices
-from tillhouse.llm.templates import NAME, Tokens, readings
+from tillhouse.llm.tasks import map_slices, text_function
+from tillhouse.llm.templates import NAME, Tokens, readings, shape_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Workspace, cut_lineage
 
@@ -28,64 +28,81 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     A template window must be more words than placeholders, so that a table of figures matches nothing.
 
     The columns are ``doc_id``, ``item_id``, ``n_windows`` of the longest passage, ``start`` and ``end`` (code points,
-    from the first passage to the last) and whether the longest is ``reparameterised``, with another value in a slot.
+    from the first passage to the last) and ``reparameterised``: whether a slot holds another value, in the longest
+    passage or at least half a window inside any. At the edge of a quotation, a slot may be filled by chance.
 
     An item shorter than a window must occur whole. One of fewer than ``min_words`` cannot be told from ordinary
     prose and matches nothing; nor do null and empty texts. Repeated rows are reported once, and ids may be null.
+    Items that share an id are checked apart and reported together.
     """
-    return _matches(docs, benchmark, window, min_words).select("key.doc_id", "*").drop("key")
+    with Workspace(docs.sparkSession) as work:
+        likely, wanted = _candidate_windows(docs, benchmark, window, min_words, work)
+        passages = _consistent_passages(lookup(likely, {"hash": wanted}, "inner"))
+        longest_changed = F.expr("max_by(n_changed > 0, (n_windows, n_changed = 0))")
+        leaks = passages.groupBy("key", "item.item_id").agg(
+            F.max("n_windows").alias("n_windows"),
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            (longest_changed | (2 * F.max("n_changed") >= window)).alias("reparameterised"),
+        )
+        return cut_lineage(leaks.select("key.doc_id", "*").drop("key"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_words: int = 5) -> DataFrame:
-    """The rows, unchanged and with their repeats, in which ``find_contamination`` finds nothing."""
-    contaminated = _matches(docs, benchmark, window, min_words).select("key")
+    """The rows, unchanged and with their repeats, in which ``find_contamination`` finds nothing.
+
+    A generated benchmark repeats one question with thousands of values, and a document is not paired with them all.
+    A word-for-word window settles the matter whichever item it is from, and one item stands for all of its shape.
+    """
+    with Workspace(docs.sparkSession) as work:
+        likely, wanted = _candidate_windows(docs, benchmark, window, min_words, work)
+        quoting = lookup(likely.where("size(slots) = 0"), {"hash": wanted.select("hash").distinct()}, "semi")
+        models = wanted.join(wanted.groupBy("item.shape").agg(F.min("item").alias("item")), "item", "semi")
+        restating = _consistent_passages(lookup(likely.where("size(slots) > 0"), {"hash": models}, "inner"))
+        contaminated = cut_lineage(quoting.select("key").union(restating.select("key")).distinct())
     return lookup(keyed(docs), {"key": contaminated}, "anti").select("row.*")
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
+def _candidate_windows(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_words: int, work: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of the documents that may be an item's, and all windows of the items."""
     if not 1 <= min_words <= window:
         raise ValueError("min_words must be from 1 to the length of a window.")
     spark = docs.sparkSession
-    items = benchmark.select(benchmark["item_id"].alias("key"), text_of(benchmark))
+    shape = text_function(spark, lambda texts: [shape_of(text) for text in texts], "binary")
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"), shape("text").alias("shape"))
+    items = benchmark.select(benchmark["item_id"], text_of(benchmark)).distinct().select(item.alias("key"), "text")
     item_columns = f"key {items.schema['key'].dataType.simpleString()}, {WINDOW_COLUMNS}"
 
     def full_or_whole(tokens: Tokens, width: int, hashes: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.minimum(np.bincount(tokens.text), window)[tokens.text[: len(hashes)]] == width)
 
-    with Workspace(spark) as work:
-        all_widths = range(min_words, window + 1)
-        known = work.keep(map_slices(items, lambda part: _windows(part, all_widths, full_or_whole), item_columns))
-        sizes = dict(known.groupBy("width").count().collect())
-        cells, widths = spark.sparkContext.broadcast(_bloom_filter(known, sum(sizes.values()))), [*sizes] or [window]
+    all_widths = range(min_words, window + 1)
+    known = work.keep(map_slices(items, lambda part: _windows(part, all_widths, full_or_whole), item_columns))
+    sizes = dict(known.groupBy("width").count().collect())
+    cells, widths = spark.sparkContext.broadcast(_bloom_filter(known, sum(sizes.values()))), [*sizes] or [window]
 
-        def likely_windows(part: pa.RecordBatch) -> dict:
-            return _windows(part, widths, lambda tokens, width, hashes: _passing(cells.value, hashes))
+    def likely_windows(part: pa.RecordBatch) -> dict:
+        return _windows(part, widths, lambda tokens, width, hashes: _passing(cells.value, hashes))
 
-        texts = keyed(docs).select("key", "text")
-        likely = work.keep(map_slices(texts, likely_windows, f"key {KEY_TYPE}, {WINDOW_COLUMNS}"))
-        wanted = known.selectExpr("hash", "key AS item_id", "position AS item_position", "slots AS item_slots")
-        return cut_lineage(_consistent_passages(lookup(likely, {"hash": wanted}, "inner")))
+    likely = work.keep(map_slices(keyed(docs).drop("row"), likely_windows, f"key {KEY_TYPE}, {WINDOW_COLUMNS}"))
+    return likely, known.selectExpr("hash", "key AS item", "position AS item_position", "slots AS item_slots")
 
 
 def _consistent_passages(matches: DataFrame) -> DataFrame:
     """Line up matching windows and check their slots. What is gathered for a passage is bounded by its item."""
     replaced = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     shift, is_template = F.col("position") - F.col("item_position"), F.size("slots") > 0
-    passages = matches.groupBy("key", "item_id", shift, is_template).agg(
+    passages = matches.groupBy("key", "item", shift, is_template).agg(
         F.size(F.collect_set("position")).alias("n_windows"),
+        F.size(F.collect_set(F.expr("if(slots = item_slots, NULL, position)"))).alias("n_changed"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.array_distinct(F.flatten(F.collect_set(replaced))).alias("slots"),
     )
     names = F.filter("slots", lambda slot: slot["old"].bitwiseAND(3) == NAME)
-    consistent = passages.where(_all_different(F.col("slots.old")) & _all_different(names["new"]))
-    changed = F.exists("slots", lambda slot: slot["old"] != slot["new"])
-    return consistent.groupBy("key", "item_id").agg(
-        F.max("n_windows").alias("n_windows"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.max_by(changed, F.struct("n_windows", ~changed)).alias("reparameterised"),
-    )
+    return passages.where(_all_different(F.col("slots.old")) & _all_different(names["new"]))
 
 
 def _all_different(values: Column) -> Column:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from tillhouse.llm.arrays import run_bounds, run_heads, sequence_sums
 from tillhouse.llm.words import NUMBERS_APART, split_words, word_hashes
@@ -74,6 +75,13 @@ def readings(texts: Sequence[str | None]) -> tuple[Tokens, Tokens]:
     )
 
 
+def shape_of(text: str | None) -> bytes:
+    """A digest of a text's template and of which slots repeat a value. Texts of one shape have the same variants."""
+    _, template = readings([text])
+    _, first_uses, numbers = np.unique(template.values, return_index=True, return_inverse=True)
+    return xxhash.xxh128_digest(template.symbols.tobytes() + first_uses[numbers].tobytes())
+
+
 @cache
 def _word_list() -> tuple[pa.Array, np.ndarray]:
     """The hashes of the listed words, and their kinds followed by the kind of any other word."""
