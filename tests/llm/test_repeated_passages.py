@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.frames import bag, plan_of
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tillhouse.llm.queries import repeated_passages
-from tillhouse.llm.repeated_passages import remove_repeated_passages
+from tillhouse.llm.repeated_passages import deal_into_blocks, remove_repeated_passages
 from tillhouse.llm.suffix_sort import sort_suffixes
 
 
@@ -73,6 +73,15 @@ def test_a_third_of_the_rows_as_copies_and_a_line_in_all_the_others(spark):
     assert_exact(documents(spark, *rows), rows, 50, block_bytes=50_000)
 
 
+@pytest.mark.parametrize("repeated", [(500, prose("repeated", 40)), (None, None)])
+def test_a_row_that_is_repeated_with_its_id_does_not_fill_one_block(spark, repeated):
+    rows = [*((n, f"{prose(n, 3)} {prose('repeated', n % 15)}") for n in range(1000)), *[repeated] * 1000]
+    docs = documents(spark, *rows)
+    dealt, _, _ = deal_into_blocks(docs, block_bytes=10_000)
+    assert max(bag(dealt, "block").values()) < 400
+    assert_exact(docs, rows, 50, block_bytes=10_000)
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (910, prose("no id", 30)), (911, "x" * 70), (912, prose("very long", 9000) + " and more")]
     assert_exact(with_clashing_columns(documents(spark, *rows), "kept", "part"), rows, 50)

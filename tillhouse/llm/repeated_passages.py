@@ -22,7 +22,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -43,11 +43,14 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.suffix_sort import equal_windows
 from tillhouse.llm.tasks import arrow_schema, prepare_workers
+from tillhouse.scratch import cut_lineage
 from tillhouse.session import shuffle_partitions
 
 ALONE, SHARED, CROWDED = range(3)
 LAST_ID = np.iinfo(np.int64).max
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 64 << 20
+# What a row takes up in a block beside its text.
+ROW_BYTES = 16
 # How many bytes are hashed or copied at a time, and how many go into one suffix array.
 STEP_BYTES, SORT_BYTES = 1 << 14, 1 << 17
 
@@ -77,14 +80,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")
     prepare_workers(docs.sparkSession)
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    block_bytes = block_bytes or min(max(32 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
-    count = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
-    steps = _Steps(min_bytes, parts=count, crowd=max(total // count // (5 * min_bytes), 2))
+    texts, count, mean_bytes = deal_into_blocks(docs, block_bytes)
+    steps = _Steps(min_bytes, parts=count, crowd=max(mean_bytes // (5 * min_bytes), 2))
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = texts.groupBy("block")
     counts = blocks.applyInArrow(_one_table(steps.count_anchors, COUNTS), COUNTS)
     statuses = counts.groupBy("part").applyInArrow(_one_table(steps.grade_anchors, STATUSES), STATUSES)
     segments = blocks.cogroup(statuses.groupBy("block")).applyInArrow(_two_tables(steps.send, SEGMENTS), SEGMENTS)
@@ -92,6 +91,26 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
     return blocks.cogroup(repeats.groupBy("block")).applyInArrow(_two_tables(_cut_out, RESULT), RESULT)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int, int]:
+    """Every ``doc_id`` and ``text`` with its ``block``, the number of blocks, and their mean size.
+
+    A hash of the row chooses its block. If the repeats of one row would alone fill a block, rows are dealt by their
+    position instead, and are then written, so that a lost executor cannot deal them differently.
+    """
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), text_of(docs))
+    lot, size = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    copies = texts.groupBy(lot).agg(F.sum(size).alias("together"), F.max(size).alias("single"))
+    total, repeated = copies.selectExpr("ifnull(sum(together), 0)", "ifnull(max(together - single), 0)").first()
+    block_bytes = block_bytes or min(max(32 * math.isqrt(total), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+    count = max(math.ceil(total / block_bytes), shuffle_partitions(docs.sparkSession))
+
+    def dealt_by(drawn: Column) -> DataFrame:
+        return texts.withColumn("block", F.pmod(drawn, F.lit(count)).cast("int"))
+
+    by_position = F.xxhash64(F.monotonically_increasing_id())
+    return cut_lineage(dealt_by(by_position)) if repeated > block_bytes else dealt_by(lot), count, total // count
+
+
 class _Block(NamedTuple):
     """The texts of a block end to end, in an order that is the same each time the block is read."""
 
