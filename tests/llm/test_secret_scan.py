@@ -97,6 +97,11 @@ def test_overlapping_secrets_share_a_mask(spark):
     assert dict(found.select("text", redacted(F.col("text"), F.col("secrets"))).collect()) == texts
 
 
+def test_a_very_long_text_full_of_secrets_is_masked(spark):
+    found = find_secrets(documents(spark, (1, "\ufeff🙂 token=abcdefgh" * 20_000)))
+    assert found.select(redacted(F.col("text"), F.col("secrets"))).first()[0] == "\ufeff🙂 [secret]" * 20_000
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark)).isEmpty()
 

@@ -1,8 +1,10 @@
 """Finding credentials by their form and by their randomness, with built-in functions only and without a shuffle."""
 
 import math
+import operator
 import re
 import string
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -72,17 +74,23 @@ def find_secrets(
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """A text with ``mask`` in place of its ``secrets``. Overlapping ones share a mask, and a null stays null."""
+    """A text with ``mask`` in place of its ``secrets``. Overlapping ones share a mask, and a null stays null.
 
-    def hide(state: Column, span: Column) -> Column:
-        before = text.substr(state["done"] + 1, span["start"] - state["done"])
-        more = F.when(span["start"] >= state["done"], F.concat(before, F.lit(mask))).otherwise("")
-        return _record(text=F.concat(state["text"], more), done=F.greatest(state["done"], span["end"]))
+    The text is cut as UTF-32, in which finding a position does not take a walk over all characters before it.
+    """
+    reaches = _prefix_scan(F.array_prepend(secrets["end"], 0), F.size(secrets) + 1, F.greatest)
+
+    def masked(wide: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            # The decoder drops a leading byte-order mark, which must not be one that belongs to the text.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start))), "UTF-32")
+
+        def up_to(span: Column, i: Column) -> Column:
+            return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), F.lit(mask)))
 
-    def with_the_rest(state: Column) -> Column:
-        return F.concat(state["text"], F.substr(text, state["done"] + 1))
+        return F.concat(F.array_join(F.transform(secrets, up_to), ""), between(F.element_at(reach, -1), F.length(text)))
 
-    return F.aggregate(secrets, _record(text=F.lit(""), done=F.lit(0)), hide, with_the_rest)
+    return _let(F.encode(text, "UTF-32"), lambda wide: _let(reaches, lambda reach: masked(wide, reach)))
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -150,20 +158,21 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        ends = _running_sums(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _prefix_scan(steps, F.size(found), operator.add)
         return F.when(F.size(found) > 0, F.zip_with(found, ends, lambda match, end: _record(text=match, end=end)))
 
     return F.coalesce(_let(F.regexp_extract_all(text, F.lit(pattern), 0), located), F.array())
 
 
-def _running_sums(values: Column, size: Column) -> Column:
-    """Prefix sums in doubling strides. Appending them one by one would be quadratic in a text full of matches."""
+def _prefix_scan(values: Column, size: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of positions, in doubling strides. Appending them one by one would be quadratic."""
+
+    def widened(so_far: Column, stride: Column) -> Column:
+        return F.transform(so_far, lambda own, i: combine(own, F.coalesce(F.get(so_far, i - stride), F.lit(0))))
+
     strides = F.transform(F.sequence(F.lit(0), F.floor(F.log2(size))), lambda step: F.pow(2.0, step).cast("int"))
-    return F.aggregate(
-        strides,
-        values,
-        lambda sums, stride: F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - stride), F.lit(0))),
-    )
+    return F.aggregate(strides, values, widened)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
