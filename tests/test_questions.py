@@ -79,6 +79,14 @@ BY_HAND = {
     "Revenue of Green Tea at Daily Needs": [(64,)],
     "How many customers living in Orrin": [(1,)],
     "Total revenue in Orrin": [(128,)],
+    "Show the revenue trend for Beverages in 2024": [(2024, "March", 16), (2024, "December", 64)],
+    "Yearly revenue trend for Beverages": [(2022, 256), (2024, 16 + 64), (2025, 128)],
+    "How many stores had sales in 2023 or 2024": [(3,)],
+    "How many stores had sales between 2023 and 2024": [(3,)],
+    "How many stores had sales in 2023 and 2024 per year": [(2023, 2), (2024, 2)],
+    "How many stores had sales in Orrin and Velmapur": [(4,)],
+    "Customers of Snacks versus Beverages": [("Beverages", 2), ("Snacks", 2)],
+    "Revenue in February of fiscal year 2023": [(8,)],
 }
 
 
@@ -141,6 +149,13 @@ def test_a_question_gets_the_answer_worked_out_by_hand(shop, question):
         ("Top 2 products by revenue by category", "one thing"),
         ("Top 2 products by revenue and orders", "one measure"),
         ("Highest revenue", "one thing"),
+        ("Revenue on Monday and weekends", "days of the week"),
+        ("Revenue in fiscal year 2023 and Q4 2024", "fiscal"),
+        ("Revenue in Q4 of fiscal year 2023", "fiscal"),
+        ("Revenue of Snacks or in 2024", "one kind together"),
+        ("Revenue on weekends or in March", "one kind together"),
+        ("How many stores had sales in 2023 and 2024", "both or either"),
+        ("How many customers had Snacks and Beverages", "both or either"),
     ],
 )
 def test_an_unclear_question_is_refused_rather_than_guessed_at(shop, question, message):

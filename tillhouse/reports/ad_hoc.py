@@ -64,7 +64,7 @@ SYNONYMS = {
     "compared (to|with)": "versus",
 }
 FILLER_WORDS = frozenset(
-    "a and are at by come comes did do for had has have how in is loyalty me much of on or our show the total trend "
+    "a and are at by come comes did do for had has have how in is loyalty me much of on or our show the total "
     "was we were what which".split()
 )
 
@@ -75,6 +75,14 @@ _VALUES = f"(?:(?:{_VALUE}|and|or|loyalty) )*"
 _TERMS = [*MEASURE_PHRASES.values(), *GROUP_PHRASES.values(), *FILLER_WORDS, PERIOD, r"\d+|top|per|each|from|to"]
 _ONLY_TERMS = re.compile(f"(?:(?:{'|'.join(_TERMS)}) )* ?$")
 _PERIOD_COLUMNS = ("fiscal_year", "year", "quarter", "month_name", "transaction_date")
+_LEAD_IN = "(?:(?:at|for|in|of|on|the|fiscal year) )*"
+# What a column describes, where that is not the first word of its name.
+_SUBJECTS = {
+    "loyalty_segment": "customer",
+    "unit_of_measure": "product",
+    "source_system": "store",
+    **dict.fromkeys((*_PERIOD_COLUMNS, "day_name", "is_weekend"), "time"),
+}
 
 
 class _Phrases:
@@ -97,14 +105,16 @@ class _Phrases:
 def answer_question(lake: Lakehouse, question: str) -> DataFrame:
     """The measures that ``question`` asks for, over the values and periods and by the columns that it names.
 
-    Rows come highest first, or in calendar order for a trend. A share is one of all revenue in the named period.
-    "Top 2 products in each category" ranks within each category, and "how many stores" counts those with a sale.
+    Rows come highest first, or in calendar order for a trend, which is monthly unless the question says otherwise.
+    A share is one of all revenue in the named period. "Top 2 products in each category" ranks within each category,
+    and "how many stores" counts those with a sale.
 
     Raises:
         UnclearQuestionError: The question cannot be answered as asked.
     """
     text = _Phrases(question)
     values = _named_values(lake, text)
+    conjoined, is_trend = _conjoined_columns(text.rest), text.take("trends?")
     side_by_side = text.take("compare|versus|vs", leaving="and")
     top = text.take(r"top (\d+)", leaving="which") or ["1"] * len(text.take("(?:with (?:the )?)?(?:highest|best|most)"))
     if side_by_side:
@@ -121,6 +131,8 @@ def answer_question(lake: Lakehouse, question: str) -> DataFrame:
     if not measures:
         raise UnclearQuestionError(f"Ask for one of: {', '.join(MEASURE_PHRASES)}")
 
+    if is_trend and not set(_PERIOD_COLUMNS).intersection(_columns(within + others)):
+        within.insert(0, ("year", "month_name"))
     if side_by_side:
         compared = [(name,) for name, named in (values | calendar).items() if len(named) > 1]
         compared += [("year", span.grain) for span in spans if len(spans) > 1]
@@ -131,8 +143,9 @@ def answer_question(lake: Lakehouse, question: str) -> DataFrame:
     groups = _columns(within + others)
     if "pct_of_total" in measures and len({*values, *(names[-1] for names in within + others)}) > 1:
         raise UnclearQuestionError("A share needs one whole. Ask for it by one thing, or for values of one kind.")
-    if "transaction_date" in values and spans:
-        raise UnclearQuestionError("Name either days or longer periods.")
+    _require_one_calendar({*values, *calendar}, spans)
+    distinct = [names[0] for names in counted.values()] + ["customer_id"] * ("customers" in measures)
+    _require_clear_counts(distinct, [names for names in conjoined if names.isdisjoint(groups)])
     period = period_filter(spans) & _any_of(calendar)
     answer = _aggregate(lake, period, _any_of(values), groups, counted).select(*groups, *measures)
     highest_first = [F.desc_nulls_last(measures[0]), *groups]
@@ -247,6 +260,37 @@ def _require_one_list_per_column(lists: Sequence[str]) -> None:
         raise UnclearQuestionError("List the values of one kind together, and ask about other pairings separately.")
 
 
+def _conjoined_columns(wording: str) -> list[set[str]]:
+    """For each list that is joined by "and", the columns that tell its members apart. "Or" must join like things."""
+
+    def lists(conjunction: str) -> str:
+        alike = ((r"_(\d+)", r"_\1"), (PERIOD, PERIOD), ("week(?:end|day)s?",) * 2)
+        return "|".join(rf"\b(?:{first}) {conjunction} (?={_LEAD_IN}(?:{second})\b)" for first, second in alike)
+
+    wording = re.sub("(?:this|current)(?: fiscal)? year", "0000", wording)
+    if "or" in re.sub(lists("or"), "", wording).split():
+        raise UnclearQuestionError('List the values of one kind together; "or" cannot join different kinds.')
+    numbers = re.findall(lists("and"), re.sub(f"between (?:{PERIOD}) and", "", wording))
+    return [{NAME_COLUMNS[int(number)]} if number else {*_PERIOD_COLUMNS, "is_weekend"} for number in numbers]
+
+
+def _require_clear_counts(counted: Sequence[str], conjoined: Sequence[set[str]]) -> None:
+    """No store is in Orrin and Velmapur at once, but "customers of Tea and Milk" may be only those who buy both."""
+    for columns in ({one, *listed} for one in counted for listed in conjoined):
+        if len({_SUBJECTS.get(name, name.partition("_")[0]) for name in columns}) > 1:
+            raise UnclearQuestionError('In a count, "and" can mean both or either. Say "or", or "versus" for each.')
+
+
+def _require_one_calendar(named: set[str], spans: Sequence[Span]) -> None:
+    """Refuse the kinds of period that a question would add together but a filter would intersect."""
+    if "transaction_date" in named and (spans or named & {"fiscal_year", "is_weekend"}):
+        raise UnclearQuestionError("Name either days or longer periods.")
+    if {"day_name", "is_weekend"} <= named:
+        raise UnclearQuestionError("Name either days of the week, or weekdays and weekends.")
+    if "fiscal_year" in named and any(span.last_year or span.grain == "quarter" for span in spans):
+        raise UnclearQuestionError("Years and quarters are the calendar's. Within a fiscal year, name the months.")
+
+
 def _any_of(values: dict[str, list]) -> Column:
     return reduce(operator.and_, (F.col(name).isin(some) for name, some in values.items()), F.lit(True))
 
