@@ -1,7 +1,8 @@
 """The pipeline from documents to packed sequences."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.frames import bag, frame
-from tests.llm.corpora import odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import odd_rows, prose, sample_rows, with_clashing_columns
+from tillhouse.llm.identifiers import find_identifiers
+from tillhouse.llm.queries import read_table
+from tillhouse.llm.simhash import fingerprint
 from tillhouse.llm.tokenizing import DEFAULT_TOKENIZER
 from tillhouse.scratch import cut_lineage
 
@@ -30,13 +34,60 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_every_stages_decision_reaches_the_sequences(spark, data_dir):
+@pytest.fixture(scope="module")
+def tokenizer():
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
+
+
+def first_of_each_group(texts):
+    """The smallest id of each group of near duplicates, from a comparison of all pairs."""
+    prints = {doc_id: fingerprint(text) % 2**64 for doc_id, text in texts.items()}
+    groups = {doc_id: {doc_id} for doc_id in texts}
+    for one, other in combinations(texts, 2):
+        if (prints[one] ^ prints[other]).bit_count() <= 2:
+            joined = groups[one] | groups[other]
+            groups.update(dict.fromkeys(joined, joined))
+    return set(map(min, groups.values()))
+
+
+def test_each_stage_does_its_whole_job_on_what_it_is_given_of_the_sample_documents(spark, samples, tokenizer):
+    *cleaning, (_, packing) = corpus_pipeline.STAGES
+    folder, texts = str(samples / "sf0.01"), []
+    docs = read_table(spark, folder, "documents")
+    for _, stage in cleaning:
+        docs = cut_lineage(stage(spark, docs, folder))
+        texts.append(dict(docs.select("doc_id", "text").collect()))
+    identified, distinct, uncontaminated, sanitised = texts
+
+    good = {n for n, quality in sample_rows(samples, "labels", "doc_id", "quality", scale="sf0.01") if quality}
+    assert len(good - identified.keys()) <= len(good) / 100
+    assert distinct == {doc_id: identified[doc_id] for doc_id in first_of_each_group(identified)}
+
+    items = sample_rows(samples, "benchmark", "text", scale="sf0.01")
+    quotes = [part for (item,) in items for part in (item[:70], item[-70:])]
+    assert uncontaminated == {n: text for n, text in distinct.items() if not any(part in text for part in quotes)}
+    assert len(identified) > len(distinct) > len(uncontaminated) == len(sanitised)
+
+    private = {doc_id for doc_id, text in uncontaminated.items() if find_identifiers(text)}
+    assert private == {doc_id for doc_id, text in sanitised.items() if text != uncontaminated[doc_id]} != set()
+    assert not any(map(find_identifiers, sanitised.values()))
+
+    pieces, ids, fills = packing(spark, docs, folder).collect(), defaultdict(list), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in sanitised.items()}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == fills[piece.sequence_id]
+        fills[piece.sequence_id] += piece.length
+    assert max(fills.values()) <= corpus_pipeline.SEQUENCE_TOKENS < 1.01 * fills.total() / len(fills)
+
+
+def test_every_stages_decision_reaches_the_sequences(spark, data_dir, tokenizer):
     # The address is made up for the test.
     texts = {0: prose(0, 900), 1: "1 + 1", 2: prose(0, 900).upper(), 3: f"so {QUESTION}", 4: "ask ada@example.org"}
     corpus(spark, texts.items()).write.parquet(f"{data_dir}/documents.parquet")
     pieces = corpus_pipeline.run(spark, data_dir).orderBy("doc_id", "piece").collect()
 
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
     ids = {row.doc_id: b"".join(piece.ids for piece in pieces if piece.doc_id == row.doc_id) for row in pieces}
     decoded = {doc_id: tokenizer.decode(np.frombuffer(data, "<u4")[:-1].tolist()) for doc_id, data in ids.items()}
     assert decoded == {0: texts[0], 4: "ask [email]"}

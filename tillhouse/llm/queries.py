@@ -89,7 +89,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that has not seen the fifth of the documents marked ``held_out``."""
+    """Each document's language, by a model that has not seen the fifth of the documents marked ``held_out``.
+
+    A document without an id is on neither side: it is predicted but not learned from, and its mark is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = train_language_model(docs.where(~F.col("held_out")))
