@@ -81,8 +81,12 @@ def rows_shuffled_by(spark, action):
         context.setLocalProperty("spark.jobGroup.id", None)
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs, store = tracker.getJobIdsForGroup(group), engine.statusStore()
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first. The count of tasks shows that none that ran is missing.
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    assert sum(stage.numCompleteTasks() for stage in stages) == sum(store.job(job).numCompletedTasks() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
 def test_what_a_merge_shuffles_grows_with_its_batch_and_not_with_the_history(spark, configure):
