@@ -1,9 +1,11 @@
 """Finding identifiers, and the words that disclose them. All people, addresses and numbers are made up for the test."""
 
 import hashlib
+import math
 import re
 from collections import Counter
 from graphlib import CycleError
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.frames import bag
 from tests.llm.corpora import NOTHING_IS_SMALL, documents, odd_rows, sample_rows, with_clashing_columns
+from tillhouse.llm import sanitisation
 from tillhouse.llm.identifiers import IDENTIFIER_KINDS, find_identifiers
 from tillhouse.llm.queries import personal_data
 from tillhouse.llm.sanitisation import Policy, find_personal_data, sanitise
@@ -85,10 +88,52 @@ def test_a_revealing_word_can_be_hidden_even_where_its_entity_is_not_named(spark
     assert sanitised_texts(spark, texts, Policy(everywhere=True)) == [*hidden, *texts[5:]]
 
 
-def test_copies_and_distant_words_are_no_evidence(spark):
+def test_copies_are_no_evidence_but_distant_words_are(spark):
     texts = [*[f"copied {EMAIL}"] * 30, *background(3, "near 10.0.0.1 the the the distant near"), *background(60)]
-    found = sanitised_texts(spark, texts, Policy(context_words=2))
-    assert (found[0], found[30]) == ("copied [email]", " [ip] the the the distant  note0")
+    found = sanitised_texts(spark, texts)
+    assert (found[0], found[30]) == ("copied [email]", " [ip] the the the   note0")
+
+
+@pytest.mark.parametrize("gaps", [(30, 300, 20_000), (0, 0, 0, 0, 0, 300)])
+def test_a_name_in_the_heading_goes_with_the_address_in_the_signature(spark, gaps):
+    letters = [f"Skerry {'the ' * gap}note{number} {EMAIL}" for number, gap in enumerate(gaps)]
+    hidden = [letter.replace("Skerry", "[name]").replace(EMAIL, "[email]") for letter in letters]
+    assert sanitised_texts(spark, [*letters, *background(60)]) == [*hidden, *background(60)]
+
+
+@pytest.mark.parametrize("conf", [{}, NOTHING_IS_SMALL])
+def test_the_hidden_words_are_those_that_counting_every_pair_gives(spark, configure, conf):
+    configure(conf)
+    random, texts = Random(7), []
+    for _ in range(150):
+        people = random.sample(range(25), random.choice((0, 1, 2)))
+        words = [f"w{int(random.expovariate(0.03))}" for _ in range(80)]
+        words += [f"p{person}" for person in (*people, random.randrange(25)) if random.random() < 0.7]
+        texts += [" ".join([*words, *(f"user{person}@example.org" for person in people)])] * random.choice((1, 1, 3))
+    holding = {word: [text for text in texts if f" {word} " in f" {text} "] for word in set(" ".join(texts).split())}
+
+    def reveals(word, entity):
+        both = [text for text in holding[entity] if text in holding[word]]
+        information = math.log2(len(texts) / len(holding[entity]))
+        return len(set(both)) >= 3 and information + math.log2(len(both) / len(holding[word])) >= 0.8 * information
+
+    def plain(words):
+        entities = [word for word in words if "@" in word]
+        left = ("" if any(reveals(word, entity) for entity in entities) else word for word in words if "@" not in word)
+        return [*left, *["[email]"] * len(entities)]
+
+    expected = [plain(text.split()) for text in texts]
+    assert sum("" in words for words in expected) > 20
+    assert sanitised_texts(spark, texts) == [" ".join(words) for words in expected]
+
+
+def test_a_reprinted_directory_does_not_pair_every_address_with_every_word(spark, monkeypatch):
+    pairs, check = [], sanitisation._revealing_pairs
+    monkeypatch.setattr(sanitisation, "_revealing_pairs", lambda *args: pairs.append(args[0].count()) or check(*args))
+    directory = " ".join(f"Person{n} writes user{n}@example.org" for n in range(2000))
+    found = sanitised_texts(spark, [*background(3, directory), *background(60)])
+    assert found[:3] == background(3, " ".join(["[name] writes [email]"] * 2000))
+    assert pairs == [3 * len(set(re.findall(r"\w+", directory)) - {"writes"})]
 
 
 def test_a_word_becomes_the_nearest_broader_word_that_is_safe(spark):

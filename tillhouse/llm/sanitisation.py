@@ -5,7 +5,6 @@ of those bits as its pointwise mutual information with the entity, and the corpu
 See Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (JASIST 2016).
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -15,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_heads
@@ -35,7 +34,7 @@ class Policy:
     """What is protected, and how strictly.
 
     Identifiers are always protected; ``protected_words`` adds entities such as a diagnosis. A word co-occurs with
-    an entity if it stands within ``context_words`` of a mention. It reveals the entity if it discloses at least the
+    an entity in each document that holds both, however far apart. It reveals the entity if it discloses at least the
     share ``max_disclosure`` of its information, on the evidence of at least ``min_texts`` different texts.
     ``broader`` maps words to more general ones, as in ``{"insulin": "medicine"}``; a general word counts as present
     wherever a word under it is. A revealing word is hidden in the documents where it co-occurs with its entity or,
@@ -44,7 +43,6 @@ class Policy:
 
     max_disclosure: float = 0.8
     min_texts: int = 3
-    context_words: int = 25
     protected_words: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     everywhere: bool = False
@@ -122,14 +120,12 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     exposed = keyed(cut_lineage(rows.where(has_mention("text")).select("row.*")))
 
     with Workspace(spark) as work:
-        columns = f"key {KEY_TYPE}, entity binary, terms array<bigint>"
-        contexts = work.keep(map_slices(exposed.drop("row"), lambda part: _contexts(part, policy), columns))
-        nearby = contexts.selectExpr("key", "entity", "explode(terms) AS term")
-        revealing = work.keep(_revealing_pairs(docs, contexts, nearby, policy, work))
+        candidates = work.keep(_candidate_pairs(docs, exposed.drop("row"), policy, work))
+        revealing = work.keep(_revealing_pairs(candidates, policy))
         if policy.everywhere:
-            held = map_slices(rows.drop("row"), lambda part: _terms_held(part, policy), f"key {KEY_TYPE}, term bigint")
+            held = _terms_held(rows, policy)
             return _with_hidden(rows, lookup(held, {"term": revealing.select("pair.term").distinct()}, "semi"), policy)
-        hidden = lookup(nearby.withColumn("pair", F.struct("entity", "term")), {"pair": revealing}, "semi")
+        hidden = lookup(candidates.withColumn("pair", F.struct("entity", "term")), {"pair": revealing}, "semi")
         untouched = rows.where(~has_mention("text")).select("row", F.array().cast(SPANS), "text")
         return _with_hidden(exposed, hidden, policy).union(untouched)
 
@@ -147,23 +143,48 @@ def _with_hidden(rows: DataFrame, hidden: DataFrame, policy: Policy) -> DataFram
     return lookup(rows, {"key": terms}).select("row", result.alias("result")).select("row", "result.*")
 
 
-def _revealing_pairs(
-    docs: DataFrame, contexts: DataFrame, nearby: DataFrame, policy: Policy, work: Workspace
-) -> DataFrame:
+def _candidate_pairs(docs: DataFrame, exposed: DataFrame, policy: Policy, work: Workspace) -> DataFrame:
+    """Under each row's ``key``, every ``entity`` with every ``term`` of the whole text that could reveal it.
+
+    Two things are together in no more documents than the rarer one is in. A pair that would be harmless even then
+    is not formed, which changes no result.
+    """
+    entities = work.keep(_recurring_entities(exposed, docs.count(), policy, work))
+    partial = map_slices(docs.select(text_of(docs)), lambda part: _term_counts(part, policy), "term bigint, n bigint")
+    counts = partial.groupBy("term").agg(F.sum("n").alias("with_term")).where(F.col("with_term") >= policy.min_texts)
+    held = work.keep(_terms_held(lookup(exposed, {"key": entities.select("key").distinct()}, "semi"), policy))
+    pairs = lookup(held, {"term": work.keep(counts), "key": entities}, "inner")
+    return pairs.where(_discloses_too_much(F.least("with_entity", "with_term"), policy))
+
+
+def _recurring_entities(exposed: DataFrame, n_documents: int, policy: Policy, work: Workspace) -> DataFrame:
+    """Under each ``key``, every ``entity`` that is in enough texts, with its count and its ``information``.
+
+    Entities in exactly the same texts, as in a reprinted directory, have the same revealing terms: one stands for all.
+    """
+    named = work.keep(map_slices(exposed, lambda part: _entities(part, policy), f"key {KEY_TYPE}, entity binary"))
+    by_text = named.groupBy("entity", "key.text_hash").count()
+    counts = by_text.groupBy("entity").agg(
+        F.sum("count").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("text_hash").alias("which_texts")
+    )
+    alike = counts.where(F.col("texts") >= policy.min_texts).groupBy("which_texts", "texts", "with_entity")
+    models = work.keep(alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity"))
+    entities = lookup(named, {"entity": models}, "inner").distinct()
+    return entities.withColumn("information", F.log2(n_documents / F.col("with_entity")))
+
+
+def _revealing_pairs(candidates: DataFrame, policy: Policy) -> DataFrame:
     """Each ``pair`` of an entity and a term that discloses too much of it, by counts over all documents."""
-    together = nearby.groupBy("entity", "term").agg(
+    together = candidates.groupBy("entity", "term", "information", "with_term").agg(
         F.count("*").alias("with_both"), F.count_distinct("key.text_hash").alias("texts")
     )
-    partial = map_slices(docs.select(text_of(docs)), lambda part: _term_counts(part, policy), "term bigint, n bigint")
-    counts = {
-        "term": work.keep(partial.groupBy("term").agg(F.sum("n").alias("with_term"))),
-        "entity": contexts.groupBy("entity").agg(F.count("*").alias("with_entity")),
-    }
-    information = F.log2(docs.count() / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("with_both") / F.col("with_term"))
-    pairs = lookup(work.keep(together.where(F.col("texts") >= policy.min_texts)), counts)
-    too_much = (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
-    return pairs.where(too_much).selectExpr("struct(entity, term) AS pair")
+    revealing = (F.col("texts") >= policy.min_texts) & _discloses_too_much(F.col("with_both"), policy)
+    return together.where(revealing).selectExpr("struct(entity, term) AS pair")
+
+
+def _discloses_too_much(with_both: Column, policy: Policy) -> Column:
+    disclosed = F.col("information") + F.log2(with_both / F.col("with_term"))
+    return (disclosed > 0) & (disclosed >= policy.max_disclosure * F.col("information"))
 
 
 def _terms_by_text(rows: pa.RecordBatch, policy: Policy) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -180,26 +201,26 @@ def _term_counts(rows: pa.RecordBatch, policy: Policy) -> dict:
     return {"term": terms, "n": np.bincount(numbers)}
 
 
-def _terms_held(rows: pa.RecordBatch, policy: Policy) -> dict:
-    terms, numbers, texts = _terms_by_text(rows, policy)
-    return {"key": rows["key"].take(texts), "term": terms.take(numbers)}
+def _terms_held(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Each row's ``key`` with every different ``term`` of its text."""
+
+    def held(part: pa.RecordBatch) -> dict:
+        terms, numbers, texts = _terms_by_text(part, policy)
+        return {"key": part["key"].take(texts), "term": terms.take(numbers)}
 
+    return map_slices(rows.select("key", "text"), held, f"key {KEY_TYPE}, term bigint")
 
-def _contexts(rows: pa.RecordBatch, policy: Policy) -> dict:
-    """For each text and each entity in it, the different terms around its mentions."""
-    around = defaultdict(list)
-    for row, text in enumerate(rows["text"].to_pylist()):
-        mentions = policy.mentions(text)
-        words = _words_outside(text, mentions)
-        for mention in mentions:
-            here = np.searchsorted(words.start, mention.start)
-            context = words.hashes[max(here - policy.context_words, 0) : here + policy.context_words]
-            around[row, xxhash.xxh128_digest(f"{mention.kind}:{mention.value}".encode())].append(context)
-    terms = (policy.with_broader(np.concatenate(contexts))[0] for contexts in around.values())
+
+def _entities(rows: pa.RecordBatch, policy: Policy) -> dict:
+    """The different entities of each text."""
+    named = dict.fromkeys(
+        (row, xxhash.xxh128_digest(f"{mention.kind}:{mention.value}".encode()))
+        for row, text in enumerate(rows["text"].to_pylist())
+        for mention in policy.mentions(text)
+    )
     return {
-        "key": rows["key"].take(pa.array([row for row, _ in around], pa.int64())),
-        "entity": [entity for _, entity in around],
-        "terms": [np.unique(each).view(np.int64) for each in terms],
+        "key": rows["key"].take(pa.array([row for row, _ in named], pa.int64())),
+        "entity": [entity for _, entity in named],
     }
 
 
