@@ -1,6 +1,7 @@
 """Finding benchmark items in documents."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -57,6 +58,48 @@ def test_copies_and_consistent_variants_are_caught_and_lookalikes_are_not(spark,
     assert bag(drop_contaminated(docs, benchmark), "text") == Counter(zip(clean))
 
 
+@pytest.mark.parametrize("settings", [{}, NOTHING_IS_SMALL])
+def test_variants_of_items_that_are_mostly_slots_are_caught_and_lookalikes_are_not(spark, configure, settings):
+    configure(settings)
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster"
+    lists = ["Find the mean of {}", "put these numbers in falling order: {}", "{}: which of them is not prime"]
+    lists = [form.format(", ".join(["{}", *map(str, range(n, 40, 4)), "{}"])) for n, form in enumerate(lists)]
+    forms = [race, "What is {} percent of {}", *lists]
+    items = [race.format("Tom", 5, 30, "Ann", 8, 40), *(form.format(15, 240) for form in forms[1:])]
+    caught = [
+        (0, race.format("Raj", 6, 35, "Mia", 9, 45)),
+        (0, race.format("Raj", 5, 30, "Ann", 8, 40)),
+        *((item, form.format(15, 80)) for item, form in enumerate(forms[1:], 1)),
+    ]
+    clean = [
+        race.format("Raj", 6, 35, "Raj", 9, 45),
+        race.format("Raj", 6, 35, "Mia", 9, 45).replace("9 km", "9 miles"),
+        race.format("Raj", 6, 35, "Mia", 9, 45).replace("runs", "swims"),
+        "That is 20 percent of 80",
+        ", ".join(map(str, range(20_000))),
+    ]
+    texts = [*(f"{prose(1, 30)}. {text}? {prose(2, 30)}" for _, text in caught), *clean]
+    docs, dense = documents(spark, *enumerate(texts)), frame(spark, "item_id int, text string", *enumerate(items))
+    leaks = find_contamination(docs, dense).orderBy("doc_id").collect()
+    assert [(leak.item_id, texts[leak.doc_id][leak.start : leak.end]) for leak in leaks] == caught
+    assert all(leak.reparameterised for leak in leaks)
+    assert [leak.n_windows for leak in leaks] == [max(len(text.split()) - 9, 1) for _, text in caught]
+    assert bag(drop_contaminated(docs, dense), "text") == Counter(zip(clean))
+
+
+def test_a_variant_is_found_whole_wherever_the_slots_of_its_item_lie(spark):
+    random, forms = Random(3), []
+    for item in range(300):
+        parts = [word + "x" * item for word in prose(item, random.randint(2, 14)).split()]
+        parts += ["{}"] * random.randint(3, 30)
+        forms.append(", ".join(random.sample(parts, len(parts))))
+    items, texts = ([form.format(*range(first, first + 30)) for form in forms] for first in (0, 100))
+    generated = frame(spark, "item_id int, text string", *enumerate(items))
+    found = find_contamination(documents(spark, *enumerate(texts)), generated)
+    expected = Counter((n, n, 0, len(text), True) for n, text in enumerate(texts))
+    assert bag(found, "doc_id", "item_id", "start", "end", "reparameterised") == expected
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark, benchmark):
     text = f"🙂 {prose(4, 100_000)}. {ORIGINAL}"
     (leak,) = find_contamination(documents(spark, (1, text)), benchmark).collect()

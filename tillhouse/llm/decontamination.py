@@ -7,17 +7,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, list_array, window_hashes
+from tillhouse.llm.arrays import bounds_of, list_array, range_hashes, ranges, run_bounds, run_heads, window_hashes
 from tillhouse.llm.documents import KEY_TYPE, keyed, text_of
 from tillhouse.llm.tasks import map_slices, text_function
 from tillhouse.llm.templates import NAME, Tokens, readings, shape_of
 from tillhouse.operators.lookup import lookup
 from tillhouse.scratch import Workspace, cut_lineage
 
-WINDOW_COLUMNS = "hash bigint, width int, position bigint, start bigint, end bigint, slots array<bigint>"
+WINDOW_COLUMNS = "hash bigint, width int, widened int, position bigint, start bigint, end bigint, slots array<bigint>"
+# A template with fewer literal words would match any list of figures or names.
+MIN_LITERALS = 2
 # The filter of benchmark windows has at most this many 64-bit cells, which is 32 MB.
 MAX_FILTER_CELLS = 1 << 22
 
+# Groups of windows, each as the positions of their first tokens and the positions after their last.
+Extents = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_words: int = 5) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds a part of.
@@ -25,7 +30,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Both sides are cut into windows of ``window`` tokens, as templates and word for word, and are joined on the
     windows' hashes. Matches that line up form one passage. A passage counts only if its slots are consistent: a
     value that the item repeats is replaced by one value throughout, and different people keep different names.
-    A template window must be more words than placeholders, so that a table of figures matches nothing.
+
+    Where placeholders fill half a window or more, it is widened until its literal words would fill more than half.
+    An item with too few for that is matched by its whole template. Only one with fewer than two literal words, such
+    as a table of figures, has no template and must occur word for word.
 
     The columns are ``doc_id``, ``item_id``, ``n_windows`` of the longest passage, ``start`` and ``end`` (code points,
     from the first passage to the last) and ``reparameterised``: whether a slot holds another value, in the longest
@@ -75,16 +83,15 @@ def _candidate_windows(
     items = benchmark.select(benchmark["item_id"], text_of(benchmark)).distinct().select(item.alias("key"), "text")
     item_columns = f"key {items.schema['key'].dataType.simpleString()}, {WINDOW_COLUMNS}"
 
-    def full_or_whole(tokens: Tokens, width: int, hashes: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(np.minimum(np.bincount(tokens.text), window)[tokens.text[: len(hashes)]] == width)
+    def item_windows(part: pa.RecordBatch) -> dict:
+        return _windows(part, window, lambda tokens: _item_extents(tokens, window, min_words))
 
-    all_widths = range(min_words, window + 1)
-    known = work.keep(map_slices(items, lambda part: _windows(part, all_widths, full_or_whole), item_columns))
+    known = work.keep(map_slices(items, item_windows, item_columns))
     sizes = dict(known.groupBy("width").count().collect())
-    cells, widths = spark.sparkContext.broadcast(_bloom_filter(known, sum(sizes.values()))), [*sizes] or [window]
+    cells, widths = spark.sparkContext.broadcast(_bloom_filter(known, sum(sizes.values()))), sorted(sizes) or [window]
 
     def likely_windows(part: pa.RecordBatch) -> dict:
-        return _windows(part, widths, lambda tokens, width, hashes: _passing(cells.value, hashes))
+        return _windows(part, window, lambda tokens: _likely_extents(tokens, window, widths, cells.value))
 
     likely = work.keep(map_slices(keyed(docs).drop("row"), likely_windows, f"key {KEY_TYPE}, {WINDOW_COLUMNS}"))
     return likely, known.selectExpr("hash", "key AS item", "position AS item_position", "slots AS item_slots")
@@ -94,47 +101,86 @@ def _consistent_passages(matches: DataFrame) -> DataFrame:
     """Line up matching windows and check their slots. What is gathered for a passage is bounded by its item."""
     replaced = F.zip_with("item_slots", "slots", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
     shift, is_template = F.col("position") - F.col("item_position"), F.size("slots") > 0
+    # A widened window counts as all the ordinary ones that it covers, so that passages compare by their length.
+    covered = F.sequence("position", F.col("position") + F.col("widened"))
     passages = matches.groupBy("key", "item", shift, is_template).agg(
-        F.size(F.collect_set("position")).alias("n_windows"),
-        F.size(F.collect_set(F.expr("if(slots = item_slots, NULL, position)"))).alias("n_changed"),
+        F.size(_union(covered)).alias("n_windows"),
+        F.size(_union(F.when(F.col("slots") != F.col("item_slots"), covered))).alias("n_changed"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.array_distinct(F.flatten(F.collect_set(replaced))).alias("slots"),
+        _union(replaced).alias("slots"),
     )
     names = F.filter("slots", lambda slot: slot["old"].bitwiseAND(3) == NAME)
     return passages.where(_all_different(F.col("slots.old")) & _all_different(names["new"]))
 
 
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _all_different(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
 
-def _windows(
-    rows: pa.RecordBatch, widths: Iterable[int], choose: Callable[[Tokens, int, np.ndarray], np.ndarray]
-) -> dict:
-    """The windows of both readings whose first tokens ``choose`` picks, given the hashes of all of one width."""
+def _item_extents(tokens: Tokens, window: int, min_words: int) -> Extents:
+    """Windows that cover every token of the items. Those that run from one item into another are dropped later."""
+    is_literal, enough, heads = tokens.values == 0, window // 2 + 1, run_heads(tokens.text)
+    literals, before = np.flatnonzero(is_literal), bounds_of(is_literal)
+    is_dense = before[window:] - before[:-window] < enough
+    wordy, dense = np.flatnonzero(~is_dense), np.flatnonzero(is_dense)
+    yield wordy, wordy + window
+
+    # A widened window with a slot at its edge holds a narrower one, so it is needed only at the ends of an item.
+    first = dense[(is_literal | heads)[dense] & (before[dense] + enough <= len(literals))]
+    yield first, literals[before[first] + enough - 1] + 1
+    end = dense + window
+    end = end[(~is_literal & np.roll(heads, -1))[end - 1] & (before[end] >= enough)]
+    yield literals[before[end] - enough], end
+
+    bounds = run_bounds(heads)
+    lengths = np.diff(bounds)
+    whole = (lengths >= min_words) & ((lengths < window) | (np.diff(before[bounds]) < enough))
+    yield bounds[:-1][whole], bounds[1:][whole]
+
+
+def _likely_extents(tokens: Tokens, window: int, widths: Iterable[int], cells: np.ndarray) -> Extents:
+    """The windows of these widths that pass the filter. No item has a widened one with more literals than it needs."""
+    before, enough = bounds_of(tokens.values == 0), window // 2 + 1
+    for width in widths:
+        if width <= window:
+            first = _passing(cells, window_hashes(tokens.symbols, width))
+        else:
+            first = np.flatnonzero(before[width:] - before[:-width] <= enough)
+            if len(first):
+                first = first[_passing(cells, range_hashes(tokens.symbols, first, first + width))]
+        yield first, first + width
+
+
+def _windows(rows: pa.RecordBatch, window: int, choose: Callable[[Tokens], Extents]) -> dict:
+    """The windows that ``choose`` picks in both readings."""
     verbatim, template = readings(rows["text"].to_pylist())
     found = []
     for tokens in (verbatim, template):
-        for width in widths:
-            hashes = window_hashes(tokens.symbols, width)
-            first = choose(tokens, width, hashes)
-            values = tokens.values[first[:, None] + np.arange(width)]
-            slots = np.count_nonzero(values, axis=1)
-            usable = (tokens.text[first] == tokens.text[first + width - 1]) & (2 * slots < width)
-            if tokens is template:
-                usable &= slots > 0
-            first, values, text = first[usable], values[usable], tokens.text[first[usable]]
-            columns = {
-                "key": rows["key"].take(text),
-                "hash": hashes[first].view(np.int64),
-                "width": np.full(len(first), width),
-                "position": first - np.searchsorted(tokens.text, text),
-                "start": tokens.start[first],
-                "end": tokens.end[first + width - 1],
-                "slots": list_array(bounds_of(slots[usable]), values[values > 0].view(np.int64)),
-            }
-            found.append(pa.record_batch(columns))
+        first, end = map(np.concatenate, zip(*choose(tokens)))
+        places = np.flatnonzero(tokens.values)
+        first_slot = np.searchsorted(places, first)
+        slots = np.searchsorted(places, end) - first_slot
+        usable = tokens.text[first] == tokens.text[end - 1]
+        if tokens is template:
+            usable &= (slots > 0) & (end - first - slots >= MIN_LITERALS)
+        first, end, first_slot, slots = (column[usable] for column in (first, end, first_slot, slots))
+        text, values = tokens.text[first], tokens.values[places[ranges(first_slot, slots)]]
+        columns = {
+            "key": rows["key"].take(text),
+            "hash": range_hashes(tokens.symbols, first, end).view(np.int64),
+            "width": end - first,
+            "widened": np.maximum(end - first - window, 0),
+            "position": first - np.searchsorted(tokens.text, text),
+            "start": tokens.start[first],
+            "end": tokens.end[end - 1],
+            "slots": list_array(bounds_of(slots), values.view(np.int64)),
+        }
+        found.append(pa.record_batch(columns))
     return dict(zip(found[0].column_names, pa.concat_batches(found).columns))
 
 
