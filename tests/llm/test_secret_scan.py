@@ -5,6 +5,7 @@ import math
 import re
 from collections import Counter
 from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,17 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(map(bool, found_in(spark, keys))) >= 0.98 * len(keys)
 
 
+def test_short_keys_and_keys_of_one_case_are_found_but_long_words_are_not(spark):
+    shapes = [(letters + digits, length) for letters in (ascii_letters, ascii_lowercase) for length in (16, 23, 24)]
+    shapes += [(ascii_lowercase, 32), (ascii_uppercase, 32)]
+    keys = ["".join(Random(seed).choices(alphabet, k=length)) for alphabet, length in shapes for seed in range(200)]
+    words = ["internationalization", "WIRTSCHAFTSWISSENSCHAFTEN", "readStrengthsFromFile", "docs/quick-start_2"]
+    found = found_in(spark, [*keys, *words])
+    for number, shape in enumerate(shapes):
+        assert sum(map(bool, found[200 * number : 200 * (number + 1)])) >= 0.9 * 200, shape
+    assert not any(found[len(keys) :])
+
+
 def test_the_allow_list_excuses_harmless_strings_but_no_known_form(spark):
     harmless = [
         "9081726354" * 4,

@@ -15,12 +15,18 @@ from tillhouse.llm.documents import text_of
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of keys. A run of it is a secret if some ``window`` of it has ``min_bits`` per character."""
+    """An alphabet of keys. A run of it is a secret if some ``window`` of it has ``min_bits`` per character.
+
+    Runs longer than ``max_length`` are left to a class with a wider window. A ``fallback`` class catches what the
+    others miss: its span is left out if it lies within the one before it.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    max_length: int | None = None
+    fallback: bool = False
 
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -34,11 +40,18 @@ CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, 24, 3.1),
     CharacterClass("base36", string.digits + string.ascii_uppercase, 20, 3.5),
     CharacterClass("base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    CharacterClass("base36_lower", string.digits + string.ascii_lowercase, 16, 3.2, fallback=True),
+    CharacterClass("base64_short", string.ascii_letters + string.digits + "+/_-", 16, 3.45, 23, fallback=True),
 )
+CONSONANT = "[b-df-hj-np-tv-xz]"
+ODD_SPELLING = f"(?i:[jq]{CONSONANT}|v(?![lr]){CONSONANT}|{CONSONANT}x|[0-9]{CONSONANT}++[0-9])"
+# Sixteen or more digits and letters of one case are no word if they are spelled as hardly any word is.
+NO_WORD = f"(?:(?<![a-z0-9])(?=[a-z0-9]{{16}})[a-z0-9]*?|(?<![A-Z0-9])(?=[A-Z0-9]{{16}})[A-Z0-9]*?){ODD_SPELLING}"
+WORDS = r"(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[A-Z]++(?![a-z0-9])|[+/_-][0-9]*+)++"
 # Strings that look random but are harmless. A candidate is passed over if one of these is found in it.
 ALLOW_LIST = (
     r"^[0-9]+$",  # a number
-    r"^(?:[A-Z]?[a-z]{2,}+[0-9]{0,4}+|[A-Z]++(?![a-z0-9])|[+/_-][0-9]*+)++$",  # words, as in a name or a path
+    rf"^(?!.*?{NO_WORD}){WORDS}$",  # words, as in a name or a path
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # a UUID
     r"^sha(1|256|384|512)-",  # a published checksum
     r"(?i)example|placeholder|changeme|dummy",  # a stand-in from documentation
@@ -66,8 +79,9 @@ def find_secrets(
     by_form = (long_enough, _matches(text, ACCESS_KEY), _matches(text, HEX_STRING))
     found = [_spans(matches, kind, rank) for rank, (kind, matches) in enumerate(zip(PATTERN_KINDS, by_form))]
     found += [_random_runs(text, each, allow_list, rank) for rank, each in enumerate(classes, len(found))]
+    fallbacks = [f"entropy_{each.name}" for each in classes if each.fallback]
     in_order = F.transform(
-        F.sort_array(F.concat(*found)),
+        _let(F.sort_array(F.concat(*found)), lambda spans: _without_repeats(spans, fallbacks)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "entropy"))),
     )
     return docs.withColumn("secrets", in_order)
@@ -125,8 +139,19 @@ def _moved(counts: Column, leaving: Column, entering: Column) -> Column:
     return F.transform(counts, lambda n, symbol: n + (symbol == entering).cast("int") - (symbol == leaving).cast("int"))
 
 
+def _without_repeats(spans: Column, kinds: Sequence[str]) -> Column:
+    """Ordered spans, less those of these kinds that lie within the one before them."""
+
+    def is_new(span: Column, i: Column) -> Column:
+        return ~span["kind"].isin(*kinds) | (span["end"] > F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)))
+
+    return F.filter(spans, is_new)
+
+
 def _random_runs(text: Column, kind: CharacterClass, allow_list: Sequence[str], rank: int) -> Column:
     runs = _matches(text, f"{_character_set(kind.alphabet)}{{{kind.window},}}")
+    if kind.max_length:
+        runs = F.filter(runs, lambda run: F.length(run["text"]) <= kind.max_length)
     if allow_list:
         runs = F.filter(runs, lambda run: ~run["text"].rlike("|".join(f"(?:{entry})" for entry in allow_list)))
     scored = _spans(runs, f"entropy_{kind.name}", rank, lambda run: peak_entropy(run, kind.alphabet, kind.window))
