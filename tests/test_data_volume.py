@@ -13,6 +13,7 @@ from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.reports.value_index import value_index
 from tillhouse.scratch import cut_lineage
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
 SALES = 12_000
 # The dimensions of ``busy_dir`` are under this threshold, and its sales are over it.
@@ -65,3 +66,10 @@ def test_a_preview_shuffles_only_the_ids_of_undisputed_sales(spark, busy_dir, co
     configure(ONLY_SALES_ARE_LARGE)
     sales = preview_of(spark, busy_dir).wide_sales
     assert rows_shuffled_by(spark, sales.collect) < SALES / 10
+
+
+@pytest.mark.parametrize("table", [FACT_SALES, DENORMALIZED_SALES], ids=str)
+def test_staged_and_stored_sales_are_compressed_with_zstandard(spark, lake, busy_dir, table):
+    with lake.staged(table, preview_of(spark, busy_dir).read(table)) as staged:
+        files = staged.inputFiles()
+    assert {path.split(".")[-2] for path in files + lake.read(table).inputFiles()} == {"zstd"}
