@@ -5,13 +5,13 @@ from datetime import date, timedelta
 import pytest
 
 from tests.exports import customer, product, sale, with_usual_records, write_parquet_exports
-from tests.frames import assert_matches_sql, bag
+from tests.frames import assert_matches_sql, bag, plan_of
 from tests.test_plans import rows_shuffled_by
 from tillhouse.operators import membership
 from tillhouse.queries import questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
-from tillhouse.reports.value_index import value_index
+from tillhouse.reports.value_index import distinct_values, value_index
 from tillhouse.scratch import cut_lineage
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
 
@@ -73,3 +73,11 @@ def test_staged_and_stored_sales_are_compressed_with_zstandard(spark, lake, busy
     with lake.staged(table, preview_of(spark, busy_dir).read(table)) as staged:
         files = staged.inputFiles()
     assert {path.split(".")[-2] for path in files + lake.read(table).inputFiles()} == {"zstd"}
+
+
+def test_values_are_listed_without_a_sort_and_searched_once_each(spark):
+    sales = spark.range(1000).selectExpr("concat('Tea ', id % 3) AS product_name", "string(id % 2) AS store_name")
+    found = distinct_values(sales, sales.columns).where("column_value RLIKE '1$'")
+    above, _, below = plan_of(found).partition("Exchange")
+    assert "RLIKE" in above and "RLIKE" not in below and "Sort" not in above + below
+    assert bag(found) == {("product_name", "Tea 1"): 1, ("store_name", "1"): 1}

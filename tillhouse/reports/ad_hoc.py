@@ -18,7 +18,7 @@ from tillhouse.functions.dates import month_number
 from tillhouse.functions.measures import buyer_count, order_count, percent, ratio, revenue, units_sold
 from tillhouse.functions.text import words
 from tillhouse.reports.periods import PERIOD, Span, UnclearQuestionError, period_filter, span_of
-from tillhouse.reports.value_index import NAME_COLUMNS, values_of
+from tillhouse.reports.value_index import NAME_COLUMNS, distinct_values
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
@@ -221,9 +221,7 @@ def _named_values(lake: Lakehouse, text: _Phrases) -> dict[str, list]:
     if lake.exists(QUESTION_VALUE_INDEX):
         known = lake.read(QUESTION_VALUE_INDEX).where(F.col("column_name").isin(*NAME_COLUMNS))
     else:
-        # Taking the value as an aggregate keeps Spark from splitting every sale's values into words.
-        cells = values_of(lake.read(DENORMALIZED_SALES), NAME_COLUMNS).toDF("column_name", "value")
-        known = cells.groupBy("column_name", "value").agg(F.min("value").alias("column_value"))
+        known = distinct_values(lake.read(DENORMALIZED_SALES), NAME_COLUMNS)
     phrase, asked = F.array_join(words(F.col("column_value")), " "), f" {text.rest} {ACQUIRER.name} {ACQUIRED.name} "
     occurs = F.lit(asked).contains(F.concat(F.lit(" "), phrase, F.lit(" ")))
     hits = known.where(occurs).select(phrase.alias("phrase"), "column_name", "column_value").collect()
