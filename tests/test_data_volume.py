@@ -81,3 +81,10 @@ def test_values_are_listed_without_a_sort_and_searched_once_each(spark):
     above, _, below = plan_of(found).partition("Exchange")
     assert "RLIKE" in above and "RLIKE" not in below and "Sort" not in above + below
     assert bag(found) == {("product_name", "Tea 1"): 1, ("store_name", "1"): 1}
+
+
+def test_the_wide_table_is_written_and_replaced_without_a_shuffle(spark, lake, busy_dir):
+    sales = cut_lineage(preview_of(spark, busy_dir).wide_sales)
+    for _ in range(2):
+        assert rows_shuffled_by(spark, lambda: lake.overwrite(DENORMALIZED_SALES, sales)) == 0
+        assert bag(lake.read(DENORMALIZED_SALES)) == bag(sales)

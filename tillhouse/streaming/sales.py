@@ -26,6 +26,7 @@ LIVE_SALES = replace(
     name="denormalized_sales_live",
     comment="The streamed sales with their dimensions, kept current between rebuilds of the wide table.",
     partition_by=("transaction_date",),
+    few_partitions=False,
 )
 STORE_DAILY_REVENUE = Table(
     "gold",
