@@ -1,5 +1,6 @@
 """How much the large jobs shuffle, sort and store, and that sparing them this changes no result."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from tillhouse.operators import membership
 from tillhouse.queries import questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
+from tillhouse.reports.finance import CUBE_COLUMNS, sales_cube
 from tillhouse.reports.value_index import distinct_values, value_index
 from tillhouse.scratch import cut_lineage
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
@@ -83,6 +85,15 @@ def test_values_are_listed_without_a_sort_and_searched_once_each(spark):
     assert bag(found) == {("product_name", "Tea 1"): 1, ("store_name", "1"): 1}
 
 
+def test_the_cube_gives_more_buyers_more_tasks(spark):
+    def tasks(buyers):
+        values = (f"1 AS {name}" for name in (*CUBE_COLUMNS, "total_amount"))
+        cube = sales_cube(spark.range(buyers).selectExpr("id AS customer_id", *values))
+        return int(re.search(r"hashpartitioning\(customer_id#\d+L, (\d+)\)", plan_of(cube))[1])
+
+    assert tasks(1_000_000) > 10 * tasks(50_000)
+
+
 def test_the_wide_table_is_written_and_replaced_without_a_shuffle(spark, lake, busy_dir):
     sales = cut_lineage(preview_of(spark, busy_dir).wide_sales)
     for _ in range(2):

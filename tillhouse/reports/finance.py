@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
 from tillhouse.functions.measures import order_count, percent_change, revenue, revenue_or_zero
+from tillhouse.scratch import cut_lineage
 
 CUBE_COLUMNS = ("fiscal_year", "source_system", "product_category", "store_type")
+# A task that rolls up buyers' totals holds each of them in memory once per level.
+_TOTALS_PER_TASK = 40_000
 
 
 def revenue_year_over_year(monthly: DataFrame) -> DataFrame:
@@ -61,16 +64,18 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     ``rollup_level`` has one bit per column left out, which tells a subtotal from a real null.
 
     The built-in cube would shuffle every buyer once per level. Here each buyer's totals, at most one row per finest
-    cell, are brought together once, and are rolled up and counted in that task.
+    cell, are brought together once, and are rolled up and counted in that task. Spark would size those tasks by their
+    input, unaware of the levels, so the totals are stored and counted first.
     """
-    per_buyer = sales.groupBy(*CUBE_COLUMNS, "customer_id").agg(revenue().alias("spent"), order_count().alias("orders"))
+    figures = revenue().alias("spent"), order_count().alias("orders")
+    per_buyer = cut_lineage(sales.groupBy(*CUBE_COLUMNS, "customer_id").agg(*figures))
     cell = ["rollup_level", *CUBE_COLUMNS]
     unless_left_out = {
         name: F.expr(f"if(bit_get(rollup_level, {bit}) = 0, {name}, NULL)")
         for bit, name in enumerate(reversed(CUBE_COLUMNS))
     }
     return (
-        per_buyer.repartition("customer_id")
+        per_buyer.repartition(per_buyer.count() // _TOTALS_PER_TASK + 1, "customer_id")
         .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CUBE_COLUMNS) - 1))))
         .withColumns(unless_left_out)
         .groupBy(*cell, "customer_id")
