@@ -9,13 +9,15 @@ from tests.exports import customer, product, sale, with_usual_records, write_par
 from tests.frames import assert_matches_sql, bag, plan_of
 from tests.test_plans import rows_shuffled_by
 from tillhouse.operators import membership
+from tillhouse.plans import fact
+from tillhouse.plans.sales import screen_sales
 from tillhouse.queries import questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.reports.finance import CUBE_COLUMNS, sales_cube
 from tillhouse.reports.value_index import distinct_values, value_index
 from tillhouse.scratch import cut_lineage
-from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, SALES_QUARANTINE
 
 SALES = 12_000
 # The dimensions of ``busy_dir`` are under this threshold, and its sales are over it.
@@ -99,3 +101,24 @@ def test_the_wide_table_is_written_and_replaced_without_a_shuffle(spark, lake, b
     for _ in range(2):
         assert rows_shuffled_by(spark, lambda: lake.overwrite(DENORMALIZED_SALES, sales)) == 0
         assert bag(lake.read(DENORMALIZED_SALES)) == bag(sales)
+
+
+def test_a_large_backfill_ranks_only_the_doubtful_sales(spark, lake, busy_dir, configure, monkeypatch):
+    def counting(sales, dimensions):
+        ranked.append(sales.count())
+        return screen_sales(sales, dimensions)
+
+    configure(ONLY_SALES_ARE_LARGE)
+    monkeypatch.setattr(fact, "screen_sales", counting)
+    preview, ranked = preview_of(spark, busy_dir), []
+    assert fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0) == fact.LoadReport(SALES, 2)
+    assert 5 <= sum(ranked) < SALES / 10
+
+
+def test_a_backfill_with_triage_stores_and_quarantines_the_same_rows(spark, lake, odd_dir, configure):
+    preview = preview_of(spark, odd_dir)
+    screened = cut_lineage(screen_sales(preview.history, preview.dimensions))
+    configure(EVERYTHING_IS_LARGE)
+    fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
+    assert bag(lake.read(FACT_SALES)) == bag(screened.where("reason IS NULL"), *FACT_SALES.columns)
+    assert bag(lake.read(SALES_QUARANTINE)) == bag(screened.where("reason IS NOT NULL"), *SALES_QUARANTINE.columns)

@@ -23,9 +23,10 @@ from tillhouse.plans.sales import (
     screen_sales,
     with_reason,
 )
+from tillhouse.plans.triage import is_worth_triage, triage
 from tillhouse.scratch import Workspace
-from tillhouse.session import in_one_task_if_small, run_together
-from tillhouse.sources.lakehouse import Lakehouse
+from tillhouse.session import in_one_task_if_small, run_together, small_tasks
+from tillhouse.sources.lakehouse import PARQUET_OPTIONS, Lakehouse
 from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
 
 logger = logging.getLogger(__name__)
@@ -189,7 +190,8 @@ def _admit(
     """Screen the sales once, set the invalid rows aside, and return the valid ones if they pass the gate."""
     counts = Observation()
     figures = F.count_if(F.isnull("reason")).alias("valid_sales"), F.count("reason").alias("invalid_rows")
-    screened = work.keep(screen_sales(sales, dimensions).observe(counts, *figures))
+    with small_tasks(sales.sparkSession):
+        screened = work.keep(_screened(work, sales, dimensions).observe(counts, *figures), **PARQUET_OPTIONS)
     # The two kinds of row are in different files, so either filter skips the other's by their statistics.
     valid, invalid = screened.where("reason IS NULL"), screened.where("reason IS NOT NULL")
     report, steps = LoadReport(**counts.get), []
@@ -201,5 +203,14 @@ def _admit(
         steps.append(partial(set_aside, invalid))
     if report.valid_sales or min_rows:
         steps.append(partial(enforce, valid, fact_rules(dimensions, min_rows), str(FACT_SALES)))
-    run_together(sales.sparkSession, steps)
+    with small_tasks(sales.sparkSession):
+        run_together(sales.sparkSession, steps)
     return valid, report
+
+
+def _screened(work: Workspace, sales: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of ``screen_sales``. Of many sales, only the doubtful ones are joined and ranked."""
+    if not is_worth_triage(sales):
+        return screen_sales(sales, dimensions)
+    settled, doubtful = triage(sales, dimensions, work.keep)
+    return screen_sales(work.keep(doubtful), dimensions).unionByName(settled, allowMissingColumns=True)

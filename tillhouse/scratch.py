@@ -47,11 +47,11 @@ class Workspace:
     def __exit__(self, *exception: object) -> None:
         self._folder.remove()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """As ``cut_lineage``, until the block ends."""
-        return _written(rows, self._folder.new_subfolder("rows"))
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """As ``cut_lineage``, until the block ends. The ``options`` go to the Parquet writer."""
+        return _written(rows, self._folder.new_subfolder("rows"), **options)
 
 
-def _written(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.uri)
+def _written(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
