@@ -11,7 +11,7 @@ from tests.test_plans import rows_shuffled_by
 from tillhouse.operators import membership
 from tillhouse.plans import fact
 from tillhouse.plans.sales import screen_sales
-from tillhouse.queries import questions
+from tillhouse.queries import gold, questions
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.reports.finance import CUBE_COLUMNS, sales_cube
@@ -122,3 +122,10 @@ def test_a_backfill_with_triage_stores_and_quarantines_the_same_rows(spark, lake
     fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
     assert bag(lake.read(FACT_SALES)) == bag(screened.where("reason IS NULL"), *FACT_SALES.columns)
     assert bag(lake.read(SALES_QUARANTINE)) == bag(screened.where("reason IS NOT NULL"), *SALES_QUARANTINE.columns)
+
+
+def test_a_report_on_products_is_not_joined_to_customers_or_stores(spark, busy_dir, configure):
+    configure(EVERYTHING_IS_LARGE)
+    top = gold.top_products(spark, busy_dir)
+    assert set(re.findall(r"Join \[(\w+_id)#", plan_of(top))) == {"product_id"}
+    assert_matches_sql(top, busy_dir, expected_sql("top_products"))
