@@ -129,3 +129,10 @@ def test_a_report_on_products_is_not_joined_to_customers_or_stores(spark, busy_d
     top = gold.top_products(spark, busy_dir)
     assert set(re.findall(r"Join \[(\w+_id)#", plan_of(top))) == {"product_id"}
     assert_matches_sql(top, busy_dir, expected_sql("top_products"))
+
+
+def test_a_previewed_backfill_ranks_only_the_doubtful_sales(spark, busy_dir, configure):
+    configure(ONLY_SALES_ARE_LARGE)
+    history = preview_of(spark, busy_dir).backfill
+    assert rows_shuffled_by(spark, history.collect) < SALES / 10
+    assert_matches_sql(history.drop("source_rank", "feed"), busy_dir, expected_sql("fact_backfill"))
