@@ -5,12 +5,20 @@ keys are salted. Adaptive execution is not relied on for this, because it splits
 the same key, and now and then misses others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import identifier
-from tillhouse.session import is_small_enough_to_broadcast, shuffle_partitions
+from tillhouse.operators.union import union_all
+from tillhouse.session import (
+    is_small_enough_to_broadcast,
+    rows_that_fit_a_broadcast,
+    shuffle_partitions,
+    small_tasks,
+    tasks_for,
+)
 
 # The fewest and the most counters of the hot-key sketch. The latter is Spark's limit, enough for 125,000 partitions.
 MIN_COUNTERS, MAX_COUNTERS = 10_000, 1_000_000
@@ -22,17 +30,27 @@ def lookup(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left",
     Finding the hot keys takes one pass over the key columns, or none if all the tables are small. If the tables are
     grouped by their keys, say ``unique``: Spark then drops a left join whose columns nobody reads, salted or not.
     """
-    shuffled = {
-        key: _hash_of(key, rows, table) for key, table in tables.items() if not is_small_enough_to_broadcast(table)
-    }
-    hot = _count_and_hot_hashes(rows, shuffled)[1] if shuffled else {}
-    for key, table in tables.items():
-        if hot.get(key):
-            rows = _salted_join(rows, table, key, how, _is_among(shuffled[key], hot[key]), unique)
-        else:
-            # Without the hint, Spark may broadcast well-compressed rows and join them all in the table's one task.
-            rows = rows.join(table if key in shuffled else table.hint("broadcast"), key, how)
-    return rows
+    return _join_each(rows, tables, _count_and_large_tables(rows, tables)[1], how, unique=unique)
+
+
+def bulk_lookup(rows: DataFrame, tables: Mapping[str, DataFrame], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """An inner ``lookup`` whose result is read in full, so that it pays to count the keys first.
+
+    The more rows there are, the more tasks join them. The rows widen with each join, so of every large table but the
+    first, as many of the most used records as the threshold allows are broadcast, and only the rows of the other
+    records are shuffled for it. ``keep`` stores the counts and those records, which the result reads.
+    """
+    parts = []
+    with small_tasks(rows.sparkSession):
+        row_count, shuffled = _count_and_large_tables(rows, tables)
+        for key in list(shuffled)[1:]:
+            if most_used := _most_used(rows, tables[key], key, keep):
+                records, covered = most_used
+                rows, rare = [rows.join(F.broadcast(records.select(key)), key, how) for how in ("semi", "anti")]
+                parts.append(_join_each(rare, tables, shuffled, "inner", tasks=tasks_for(row_count - covered)))
+                tables, row_count = {**tables, key: records}, covered
+                del shuffled[key]
+    return union_all([_join_each(rows, tables, shuffled, "inner", tasks=tasks_for(row_count)), *parts])
 
 
 def count_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, str]:
@@ -42,6 +60,60 @@ def count_and_hot_keys(rows: DataFrame, key: str) -> tuple[int, str]:
     return row_count, _is_among(hashed, hot[key])
 
 
+def _count_and_large_tables(rows: DataFrame, tables: Mapping[str, DataFrame]) -> tuple[int, dict[str, str | None]]:
+    """The row count and, for each table that is too large to broadcast, SQL for its hot keys if it has any.
+
+    If all tables are small, nothing is read and the count is 0.
+    """
+    hashes = {
+        key: _hash_of(key, rows, table) for key, table in tables.items() if not is_small_enough_to_broadcast(table)
+    }
+    row_count, hot = _count_and_hot_hashes(rows, hashes) if hashes else (0, {})
+    return row_count, {key: _is_among(hashed, hot[key]) if hot[key] else None for key, hashed in hashes.items()}
+
+
+def _most_used(
+    rows: DataFrame, table: DataFrame, key: str, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int] | None:
+    """The most used records of ``table`` that fit a broadcast, if any do, and how many of the rows have their keys."""
+    room = rows_that_fit_a_broadcast(table)
+    if not room:
+        return None
+    uses = keep(rows.groupBy(key).agg(F.count("*").alias("_uses")))
+    fewest, covered = 0, 0
+    # The keys of n rows have fewer than sqrt(2n) different counts.
+    for count, keys in sorted(uses.groupBy("_uses").count().collect(), reverse=True):
+        if keys > room:
+            break
+        fewest, covered, room = count, covered + count * keys, room - keys
+    return (keep(table.join(uses.where(F.col("_uses") >= fewest), key, "semi")), covered) if covered else None
+
+
+def _join_each(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    shuffled: Mapping[str, str | None],
+    how: str,
+    *,
+    unique: bool = False,
+    tasks: int = 0,
+) -> DataFrame:
+    for key, table in tables.items():
+        if key not in shuffled:
+            # Without the hint, Spark may broadcast well-compressed rows and join them all in the table's one task.
+            rows = rows.join(table.hint("broadcast"), key, how)
+        elif shuffled[key]:
+            rows = _salted_join(rows, table, key, how, shuffled[key], unique, tasks)
+        else:
+            rows = _spread(rows, tasks, key).join(table, key, how)
+    return rows
+
+
+def _spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle for a join on ``keys``, if it needs more tasks than the session would give it."""
+    return rows.repartition(tasks, *map(identifier, keys)) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 def _is_among(hashed: str, hashes: list[int]) -> str:
     return f"{hashed} IN ({', '.join(f'{each}L' for each in hashes)})" if hashes else "false"
 
@@ -67,13 +139,15 @@ def _count_and_hot_hashes(rows: DataFrame, hashes: Mapping[str, str]) -> tuple[i
     }
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, is_hot: str, unique: bool) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, is_hot: str, unique: bool, tasks: int
+) -> DataFrame:
     """Deal the hot rows out to all tasks, and give each task a copy of their matches. The result is a plain join's."""
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = max(shuffle_partitions(rows.sparkSession), tasks)
     # Unlike a hash of the row, the partition's number also spreads exact copies. A retried task gets the same one.
     dealt = rows.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts} - 1, 0))) AS _salt")
     if unique:
         # This removes nothing and shares the join's shuffle. It shows Spark that the join repeats no row.
         copied = copied.dropDuplicates([key, "_salt"])
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return _spread(dealt, tasks, key, "_salt").join(copied, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,6 @@
 """The gold layer: the wide sales table, the aggregates built from it, their views and the dashboard's datasets."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import name_of_month
 from tillhouse.functions.measures import revenue
+from tillhouse.operators.lookup import bulk_lookup
 from tillhouse.operators.quality import DataQualityError
 from tillhouse.operators.union import union_all
 from tillhouse.plans.dimensions import PRODUCT, Dimensions
@@ -23,14 +24,22 @@ from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
 
-def denormalize(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Each sale that is dated within the calendar, with the current values of its dimensions."""
-    return on_calendar(with_attributes(fact, dimensions), dimensions).selectExpr(*DENORMALIZED_SALES.columns)
+def denormalize(
+    fact: DataFrame, dimensions: Dimensions, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Each sale that is dated within the calendar, with the current values of its dimensions.
+
+    For a whole history, give a place to ``keep`` what ``bulk_lookup`` finds out. The rows are the same.
+    """
+    tables = {each.key: rows for each, rows in dimensions.attributes.items()}
+    described = bulk_lookup(fact, tables, keep) if keep else with_attributes(fact, dimensions)
+    return on_calendar(described, dimensions).selectExpr(*DENORMALIZED_SALES.columns)
 
 
 def refresh_wide_table(lake: Lakehouse, dimensions: Dimensions) -> None:
     """Rebuild the wide table from the stored fact: all of it, since a changed record restates old sales too."""
-    lake.overwrite(DENORMALIZED_SALES, denormalize(lake.read(FACT_SALES), dimensions))
+    with Workspace(lake.spark) as work:
+        lake.overwrite(DENORMALIZED_SALES, denormalize(lake.read(FACT_SALES), dimensions, work.keep))
 
 
 def refresh_aggregates(lake: Lakehouse) -> None:

@@ -18,6 +18,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.marks import high_water_mark, newer_than_mark
 from tillhouse.operators.merge import compare_versions, is_newer, versioned_upsert
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension, Dimensions
+from tillhouse.plans.gold import denormalize
 from tillhouse.plans.sales import SALE_ID, VERSION, best_versions, conform_sales, on_calendar, valid_sales
 from tillhouse.plans.triage import is_worth_triage, triage
 from tillhouse.reports.marts import AGGREGATES
@@ -93,6 +94,11 @@ class Preview:
         described = lookup(self._merged, tables, "left", unique=True)
         return on_calendar(described, self.dimensions).selectExpr(*DENORMALIZED_SALES.columns)
 
+    @cached_property
+    def wide_sales_to_store(self) -> DataFrame:
+        """The rows of ``wide_sales``, for a reader of every column: no join can be dropped, but less is shuffled."""
+        return denormalize(self.fact, self.dimensions, cut_lineage) if self._triaged else self.wide_sales
+
     def merge_comparison(self, *, apply_mark: bool = True) -> DataFrame:
         """Every id's backfilled row (``old_*``) beside its incremental row (``new_*``), with the ``merge_action``."""
         return compare_versions(self._best_history, self._batch(apply_mark), [SALE_ID], is_newer(VERSION))

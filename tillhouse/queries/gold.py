@@ -12,6 +12,7 @@ from tillhouse.queries.inputs import (
     monthly_of,
     preview_of,
     sales_of,
+    sales_to_store,
     segments_of,
     stored,
     stores_of,
@@ -24,7 +25,7 @@ from tillhouse.reports.sizes import measure_tables
 
 def denormalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table: each sale with its calendar, customer, product and store values."""
-    return stored(tables.DENORMALIZED_SALES, sales_of(spark, data_dir))
+    return stored(tables.DENORMALIZED_SALES, sales_to_store(spark, data_dir))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_of(spark, data_dir, DENORMALIZED_SALES)
 
 
+def sales_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``sales_of``, for a job that reads every column."""
+    if Lakehouse.found_at(spark, data_dir):
+        return sales_of(spark, data_dir)
+    return preview_of(spark, data_dir).wide_sales_to_store
+
+
 def monthly_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the monthly revenue table."""
     return rows_of(spark, data_dir, MONTHLY_REVENUE_BY_CATEGORY)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     # One load runs more generated classes than Spark keeps by default, so a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# So many rows of the widest table take about 200 MB to sort.
+ROWS_PER_TASK = 400_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -53,6 +55,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(row_count: int) -> int:
+    """How many tasks it takes to sort or group so many rows in memory."""
+    return -(-row_count // ROWS_PER_TASK)
+
+
 def allows_broadcasts(spark: SparkSession) -> bool:
     """Whether the session lets anything be broadcast."""
     return spark._jconf.autoBroadcastJoinThreshold() >= 0
@@ -60,8 +67,13 @@ def allows_broadcasts(spark: SparkSession) -> bool:
 
 def is_small_enough_to_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of the size of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def rows_that_fit_a_broadcast(rows: DataFrame) -> int:
+    """How many rows like these are within the session's broadcast threshold, by the same estimate."""
+    threshold = max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+    return rows.count() * threshold // max(_estimated_bytes(rows), 1)
 
 
 def in_one_task_if_small(rows: DataFrame) -> DataFrame:
@@ -84,3 +96,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns
     text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
     fields = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{fields}>>")))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
