@@ -76,3 +76,8 @@ def test_a_bulk_lookup_gives_more_rows_more_tasks(spark, configure, monkeypatch,
 def test_the_wide_table_holds_the_sales_of_best_sellers_and_of_all_other_products(spark, shop_dir, broadcast_products):
     assert_matches_sql(gold.denormalized_sales(spark, shop_dir), shop_dir, expected_sql("denormalized_sales"))
     assert broadcast_products == ["P0"]
+
+
+def test_the_dashboard_is_built_with_the_best_sellers_broadcast(spark, shop_dir, broadcast_products):
+    assert_matches_sql(gold.dashboard_refresh(spark, shop_dir), shop_dir, expected_sql("dashboard_refresh"))
+    assert broadcast_products == ["P0"]

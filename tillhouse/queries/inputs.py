@@ -91,7 +91,7 @@ def backfilled_lakehouse(preview: Preview) -> tuple[Lakehouse, Dimensions]:
 def gold_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     """A scratch lakehouse that holds the wide table and the aggregates built from it."""
     lake = Lakehouse.scratch(spark)
-    lake.overwrite(DENORMALIZED_SALES, sales_of(spark, data_dir))
+    lake.overwrite(DENORMALIZED_SALES, sales_to_store(spark, data_dir))
     refresh_aggregates(lake)
     return lake
 
