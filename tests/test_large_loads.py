@@ -10,9 +10,12 @@ from tests.frames import assert_matches_sql, bag, plan_of
 from tests.test_plans import NOTHING_IS_SMALL, rows_shuffled_by
 from tillhouse import session
 from tillhouse.operators import lookup
+from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.queries import gold
 from tillhouse.queries.expected import expected_sql
+from tillhouse.queries.inputs import preview_of
 from tillhouse.scratch import cut_lineage
+from tillhouse.tables import DENORMALIZED_SALES, MONTHLY_REVENUE_BY_CATEGORY
 
 SALES = 600
 EVERYTHING_IS_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -51,6 +54,17 @@ def broadcast_products(configure, monkeypatch):
     return chosen
 
 
+def noting_tasks(spark, function, noted):
+    """``function``, adding to ``noted`` the number of partitions that a shuffle starts with during each call."""
+
+    def call(*arguments):
+        plan = plan_of(spark.range(2, numPartitions=2).selectExpr("id % 2").distinct())
+        noted.append(int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1]))
+        return function(*arguments)
+
+    return call
+
+
 def test_rows_with_a_much_used_key_are_shuffled_for_only_one_of_two_large_tables(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     rows = spark.range(20_000, numPartitions=2).selectExpr(
@@ -81,3 +95,13 @@ def test_the_wide_table_holds_the_sales_of_best_sellers_and_of_all_other_product
 def test_the_dashboard_is_built_with_the_best_sellers_broadcast(spark, shop_dir, broadcast_products):
     assert_matches_sql(gold.dashboard_refresh(spark, shop_dir), shop_dir, expected_sql("dashboard_refresh"))
     assert broadcast_products == ["P0"]
+
+
+def test_the_aggregates_count_the_buyers_of_more_sales_in_more_tasks(spark, lake, shop_dir, monkeypatch):
+    lake.overwrite(DENORMALIZED_SALES, preview_of(spark, shop_dir).wide_sales)
+    usual, tasks = session.shuffle_partitions(spark), []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(lake, "overwrite", noting_tasks(spark, lake.overwrite, tasks))
+    refresh_aggregates(lake)
+    assert tasks == [7, 7, 7] and session.shuffle_partitions(spark) == usual
+    assert_matches_sql(lake.read(MONTHLY_REVENUE_BY_CATEGORY), shop_dir, expected_sql("monthly_revenue_by_category"))

@@ -19,7 +19,7 @@ from tillhouse.reports.marts import AGGREGATES, monthly_revenue_by_category
 from tillhouse.reports.value_index import value_index
 from tillhouse.reports.views import VIEWS
 from tillhouse.scratch import Workspace
-from tillhouse.session import in_one_task_if_small, run_together
+from tillhouse.session import enough_tasks, in_one_task_if_small, run_together
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
@@ -45,7 +45,9 @@ def refresh_wide_table(lake: Lakehouse, dimensions: Dimensions) -> None:
 def refresh_aggregates(lake: Lakehouse) -> None:
     """Rebuild the three aggregate tables from the stored wide table. Each reads only the columns it needs."""
     sales = lake.read(DENORMALIZED_SALES)
-    run_together(lake.spark, [partial(lake.overwrite, table, build(sales)) for table, build in AGGREGATES.items()])
+    writes = [partial(lake.overwrite, table, build(sales)) for table, build in AGGREGATES.items()]
+    with enough_tasks(lake.spark, sales.count()):
+        run_together(lake.spark, writes)
 
 
 def monthly_from_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -60,6 +60,14 @@ def tasks_for(row_count: int) -> int:
     return -(-row_count // ROWS_PER_TASK)
 
 
+def enough_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """For a block that groups so many rows. Spark merges an aggregation's small tasks, but splits none."""
+    tasks = tasks_for(row_count)
+    if tasks <= shuffle_partitions(spark):
+        return nullcontext()
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(tasks))
+
+
 def allows_broadcasts(spark: SparkSession) -> bool:
     """Whether the session lets anything be broadcast."""
     return spark._jconf.autoBroadcastJoinThreshold() >= 0
