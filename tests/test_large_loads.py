@@ -11,7 +11,7 @@ from tests.test_plans import NOTHING_IS_SMALL, rows_shuffled_by
 from tillhouse import session
 from tillhouse.operators import lookup
 from tillhouse.plans.gold import refresh_aggregates
-from tillhouse.queries import gold
+from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.scratch import cut_lineage
@@ -105,3 +105,9 @@ def test_the_aggregates_count_the_buyers_of_more_sales_in_more_tasks(spark, lake
     refresh_aggregates(lake)
     assert tasks == [7, 7, 7] and session.shuffle_partitions(spark) == usual
     assert_matches_sql(lake.read(MONTHLY_REVENUE_BY_CATEGORY), shop_dir, expected_sql("monthly_revenue_by_category"))
+
+
+def test_the_documented_table_is_built_with_the_best_sellers_broadcast(spark, shop_dir, broadcast_products):
+    counts = dict(landing.documented_table(spark, shop_dir).select("column_name", "value_count").collect())
+    assert counts["transaction_id"] == counts["product_name"] == counts["customer_name"] == SALES + 1
+    assert broadcast_products == ["P0"]

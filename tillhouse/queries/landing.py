@@ -7,7 +7,7 @@ from tillhouse.feeds import ACQUIRER, CUSTOMERS, SALES_INCREMENTAL
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.union import union_all
 from tillhouse.plans.deliveries import DELIVERED_SALES, land_deliveries
-from tillhouse.queries.inputs import deliveries_of, exports_of, preview_of, sales_of
+from tillhouse.queries.inputs import deliveries_of, exports_of, preview_of, sales_to_store
 from tillhouse.sources import deliveries
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.csv_files import stamp_lineage
@@ -67,7 +67,7 @@ def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def documented_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide table, and list each column's type and description from the catalog with its count of values."""
     lake = Lakehouse.scratch(spark)
-    lake.overwrite(DENORMALIZED_SALES, sales_of(spark, data_dir))
+    lake.overwrite(DENORMALIZED_SALES, sales_to_store(spark, data_dir))
     name = lake.catalog.name_of(DENORMALIZED_SALES)
     described = spark.sql(f"DESCRIBE TABLE {name}").toDF("column_name", "data_type", "comment").distinct()
     counts = spark.table(name).agg(*(F.count(column).alias(column) for column in DENORMALIZED_SALES.columns))
