@@ -15,7 +15,8 @@ from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.scratch import cut_lineage
-from tillhouse.tables import DENORMALIZED_SALES, MONTHLY_REVENUE_BY_CATEGORY
+from tillhouse.sources import layout
+from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY
 
 SALES = 600
 EVERYTHING_IS_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "1"}
@@ -54,6 +55,13 @@ def broadcast_products(configure, monkeypatch):
     return chosen
 
 
+def fact_rows(spark, count, day, updated="2024-06-01"):
+    """Sales with the ids from 0, in two halves, whose sale date is the SQL term ``day``."""
+    values = {"transaction_id": "id", "transaction_date": day, "last_updated_ts": f"'{updated}'"}
+    columns = (f"{values.get(name, 'NULL')} AS {name}" for name in FACT_SALES.columns)
+    return FACT_SALES.conform(spark.range(count, numPartitions=2).selectExpr(*columns))
+
+
 def noting_tasks(spark, function, noted):
     """``function``, adding to ``noted`` the number of partitions that a shuffle starts with during each call."""
 
@@ -111,3 +119,13 @@ def test_the_documented_table_is_built_with_the_best_sellers_broadcast(spark, sh
     counts = dict(landing.documented_table(spark, shop_dir).select("column_name", "value_count").collect())
     assert counts["transaction_id"] == counts["product_name"] == counts["customer_name"] == SALES + 1
     assert broadcast_products == ["P0"]
+
+
+def test_publishing_shuffles_only_the_rows_that_lie_apart_from_their_day(spark, lake, configure):
+    configure(EVERYTHING_IS_LARGE)
+    half = layout.MIN_ROWS_IN_PLACE + 1000
+    rows = fact_rows(spark, 2 * half, f"if(id % 100 = 0, NULL, DATE '2024-01-01' + int(id DIV {half}))")
+    assert rows_shuffled_by(spark, lambda: lake.rewrite(FACT_SALES, rows)) < half / 10
+    stored, columns = lake.read(FACT_SALES), ("transaction_id", "transaction_date")
+    assert bag(stored, *columns) == bag(rows, *columns)
+    assert len(stored.inputFiles()) == 3
