@@ -10,10 +10,11 @@ from tests.frames import assert_matches_sql, bag, plan_of
 from tests.test_plans import NOTHING_IS_SMALL, rows_shuffled_by
 from tillhouse import session
 from tillhouse.operators import lookup
+from tillhouse.plans import fact
 from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
-from tillhouse.queries.inputs import preview_of
+from tillhouse.queries.inputs import preview_of, stored_fact
 from tillhouse.scratch import cut_lineage
 from tillhouse.sources import layout
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY
@@ -129,3 +130,16 @@ def test_publishing_shuffles_only_the_rows_that_lie_apart_from_their_day(spark,
     stored, columns = lake.read(FACT_SALES), ("transaction_id", "transaction_date")
     assert bag(stored, *columns) == bag(rows, *columns)
     assert len(stored.inputFiles()) == 3
+
+
+def test_a_backfill_does_not_shuffle_days_that_arrive_together(spark, lake, shop_dir, configure, monkeypatch):
+    def measured(table, rows):
+        shuffled[table] = rows_shuffled_by(spark, lambda: overwrite(table, rows))
+
+    configure(EVERYTHING_IS_LARGE)
+    preview, overwrite, shuffled = preview_of(spark, shop_dir), lake.overwrite, {}
+    monkeypatch.setattr(layout, "MIN_ROWS_IN_PLACE", 50)
+    monkeypatch.setattr(lake, "overwrite", measured)
+    fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
+    assert shuffled[FACT_SALES] < SALES / 10
+    assert_matches_sql(stored_fact(lake), shop_dir, expected_sql("fact_backfill"))
