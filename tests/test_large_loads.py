@@ -12,6 +12,7 @@ from tillhouse import session
 from tillhouse.operators import lookup
 from tillhouse.plans import fact
 from tillhouse.plans.gold import refresh_aggregates
+from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of, stored_fact
@@ -143,3 +144,18 @@ def test_a_backfill_does_not_shuffle_days_that_arrive_together(spark, lake, shop
     fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0)
     assert shuffled[FACT_SALES] < SALES / 10
     assert_matches_sql(stored_fact(lake), shop_dir, expected_sql("fact_backfill"))
+
+
+def test_triage_counts_more_ids_in_more_tasks(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    preview, tasks = preview_of(spark, shop_dir), []
+    settled, _ = triage(preview.history, preview.dimensions, noting_tasks(spark, cut_lineage, tasks))
+    assert tasks == [6] and settled.count() == SALES
+
+
+def test_the_gate_counts_more_ids_in_more_tasks(spark, lake, shop_dir, monkeypatch):
+    preview, tasks = preview_of(spark, shop_dir), []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(fact, "enforce", noting_tasks(spark, fact.enforce, tasks))
+    assert fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0) == fact.LoadReport(SALES)
+    assert tasks == [6]

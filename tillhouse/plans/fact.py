@@ -25,7 +25,7 @@ from tillhouse.plans.sales import (
 )
 from tillhouse.plans.triage import is_worth_triage, triage
 from tillhouse.scratch import Workspace
-from tillhouse.session import in_one_task_if_small, run_together, small_tasks
+from tillhouse.session import enough_tasks, in_one_task_if_small, run_together, small_tasks
 from tillhouse.sources.lakehouse import PARQUET_OPTIONS, Lakehouse
 from tillhouse.sources.layout import with_origin
 from tillhouse.tables import FACT_SALES, SALES_QUARANTINE
@@ -204,7 +204,7 @@ def _admit(
         steps.append(partial(set_aside, invalid))
     if report.valid_sales or min_rows:
         steps.append(partial(enforce, valid, fact_rules(dimensions, min_rows), str(FACT_SALES)))
-    with small_tasks(sales.sparkSession):
+    with small_tasks(sales.sparkSession), enough_tasks(sales.sparkSession, report.valid_sales):
         run_together(sales.sparkSession, steps)
     return valid, report
 

@@ -14,7 +14,7 @@ from tillhouse.operators.membership import flag_possible_matches
 from tillhouse.operators.union import union_all
 from tillhouse.plans.dimensions import Dimensions
 from tillhouse.plans.sales import REQUIRED_IDS, SALE_ID
-from tillhouse.session import allows_broadcasts, is_small_enough_to_broadcast, small_tasks
+from tillhouse.session import allows_broadcasts, enough_tasks, is_small_enough_to_broadcast, small_tasks
 
 
 def is_worth_triage(sales: DataFrame) -> bool:
@@ -36,7 +36,7 @@ def triage(
     known = union_all(rows.unpivot([], key, "key_column", "value") for key, rows in dimensions.known_ids.items())
     counts = ids.where("value IS NOT NULL").groupBy(*ids.columns).count()
     wanted = counts.where((F.col("key_column") != SALE_ID) | (F.col("count") > 1)).drop("count")
-    with small_tasks(sales.sparkSession):
+    with small_tasks(sales.sparkSession), enough_tasks(sales.sparkSession, sales.count()):
         doubtful_ids = keep(wanted.join(known, ids.columns, "anti"))
 
     flagged, doubts = sales, [f"{key} IS NULL" for key in REQUIRED_IDS]
