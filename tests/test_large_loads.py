@@ -9,8 +9,9 @@ from tests.exports import customer, product, sale, with_usual_records, write_par
 from tests.frames import assert_matches_sql, bag, plan_of
 from tests.test_plans import NOTHING_IS_SMALL, rows_shuffled_by
 from tillhouse import session
-from tillhouse.operators import lookup
+from tillhouse.operators import lookup, membership
 from tillhouse.plans import fact
+from tillhouse.plans.fact_merge import merge_sales
 from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing
@@ -159,3 +160,22 @@ def test_the_gate_counts_more_ids_in_more_tasks(spark, lake, shop_dir, monkeypat
     monkeypatch.setattr(fact, "enforce", noting_tasks(spark, fact.enforce, tasks))
     assert fact.backfill_fact(lake, preview.history, preview.dimensions, min_rows=0) == fact.LoadReport(SALES)
     assert tasks == [6]
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+@pytest.mark.parametrize("cells", [1, membership.MAX_FILTER_CELLS])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, configure, monkeypatch, how, cells):
+    configure(EVERYTHING_IS_LARGE)
+    monkeypatch.setattr(membership, "MAX_FILTER_CELLS", cells)
+    rows = spark.range(300, numPartitions=2).selectExpr("id AS line", "nullif(id % 100, 7) AS key")
+    batch = spark.range(40, numPartitions=2).selectExpr("nullif(id % 30 * 5, 10) AS key", "id AS note")
+    assert bag(membership.sparse_join(rows, batch, "key", how)) == bag(rows.join(batch, "key", how))
+
+
+def test_a_merge_does_not_shuffle_the_unchanged_sales_of_a_touched_day(spark, lake, configure):
+    count = 2 * layout.MIN_ROWS_IN_PLACE
+    lake.overwrite(FACT_SALES, fact_rows(spark, count, "'2024-01-01'"))
+    configure(EVERYTHING_IS_LARGE)
+    batch = fact_rows(spark, 10, "'2024-01-02'", updated="2025-01-01")
+    assert rows_shuffled_by(spark, lambda: merge_sales(lake, FACT_SALES, batch)) < count / 10
+    assert bag(lake.read(FACT_SALES), "transaction_date") == {(date(2024, 1, 1),): count - 10, (date(2024, 1, 2),): 10}
