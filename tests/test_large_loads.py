@@ -16,6 +16,7 @@ from tillhouse.plans.gold import refresh_aggregates
 from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
+from tillhouse.queries.fact import fact_upsert
 from tillhouse.queries.inputs import preview_of, stored_fact
 from tillhouse.scratch import cut_lineage
 from tillhouse.sources import layout
@@ -179,3 +180,10 @@ def test_a_merge_does_not_shuffle_the_unchanged_sales_of_a_touched_day(spark, la
     batch = fact_rows(spark, 10, "'2024-01-02'", updated="2025-01-01")
     assert rows_shuffled_by(spark, lambda: merge_sales(lake, FACT_SALES, batch)) < count / 10
     assert bag(lake.read(FACT_SALES), "transaction_date") == {(date(2024, 1, 1),): count - 10, (date(2024, 1, 2),): 10}
+
+
+def test_an_upsert_labels_its_rows_without_shuffling_the_fact(spark, shop_dir, configure):
+    configure(EVERYTHING_IS_LARGE)
+    labelled = fact_upsert(spark, shop_dir)
+    assert rows_shuffled_by(spark, labelled.collect) < SALES / 10
+    assert_matches_sql(labelled, shop_dir, expected_sql("fact_upsert"))
