@@ -12,7 +12,7 @@ from tillhouse import session
 from tillhouse.operators import lookup, membership
 from tillhouse.plans import fact
 from tillhouse.plans.fact_merge import merge_sales
-from tillhouse.plans.gold import refresh_aggregates
+from tillhouse.plans.gold import monthly_from_fact, refresh_aggregates
 from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
@@ -187,3 +187,12 @@ def test_an_upsert_labels_its_rows_without_shuffling_the_fact(spark, shop_dir, c
     labelled = fact_upsert(spark, shop_dir)
     assert rows_shuffled_by(spark, labelled.collect) < SALES / 10
     assert_matches_sql(labelled, shop_dir, expected_sql("fact_upsert"))
+
+
+def test_months_with_more_sales_are_counted_in_more_tasks(spark, shop_dir, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr("tillhouse.plans.gold.monthly_from_fact", noting_tasks(spark, monthly_from_fact, tasks))
+    monthly = gold.gold_incremental_refresh(spark, shop_dir)
+    assert tasks == [6, 7]
+    assert_matches_sql(monthly, shop_dir, expected_sql("gold_incremental_refresh"))

@@ -19,7 +19,7 @@ from tillhouse.reports.marts import AGGREGATES, monthly_revenue_by_category
 from tillhouse.reports.value_index import value_index
 from tillhouse.reports.views import VIEWS
 from tillhouse.scratch import Workspace
-from tillhouse.session import enough_tasks, in_one_task_if_small, run_together
+from tillhouse.session import enough_tasks, in_one_task_if_small, run_together, small_tasks
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES, MONTHLY_REVENUE_BY_CATEGORY, QUESTION_VALUE_INDEX
 
@@ -55,6 +55,13 @@ def monthly_from_fact(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     return monthly_revenue_by_category(on_calendar(with_attributes(fact, dimensions, [PRODUCT]), dimensions))
 
 
+def refresh_all_months(lake: Lakehouse, dimensions: Dimensions) -> None:
+    """Rebuild the whole monthly table from the stored fact."""
+    sales = lake.read(FACT_SALES)
+    with small_tasks(lake.spark), enough_tasks(lake.spark, sales.count()):
+        lake.overwrite(MONTHLY_REVENUE_BY_CATEGORY, monthly_from_fact(sales, dimensions))
+
+
 def refresh_months(lake: Lakehouse, dimensions: Dimensions, touched_dates: SaleDates) -> set[tuple[int, str]]:
     """Recompute only the months of the monthly table that a merge touched, and return them as (year, month name).
 
@@ -66,7 +73,8 @@ def refresh_months(lake: Lakehouse, dimensions: Dimensions, touched_dates: SaleD
     if months:
         year_month = F.year("transaction_date") * 100 + F.month("transaction_date")
         sales = lake.read(FACT_SALES).where(year_month.isin([year * 100 + month for year, month in months]))
-        lake.rewrite(MONTHLY_REVENUE_BY_CATEGORY, monthly_from_fact(sales, dimensions), partitions)
+        with small_tasks(lake.spark), enough_tasks(lake.spark, sales.count()):
+            lake.rewrite(MONTHLY_REVENUE_BY_CATEGORY, monthly_from_fact(sales, dimensions), partitions)
     return partitions
 
 

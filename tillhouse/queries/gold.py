@@ -61,7 +61,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly table, merge the incremental sales, and rewrite only the months that the merge touched."""
     preview, monthly = preview_of(spark, data_dir), tables.MONTHLY_REVENUE_BY_CATEGORY
     lake, dimensions = backfilled_lakehouse(preview)
-    lake.overwrite(monthly, gold.monthly_from_fact(lake.read(tables.FACT_SALES), dimensions))
+    gold.refresh_all_months(lake, dimensions)
     load = load_increment(lake, preview.increments, dimensions)
     months = gold.refresh_months(lake, dimensions, load.merge.touched_dates)
     refreshed = F.concat_ws(" ", "year", "month_name").isin([f"{year} {name}" for year, name in months])
