@@ -16,7 +16,7 @@ from tillhouse.plans.gold import monthly_from_fact, refresh_aggregates
 from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing
 from tillhouse.queries.expected import expected_sql
-from tillhouse.queries.fact import fact_upsert
+from tillhouse.queries.fact import fact_incremental_per_source, fact_upsert
 from tillhouse.queries.inputs import preview_of, stored_fact
 from tillhouse.scratch import cut_lineage
 from tillhouse.sources import layout
@@ -59,6 +59,17 @@ def broadcast_products(configure, monkeypatch):
     return chosen
 
 
+@pytest.fixture
+def gate_tasks(spark, configure, monkeypatch):
+    """Makes ``shop_dir`` large for every step of a load, and collects the number of tasks that each gate is given."""
+    configure(EVERYTHING_IS_LARGE)
+    tasks = []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(layout, "MIN_ROWS_IN_PLACE", 50)
+    monkeypatch.setattr(fact, "enforce", noting_tasks(spark, fact.enforce, tasks))
+    return tasks
+
+
 def fact_rows(spark, count, day, updated="2024-06-01"):
     """Sales with the ids from 0, in two halves, whose sale date is the SQL term ``day``."""
     values = {"transaction_id": "id", "transaction_date": day, "last_updated_ts": f"'{updated}'"}
@@ -196,3 +207,9 @@ def test_months_with_more_sales_are_counted_in_more_tasks(spark, shop_dir, monke
     monthly = gold.gold_incremental_refresh(spark, shop_dir)
     assert tasks == [6, 7]
     assert_matches_sql(monthly, shop_dir, expected_sql("gold_incremental_refresh"))
+
+
+def test_a_large_load_by_company_marks_sizes_each_gate_by_its_rows(spark, shop_dir, gate_tasks):
+    stored = fact_incremental_per_source(spark, shop_dir)
+    assert gate_tasks == [6, session.shuffle_partitions(spark)]
+    assert_matches_sql(stored, shop_dir, expected_sql("fact_incremental_per_source"))
