@@ -14,7 +14,7 @@ from tillhouse.plans import fact
 from tillhouse.plans.fact_merge import merge_sales
 from tillhouse.plans.gold import monthly_from_fact, refresh_aggregates
 from tillhouse.plans.triage import triage
-from tillhouse.queries import gold, landing
+from tillhouse.queries import gold, landing, streams
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.fact import fact_incremental_per_source, fact_upsert
 from tillhouse.queries.inputs import preview_of, stored_fact
@@ -213,3 +213,9 @@ def test_a_large_load_by_company_marks_sizes_each_gate_by_its_rows(spark, shop_d
     stored = fact_incremental_per_source(spark, shop_dir)
     assert gate_tasks == [6, session.shuffle_partitions(spark)]
     assert_matches_sql(stored, shop_dir, expected_sql("fact_incremental_per_source"))
+
+
+def test_a_stream_into_a_large_fact_sizes_each_gate_by_its_rows(spark, shop_dir, gate_tasks):
+    stored = streams.fact_incremental_stream(spark, shop_dir)
+    assert gate_tasks == [6, session.shuffle_partitions(spark)]
+    assert_matches_sql(stored, shop_dir, expected_sql("fact_incremental_stream"))
