@@ -219,3 +219,12 @@ def test_a_stream_into_a_large_fact_sizes_each_gate_by_its_rows(spark, shop_dir,
     stored = streams.fact_incremental_stream(spark, shop_dir)
     assert gate_tasks == [6, session.shuffle_partitions(spark)]
     assert_matches_sql(stored, shop_dir, expected_sql("fact_incremental_stream"))
+
+
+def test_storing_a_previewed_history_counts_more_ids_in_more_tasks(spark, shop_dir, configure, monkeypatch):
+    configure(EVERYTHING_IS_LARGE)
+    tasks = []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr("tillhouse.plans.preview.cut_lineage", noting_tasks(spark, cut_lineage, tasks))
+    assert bag(landing.partitioned_sink(spark, shop_dir), "row_count") == {(SALES,): 1}
+    assert tasks[0] == 6
