@@ -16,7 +16,7 @@ from tillhouse.plans.gold import monthly_from_fact, refresh_aggregates
 from tillhouse.plans.triage import triage
 from tillhouse.queries import gold, landing, streams
 from tillhouse.queries.expected import expected_sql
-from tillhouse.queries.fact import fact_incremental_per_source, fact_upsert
+from tillhouse.queries.fact import daily_incremental_runs, fact_incremental_per_source, fact_upsert
 from tillhouse.queries.inputs import preview_of, stored_fact
 from tillhouse.scratch import cut_lineage
 from tillhouse.sources import layout
@@ -228,3 +228,15 @@ def test_storing_a_previewed_history_counts_more_ids_in_more_tasks(spark, shop_d
     monkeypatch.setattr("tillhouse.plans.preview.cut_lineage", noting_tasks(spark, cut_lineage, tasks))
     assert bag(landing.partitioned_sink(spark, shop_dir), "row_count") == {(SALES,): 1}
     assert tasks[0] == 6
+
+
+def test_a_daily_run_does_not_shuffle_the_old_sales_that_it_rewrites(spark, shop_dir, gate_tasks, monkeypatch):
+    def measured(*arguments):
+        shuffled.append(rows_shuffled_by(spark, lambda: reports.append(merge_sales(*arguments))))
+        return reports[-1]
+
+    shuffled, reports = [], []
+    monkeypatch.setattr(fact, "merge_sales", measured)
+    log = daily_incremental_runs(spark, shop_dir)
+    assert bag(log, "status", "inserted", "updated", "fact_rows") == {("merged", 1, 1, SALES + 1): 1}
+    assert [report.updated for report in reports] == [1] and sum(shuffled) < SALES / 5
