@@ -7,10 +7,13 @@ from hashlib import sha512
 import pytest
 
 from tests.exports import customer, sale, with_usual_records, write_parquet_exports
-from tests.frames import bag, plan_of
+from tests.frames import assert_matches_sql, bag, plan_of
+from tests.test_large_loads import noting_tasks
 from tillhouse import session
-from tillhouse.plans import fact
+from tillhouse.plans import fact, fact_merge
 from tillhouse.plans.sales import Mark, screen_sales
+from tillhouse.queries import streams
+from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
 from tillhouse.tables import FACT_SALES
 
@@ -54,3 +57,28 @@ def test_tasks_stay_small_until_the_last_of_two_overlapping_jobs_ends(spark):
             first.close()
             assert spark.conf.get(key, None) == "16m"
     assert spark.conf.get(key, None) is None
+
+
+def test_a_stream_reads_small_splits_and_copies_no_long_list_to_every_task(spark, crowded_dir, monkeypatch):
+    def noting(batch, *arguments):
+        splits.append(batch.sparkSession.conf.get("spark.sql.files.maxPartitionBytes"))
+        return fact.load_batch(batch, *arguments)
+
+    plans, splits = [], []
+    monkeypatch.setattr(fact, "screen_sales", noting_plans(screen_sales, plans))
+    monkeypatch.setattr("tillhouse.streaming.sales.load_batch", noting)
+    assert bag(streams.fact_incremental_stream(spark, crowded_dir), "transaction_id") == {("T1",): 1, ("T2",): 1}
+    assert "BroadcastHashJoin [customer_id" not in plans[-1] and splits == ["16m"]
+
+
+def test_a_stream_compares_a_larger_batch_in_more_tasks(spark, tmp_path, monkeypatch):
+    day, later, tasks = date(2024, 5, 1), date(2025, 1, 1), []
+    tables = with_usual_records(
+        big_sales_historical=[sale("T1", day, day)],
+        big_sales_incremental=[sale(f"T{n}", later, later) for n in range(450)],
+    )
+    folder = write_parquet_exports(tmp_path, tables)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(fact_merge, "compare_versions", noting_tasks(spark, fact_merge.compare_versions, tasks))
+    assert_matches_sql(streams.fact_incremental_stream(spark, folder), folder, expected_sql("fact_incremental_stream"))
+    assert tasks == [9]

@@ -16,6 +16,7 @@ from tillhouse.plans.fact import load_batch
 from tillhouse.plans.fact_merge import MergeReport, SaleDates, merge_sales
 from tillhouse.plans.gold import denormalize
 from tillhouse.plans.sales import INCREMENTAL, VERSION, version_order
+from tillhouse.session import small_splits
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.lakehouse import Lakehouse
 from tillhouse.streaming.runner import CurrentDimensions, start_stream
@@ -127,7 +128,9 @@ def _stream_gated(
         set_aside = partial(lake.replace_partition, stream_quarantine(target), partition=[batch_id])
         load_batch(batch, current, lambda valid: merge(valid, current), set_aside)
 
-    return start_stream(lake, target, sales, load, interval)
+    # A batch arrives already split into tasks, by the settings that the stream was started with.
+    with small_splits(sales.sparkSession):
+        return start_stream(lake, target, sales, load, interval)
 
 
 def _beats_stored() -> Column:
