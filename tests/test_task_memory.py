@@ -1,17 +1,18 @@
 """What one task of a load must hold in memory does not follow the size of the input."""
 
+import re
 from contextlib import ExitStack
 from datetime import date
-from hashlib import sha512
+from hashlib import shake_128
 
 import pytest
 
 from tests.exports import customer, sale, with_usual_records, write_parquet_exports
 from tests.frames import assert_matches_sql, bag, plan_of
-from tests.test_large_loads import noting_tasks
+from tests.test_large_loads import fact_rows, noting_tasks
 from tillhouse import session
 from tillhouse.plans import fact, fact_merge
-from tillhouse.plans.sales import Mark, screen_sales
+from tillhouse.plans.sales import Mark, screen_sales, valid_sales
 from tillhouse.queries import streams
 from tillhouse.queries.expected import expected_sql
 from tillhouse.queries.inputs import preview_of
@@ -21,7 +22,7 @@ from tillhouse.tables import FACT_SALES
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Made-up exports with few sales and some megabytes of customers, whose ids are noise."""
-    day, ids = date(2025, 1, 1), [sha512(str(n).encode()).hexdigest() * 2 for n in range(60_000)]
+    day, ids = date(2025, 1, 1), [shake_128(str(n).encode()).hexdigest(1000) for n in range(12_000)]
     tables = with_usual_records(
         big_customers=[customer(each) for each in ids],
         big_sales_historical=[sale("T1", day, day, customer_id=ids[0])] * 2,
@@ -41,11 +42,15 @@ def noting_plans(function, plans):
     return call
 
 
+def broadcast_dimensions(plan):
+    return set(re.findall(r"BroadcastHashJoin \[(\w+).*BuildRight", plan))
+
+
 def test_a_load_does_not_copy_a_long_list_of_customers_to_every_task(spark, lake, crowded_dir, monkeypatch):
     preview, plans = preview_of(spark, crowded_dir), []
     monkeypatch.setattr(fact, "screen_sales", noting_plans(screen_sales, plans))
     report = fact.load_increment(lake, preview.increments, preview.dimensions, mark=Mark.PER_COMPANY)
-    assert "BroadcastHashJoin [customer_id" not in plans[0] and "BroadcastHashJoin [store_id" in plans[0]
+    assert broadcast_dimensions(plans[0]) == {"product_id", "store_id"}
     assert bag(lake.read(FACT_SALES), "transaction_id") == {("T2",): 1} and report.invalid_rows == 1
 
 
@@ -68,7 +73,7 @@ def test_a_stream_reads_small_splits_and_copies_no_long_list_to_every_task(spark
     monkeypatch.setattr(fact, "screen_sales", noting_plans(screen_sales, plans))
     monkeypatch.setattr("tillhouse.streaming.sales.load_batch", noting)
     assert bag(streams.fact_incremental_stream(spark, crowded_dir), "transaction_id") == {("T1",): 1, ("T2",): 1}
-    assert "BroadcastHashJoin [customer_id" not in plans[-1] and splits == ["16m"]
+    assert broadcast_dimensions(plans[-1]) == {"product_id", "store_id"} and splits == ["16m"]
 
 
 def test_a_stream_compares_a_larger_batch_in_more_tasks(spark, tmp_path, monkeypatch):
@@ -82,3 +87,20 @@ def test_a_stream_compares_a_larger_batch_in_more_tasks(spark, tmp_path, monkeyp
     monkeypatch.setattr(fact_merge, "compare_versions", noting_tasks(spark, fact_merge.compare_versions, tasks))
     assert_matches_sql(streams.fact_incremental_stream(spark, folder), folder, expected_sql("fact_incremental_stream"))
     assert tasks == [9]
+
+
+def test_a_preview_does_not_copy_a_long_list_of_customers_to_every_task(spark, crowded_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr("tillhouse.plans.preview.is_worth_triage", lambda sales: True)
+    monkeypatch.setattr("tillhouse.plans.preview.valid_sales", noting_plans(valid_sales, plans))
+    assert bag(preview_of(spark, crowded_dir).backfill, "transaction_id") == {("T1",): 1}
+    assert broadcast_dimensions(plans[0]) == {"product_id", "store_id"}
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, lake):
+    # Made-up sales of about 50 MB, most of it noise in place of a payment mode.
+    rows = fact_rows(spark, 100_000, "'2024-01-01'").repartition(4)
+    noise = " || ".join(f"sha2(transaction_id || '{part}', 512)" for part in "abcd")
+    lake.overwrite(FACT_SALES, rows.drop("payment_mode").selectExpr("*", f"{noise} AS payment_mode"))
+    sizes = [size for _, size in lake.read(FACT_SALES).select("_metadata.file_name").groupBy(1).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) <= 50_000

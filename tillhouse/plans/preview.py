@@ -23,7 +23,7 @@ from tillhouse.plans.sales import SALE_ID, VERSION, best_versions, conform_sales
 from tillhouse.plans.triage import is_worth_triage, triage
 from tillhouse.reports.marts import AGGREGATES
 from tillhouse.scratch import cut_lineage
-from tillhouse.session import is_small_enough_to_broadcast
+from tillhouse.session import enough_tasks, is_small_enough_to_broadcast, small_broadcasts, small_tasks
 from tillhouse.sources.catalog import Table
 from tillhouse.sources.exports import Exports
 from tillhouse.tables import DENORMALIZED_SALES, FACT_SALES
@@ -111,7 +111,11 @@ class Preview:
 
     @cached_property
     def _valid_doubtful(self) -> DataFrame:
-        return cut_lineage(self._valid(cut_lineage(self._triaged[1]))) if self._triaged else self._valid(self.history)
+        if not self._triaged:
+            return self._valid(self.history)
+        spark, doubtful = self.exports.spark, cut_lineage(self._triaged[1])
+        with small_tasks(spark), small_broadcasts(spark), enough_tasks(spark, doubtful.count()):
+            return cut_lineage(self._valid(doubtful))
 
     @cached_property
     def _best_history(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from functools import partial
 from typing import Self
 from urllib.parse import urlparse
@@ -304,10 +304,15 @@ class Lakehouse:
         # Rebalancing gives a quiet day few files and spreads a busy day over as many tasks as it needs. Spark sizes
         # tasks by bytes, but small partitions cost by the file, so they must not all be left to one task.
         if may_stay_in_place(rows):
-            balanced, splits = table.conform(gather_strays(rows, table.partition_by)), small_splits(rows.sparkSession)
+            balanced = table.conform(gather_strays(rows, table.partition_by))
         else:
-            balanced, splits = table.conform(rows).hint("rebalance", *table.partition_by), nullcontext()
-        with splits, default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            balanced = table.conform(rows).hint("rebalance", *table.partition_by)
+        # A writing task sorts its rows, and Spark cannot divide those that one reading task sends it.
+        with (
+            small_splits(rows.sparkSession),
+            default_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16m"),
+            default_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"),
+        ):
             balanced.write.save(path, "parquet", mode, list(table.partition_by), **options)
 
 
